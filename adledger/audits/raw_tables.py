@@ -3,8 +3,6 @@
 from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from adledger.feeds import feed_channel
 from adledger.functions.money import percent, sum_or_zero
 from adledger.functions.tags import non_empty, slug
-from adledger.operators.frames import union_all
+from adledger.operators.frames import any_null, union_all
 from adledger.schemas import CAMPAIGN, INT, LONG, METRICS, TAGS, TableSpec
 
 _KEY = ("date", "campaign", "ad_group")
@@ -56,9 +54,9 @@ def key_violations(feed_rows: DataFrame) -> DataFrame:
 def daily_faults(feed_rows: DataFrame) -> DataFrame:
     """Per source and date, how many rows would distort the mart or could never match a sale."""
     faults = {
-        "null_key": reduce(or_, map(F.isnull, _KEY)),
-        "null_metric": reduce(or_, map(F.isnull, METRICS)),
-        "negative_metric": reduce(or_, (F.col(name) < 0 for name in METRICS)),
+        "null_key": any_null(_KEY),
+        "null_metric": any_null(METRICS),
+        "negative_metric": F.least(*METRICS) < 0,
         "clicks_over_impressions": F.col("clicks") > F.col("impressions"),
         "wrong_channel": ~F.col("utm_source").eqNullSafe(feed_channel()),
         "untagged": non_empty(F.col("utm_campaign")).isNull(),

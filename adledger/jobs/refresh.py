@@ -25,6 +25,7 @@ from adledger.warehouse import Warehouse
 def refresh_ads(warehouse: Warehouse, feed_rows: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Insert or replace the normalized ads of all history, rewriting only dates that changed."""
     table, ads = warehouse.table(ADS), normalize(feed_rows, settings)
+    table.create()
     if table.dates():
         changed = distinct_dates(differing_groups(table.read(), ads, "date"))
         table.merge(ads.where(falls_on("date", changed)))
@@ -44,7 +45,7 @@ def refresh_sales(
 
 def refresh_mart(warehouse: Warehouse, since: date) -> None:
     """Insert or replace the mart from ``since`` on, out of the stored ads and sales."""
-    recent = {day for day in warehouse.table(ADS).dates() if day is not None and day >= since}
+    recent = warehouse.table(ADS).dates_since(since)
     with cached(_mart_from_tables(warehouse, recent)) as mart:
         warehouse.table(MART).merge(mart)
 

@@ -1,13 +1,17 @@
 """Moving whole tables into and out of a warehouse."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from adledger.operators.frames import any_null
 from adledger.plans.ads import AD_MEASURES, dated
 from adledger.schemas import AD_GROUP, BOOKKEEPING, RAW_TABLES, TableSpec
 from adledger.session import map_concurrently
+from adledger.sinks.database import upsert
 from adledger.sinks.exports import write_csv, write_sorted
+from adledger.sources.database import Database, read_table
 from adledger.sources.folder import DataFolder
 from adledger.warehouse import Warehouse
 
@@ -23,6 +27,25 @@ def import_tables(
     map_concurrently(warehouse.spark, copy, specs)
 
 
+def pull_table(warehouse: Warehouse, database: Database, spec: TableSpec) -> None:
+    """Copy the database table of the same name, row for row, over the dates that it holds."""
+    rows = read_table(warehouse.spark, database, spec.name, spec.date_column)
+    spec.require_columns(rows.columns)
+    warehouse.table(spec).replace_dates(rows)
+
+
+def push_table(warehouse: Warehouse, database: Database, spec: TableSpec, since: date) -> None:
+    """Upsert a table's rows from ``since`` on into the database table of the same name.
+
+    A database never matches a null key, so such rows are set aside rather than inserted again by
+    every run.
+    """
+    table = warehouse.table(spec)
+    rows = table.read(table.dates_since(since)).drop(*BOOKKEEPING)
+    warehouse.set_aside(rows.where(any_null(spec.key)), f"{spec.name}_push", since)
+    upsert(rows.where(~any_null(spec.key)), database, spec.name, spec.key)
+
+
 def export_csv(data: DataFolder, root: str, specs: Sequence[TableSpec] = RAW_TABLES) -> DataFolder:
     """Write each table, less its bookkeeping columns, to ``<root>/<name>.csv``.
 

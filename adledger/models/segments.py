@@ -22,9 +22,9 @@ def segment_customers(
     Segments are numbered by rising spend, so that a number keeps its meaning between runs.
     """
     customers = materialize(profiles(orders, as_of), "customer-profiles")
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     point = _standardized(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in _TRAITS])
+    if not point:
+        return customers.withColumn("segment", F.lit(0))
     vectors = customers.select(array_to_vector(F.array(point)).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(vectors)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
@@ -34,9 +34,8 @@ def segment_customers(
 
 
 def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
-    """Each value scaled to mean 0 and variance 1 over ``rows``; 0 if it never varies."""
+    """The values that vary over ``rows``, each scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     return [
-        (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(values, moments)
+        (value - mean) / deviation for value, (mean, deviation) in zip(values, moments) if deviation
     ]

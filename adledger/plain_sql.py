@@ -14,7 +14,9 @@ _SHARED_VIEWS = Path(__file__).parent / "plans" / "shared_views.sql"
 def plain_sql(query: Callable) -> str | None:
     """One self-contained statement for a query's default arguments, if it has one."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    views, statement = (file.read_text(encoding="utf-8") for file in (_SHARED_VIEWS, path))
-    return f"{views}\nSELECT * FROM (\n{statement})"
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement preceded by the definitions of the shared views."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement})"

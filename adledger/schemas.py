@@ -1,5 +1,6 @@
 """Declared schemas and keys of every table. No reader in the library infers a type."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -24,6 +25,9 @@ METRICS = ("impressions", "clicks", "cost", "conversions")
 CAMPAIGN = ("source", "campaign")
 AD_GROUP = (*CAMPAIGN, "ad_group")
 
+# Columns that record how a row arrived rather than what it says.
+BOOKKEEPING = ("row_id", "fetched_at", "loaded_at", "received_at")
+
 
 def schema(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -47,6 +51,11 @@ class TableSpec:
     def types(self) -> dict[str, T.DataType]:
         return {field.name: field.dataType for field in self.schema}
 
+    def require_columns(self, present: Collection[str]) -> None:
+        """Raise ``ValueError`` if an input lacks a column other than the bookkeeping ones."""
+        if missing := [name for name in self.columns if name not in (*present, *BOOKKEEPING)]:
+            raise ValueError(f"the input for {self.name} lacks the columns {', '.join(missing)}")
+
 
 _TAG_COLUMNS = dict.fromkeys(TAGS, TEXT)
 
@@ -124,9 +133,6 @@ ORDERS = TableSpec(
 
 RAW_TABLES = (GOOGLE_ADS, YANDEX_DIRECT, FACEBOOK_ADS, ORDERS)
 
-# Columns that record how a row reached a raw table rather than what it says.
-BOOKKEEPING = ("row_id", "loaded_at", "received_at")
-
 ORDER_FIELDS = tuple(name for name in ORDERS.columns if name not in BOOKKEEPING)
 
 # Landed files: what the platforms and the CRM sent, with dates and numbers still as text.

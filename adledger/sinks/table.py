@@ -60,6 +60,9 @@ class DatedTable:
         values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
         return {None if value == _NULL_DATE else date.fromisoformat(value) for value in values}
 
+    def dates_since(self, first: date) -> Dates:
+        return {day for day in self.dates() - {None} if day >= first}
+
     def last_date(self) -> date | None:
         return max(self.dates() - {None}, default=None)
 

@@ -25,6 +25,8 @@ def heavy_customers(orders: DataFrame, min_share: float = 0.0015) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("rows"))
+        # With a key, no input gives no row; without one, Spark fails to combine nothing.
+        .groupBy(F.lit(True))
         .agg(combine.alias("sketch"), F.sum("rows").alias("rows"))
         .select("rows", F.inline(leaders))
         .where(F.col("count") >= F.col("rows") * min_share)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.scratch import materialize
+from adledger.scratch import scratch_path
 from adledger.settings import AS_OF, DEFAULTS, HISTORY_START, Settings
 from adledger.sketches import heavy_hitters, overlap, prices, reach
 from adledger.sources.folder import DataFolder
@@ -12,8 +12,9 @@ from adledger.sources.folder import DataFolder
 
 def approx_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers per channel by week, month and overall, from stored daily sketches."""
-    sketches = reach.daily_sketches(DataFolder(spark, data_dir).orders())
-    return reach.customers_per_period(materialize(sketches, "daily-sketches"))
+    orders = DataFolder(spark, data_dir).orders()
+    stored = reach.store_daily_sketches(orders, scratch_path(spark, "daily-sketches"))
+    return reach.customers_per_period(stored)
 
 
 def approx_active_customers(

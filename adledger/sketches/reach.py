@@ -27,6 +27,17 @@ def daily_sketches(orders: DataFrame) -> DataFrame:
     )
 
 
+def store_daily_sketches(orders: DataFrame, path: str) -> DataFrame:
+    """Add the daily sketches of some orders to a folder, and return all that it holds.
+
+    A customer counts once however many sketches hold them, so late orders are simply added, and
+    adding the same orders twice does no harm.
+    """
+    sketches = daily_sketches(orders)
+    sketches.write.parquet(path, mode="append")
+    return orders.sparkSession.read.schema(sketches.schema).parquet(path)
+
+
 def customers_per_period(sketches: DataFrame) -> DataFrame:
     """Estimated customers per channel for each week and month, and over ``all`` time."""
     return (

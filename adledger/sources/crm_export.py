@@ -2,11 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.functions.parsing import is_unreadable, parse
 from adledger.functions.tags import first_label
+from adledger.operators.ordering import with_row_number
 from adledger.schemas import DAY, EXPORT_LINES, MONEY, ORDER_FIELDS, TEXT, schema
 
 _TYPED_FIELDS = {"order_date": DAY, "order_amount_rub": MONEY}
@@ -34,6 +35,18 @@ class Export(NamedTuple):
     skipped: DataFrame
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of export files, with a ``line_id`` that rises through the files in name order."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_row_number(lines, [], ["file_name", "split", "place"])
+    return numbered.withColumnRenamed("number", "line_id").select(EXPORT_LINES.columns)
+
+
 def parse_export(lines: DataFrame) -> Export:
     """Sort export lines into orders, rejects and filler. Nothing is trimmed or case-folded."""
     is_filler = F.col("line").rlike(_SKIPPED)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators.frames import conform
-from adledger.schemas import BOOKKEEPING, TableSpec
+from adledger.schemas import TableSpec
 
 # Quotes are doubled, spaces are data, and a line break inside quotes belongs to the value.
 CSV_DIALECT = {
@@ -27,8 +27,7 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     reader = spark.read.options(**CSV_DIALECT)
     text = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    if missing := [name for name in spec.columns if name not in (*text.columns, *BOOKKEEPING)]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    spec.require_columns(text.columns)
     if "row_id" not in text.columns:
         text = text.withColumn("row_id", F.monotonically_increasing_id())
     return conform(text, spec.schema)

@@ -1,13 +1,14 @@
 """Comparing DataFrames with expected rows and with plain SQL run on DuckDB."""
 
 import math
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from adledger.plain_sql import with_shared_views
 from adledger.schemas import INPUT_TABLES
 
 
@@ -33,6 +34,12 @@ def run_sql(sql: str, data_dir: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def records(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may read the shared views, as named tuples."""
+    table = run_sql(with_shared_views(statement), data_dir)
+    return list(map(namedtuple("Record", table.column_names)._make, _rows(table)))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Check that a frame has the column names, types and rows that a statement gives."""
     expected = run_sql(sql, data_dir)

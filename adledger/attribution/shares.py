@@ -28,7 +28,7 @@ def split_by_spend(ads: DataFrame, orders: DataFrame, settings: Settings = DEFAU
     )
     share = F.col("cost_rub") * F.coalesce("revenue_per_rouble", F.lit(0.0))
     return (
-        spend.join(rates, list(MATCH_KEY), "left")
+        spend.join(materialize(rates, "rates"), list(MATCH_KEY), "left")
         .groupBy(*MART.key)
         .agg(*ad_sums("cost_rub"), F.sum(share).alias("allocated_revenue"))
         .withColumn("roas", ratio("allocated_revenue", "cost_rub"))
@@ -59,7 +59,7 @@ def split_by_recent_clicks(
         .dropna()
     )
     return (
-        clicks.join(per_click, list(MATCH_KEY))
+        clicks.join(materialize(per_click, "rates"), list(MATCH_KEY))
         .groupBy(*MART.key)
         .agg(
             F.sum(F.col("clicks") * F.col("orders_per_click")).alias("credited_orders"),

@@ -11,6 +11,7 @@ from adledger.operators.frames import join_nulls_equal, small_frame
 from adledger.operators.ordering import with_previous
 from adledger.plans.ads import newest_rows
 from adledger.schemas import DAY, LONG, METRIC_SUM, METRICS, TEXT, schema
+from adledger.scratch import materialize
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.reports import REPORT_KEY, REPORT_ORDER, newest_figures
 
@@ -43,9 +44,9 @@ def gaps_behind_cursor(feed_rows: DataFrame, reports: DataFrame) -> DataFrame:
         )
     )
     figures, stored, reported = F.struct(*METRICS), F.col("stored"), F.col("reported")
-    behind = newest_figures(reports.where(F.col("date") <= cursor))
+    behind = materialize(newest_figures(reports.where(F.col("date") <= cursor)), "reported")
     # Reports cover weeks and the tables years, so only the reported dates are read.
-    first_reported = F.lit(reports.agg(F.min("date")).first()[0]).cast(DAY)
+    first_reported = F.lit(behind.agg(F.min("date")).first()[0]).cast(DAY)
     overlap = newest_rows(feed_rows.where(F.col("date") >= first_reported))
     compared = join_nulls_equal(
         behind.select(*REPORT_KEY, figures.alias("reported")),

@@ -1,5 +1,7 @@
 """Checks on spend. They take normalized ads."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,13 @@ def anomalies(
     history = F.collect_list("cost_rub").over(calendar_window(CAMPAIGN, -window_days, -1))
     days, cost = F.col("history_days"), F.col("cost_rub")
     lower, upper = (F.get("history", F.shiftright(size, 1)) for size in (days - 1, days))
-    median = (lower + upper) / 2
+    median = (lower + upper) * F.lit(Decimal("0.5"))
     direction = F.when(cost > median * factor, "high").when(cost * factor < median, "low")
     return (
         campaign_days(ads.dropna(subset=["date", "cost_rub"]))
-        .withColumn("history", F.sort_array(history))
+        .withColumn("history", history)
+        # A generator keeps Spark from sorting the history again for every use in the filter.
+        .withColumn("history", F.explode(F.array(F.sort_array("history"))))
         .withColumn("history_days", F.size("history"))
         .withColumns({"usual_cost": median.cast(DOUBLE), "direction": direction})
         .where((days >= min_history_days) & (F.col("usual_cost") > 0) & F.isnotnull("direction"))

@@ -4,6 +4,8 @@ Spark's casts forgive padding, exponents and half-written dates. A report that n
 forgiveness has probably changed its format, so these expressions refuse it instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
@@ -20,12 +22,18 @@ def _pattern(kind: DataType) -> str:
     raise TypeError(f"no text format for {kind.simpleString()}")
 
 
-def parse(text: str, kind: DataType) -> Column:
-    """The value of a text column, or null unless it fits ``kind`` exactly and without rounding."""
+def is_readable(text: str, kind: DataType) -> Column:
+    """Whether a text column is null or casts to ``kind`` exactly, without rounding. Never null."""
     column = F.col(text)
-    return F.when(column.rlike(rf"\A{_pattern(kind)}\z"), column.try_cast(kind))
+    fits = column.rlike(rf"\A{_pattern(kind)}\z")
+    if isinstance(kind, DateType):
+        fits &= column.try_cast(kind).isNotNull()
+    return column.isNull() | fits
+
 
+def casts(types: Mapping[str, DataType]) -> dict[str, Column]:
+    """Typed values for text columns that :func:`is_readable` has passed.
 
-def is_unreadable(text: str, kind: DataType) -> Column:
-    """Whether a text column holds something that :func:`parse` refuses. Null is readable."""
-    return F.col(text).isNotNull() & parse(text, kind).isNull()
+    They never raise, because Spark may move a cast ahead of the filter that guards it.
+    """
+    return {name: F.col(name).try_cast(kind) for name, kind in types.items()}

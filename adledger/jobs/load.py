@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adledger.feeds import FEEDS, Feed
 from adledger.functions.dates import utc_now
@@ -120,8 +119,8 @@ def _run(load: Load, warehouse: Warehouse, landing: DataFolder, settings: Settin
     rejects = warehouse.set_aside(reports.malformed(feed, landed), feed.report.name, load.end_date)
     load.rows_malformed = rejects.count()
 
-    in_range = F.col("date").between(load.start_date, load.end_date)
-    newest = reports.newest_figures(reports.well_formed(feed, landed, settings).where(in_range))
+    pending = reports.well_formed(feed, landed, settings, load.start_date, load.end_date)
+    newest = reports.newest_figures(pending)
     with cached(reports.as_table_rows(feed, newest).withColumn("loaded_at", utc_now())) as batch:
         size = batch.count()
         table.merge(batch, update_by_key)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from adledger import files
 from adledger.operators.frames import any_null
 from adledger.plans.ads import AD_MEASURES, dated
 from adledger.schemas import AD_GROUP, BOOKKEEPING, RAW_TABLES, TableSpec
@@ -52,6 +53,9 @@ def export_csv(data: DataFolder, root: str, specs: Sequence[TableSpec] = RAW_TAB
     An earlier export of the same table is replaced. The result is itself a data folder.
     """
     export = DataFolder(data.spark, root, "csv")
+    same_root = files.qualified(data.spark, root) == files.qualified(data.spark, data.root)
+    if same_root and data.format == export.format:
+        raise ValueError("an export cannot replace the files that it reads")
 
     def write(spec: TableSpec) -> None:
         write_csv(data.read(spec).drop(*BOOKKEEPING), export.path(spec))

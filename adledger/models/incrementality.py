@@ -61,7 +61,7 @@ def incremental_revenue(
     stock = F.col("cost_rub") * (1 - F.pow(F.lit(decay), days_left)) / (1 - decay)
     caused = [name for name in returns.columns if name not in _SERIES]
     return (
-        spend.join(returns, _SERIES)
+        spend.join(materialize(returns, "returns"), _SERIES)
         .groupBy(*CAMPAIGN)
         .agg(*ad_sums("cost_rub"), *(F.sum(stock * F.col(name)).alias(name) for name in caused))
         .withColumn("incremental_roas", ratio("incremental_revenue", "cost_rub"))

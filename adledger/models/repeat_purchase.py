@@ -2,8 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +57,8 @@ def _fit_log_odds(examples: DataFrame) -> Column:
         # With a single outcome or none there is nothing to tell apart; use the smoothed odds.
         return F.ln(F.lit((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))
     vectors = examples.withColumn("features", array_to_vector(F.array(_features())))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(vectors)
+    # With so few features, this estimator's Newton steps need far fewer passes than gradients do.
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-4)
+    model = logistic.fit(vectors)
     terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
     return sum(terms, F.lit(model.intercept))

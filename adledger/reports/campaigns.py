@@ -10,6 +10,7 @@ from adledger.functions.money import ratio
 from adledger.operators.series import fill_calendar
 from adledger.plans.ads import ad_sums, ad_totals, dated
 from adledger.schemas import AD_GROUP, CAMPAIGN, INT
+from adledger.scratch import materialize
 
 
 def monthly_kpis(ads: DataFrame) -> DataFrame:
@@ -61,10 +62,11 @@ def week_over_week(ads: DataFrame) -> DataFrame:
 def leaders(ads: DataFrame, places: int = 10) -> DataFrame:
     """The campaigns with most conversions per month and source, and their share of its spend."""
     board = ["month", "source"]
-    campaigns = (
+    campaigns = materialize(
         ads.dropna(subset=["date", "campaign"])
         .groupBy(month_start("date").alias("month"), *CAMPAIGN)
-        .agg(*ad_totals("conversions", "cost_rub"))
+        .agg(*ad_totals("conversions", "cost_rub")),
+        "campaign-months",
     )
     # With nothing else in the window, Spark keeps only each task's best rows before the shuffle.
     # The total therefore comes from a join and not from the same window.

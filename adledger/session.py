@@ -21,6 +21,8 @@ def start_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the call site of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(options or {}),
     }
     return SparkSession.builder.appName(name).config(map=wanted).getOrCreate()

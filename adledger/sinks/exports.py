@@ -1,11 +1,13 @@
 """Files for people and tools outside the warehouse."""
 
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger import files
 from adledger.operators.frames import small_frame
 from adledger.schemas import LONG, TEXT, schema
 from adledger.sources.csv_files import CSV_DIALECT
@@ -13,9 +15,19 @@ from adledger.sources.csv_files import CSV_DIALECT
 # CSV with quoted line breaks cannot be split when it is read, so its files are kept modest.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# What Spark's CSV writer leaves in a folder, whether or not it finished.
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace an export with UTF-8 CSV files. Only empty text changes: it reads back as null."""
+    """Write UTF-8 CSV files in place of any earlier export. Empty text reads back as null.
+
+    Raises:
+        FileExistsError: If ``path`` holds anything that is not part of an earlier export.
+    """
+    names = files.list_names(rows.sparkSession, path)
+    if foreign := [name for name in names if not _EXPORT_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", dateFormat="yyyy-MM-dd", lineSep="\n")
 

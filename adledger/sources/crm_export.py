@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.functions.parsing import is_unreadable, parse
+from adledger.functions.parsing import casts, is_readable
 from adledger.functions.tags import first_label
 from adledger.operators.ordering import with_row_number
 from adledger.schemas import DAY, EXPORT_LINES, MONEY, ORDER_FIELDS, TEXT, schema
@@ -53,13 +53,13 @@ def parse_export(lines: DataFrame) -> Export:
     reason = first_label(
         [
             (F.col("misshapen").isNotNull(), "field_count"),
-            *((is_unreadable(name, kind), name) for name, kind in _TYPED_FIELDS.items()),
+            *((~is_readable(name, kind), name) for name, kind in _TYPED_FIELDS.items()),
         ]
     )
     # Unpacking through a generator keeps Spark from parsing the line again in every filter.
     fields = F.inline(F.array(F.from_csv("line", _RECORD.simpleString(), _DIALECT)))
     records = lines.where(~is_filler).select("*", fields).withColumn("reason", reason)
-    typed = {name: parse(name, kind) for name, kind in _TYPED_FIELDS.items()}
+    typed = casts(_TYPED_FIELDS)
     is_order = F.col("reason").isNull()
     return Export(
         accepted=records.where(is_order).withColumns(typed).drop("misshapen", "reason"),

@@ -5,13 +5,15 @@ null or a plain number that fits its column. A row is identified by its ``record
 ``position`` inside that record; the greater the pair, the newer the row.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from adledger.feeds import GOOGLE, Feed
 from adledger.functions.money import micros_to_units
-from adledger.functions.parsing import is_unreadable, parse
+from adledger.functions.parsing import casts, is_readable
 from adledger.functions.tags import default_medium, first_label, slug
 from adledger.operators.merge import newest_per_key
 from adledger.schemas import DAY, LONG, METRIC, METRICS, TAGS
@@ -21,13 +23,21 @@ REPORT_KEY = ("source", "date", "campaign", "ad_group")
 REPORT_ORDER = ("record_id", "position")
 
 
-def well_formed(feed: Feed, landed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The well-formed rows of a batch or stream of reports, typed, in the feed's currency."""
-    values = {name: parse(name, kind) for name, kind in _metric_types(feed).items()}
+def well_formed(
+    feed: Feed,
+    landed: DataFrame,
+    settings: Settings = DEFAULTS,
+    start: date = date.min,
+    end: date = date.max,
+) -> DataFrame:
+    """The well-formed rows dated ``start`` through ``end``, typed, in the feed's currency."""
+    values = casts(_field_types(feed))
     if feed is GOOGLE:
         values |= {"cost": micros_to_units(values["cost"]), **_google_tags(settings)}
-    rows = _flatten(feed, landed).where(_first_bad_field(feed).isNull())
-    return rows.withColumns({"date": parse("date", DAY), **values})
+    # Well-formed dates sort as text, and a filter on the text reaches the scan.
+    in_range = F.col("date").between(start.isoformat(), end.isoformat())
+    rows = _flatten(feed, landed).where(in_range).where(_first_bad_field(feed).isNull())
+    return rows.withColumns(values)
 
 
 def malformed(feed: Feed, landed: DataFrame) -> DataFrame:
@@ -86,14 +96,14 @@ def _flatten(feed: Feed, landed: DataFrame) -> DataFrame:
     )
 
 
-def _metric_types(feed: Feed) -> dict[str, DataType]:
+def _field_types(feed: Feed) -> dict[str, DataType]:
     cost = LONG if feed is GOOGLE else METRIC
-    return {"impressions": LONG, "clicks": LONG, "cost": cost, "conversions": METRIC}
+    return {"date": DAY, "impressions": LONG, "clicks": LONG, "cost": cost, "conversions": METRIC}
 
 
 def _first_bad_field(feed: Feed) -> Column:
-    metrics = [(is_unreadable(name, kind), name) for name, kind in _metric_types(feed).items()]
-    return first_label([(parse("date", DAY).isNull(), "date"), *metrics])
+    faults = [(~is_readable(name, kind), name) for name, kind in _field_types(feed).items()]
+    return first_label([(F.isnull("date"), "date"), *faults])
 
 
 def _google_tags(settings: Settings) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger import files
 from adledger.feeds import FEEDS
 from adledger.operators.frames import union_all
 from adledger.schemas import DERIVED_TABLES, RAW_TABLES, TableSpec
@@ -46,13 +47,19 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream}"
 
     def set_aside(self, rows: DataFrame, topic: str, run: object) -> DataFrame:
-        """Keep unusable rows under ``quarantine/<topic>`` and return them as stored.
+        """Keep unusable rows under ``quarantine/<topic>``, in a folder per run, and return them.
 
-        Each run has a folder of its own, so repeating a run does not repeat its rows.
+        Repeating a run adds only rows that its folder lacks, so none is doubled and none is lost.
         """
         path = f"{self.root}/quarantine/{topic}/run={run}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        reader = self.spark.read.schema(rows.schema)
+        if not files.list_names(self.spark, path):
+            rows.write.parquet(path, mode="append")
+            return reader.parquet(path)
+        unseen = rows.exceptAll(reader.parquet(path))
+        if not unseen.isEmpty():
+            unseen.write.parquet(path, mode="append")
+        return rows
 
     def quarantined(self, topic: str) -> DataFrame:
         """Everything set aside under a topic, with the ``run`` that did so."""

@@ -24,6 +24,7 @@ NOTES = TableSpec("notes", schema(first=TEXT, n=LONG, last=TEXT))
 def test_any_text_survives_csv(spark, tmp_path):
     # Made-up text: every short mix of the characters that CSV gives a meaning to.
     texts = ["".join(mix) for n in (1, 2, 3) for mix in product('a ,"\\\r\n\t#🌿', repeat=n)]
+    texts += ["\0", "a\0b", "\ufeffa", "\x85", "\u2028", "\x1a", "null", "x" * 100_000]
     rows = [(text, n, text) for n, text in enumerate(texts)] + [(None, None, None)]
     path = tmp_path / "notes"
     write_csv(small_frame(spark, rows, NOTES.schema), str(path))
@@ -47,6 +48,16 @@ def test_exporting_twice_leaves_one_whole_copy(spark, odd_dir, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_export_replaces_neither_foreign_files_nor_its_own_input(spark, odd_dir, tmp_path):
+    by_hand = tmp_path / "fb_ads_data.csv"
+    by_hand.write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_csv(DataFolder(spark, odd_dir), str(tmp_path))
+    with pytest.raises(ValueError, match="reads"):
+        export_csv(DataFolder(spark, str(tmp_path), "csv"), f"{tmp_path}/")
+    assert by_hand.read_text() == "kept"
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_matched_by_name(spark, tmp_path, line_end):
     (tmp_path / "a.csv").write_bytes(f"last,unused,first,n{line_end}z,?,a,1{line_end}".encode())

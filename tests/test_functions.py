@@ -22,24 +22,28 @@ def check(spark, column, cases, **inputs):
     assert dict(zip(cases, (row[0] for row in found))) == cases
 
 
+def parsed(text, kind):
+    return F.when(parsing.is_readable(text, kind), parsing.casts({text: kind})[text])
+
+
 # The damaged dates and numbers below are made up for the tests.
 
 
 def test_only_real_days_in_iso_form_are_parsed(spark):
     refused = ["2025-02-29", "2025-6-1", " 2025-06-01", "2025-06-01\n", "2025-06-01T00", "", None]
     cases = {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(refused)
-    check(spark, parsing.parse("text", DAY), cases, text=TEXT)
+    check(spark, parsed("text", DAY), cases, text=TEXT)
 
 
 def test_numbers_are_parsed_only_if_nothing_is_lost(spark):
     refused = ["1e3", "1,5", ".5", "1.", "+1", " 1", "0.1234567", "1" * 13, "NaN", ""]
     cases = {"-0.000001": Decimal("-0.000001"), "007": 7} | dict.fromkeys(refused)
-    check(spark, parsing.parse("text", METRIC), cases, text=TEXT)
+    check(spark, parsed("text", METRIC), cases, text=TEXT)
 
 
 def test_null_is_readable_but_empty_text_is_not(spark):
-    cases = {None: False, "9" * 18: False, "": True, "1" * 19: True, "1.0": True}
-    check(spark, parsing.is_unreadable("text", LONG), cases, text=TEXT)
+    cases = {None: True, "9" * 18: True, "": False, "1" * 19: False, "1.0": False}
+    check(spark, parsing.is_readable("text", LONG), cases, text=TEXT)
 
 
 def test_micros_convert_exactly(spark):

@@ -80,6 +80,12 @@ def test_good_and_bad_rows_add_up_to_the_input(spark, odd_dir):
         assert good.count() + bad.count() == expected and not bad.isEmpty()
 
 
+def test_date_range_reaches_the_scan_of_the_reports(spark, small_dir, capsys):
+    landed = DataFolder(spark, small_dir).read(YANDEX.report)
+    reports.well_formed(YANDEX, landed, start=june(26), end=june(30)).explain("formatted")
+    assert "GreaterThanOrEqual(date,2025-06-26)" in capsys.readouterr().out
+
+
 def test_json_numbers_may_be_quoted_or_bare(spark, warehouse, tmp_path):
     bare = google_result(june(2), "Warm Floor", clicks=3, cost_micros=1234567, conversions=2.5)
     line = json.dumps({"batch_id": 1, "results": [google_result(june(1)), bare]})

@@ -74,6 +74,13 @@ def test_setting_aside_twice_keeps_one_copy_per_run(spark, warehouse):
     assert_rows(warehouse.quarantined("odd").select("run"), [(1,), (2,)])
 
 
+def test_second_attempt_of_a_run_keeps_what_the_first_set_aside(spark, warehouse):
+    warehouse.set_aside(frame(spark, ADS, [ad(june(1)), ad(None)]), "odd", 1)
+    warehouse.set_aside(frame(spark, ADS, [ad(june(2)), ad(None), ad(None)]), "odd", 1)
+    dates = warehouse.quarantined("odd").select("date")
+    assert_rows(dates, [(june(1),), (june(2),), (None,), (None,)])
+
+
 def test_published_tables_can_be_queried_by_name(spark, warehouse, table):
     warehouse.publish("shop")
     table.merge(frame(spark, ADS, [ad(june(2), clicks=7), ad(june(3))]))

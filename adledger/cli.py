@@ -38,6 +38,7 @@ _OPTIONS = {
     "--config": {"help": "TOML file of business settings"},
     "--as-of": {"type": date.fromisoformat, "help": "day of the run; today in UTC by default"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first day, as yyyy-mm-dd"},
+    "--from": {"type": date.fromisoformat, "dest": "first", "help": "first date; all by default"},
     "--feed": {"choices": [feed.source for feed in FEEDS], "help": "load this feed alone"},
     "--files": {"required": True, "help": "CSV file or folder that the CRM exported"},
     "--to": {"required": True, "help": "folder to write"},
@@ -184,10 +185,10 @@ def _pull(call: _Call) -> None:
     transfer.pull_table(call.warehouse, call.database, _TABLES[call.args.table])
 
 
-@_command("push", "--warehouse", "--connection", "--table", "--since")
+@_command("push", "--warehouse", "--connection", "--table", "--from")
 def _push(call: _Call) -> None:
-    """Upsert a stored table's recent dates into a relational database."""
-    transfer.push_table(call.warehouse, call.database, _TABLES[call.args.table], call.args.since)
+    """Upsert a stored table into a relational database, creating it there if need be."""
+    transfer.push_table(call.warehouse, call.database, _TABLES[call.args.table], call.args.first)
 
 
 @_command("export-csv", "--data", "--format", "--to")

@@ -32,9 +32,9 @@ class Feed:
 
     def to_common(self, rows: DataFrame) -> DataFrame:
         """Rows of the raw table under the common names, labelled with their source."""
-        renamed = [F.col(own).alias(common) for common, own in self.names.items()]
-        source = F.lit(self.source).alias("source")
-        return rows.select(source, "row_id", "date", *renamed, *TAGS, "loaded_at")
+        common = ("row_id", "date", *self.names, *TAGS, "loaded_at")
+        own = (self.names.get(name, name) for name in common)
+        return rows.select(F.lit(self.source), *own).toDF("source", *common)
 
     def to_own(self, rows: DataFrame) -> DataFrame:
         """Rows with common names under the platform's own names."""

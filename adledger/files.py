@@ -1,21 +1,31 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same from any working folder."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder; none if the folder is missing."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    if not entries:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    folder = paths[0].toString().rpartition("/")[0]
+    # "{<folder>/a,<folder>/b}" reaches Python in one call; each entry alone would take four.
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{folder}/")[1:]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
     file_system, location = _locate(spark, path)
@@ -23,18 +33,43 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name in ``parent``. It alone goes when the application ends."""
-    path = f"{parent.rstrip('/')}/adledger-{uuid.uuid4().hex}"
-    make_folder(spark, path)
+    path = _make_fresh_folder(spark, parent, "adledger")
     file_system, created = _locate(spark, path)
     file_system.deleteOnExit(created)
     return path
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A fresh folder in ``parent`` that Spark's readers skip. It alone goes when the block ends."""
+    path = _make_fresh_folder(spark, parent, "_staging")
+    try:
+        yield path
+    finally:
+        file_system, created = _locate(spark, path)
+        file_system.delete(created, True)
+
+
+def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    return path
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -123,6 +123,6 @@ def _run(load: Load, warehouse: Warehouse, landing: DataFolder, settings: Settin
     newest = reports.newest_figures(pending)
     with cached(reports.as_table_rows(feed, newest).withColumn("loaded_at", utc_now())) as batch:
         size = batch.count()
-        table.merge(batch, update_by_key)
+        table.advance(batch, update_by_key)
     load.rows_loaded = size
     _log.info("%s: loaded %d rows from %s to %s", feed.source, size, load.start_date, load.end_date)

@@ -116,7 +116,7 @@ def normalize_ads(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The stored table of all three ad feeds in one schema and one currency."""
     warehouse = Warehouse.scratch(spark)
     refresh.refresh_ads(warehouse, DataFolder(spark, data_dir).feed_rows(), settings)
-    return warehouse.table(ADS).read()
+    return warehouse.table(ADS).read().drop(*BOOKKEEPING)
 
 
 def refresh_crm_sales(

@@ -12,25 +12,29 @@ from pyspark.sql import functions as F
 from adledger.functions.dates import arrived_before, falls_on
 from adledger.operators.frames import cached
 from adledger.operators.merge import differing_groups
-from adledger.plans.ads import normalize
+from adledger.plans.ads import normalize, with_checksum
 from adledger.plans.mart import build_mart, mart_changes
 from adledger.plans.sales import daily_sales
-from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES
+from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES, TableSpec
 from adledger.scratch import materialize
+from adledger.session import map_concurrently
 from adledger.settings import DEFAULTS, Settings
 from adledger.sinks.table import Dates, distinct_dates
 from adledger.warehouse import Warehouse
 
 
 def refresh_ads(warehouse: Warehouse, feed_rows: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Insert or replace the normalized ads of all history, rewriting only dates that changed."""
-    table, ads = warehouse.table(ADS), normalize(feed_rows, settings)
+    """Insert or replace the normalized ads of all history.
+
+    History is only scanned, to compare each date's checksum with that of its stored ads. Just the
+    dates that differ are shuffled and written, whether a row or the exchange rate has changed.
+    """
+    table, rows = warehouse.table(ADS), with_checksum(feed_rows, settings)
     table.create()
-    if table.dates():
-        changed = distinct_dates(differing_groups(table.read(), ads, "date"))
-        table.merge(ads.where(falls_on("date", changed)))
-    else:
-        table.replace_dates(ads)
+    if not table.dates():
+        table.replace_dates(normalize(rows, settings))
+    elif changed := distinct_dates(differing_groups(table.read(), rows, "date", "raw_checksum")):
+        table.merge(normalize(rows.where(falls_on("date", changed)), settings))
 
 
 def refresh_sales(
@@ -113,8 +117,15 @@ def repair(
 def _replace_ads_and_sales(
     warehouse: Warehouse, feed_rows: DataFrame, orders: DataFrame, settings: Settings
 ) -> None:
-    warehouse.table(ADS).replace_dates(normalize(feed_rows, settings))
-    warehouse.table(SALES).replace_dates(daily_sales(orders, settings))
+    contents = {
+        ADS: normalize(with_checksum(feed_rows, settings), settings),
+        SALES: daily_sales(orders, settings),
+    }
+
+    def write(spec: TableSpec) -> None:
+        warehouse.table(spec).replace_dates(contents[spec])
+
+    map_concurrently(warehouse.spark, write, list(contents))
 
 
 def _mart_from_tables(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:

@@ -4,13 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adledger import files
-from adledger.operators.frames import any_null
-from adledger.plans.ads import AD_MEASURES, dated
-from adledger.schemas import AD_GROUP, BOOKKEEPING, RAW_TABLES, TableSpec
+from adledger.functions.dates import utc_now
+from adledger.operators.frames import any_null, conform
+from adledger.plans.ads import AD_MEASURES, dated, newest_rows
+from adledger.plans.sales import latest_deliveries
+from adledger.schemas import AD_GROUP, BOOKKEEPING, ORDERS, RAW_TABLES, TableSpec
 from adledger.session import map_concurrently
-from adledger.sinks.database import upsert
+from adledger.sinks.database import create_table, upsert
 from adledger.sinks.exports import write_csv, write_sorted
 from adledger.sources.database import Database, read_table
 from adledger.sources.folder import DataFolder
@@ -23,7 +26,7 @@ def import_tables(
     """Copy tables from a data folder, row for row, over the dates that they hold."""
 
     def copy(spec: TableSpec) -> None:
-        warehouse.table(spec).replace_dates(data.read(spec))
+        warehouse.table(spec).replace_dates(_with_arrival_time(data.read(spec)))
 
     map_concurrently(warehouse.spark, copy, specs)
 
@@ -32,19 +35,23 @@ def pull_table(warehouse: Warehouse, database: Database, spec: TableSpec) -> Non
     """Copy the database table of the same name, row for row, over the dates that it holds."""
     rows = read_table(warehouse.spark, database, spec.name, spec.date_column)
     spec.require_columns(rows.columns)
-    warehouse.table(spec).replace_dates(rows)
+    warehouse.table(spec).replace_dates(_with_arrival_time(conform(rows, spec.schema)))
 
 
-def push_table(warehouse: Warehouse, database: Database, spec: TableSpec, since: date) -> None:
-    """Upsert a table's rows from ``since`` on into the database table of the same name.
+def push_table(
+    warehouse: Warehouse, database: Database, spec: TableSpec, since: date | None = None
+) -> None:
+    """Upsert a table, or its dates from ``since`` on, into the database table of the same name.
 
-    A database never matches a null key, so such rows are set aside rather than inserted again by
-    every run.
+    That table is created if it is absent, and gets the newest row of each key. A database never
+    matches a null key, so such rows are set aside rather than inserted again by every run.
     """
     table = warehouse.table(spec)
-    rows = table.read(table.dates_since(since)).drop(*BOOKKEEPING)
-    warehouse.set_aside(rows.where(any_null(spec.key)), f"{spec.name}_push", since)
-    upsert(rows.where(~any_null(spec.key)), database, spec.name, spec.key)
+    rows, keyless = table.read(table.dates_since(since) if since else None), any_null(spec.key)
+    create_table(warehouse.spark, database, spec.name, spec.content, spec.key)
+    warehouse.set_aside(rows.where(keyless), f"{spec.name}_push", since or "all")
+    batch = _current_rows(rows.where(~keyless), spec).select(spec.content.names)
+    upsert(batch, database, spec.name, spec.key)
 
 
 def export_csv(data: DataFolder, root: str, specs: Sequence[TableSpec] = RAW_TABLES) -> DataFolder:
@@ -69,3 +76,16 @@ def export_ad_report(ads: DataFrame, path: str) -> None:
     # Sorting by the whole key lets the range shuffle split a large date over several files.
     key = ("date", *AD_GROUP)
     write_sorted(dated(ads).select(*key, *AD_MEASURES), path, key)
+
+
+def _with_arrival_time(rows: DataFrame) -> DataFrame:
+    """Rows that come without an arrival time arrive now, so that a repair finds them."""
+    names = {"loaded_at", "received_at"}.intersection(rows.columns)
+    return rows.withColumns({name: F.coalesce(name, utc_now()) for name in names})
+
+
+def _current_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key. Only the raw tables can repeat one."""
+    if spec is ORDERS:
+        return latest_deliveries(rows)
+    return newest_rows(rows, spec.key) if spec in RAW_TABLES else rows

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.customers.history import known_orders
+from adledger.functions.money import sum_or_zero
 from adledger.functions.tags import CHANNELS_WITHOUT_CAMPAIGNS
 from adledger.operators.frames import small_frame
-from adledger.operators.ordering import with_previous
-from adledger.schemas import DAY, DOUBLE, LONG, TEXT, schema
+from adledger.operators.ordering import in_even_pieces, with_previous
+from adledger.schemas import DOUBLE, LONG, TEXT, schema
 from adledger.settings import DEFAULTS, Settings
 
 _VALUES = schema(
@@ -26,10 +27,8 @@ def chain_values(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         to = channels.index(step.channel)
         rows[to] += step.rows
         amounts[to] += step.amount
-        # Within a run, each row but the first follows one of the same channel.
-        moves[to, to] += step.rows - step.runs
         if step.came_from is not None:
-            moves[channels.index(step.came_from), to] += step.runs
+            moves[channels.index(step.came_from), to] = step.rows
     transitions, means = moves / rows[:, None], amounts / rows
     values = np.linalg.solve(np.eye(size) - transitions, means)
     columns = (column.tolist() for column in (rows, means, transitions.sum(axis=1), values))
@@ -39,25 +38,15 @@ def chain_values(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def _steps(orders: DataFrame, settings: Settings) -> DataFrame:
     """Orders counted by their channel and the one they ``came_from``: a few dozen rows at most.
 
-    Rows that tie in customer, time and channel are first merged into a run. A customer's runs are
-    then ordered an hour at a time, so that no task has to sort a whole shared account.
+    Orders are sequenced in even pieces, so no task has to sort a whole shared account.
     """
     source = F.col("utm_source")
     named = source.isin(*settings.paid_channels, *CHANNELS_WITHOUT_CAMPAIGNS)
-    sequence = ("order_date", "received_at", "channel")
-    runs = (
-        known_orders(orders)
-        .withColumn("channel", F.when(named, source).otherwise("other"))
-        .groupBy("customer_id", *sequence)
-        .agg(F.count("*").alias("rows"), F.sum("order_amount_rub").alias("amount"))
-    )
-    hour = F.struct("order_date", F.col("received_at").cast(DAY), F.hour("received_at"))
+    sequence = ("customer_id", "order_date", "received_at", "channel")
+    rows = known_orders(orders).withColumn("channel", F.when(named, source).otherwise("other"))
+    pieces = in_even_pieces(rows.select(*sequence, "order_amount_rub"), sequence)
     return (
-        with_previous(runs, ["customer_id"], sequence, hour, ["channel"])
+        with_previous(pieces, ["customer_id"], ["place"], F.col("piece"), ["channel"])
         .groupBy(F.col("previous.channel").alias("came_from"), "channel")
-        .agg(
-            F.count("*").alias("runs"),
-            F.sum("rows").alias("rows"),
-            F.zeroifnull(F.sum("amount")).cast(DOUBLE).alias("amount"),
-        )
+        .agg(F.count("*").alias("rows"), sum_or_zero("order_amount_rub", DOUBLE).alias("amount"))
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -35,15 +35,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly a schema's columns and types, matched by name; missing columns are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def column(name: str, kind: DataType) -> str | Column:
+        if types.get(name) == kind:
+            return name
+        return (F.col(name) if name in types else F.lit(None)).cast(kind).alias(name)
+
+    return rows.select([column(field.name, field.dataType) for field in schema])
 
 
 def any_null(columns: Iterable[str]) -> Column:

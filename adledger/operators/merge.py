@@ -1,6 +1,6 @@
 """Keyed merges. Keys compare exactly, and nulls in a key are equal."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,21 @@ class RepeatedKeyError(ValueError):
     """A batch holds two rows for one key, so the outcome of merging it would be arbitrary."""
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str | Column) -> DataFrame:
+def newest_per_key(
+    rows: DataFrame, keys: Sequence[str], version: str | Column, summed: Collection[str] = ()
+) -> DataFrame:
     """The whole row with the greatest ``version``, which must not be null, for each key.
 
+    Columns named in ``summed`` are instead added up over all the rows of the key.
+
     This is an aggregate rather than a window, so copies of a hot key collapse before the
     shuffle. Each column is picked on its own, which lets Spark prune the ones nobody reads.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
+    values = [
+        (F.sum(name) if name in summed else F.max_by(name, version)).alias(name)
+        for name in rows.columns
+        if name not in keys
+    ]
     return rows.groupBy(*keys).agg(*values).select(rows.columns)
 
 
@@ -64,25 +72,23 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return untouched.unionByName(conform(batch, target.schema))
 
 
-def differing_groups(left: DataFrame, right: DataFrame, group: str) -> DataFrame:
-    """The values of ``group`` for which two tables with the same columns hold different rows.
-
-    Each group is compared by its row count and the sum of 64-bit row hashes, so the rows
-    themselves are never shuffled.
-    """
+def checksum(*columns: str | Column) -> Column:
+    """A 32-bit hash of a row's values, small enough to be summed over billions of rows."""
     # Spark's hashes skip nulls, so the position of each null has to be hashed as well.
-    digest = F.xxhash64(*left.columns, *(F.isnull(name) for name in left.columns))
+    return F.hash(*columns, *map(F.isnull, columns)).cast("long")
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        weight = digest.cast("decimal(19,0)") * sign
-        return rows.select(group, F.lit(sign).alias("rows"), weight.alias("digest"))
 
+def differing_groups(left: DataFrame, right: DataFrame, group: str, value: str) -> DataFrame:
+    """The values of ``group`` for which a whole number adds up differently in two tables.
+
+    Over a :func:`checksum` this finds the groups whose rows differ, without shuffling the rows.
+    """
     return (
-        signed(left, 1)
-        .unionByName(signed(conform(right, left.schema), -1))
+        left.select(group, value)
+        .union(right.select(group, -F.col(value)))
         .groupBy(group)
-        .agg(((F.sum("rows") != 0) | (F.sum("digest") != 0)).alias("differs"))
-        .where("differs")
+        .agg(F.sum(value).alias("difference"))
+        .where(F.col("difference") != 0)
         .select(group)
     )
 

@@ -13,6 +13,25 @@ from adledger.operators.frames import join_nulls_equal
 from adledger.scratch import materialize
 
 
+def in_even_pieces(
+    rows: DataFrame, order: Sequence[str | Column], piece: str = "piece", place: str = "place"
+) -> DataFrame:
+    """Sort rows, and add the number of each row's ``piece`` and a unique, rising ``place``.
+
+    Nothing is assumed about how values are spread. A range shuffle cuts the pieces, and the input
+    partition breaks ties, so that even a flood of identical rows is shared out. The result is
+    stored, because another run of the shuffle would cut elsewhere.
+    """
+    return materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .withColumns({piece: F.spark_partition_id(), place: F.monotonically_increasing_id()})
+        .drop("_origin"),
+        "sorted-rows",
+    )
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -69,19 +88,8 @@ def with_running_total(
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Add ``number``: each row's place within its key, from 0. Tied rows get distinct numbers.
-
-    Nothing is assumed about how values are spread. A range shuffle cuts even pieces, and the
-    input partition breaks ties, so that even a flood of identical rows is shared out.
-    """
-    placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-        .drop("_origin"),
-        "sorted-rows",
-    )
+    """Add ``number``: each row's place within its key, from 0. Tied rows get distinct numbers."""
+    placed = in_even_pieces(rows, [*keys, *order], piece="_piece", place="_place")
     across = Window.partitionBy(*keys).orderBy("_piece")
     rows_before = F.sum("_rows").over(across) - F.col("_rows")
     shifts = materialize(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from adledger.feeds import DOLLAR_FEEDS
 from adledger.functions.money import sum_or_zero
-from adledger.operators.merge import newest_per_key
-from adledger.schemas import ADS, CAMPAIGN, LONG, METRIC_IN_ROUBLES, METRIC_SUM
+from adledger.operators.merge import checksum, newest_per_key
+from adledger.schemas import ADS, CAMPAIGN, LONG, METRIC_IN_ROUBLES, METRIC_SUM, METRICS, TAGS
 from adledger.settings import DEFAULTS, Settings
 
 # The additive columns of a normalized ad, and the types of their sums.
@@ -24,9 +24,11 @@ AD_MEASURES = {
 _OLDEST_ROW_ID = -(2**63)
 
 
-def newest_rows(feed_rows: DataFrame, keys: Sequence[str] = ADS.key) -> DataFrame:
-    """The row with the highest ``row_id`` for each key. Repeats are re-imports, never summed."""
-    return newest_per_key(feed_rows, keys, F.coalesce("row_id", F.lit(_OLDEST_ROW_ID)))
+def newest_rows(
+    feed_rows: DataFrame, keys: Sequence[str] = ADS.key, summed: Sequence[str] = ()
+) -> DataFrame:
+    """The row with the highest ``row_id`` for each key: the others are earlier imports of it."""
+    return newest_per_key(feed_rows, keys, F.coalesce("row_id", F.lit(_OLDEST_ROW_ID)), summed)
 
 
 def cost_in_roubles(settings: Settings = DEFAULTS) -> Column:
@@ -36,10 +38,20 @@ def cost_in_roubles(settings: Settings = DEFAULTS) -> Column:
     return F.when(in_dollars, converted).otherwise(F.col("cost")).cast(METRIC_IN_ROUBLES)
 
 
+def with_checksum(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add a ``raw_checksum`` of all that decides what a row adds to the normalized ads."""
+    inputs = ("row_id", *ADS.key, *METRICS, *TAGS, F.lit(float(settings.rub_per_usd)))
+    return feed_rows.withColumn("raw_checksum", checksum(*inputs))
+
+
 def normalize(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per date, campaign, ad group and source, with its cost in roubles."""
-    ads = newest_rows(feed_rows).withColumn("cost_rub", cost_in_roubles(settings))
-    return ads.select(ADS.columns)
+    """One row per date, campaign, ad group and source, with its cost in roubles.
+
+    If the rows have a ``raw_checksum``, each ad gets the sum of its rows' checksums.
+    """
+    newest = newest_rows(feed_rows, summed=["raw_checksum"])
+    ads = newest.withColumn("cost_rub", cost_in_roubles(settings))
+    return ads.select([name for name in ADS.columns if name in ads.columns])
 
 
 def ad_sums(*measures: str) -> list[Column]:

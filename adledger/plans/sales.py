@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from adledger.functions.tags import attributed_tag, is_paid
 from adledger.operators.series import date_spine
-from adledger.schemas import MONEY_SUM, SALES
+from adledger.schemas import MONEY_SUM, ORDER_FIELDS, SALES
 from adledger.settings import DEFAULTS, Settings
 
 # What an ad and a sale must share to match. Their mediums need not agree.
 TAG_PAIR = ("utm_source", "utm_campaign")
 MATCH_KEY = ("date", *TAG_PAIR)
 
+# An order's latest delivery wins; the other columns settle ties, so arrival order never matters.
+ORDER_PRECEDENCE = ("received_at", *(name for name in ORDER_FIELDS if name != "order_id"))
+
+
+def latest_deliveries(orders: DataFrame) -> DataFrame:
+    """The current row of each order that has an id, without its copies and earlier versions."""
+    latest = F.max(F.struct(*ORDER_PRECEDENCE)).alias("latest")
+    by_order = orders.dropna(subset="order_id").groupBy("order_id")
+    return by_order.agg(latest).select("order_id", "latest.*")
+
 
 def tagged(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders in the ads' terms: a ``date``, and the attributed tag as ``utm_campaign``."""

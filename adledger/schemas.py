@@ -26,7 +26,7 @@ CAMPAIGN = ("source", "campaign")
 AD_GROUP = (*CAMPAIGN, "ad_group")
 
 # Columns that record how a row arrived rather than what it says.
-BOOKKEEPING = ("row_id", "fetched_at", "loaded_at", "received_at")
+BOOKKEEPING = ("row_id", "fetched_at", "loaded_at", "received_at", "raw_checksum")
 
 
 def schema(**columns: T.DataType) -> T.StructType:
@@ -51,9 +51,14 @@ class TableSpec:
     def types(self) -> dict[str, T.DataType]:
         return {field.name: field.dataType for field in self.schema}
 
+    @property
+    def content(self) -> T.StructType:
+        """The schema less its bookkeeping columns."""
+        return T.StructType([field for field in self.schema if field.name not in BOOKKEEPING])
+
     def require_columns(self, present: Collection[str]) -> None:
         """Raise ``ValueError`` if an input lacks a column other than the bookkeeping ones."""
-        if missing := [name for name in self.columns if name not in (*present, *BOOKKEEPING)]:
+        if missing := [name for name in self.content.names if name not in present]:
             raise ValueError(f"the input for {self.name} lacks the columns {', '.join(missing)}")
 
 
@@ -133,7 +138,7 @@ ORDERS = TableSpec(
 
 RAW_TABLES = (GOOGLE_ADS, YANDEX_DIRECT, FACEBOOK_ADS, ORDERS)
 
-ORDER_FIELDS = tuple(name for name in ORDERS.columns if name not in BOOKKEEPING)
+ORDER_FIELDS = tuple(ORDERS.content.names)
 
 # Landed files: what the platforms and the CRM sent, with dates and numbers still as text.
 
@@ -205,6 +210,8 @@ ADS = TableSpec(
         cost_rub=METRIC_IN_ROUBLES,
         conversions=METRIC,
         **_TAG_COLUMNS,
+        # The summed checksums of the raw rows behind the ad, which show when it is out of date.
+        raw_checksum=LONG,
     ),
     key=("date", "campaign", "ad_group", "source"),
 )

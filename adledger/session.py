@@ -1,11 +1,13 @@
 """Starting a Spark session, and small helpers for working inside one."""
 
+import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -48,6 +50,26 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def awaiting_tasks(spark: SparkSession, patience_seconds: float = 60) -> Iterator[None]:
+    """If the block fails, hold its error back until the tasks that it started have ended.
+
+    Spark reports a failed job while the job's other tasks are still being stopped. Until then
+    they go on creating files, also in a folder that has just been cleared.
+    """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield
+    except Exception:
+        deadline = time.monotonic() + patience_seconds
+        while _has_running_tasks(context, tag) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        raise
+    finally:
+        context.removeJobTag(tag)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
@@ -55,3 +77,13 @@ def map_concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _has_running_tasks(context: SparkContext, tag: str) -> bool:
+    tracker = context.statusTracker()
+    job_ids = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    for job in filter(None, map(tracker.getJobInfo, job_ids)):
+        stages = filter(None, map(tracker.getStageInfo, job.stageIds))
+        if job.status == "RUNNING" or any(stage.numActiveTasks > 0 for stage in stages):
+            return True
+    return False

@@ -1,16 +1,18 @@
 """Parquet tables with one folder per date."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger import files
+from adledger.functions.dates import falls_on
 from adledger.operators.frames import conform, small_frame
 from adledger.operators.merge import replace_by_key
 from adledger.schemas import TableSpec
-from adledger.session import session_options
+from adledger.session import awaiting_tasks, session_options
 
 Dates = set[date | None]
 
@@ -31,8 +33,8 @@ class DatedTable:
     """A stored table that is read and rewritten a whole date at a time.
 
     Writes use Spark's dynamic partition overwrite: files are staged, and swapped in only after
-    every task has succeeded. A failed write leaves the table as it was and clears its staging
-    files. The swap is a rename per date, not one transaction, so a table needs a single writer.
+    every task has succeeded. A failed write leaves the table as it was and no staged file.
+    The swap is a rename per date, not one transaction, so a table needs a single writer.
     """
 
     spark: SparkSession
@@ -84,7 +86,7 @@ class DatedTable:
         """Make ``rows`` the whole content of the dates they fall on; other dates stay."""
         # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-        with session_options(rows.sparkSession, spread):
+        with session_options(rows.sparkSession, spread), awaiting_tasks(self.spark):
             self.arrange(rows).write.option("partitionOverwriteMode", "dynamic").parquet(
                 self.path, mode="overwrite", partitionBy=self.spec.date_column
             )
@@ -110,5 +112,36 @@ class DatedTable:
             self.replace_dates(combine(self.read(dates), batch, self.spec.key))
         return dates
 
+    def advance(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
+        """Like :meth:`merge`, for a table whose latest date serves as a cursor.
+
+        Spark swaps dates in in no particular order, so an application that is killed meanwhile
+        could leave a hole behind the cursor. Here new dates are staged and then moved in oldest
+        first: wherever that stops, the table is complete up to its latest date.
+        """
+        self.create()
+        column = self.spec.date_column
+        dates = distinct_dates(batch, column)
+        if not dates:
+            return dates
+        stored = dates & self.dates()
+        merged = combine(self.read(stored), batch, self.spec.key)
+        with files.staging_folder(self.spark, self.path) as folder:
+            staged = replace(self, path=folder)
+            if new := dates - stored:
+                staged.replace_dates(merged.where(falls_on(column, new)))
+            if stored:
+                self.replace_dates(merged.where(falls_on(column, stored)))
+            self._take_over(staged)
+        return dates
+
+    def _take_over(self, staged: "DatedTable") -> None:
+        """Move in another table's dates, oldest first. If one cannot be moved, none stays."""
+        with ExitStack() as undo:
+            for day in sorted(staged.dates(), key=lambda day: day or date.min):
+                files.move(self.spark, staged._folder(day), self._folder(day))
+                undo.callback(files.move, self.spark, self._folder(day), staged._folder(day))
+            undo.pop_all()
+
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.spec.date_column}={day or _NULL_DATE}"

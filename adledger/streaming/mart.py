@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from adledger.operators.frames import union_all
 from adledger.plans.ads import cost_in_roubles, newest_rows
 from adledger.plans.mart import build_mart
-from adledger.schemas import ADS, LONG, MART, ORDERS, schema
+from adledger.schemas import ADS, LONG, MART, ORDERS
 from adledger.settings import DEFAULTS, Settings
 from adledger.streaming import batches
 from adledger.streaming.sales import CUSTOMER_SALES, add_orders, sales_of
 from adledger.warehouse import Warehouse
 
 LIVE_MART = replace(MART, name="live_mart")
-LIVE_MART_ADS = replace(ADS, name="live_mart_ads", schema=schema(**ADS.types, row_id=LONG))
+LIVE_MART_ADS = replace(ADS, name="live_mart_ads", schema=ADS.content.add("row_id", LONG))
 LIVE_MART_SALES = replace(CUSTOMER_SALES, name="live_mart_sales_by_customer")
 
 

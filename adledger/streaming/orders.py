@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.keys import day_in_order_key
-from adledger.schemas import DAY, LONG, ORDER_FIELDS, ORDERS, TableSpec, schema
+from adledger.plans.sales import ORDER_PRECEDENCE
+from adledger.schemas import DAY, LONG, ORDERS, TableSpec, schema
 from adledger.streaming import batches
 from adledger.warehouse import Warehouse
 
@@ -21,9 +22,6 @@ LIVE_ORDERS = TableSpec(
     date_column="id_date",
 )
 
-# The latest delivery wins; the other columns settle ties, so that arrival order never matters.
-_PRECEDENCE = ("received_at", *(name for name in ORDER_FIELDS if name != "order_id"))
-
 
 def follow_latest_orders(
     orders: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -51,7 +49,7 @@ def _add_deliveries(
         batches.stack(stored, deliveries, batch_number)
         .groupBy(*keys)
         .agg(
-            F.max(F.struct(*_PRECEDENCE)).alias("latest"),
+            F.max(F.struct(*ORDER_PRECEDENCE)).alias("latest"),
             *batches.totals_once(["deliveries"], batch_number),
         )
         .select("*", "latest.*")

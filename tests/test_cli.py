@@ -64,6 +64,7 @@ def test_connection_settings_come_from_a_file(spark, warehouse, database, run, t
     (tmp_path / "crm.toml").write_text(f'url = "{database.url}"\nconnections = 2')
     assert run("pull", "--connection", tmp_path / "crm.toml", "--table", ORDERS.name) == 0
     assert_rows(warehouse.table(ORDERS).read().drop("received_at"), orders.collect())
+    assert warehouse.table(ORDERS).read().first().received_at is not None
 
 
 def test_query_takes_typed_arguments(spark, odd_dir, tmp_path):

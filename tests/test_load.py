@@ -3,10 +3,11 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
-from adledger import DataFolder, Settings
+from adledger import DataFolder, Settings, files
 from adledger.feeds import FACEBOOK, FEEDS, GOOGLE, YANDEX
 from adledger.jobs.load import load_feed, load_feeds, raise_failures, summarize
 from adledger.sources import reports
@@ -46,9 +47,9 @@ def test_second_load_starts_after_the_cursor_and_a_third_writes_nothing(
     land(tmp_path, YANDEX.report, restated)
     assert load_feed(warehouse, landing, YANDEX, june(2)).start_date == june(2)
     assert_rows(table.read().select("date", "clicks_count"), [(june(1), 10), (june(2), 4)])
-    files = data_files(table.path)
+    before = data_files(table.path)
     assert load_feed(warehouse, landing, YANDEX, june(2)).rows_loaded == 0
-    assert data_files(table.path) == files
+    assert data_files(table.path) == before
 
 
 def test_overlap_restates_figures_and_keeps_placement(spark, warehouse, landing, tmp_path):
@@ -120,3 +121,25 @@ def test_failed_feed_blocks_no_other_and_catches_up_next_time(warehouse, landing
     land(tmp_path, GOOGLE.report, [response(1, google_result(june(1)))])
     second = load_feeds(warehouse, landing, june(2))
     assert_rows(outcome(second), [("google_ads", "OK", 1, 1), *((s, "OK", 0, 1) for s in others)])
+
+
+@pytest.mark.parametrize(("failing_moves", "days_left"), [({3}, 0), (range(3, 99), 3)])
+def test_load_stopped_between_two_days_leaves_no_hole(
+    warehouse, landing, tmp_path, monkeypatch, failing_moves, days_left
+):
+    """One failed move is undone. If all later ones fail too, as after a kill, whole days stay."""
+    days, table = [june(n) for n in range(1, 9)], warehouse.table(YANDEX.table)
+    land(tmp_path, YANDEX.report, [report_row(YANDEX, n, day) for n, day in enumerate(days)])
+    moves, move = count(), files.move
+
+    def unreliable_move(*arguments):
+        if next(moves) in failing_moves:
+            raise OSError("storage unreachable")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
+        patch.setattr(files, "move", unreliable_move)
+        load_feed(warehouse, landing, YANDEX, days[-1])
+    assert table.dates() == set(days[:days_left])
+    assert load_feed(warehouse, landing, YANDEX, days[-1]).rows_loaded == len(days) - days_left
+    assert_rows(table.read().select("date"), zip(days))

@@ -71,9 +71,10 @@ def test_differing_groups_sees_moved_nulls_and_extra_copies(spark):
     same = [("same", 1, 2), ("same", None, 3)]
     left = [*same, ("moved", 1, None), ("copied", 1, 1), (None, 1, 1)]
     right = [*reversed(same), ("moved", None, 1), *[("copied", 1, 1)] * 3, ("new", 1, 1)]
-    frames = (small_frame(spark, rows, TARGET) for rows in (left, right))
+    digest = merge.checksum(*TARGET.names)
+    frames = (small_frame(spark, rows, TARGET).withColumn("sum", digest) for rows in (left, right))
     expected = [("moved",), ("copied",), ("new",), (None,)]
-    assert_rows(merge.differing_groups(*frames, "key"), expected)
+    assert_rows(merge.differing_groups(*frames, "key", "sum"), expected)
 
 
 sequences = st.sets(st.tuples(keys, st.integers(-9, 9)), max_size=40)

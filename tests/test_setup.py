@@ -1,14 +1,15 @@
 """Settings, session options and scratch space."""
 
+import time
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from adledger import Rule, Settings
+from adledger import Rule, Settings, files
 from adledger.scratch import materialize, scratch_path
-from adledger.session import map_concurrently, session_options
+from adledger.session import awaiting_tasks, map_concurrently, session_options
 
 
 def test_example_file_states_the_defaults():
@@ -69,3 +70,25 @@ def test_cluster_without_a_shared_folder_is_refused(master):
 def test_materialized_rows_are_read_from_files(spark):
     rows = materialize(spark.range(5), "numbers")
     assert rows.count() == 5 and all("/numbers/" in file for file in rows.inputFiles())
+
+
+def test_folder_listing_keeps_awkward_names(spark, tmp_path):
+    folder, names = tmp_path / "a,b {c}", ["date=2025-06-01", ",", "x,y}", "Тепло 100%"]
+    assert files.list_names(spark, str(folder)) == []
+    for name in names:
+        files.make_folder(spark, f"{folder}/{name}")
+    assert sorted(files.list_names(spark, str(folder))) == sorted(names)
+    assert files.list_names(spark, f"{folder}/,") == []
+
+
+def test_error_is_held_back_until_the_other_tasks_have_ended(spark):
+    def slow_or_failing(number):
+        time.sleep(30 if number else 1)
+        raise OSError("disk full")
+
+    context = spark.sparkContext
+    with pytest.raises(Exception, match="disk full"), awaiting_tasks(spark):
+        context.parallelize([0, 1], 2).foreach(slow_or_failing)
+    tracker = context.statusTracker()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(stage).numActiveTasks == 0

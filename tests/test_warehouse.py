@@ -1,11 +1,12 @@
 """Stored tables: what a write touches, and what it leaves after a failure."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from adledger import DataFolder
+from adledger import DataFolder, files
 from adledger.jobs.transfer import import_tables
 from adledger.plans.queries import daily_mart
 from adledger.schemas import ADS
@@ -21,6 +22,13 @@ def table(spark, warehouse):
     return stored
 
 
+def contents(table: DatedTable) -> set[Path]:
+    """Every file and folder of a table, hidden ones too, but for Spark's own emptied staging."""
+    root = Path(table.path)
+    emptied = {path for path in root.glob(".spark-staging-*/**") if path.is_dir()}
+    return set(root.rglob("*")) - emptied
+
+
 def test_missing_and_empty_tables_read_alike(warehouse):
     table = warehouse.table(ADS)
     for _ in range(2):
@@ -45,9 +53,10 @@ def test_merge_rewrites_only_the_dates_of_the_batch(spark, table):
     assert {file.split("/")[0] for file in before & data_files(table.path)} == {"date=2025-06-01"}
 
 
-def test_empty_batch_writes_nothing(spark, table):
+@pytest.mark.parametrize("write", [DatedTable.merge, DatedTable.advance])
+def test_empty_batch_writes_nothing(spark, table, write):
     before = data_files(table.path)
-    assert table.merge(frame(spark, ADS, [])) == set()
+    assert write(table, frame(spark, ADS, [])) == set()
     assert data_files(table.path) == before
 
 
@@ -57,15 +66,17 @@ def test_reading_some_dates_lists_no_other_files(table):
     assert all("date=2025-06-02" in file for file in rows.inputFiles())
 
 
-def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch):
-    entries, files, arrange = sorted(os.listdir(table.path)), data_files(table.path), table.arrange
-    failing = F.when(F.col("date") == june(9), F.raise_error("disk full")).otherwise(1).cast("long")
+@pytest.mark.parametrize("write", [DatedTable.merge, DatedTable.advance])
+@pytest.mark.parametrize("bad_day", [june(2), june(9)])
+def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch, write, bad_day):
+    before, arrange = contents(table), table.arrange
+    failing = F.when(F.col("date") == bad_day, F.raise_error("disk full")).otherwise(1).cast("long")
     monkeypatch.setattr(
         DatedTable, "arrange", lambda _, rows: arrange(rows).withColumn("clicks", failing)
     )
     with pytest.raises(Exception, match="disk full"):
-        table.merge(frame(spark, ADS, [ad(june(day)) for day in range(1, 10)]))
-    assert (sorted(os.listdir(table.path)), data_files(table.path)) == (entries, files)
+        write(table, frame(spark, ADS, [ad(june(day)) for day in range(1, 10)]))
+    assert contents(table) == before
 
 
 def test_setting_aside_twice_keeps_one_copy_per_run(spark, warehouse):
@@ -93,3 +104,10 @@ def test_published_tables_can_be_queried_by_name(spark, warehouse, table):
 def test_named_queries_read_a_warehouse_like_any_data_folder(spark, warehouse, odd_dir):
     import_tables(warehouse, DataFolder(spark, odd_dir))
     assert bag(daily_mart(spark, warehouse.root)) == bag(daily_mart(spark, odd_dir))
+
+
+def test_readers_skip_what_a_killed_write_left_in_staging(spark, table):
+    with files.staging_folder(spark, table.path) as folder:
+        DatedTable(spark, folder, ADS).replace_dates(frame(spark, ADS, [ad(june(9))]))
+        assert table.read().count() == 4 and table.last_date() == june(2)
+    assert not os.path.exists(folder)

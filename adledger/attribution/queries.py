@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.attribution import clusters, orders, rule_table, shares
+from adledger.attribution import clusters, journeys, orders, rule_table, shares
 from adledger.schemas import CAMPAIGN_RULES, TAGS
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.folder import DataFolder
@@ -54,6 +54,13 @@ def lookback_attribution(
     return shares.split_by_recent_clicks(data.ads(settings), data.orders(), lookback_days, settings)
 
 
+def attribution_model_comparison(
+    spark: SparkSession, data_dir: str, lookback_days: int = 90, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly revenue per channel under first-touch, last-touch and linear credit, side by side."""
+    return journeys.compare_models(DataFolder(spark, data_dir).orders(), lookback_days, settings)
+
+
 def campaign_tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns grouped by the tags that they share, directly or through others."""
     return clusters.tag_clusters(DataFolder(spark, data_dir).feed_rows())

@@ -70,6 +70,11 @@ def late_order_loss(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return revenue.late_arrivals(DataFolder(spark, data_dir).orders(), settings)
 
 
+def repeated_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sales overstate revenue by counting copies and corrections as new orders."""
+    return revenue.repeats(DataFolder(spark, data_dir).orders())
+
+
 def spend_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on the revenue that never reaches the mart."""
+"""Checks on the revenue that never reaches the mart, or reaches it more than once."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from adledger.functions.dates import arrival_delay, month_start
 from adledger.functions.money import sum_or_zero
 from adledger.functions.tags import is_paid
+from adledger.operators.frames import union_all
 from adledger.plans.ads import dated
-from adledger.plans.sales import MATCH_KEY, can_match, tagged
+from adledger.plans.sales import MATCH_KEY, can_match, latest_deliveries, tagged
 from adledger.schemas import LONG, MONEY_SUM
 from adledger.settings import DEFAULTS, Settings
 
@@ -60,3 +61,26 @@ def late_arrivals(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         F.min(F.when(F.col("arrived") * 100 >= F.col("total") * 99, delay)).alias("days_for_99"),
         F.max(delay).alias("max_delay"),
     )
+
+
+def repeats(orders: DataFrame) -> DataFrame:
+    """Per month and channel, what the sales count beside what they would with each order once.
+
+    The sales count every row, so a copy or a correction adds to the row that it should replace.
+    The ``net`` figures take only an order's latest row, and every row that has no id.
+    """
+    stored, net, amount = F.col("stored"), F.col("net"), F.col("order_amount_rub")
+    rows = union_all(
+        [
+            orders.withColumns({"stored": F.lit(True), "net": F.isnull("order_id")}),
+            latest_deliveries(orders).withColumn("net", F.lit(True)),
+        ]
+    )
+    months = rows.groupBy(month_start("order_date").alias("month"), "utm_source").agg(
+        F.count_if(stored).alias("order_rows"),
+        sum_or_zero(F.when(stored, amount), MONEY_SUM).alias("revenue"),
+        F.count_if(net).alias("net_orders"),
+        sum_or_zero(F.when(net, amount), MONEY_SUM).alias("net_revenue"),
+    )
+    excess = F.col("revenue") - F.col("net_revenue")
+    return months.withColumn("overstated_revenue", excess.cast(MONEY_SUM))

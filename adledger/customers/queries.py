@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.customers import acquisition, business_keys, counts, rfm
+from adledger.customers import acquisition, business_keys, counts, reorders, rfm
 from adledger.settings import AS_OF, DEFAULTS, Settings
 from adledger.sources.folder import DataFolder
 
@@ -40,6 +40,11 @@ def channel_payback(
     return acquisition.payback(data.ads(settings), data.orders(), margin_percent)
 
 
+def time_to_second_order(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many of each channel's new customers have ordered again after each week."""
+    return reorders.reorder_curves(DataFolder(spark, data_dir).orders(), as_of)
+
+
 def rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend."""
     return rfm.scores(DataFolder(spark, data_dir).orders(), as_of)

@@ -12,9 +12,11 @@ from adledger.models import (
     incrementality,
     lifetime_value,
     media_mix,
+    nowcast,
     repeat_purchase,
     response,
     segments,
+    significance,
 )
 from adledger.schemas import CAMPAIGN_RULES
 from adledger.settings import AS_OF, DEFAULTS, HISTORY_START, LAST_FULL_DAY, Settings
@@ -94,6 +96,25 @@ def forecast_revenue(
     return forecast.revenue_forecast(orders, start, days, settings=settings)
 
 
+def revenue_nowcast(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 28
+) -> DataFrame:
+    """The revenue that each recent day will show once its late orders have arrived."""
+    return nowcast.completed_revenue(DataFolder(spark, data_dir).orders(), as_of, days)
+
+
+def ad_group_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = HISTORY_START,
+    end: date = LAST_FULL_DAY,
+    false_discovery_rate: float = 0.05,
+) -> DataFrame:
+    """The ad groups that convert better or worse than their campaign by more than luck."""
+    ads = DataFolder(spark, data_dir).ads()
+    return significance.compare_ad_groups(ads, start, end, false_discovery_rate)
+
+
 def infer_ad_tags(spark: SparkSession, data_dir: str, since: date = date(2025, 3, 1)) -> DataFrame:
     """A campaign tag for each new ad group, learned from the names of earlier ones."""
     data = DataFolder(spark, data_dir)

@@ -1,6 +1,6 @@
 """Attaching a group's aggregate to each of its rows without gathering the group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,30 +12,36 @@ _SHARDS = 1024
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the smallest ``value`` of each row's group. Values should differ within a group."""
-    return _with_aggregate(rows, keys, value, F.min(value), F.min, name)
+    return _with_aggregates(rows, keys, value, F.min, {name: value})
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group. ``member`` should differ within a group."""
-    return _with_aggregate(rows, keys, member, F.count("*"), F.sum, name)
+    return with_group_sums(rows, keys, member, {name: F.lit(1)})
 
 
-def _with_aggregate(
+def with_group_sums(
+    rows: DataFrame, keys: Sequence[str], member: str, values: Mapping[str, str | Column]
+) -> DataFrame:
+    """Add each value's sum over the row's group, by name. ``member`` should differ within it."""
+    return _with_aggregates(rows, keys, member, F.sum, values)
+
+
+def _with_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
     spread_by: str,
-    partial: Column,
-    merge: Callable[[str], Column],
-    name: str,
+    aggregate: Callable[[str | Column], Column],
+    values: Mapping[str, str | Column],
 ) -> DataFrame:
-    """Aggregate shards of each group, merge their results, and join those back shard by shard.
+    """Aggregate shards of each group, then their results, and join those back shard by shard.
 
     Only shards that hold rows exist, so small groups pay nothing for the salt.
     """
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), _SHARDS))
     results = (
         sharded.groupBy(*keys, "_shard")
-        .agg(partial.alias(name))
-        .withColumn(name, merge(name).over(Window.partitionBy(*keys)))
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumns({name: aggregate(name).over(Window.partitionBy(*keys)) for name in values})
     )
     return join_nulls_equal(sharded, results, [*keys, "_shard"]).drop("_shard")

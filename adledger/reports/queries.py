@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.feeds import DOLLAR_FEEDS
-from adledger.reports import campaigns, channels, feed_detail, timelines
+from adledger.reports import campaigns, changes, channels, feed_detail, timelines
 from adledger.schemas import USD_RATES
-from adledger.settings import AS_OF, DEFAULTS, HISTORY_START, Settings
+from adledger.settings import AS_OF, DEFAULTS, HISTORY_START, LAST_FULL_DAY, Settings
 from adledger.sources.folder import DataFolder
 
 
@@ -46,6 +46,18 @@ def campaign_date_grid(
     return campaigns.weekly_grid(DataFolder(spark, data_dir).ads(settings), start, end)
 
 
+def budget_pacing(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_FULL_DAY, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each campaign will have spent by the end of the month, against the month before."""
+    return changes.pacing(DataFolder(spark, data_dir).ads(settings), as_of)
+
+
+def conversion_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each source's conversions moved each month: spend, price, click or conversion rate."""
+    return changes.conversion_causes(DataFolder(spark, data_dir).ads())
+
+
 def channel_funnel_return(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

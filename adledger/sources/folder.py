@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger import files
 from adledger.feeds import FEEDS, Feed
 from adledger.operators.frames import union_all
 from adledger.plans.ads import normalize
-from adledger.schemas import EXPORT_LINES, ORDERS, TableSpec
+from adledger.schemas import ADS, EXPORT_LINES, ORDERS, TableSpec
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.csv_files import read_csv
 
@@ -62,5 +63,11 @@ class DataFolder:
         return union_all(feed.to_common(self.read(feed.table)) for feed in feeds)
 
     def ads(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """The raw ad tables normalized: one row per ad group and day, with costs in roubles."""
+        """Normalized ads: one row per ad group and day, with costs in roubles.
+
+        A warehouse has them stored, as of its last refresh and at that refresh's exchange rate,
+        which spares each report a shuffle of all history. Elsewhere they come from the raw tables.
+        """
+        if files.list_names(self.spark, self.path(ADS)):
+            return self.read(ADS).select(ADS.content.names)
         return normalize(self.feed_rows(), settings)

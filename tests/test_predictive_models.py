@@ -60,6 +60,17 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert len(rows) == 28 * 9 and error < 0.9 * naive
 
 
+def test_nowcast_makes_up_for_the_orders_still_on_the_way(spark, large_dir):
+    (real,) = records(
+        "SELECT sum(order_amount_rub) AS revenue FROM crm_orders_data "
+        "WHERE order_date BETWEEN DATE '2025-03-04' AND DATE '2025-03-31'",
+        large_dir,
+    )
+    days = queries.revenue_nowcast(spark, large_dir, date(2025, 3, 31))
+    so_far, expected = days.agg(F.sum("revenue_so_far"), F.sum("expected_revenue")).first()
+    assert expected - float(so_far) == pytest.approx(float(real.revenue - so_far), rel=0.2)
+
+
 @on_larger_tables
 def test_repeat_scores_are_calibrated_and_beat_recency(spark, data_dir):
     customers = records(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adledger import DataFolder, files
+from adledger.jobs.refresh import refresh_ads
 from adledger.jobs.transfer import import_tables
 from adledger.plans.queries import daily_mart
 from adledger.schemas import ADS
@@ -106,6 +107,14 @@ def test_named_queries_read_a_warehouse_like_any_data_folder(spark, warehouse, o
     assert bag(daily_mart(spark, warehouse.root)) == bag(daily_mart(spark, odd_dir))
 
 
+def test_reports_on_a_built_warehouse_read_its_stored_ads(spark, warehouse, odd_dir):
+    data = DataFolder(spark, odd_dir)
+    refresh_ads(warehouse, data.feed_rows())
+    stored = DataFolder(spark, warehouse.root).ads()
+    assert all(ADS.name in file for file in stored.inputFiles())
+    assert stored.dtypes == data.ads().dtypes and bag(stored) == bag(data.ads())
+
+
 def test_readers_skip_what_a_killed_write_left_in_staging(spark, table):
     with files.staging_folder(spark, table.path) as folder:
         DatedTable(spark, folder, ADS).replace_dates(frame(spark, ADS, [ad(june(9))]))

@@ -7,11 +7,17 @@ from adledger.functions.tags import (
     attributed_tag,
     default_campaign,
     default_medium,
+    first_label,
     is_paid,
     non_empty,
 )
+from adledger.operators.frames import any_null
+from adledger.operators.hot_keys import look_up
+from adledger.scratch import materialize
 from adledger.settings import DEFAULTS, Settings
 
+_CUSTOMER_DAY = ("customer_id", "order_date")
+
 
 def with_campaign(orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``is_paid`` and the ``attributed_campaign`` that the product category points to."""
@@ -43,34 +49,40 @@ def with_last_paid_channel(
     The search runs over one row per customer and day, so a shared account with a third of all
     orders is no more work than the calendar is long.
     """
-    day, paid = ["customer_id", "order_date"], is_paid(settings)
-    # Within a day the last order received wins, then the alphabetically first channel.
-    channels = F.lit(sorted(settings.paid_channels, reverse=True))
-    precedence = F.struct("received_at", F.array_position(channels, F.col("utm_source")))
-    days = (
-        orders.dropna(subset=day)
-        .groupBy(*day)
-        .agg(
-            F.max_by("utm_source", F.when(paid, precedence)).alias("utm_source"),
-            F.bool_or(~paid).alias("has_unpaid"),
-        )
-    )
-    own_touch = F.struct(
-        F.col("utm_source").alias("credited_source"), F.col("order_date").alias("touch_date")
+    paid = is_paid(settings)
+    searching = ~paid & ~any_null(_CUSTOMER_DAY)
+    own_credit = {"credited_source": F.col("utm_source"), "touch_date": F.col("order_date")}
+    settled = orders.where(~searching).withColumns(
+        {name: F.when(paid, value) for name, value in own_credit.items()}
     )
+    credits = materialize(_credits(orders, max_days, settings), "credits")
+    return settled.unionByName(look_up(orders.where(searching), credits, _CUSTOMER_DAY))
+
+
+def _credits(orders: DataFrame, max_days: int, settings: Settings) -> DataFrame:
+    """The credit for each customer's day that has unpaid orders and a paid order before it."""
+    # Plain maxima of timestamps keep this a hash aggregate; picking text would make Spark sort.
+    last_received = {
+        channel: F.max(F.when(F.col("utm_source") == channel, F.col("received_at")))
+        for channel in sorted(settings.paid_channels)
+    }
+    last_of_all = F.max(F.when(is_paid(settings), F.col("received_at")))
+    closing_channel = first_label((at == last_of_all, name) for name, at in last_received.items())
     earlier_days = (
         Window.partitionBy("customer_id")
         .orderBy("order_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    last_touch = F.last(F.when(paid, own_touch), ignorenulls=True).over(earlier_days)
-    credits = (
-        days.withColumn("touch", last_touch)
-        .where(F.col("has_unpaid") & (F.datediff("order_date", "touch.touch_date") <= max_days))
-        .select(*day, "touch")
-    )
+    paid_date = F.when(F.isnotnull("channel"), F.col("order_date"))
     return (
-        orders.join(credits, day, "left")
-        .withColumn("touch", F.when(paid, own_touch).otherwise(F.col("touch")))
-        .select(*orders.columns, "touch.*")
+        orders.dropna(subset=_CUSTOMER_DAY)
+        .groupBy(*_CUSTOMER_DAY)
+        .agg(closing_channel.alias("channel"), F.bool_or(~is_paid(settings)).alias("has_unpaid"))
+        .select(
+            "*",
+            F.last("channel", ignorenulls=True).over(earlier_days).alias("credited_source"),
+            F.max(paid_date).over(earlier_days).alias("touch_date"),
+        )
+        .where(F.col("has_unpaid") & (F.datediff("order_date", "touch_date") <= max_days))
+        .drop("channel", "has_unpaid")
     )

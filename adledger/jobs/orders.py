@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.dates import utc_now
 from adledger.operators.frames import union_all
+from adledger.operators.hot_keys import look_up
 from adledger.operators.merge import newest_per_key, replace_by_key
 from adledger.schemas import EXPORT_LINES, ORDER_FIELDS, ORDERS
 from adledger.scratch import materialize
@@ -44,7 +45,7 @@ def apply_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Da
     latest = newest_per_key(export.accepted.where(has_id), ORDERS.key, "line_id")
     batch = materialize(latest.select(*ORDER_FIELDS, utc_now().alias("received_at")), "corrections")
     stored = table.read().select("order_id", "order_date")
-    outdated = materialize(stored.join(batch, "order_id", "left_semi").distinct(), "outdated")
+    outdated = materialize(look_up(stored, batch, ORDERS.key, "left_semi").distinct(), "outdated")
 
     joined, left = distinct_dates(batch, "order_date"), distinct_dates(outdated, "order_date")
     merged = replace_by_key(table.read(joined | left), batch, ORDERS.key)

@@ -15,6 +15,7 @@ from adledger.jobs import orders, refresh, transfer
 from adledger.jobs.load import load_feed, load_feeds, raise_failures, summarize
 from adledger.jobs.nightly import run_nightly
 from adledger.operators.frames import union_all
+from adledger.operators.hot_keys import look_up
 from adledger.plans.ads import newest_rows
 from adledger.schemas import ADS, BOOKKEEPING, MART, METRIC, ORDER_FIELDS, ORDERS, SALES, TAGS
 from adledger.scratch import scratch_path
@@ -109,7 +110,7 @@ def merge_order_corrections(spark: SparkSession, data_dir: str, as_of: date = AS
     transfer.import_tables(warehouse, data, [ORDERS])
     actions = orders.apply_corrections(warehouse, data.export_lines(), as_of)
     merged = warehouse.table(ORDERS).read().select(*ORDER_FIELDS)
-    return merged.join(actions, "order_id", "left").fillna({"action": "kept"})
+    return look_up(merged, actions, ORDERS.key).fillna({"action": "kept"})
 
 
 def normalize_ads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

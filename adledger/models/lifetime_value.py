@@ -4,6 +4,9 @@ Time is cut into periods of 30 days. A customer's state is how many periods they
 and how many have passed since the last of them. The chance of ordering in the next period is
 measured for each state, and the resulting Markov chain is run forward; see Pfeifer and Carraway,
 "Modeling Customer Relationships as Markov Chains" (2000).
+
+Shared accounts and dealers, which place an order a day or more, are ``bulk`` accounts. They get
+a chain of their own and have no say in what an ordinary customer is taken to be worth.
 """
 
 from datetime import date
@@ -23,6 +26,9 @@ PERIOD_DAYS = 30
 # Customers who ordered in more periods than this are taken to behave alike.
 _LOYALTY_LEVELS = 8
 
+# The level of bulk accounts. It lies above the others, and ordering again does not lead to it.
+_BULK = _LOYALTY_LEVELS
+
 # Fifty years stand for a whole life.
 _LIFETIME_PERIODS = 600
 
@@ -46,7 +52,9 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
         ((*state, soon[state], ever[state]) for state in np.ndindex(chances.shape)),
         schema(loyalty=INT, periods_ago=INT, soon=DOUBLE, ever=DOUBLE),
     )
-    prior = _PRIOR_PERIODS * periods.agg(F.zeroifnull(F.avg("revenue")).cast(DOUBLE)).first()[0]
+    bulk = F.col("loyalty") == _BULK
+    (usual_spend,) = periods.where(~bulk).agg(F.zeroifnull(F.avg("revenue")).cast(DOUBLE)).first()
+    prior = _PRIOR_PERIODS * usual_spend
     spend = ratio(F.col("past_revenue") + prior, F.col("active_periods") + _PRIOR_PERIODS)
     spend = F.greatest(spend, F.lit(0.0))
     return (
@@ -55,6 +63,7 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
         .select(
             "customer_id",
             "first_source",
+            bulk.alias("bulk"),
             "active_periods",
             F.col("periods_ago").alias("idle_periods"),
             "past_revenue",
@@ -67,9 +76,11 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
 def acquisition_ceilings(values: DataFrame, margin_percent: int = 30) -> DataFrame:
     """Per winning channel, a customer's mean past and future revenue, and the margin on both.
 
-    That margin is the most that the channel may pay for a new customer without a loss.
+    That margin is the most that the channel may pay for a new customer without a loss. Bulk
+    accounts are left out: one of them would swell whichever channel its first order came through.
     """
-    channels = values.groupBy("first_source").agg(
+    ordinary = values.where(~F.col("bulk"))
+    channels = ordinary.groupBy("first_source").agg(
         F.count("*").alias("customers"),
         F.avg(F.col("past_revenue").cast(DOUBLE)).alias("past_value"),
         F.avg("lifetime_value").alias("future_value"),
@@ -82,18 +93,20 @@ def _active_periods(orders: DataFrame, as_of: date) -> DataFrame:
     """One row per customer and period with orders: the history so far and the wait after it."""
     periods_ago = F.floor(F.datediff(F.lit(as_of), "order_date") / PERIOD_DAYS).cast(INT)
     history = Window.partitionBy("customer_id").orderBy(F.desc("periods_ago"))
+    level = F.least("active_periods", F.lit(_LOYALTY_LEVELS)) - 1
     return (
         customer_days(orders.where(F.col("order_date") <= as_of))
         .groupBy("customer_id", "first_source", periods_ago.alias("periods_ago"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("order_rows").alias("order_rows"))
         .withColumns(
             {
                 "active_periods": F.row_number().over(history),
+                "bulk": F.avg("order_rows").over(history) >= PERIOD_DAYS,
                 "past_revenue": F.sum("revenue").over(history).cast(MONEY_SUM),
                 "returned_after": F.col("periods_ago") - F.lead("periods_ago").over(history),
             }
         )
-        .withColumn("loyalty", F.least("active_periods", F.lit(_LOYALTY_LEVELS)) - 1)
+        .withColumn("loyalty", F.when(F.col("bulk"), _BULK).otherwise(level))
     )
 
 
@@ -105,14 +118,14 @@ def _return_chances(periods: DataFrame) -> np.ndarray:
     watched = F.coalesce("returned_after", "periods_ago")
     counts = (F.count("*"), F.count("returned_after"))
     waits = periods.groupBy("loyalty", watched).agg(*counts).collect()
-    shape = (_LOYALTY_LEVELS, max((length for _, length, _, _ in waits), default=0) + 1)
+    shape = (_BULK + 1, max((length for _, length, _, _ in waits), default=0) + 1)
     waiting, returning = np.zeros(shape), np.zeros(shape)
     for loyalty, length, begun, ended in waits:
         waiting[loyalty, :length] += begun
         returning[loyalty, length - 1] += ended
     # A thinly observed level leans on the level below it.
     chances, below = np.zeros(shape), 0.0
-    for loyalty in range(_LOYALTY_LEVELS):
+    for loyalty in range(len(chances)):
         chances[loyalty] = below = (returning[loyalty] + below) / (waiting[loyalty] + 1)
     return chances
 
@@ -120,7 +133,7 @@ def _return_chances(periods: DataFrame) -> np.ndarray:
 def _expected_periods(chances: np.ndarray, horizon: int, discount: float) -> np.ndarray:
     """For each state, the discounted number of the next ``horizon`` periods that have an order."""
     expected = np.zeros_like(chances)
-    next_level = np.minimum(np.arange(_LOYALTY_LEVELS) + 1, _LOYALTY_LEVELS - 1)
+    next_level = [*range(1, _LOYALTY_LEVELS), _LOYALTY_LEVELS - 1, _BULK]
     for _ in range(horizon):
         if_ordering = 1 + expected[next_level, :1]
         if_idle = np.pad(expected[:, 1:], ((0, 0), (0, 1)))

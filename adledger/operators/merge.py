@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.frames import conform, join_nulls_equal
+from adledger.operators.hot_keys import look_up
 
 
 class RepeatedKeyError(ValueError):
@@ -54,7 +55,7 @@ def update_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     values = [name for name in batch.columns if name not in keys]
     news = batch.select(*keys, F.struct(*values).alias("_new"))
     new = F.col("_new")
-    updated = join_nulls_equal(target, news, keys, "left").withColumns(
+    updated = look_up(target, news, keys).withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
     inserted = join_nulls_equal(batch, target.select(*keys).distinct(), keys, "left_anti")
@@ -68,7 +69,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     :func:`newest_per_key`.
     """
     _require_known_columns(target, batch)
-    untouched = join_nulls_equal(target, batch.select(*keys), keys, "left_anti")
+    untouched = look_up(target, batch.select(*keys), keys, "left_anti")
     return untouched.unionByName(conform(batch, target.schema))
 
 

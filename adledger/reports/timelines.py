@@ -9,16 +9,27 @@ from adledger.schemas import AD_GROUP, INT, TAGS
 
 def tag_periods(ads: DataFrame) -> DataFrame:
     """The periods in which each ad group carried one set of tags. Missing days end no period."""
-    ad_group = Window.partitionBy(*AD_GROUP)
-    by_date, tags = ad_group.orderBy("date"), F.struct(*TAGS)
+    by_date = Window.partitionBy(*AD_GROUP).orderBy("date")
+    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tags, number = F.struct(*TAGS), F.col("number")
+    next_number = F.coalesce(F.lead(number).over(by_date), F.col("ads") + 1)
     return (
         dated(ads)
-        .withColumn("retagged", ~tags.eqNullSafe(F.lag(tags).over(by_date)))
-        .withColumn("valid_from", F.max(F.when(F.col("retagged"), F.col("date"))).over(by_date))
-        .groupBy(*AD_GROUP, "valid_from", *TAGS)
-        .agg(F.count("*").alias("days_reported"))
-        .withColumn("valid_to", F.lead("valid_from").over(ad_group.orderBy("valid_from")))
-        .select(*AD_GROUP, "valid_from", "valid_to", *TAGS, "days_reported")
+        .withColumns(
+            {
+                "retagged": ~tags.eqNullSafe(F.lag(tags).over(by_date)),
+                "number": F.row_number().over(by_date),
+                "ads": F.count("*").over(all_dates),
+            }
+        )
+        .where("retagged")
+        .select(
+            *AD_GROUP,
+            F.col("date").alias("valid_from"),
+            F.lead("date").over(by_date).alias("valid_to"),
+            *TAGS,
+            (next_number - number).alias("days_reported"),
+        )
     )
 
 

@@ -1,34 +1,12 @@
 """The customer ids that hold a large share of all orders, from a frequent-items sketch."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Input tasks' sketches are merged in this many groups first, so no one task receives them all.
-_MERGE_GROUPS = 64
-
-# The sketch miscounts by at most 3.5 / counters of the rows: under an eighth of the threshold.
-_COUNTERS_PER_CANDIDATE = 30
+from adledger.operators.hot_keys import frequent_values
 
 
 def heavy_customers(orders: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The customers estimated to hold at least ``min_share`` of the rows that have a customer."""
-    candidates = math.ceil(1 / min_share)
-    counters = F.lit(candidates * _COUNTERS_PER_CANDIDATE)
-    # Estimates can exceed true counts, so somewhat more than 1 / min_share ids may qualify.
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * candidates))
-    accumulate = F.call_function("approx_top_k_accumulate", F.col("customer_id"), counters)
-    combine = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    return (
-        orders.dropna(subset="customer_id")
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(accumulate.alias("sketch"), F.count("*").alias("rows"))
-        # With a key, no input gives no row; without one, Spark fails to combine nothing.
-        .groupBy(F.lit(True))
-        .agg(combine.alias("sketch"), F.sum("rows").alias("rows"))
-        .select("rows", F.inline(leaders))
-        .where(F.col("count") >= F.col("rows") * min_share)
-        .select(F.col("item").alias("customer_id"), F.col("count").alias("order_rows"))
-    )
+    heavy = frequent_values(orders, F.col("customer_id"), min_share)
+    return heavy.toDF("customer_id", "order_rows")

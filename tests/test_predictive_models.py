@@ -148,6 +148,20 @@ def test_lifetime_value_of_steady_and_of_lapsed_customers(spark):
     assert channel.max_acquisition_cost == pytest.approx(np.mean(whole) / 2)
 
 
+def test_shared_account_changes_no_other_customers_value_and_no_ceiling(spark):
+    def valued(rows):
+        return lifetime_value.lifetime_values(frame(spark, ORDERS, rows), AS_OF)
+
+    ordinary = [order("1", AS_OF - timedelta(n * 9), customer_id=str(n % 7)) for n in range(20)]
+    walk_ins = [order("2", AS_OF - timedelta(n // 3), customer_id="walk-in") for n in range(500)]
+    alone, together = valued(ordinary), valued(ordinary + walk_ins)
+    assert_rows(together.where("NOT bulk"), alone.collect())
+    ceilings = lifetime_value.acquisition_ceilings
+    assert_rows(ceilings(together), ceilings(alone).collect())
+    (shared,) = together.where("bulk").collect()
+    assert 0.5 < shared.expected_revenue_90d / (90 * 3 * 100) <= 1
+
+
 @pytest.mark.parametrize("true_return", [0, 2])
 def test_incremental_revenue_is_not_fooled_by_spend_that_follows_demand(spark, true_return):
     random, ads, orders, stock, caused = Random(1), [], [], 0.0, 0.0

@@ -1,23 +1,32 @@
-"""Hot keys that the library leaves to adaptive execution really are split by it.
+"""A key that holds a third of all rows is shared out among tasks, and no row is lost.
 
 Spark's size thresholds are lowered here, so that small tables behave as large ones would.
 """
 
+from collections import Counter
+from itertools import count
+
 import pytest
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adledger.attribution.orders import with_last_paid_channel
-from adledger.operators.frames import conform
+from adledger.operators import hot_keys
+from adledger.operators.frames import conform, join_nulls_equal, small_frame
+from adledger.operators.hot_keys import look_up
 from adledger.operators.merge import replace_by_key, update_by_key
-from adledger.schemas import ORDERS
+from adledger.operators.ordering import in_even_pieces
+from adledger.schemas import LONG, ORDERS, TEXT, schema
 from adledger.session import session_options
 from tests.building import data_files, june
+from tests.comparing import bag
 
 ROWS = 60_000
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "64",
@@ -42,10 +51,18 @@ def orders(spark):
         yield conform(rows, ORDERS.schema)
 
 
-def run_and_explain(rows, capsys):
-    result = rows.collect()
-    rows.explain()
-    return result, capsys.readouterr().out
+@pytest.fixture
+def unaided_orders(spark, orders):
+    """The same orders, in a session that does not split skewed joins by itself."""
+    with session_options(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield orders
+
+
+def collect_evenly_made(rows: DataFrame) -> list[Row]:
+    """A frame's rows, after checking that no task made over half as many as the hot key has."""
+    result = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in result).values()) <= ROWS / 6
+    return result
 
 
 def test_large_date_is_written_by_several_tasks(warehouse, orders):
@@ -56,15 +73,39 @@ def test_large_date_is_written_by_several_tasks(warehouse, orders):
     assert table.read().count() == ROWS
 
 
-def test_shared_accounts_busiest_day_is_credited_by_several_tasks(orders, capsys):
-    rows, plan = run_and_explain(with_last_paid_channel(orders), capsys)
-    assert "skew=true" in plan
+def test_shared_accounts_busiest_day_is_credited_by_several_tasks(unaided_orders):
+    rows = collect_evenly_made(with_last_paid_channel(unaided_orders))
+    assert len(rows) == ROWS
     assert sum(row.credited_source == "google" for row in rows) == ROWS // 3
 
 
 @pytest.mark.parametrize(("combine", "kept"), [(update_by_key, ROWS // 3), (replace_by_key, 1)])
-def test_copies_of_one_stored_key_are_merged_by_several_tasks(spark, orders, capsys, combine, kept):
+def test_copies_of_one_stored_key_are_merged_by_several_tasks(spark, unaided_orders, combine, kept):
     batch = spark.sql("SELECT 'hot' AS order_id, 'email' AS utm_source")
-    rows, plan = run_and_explain(combine(orders, batch, ORDERS.key), capsys)
-    assert "skew=true" in plan
+    rows = collect_evenly_made(combine(unaided_orders, batch, ORDERS.key))
     assert [row.utm_source for row in rows if row.order_id == "hot"] == ["email"] * kept
+    assert len(rows) == ROWS - ROWS // 3 + kept
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("listed", [["hot", "1", "new"], [None, "2"]])
+def test_look_up_equals_a_plain_join(spark, unaided_orders, how, listed):
+    key = F.col("order_id")
+    rows = unaided_orders.select(F.when(~key.endswith("7"), key).alias("key"))
+    table = small_frame(spark, zip(listed, count()), schema(key=TEXT, value=LONG))
+    found = collect_evenly_made(look_up(rows, table, ["key"], how))
+    assert Counter(row[:-1] for row in found) == bag(join_nulls_equal(rows, table, ["key"], how))
+
+
+def test_skew_below_the_hot_share_is_split_by_spark(spark, orders, monkeypatch, capsys):
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", 0.5)
+    batch = spark.sql("SELECT 'hot' AS order_id, 'email' AS utm_source")
+    merged = update_by_key(orders, batch, ORDERS.key)
+    assert len(merged.collect()) == ROWS
+    merged.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_one_customers_orders_of_one_moment_are_sorted_by_several_tasks(orders):
+    pieces = in_even_pieces(orders, ["customer_id", "order_date", "received_at"])
+    assert max(size for _, size in pieces.groupBy("piece").count().collect()) <= ROWS / 6

@@ -45,6 +45,7 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
     "--table": {"choices": _TABLES, "required": True},
     "--connection": {"required": True, "help": "TOML file with url, properties and connections"},
+    "--into": {"dest": "connection", "help": "connection file of a database to load into"},
     "--every": {"help": "interval such as '5 minutes'; without it, catch up and stop"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "query argument"},
     "database": {"help": "catalog database to list the tables in"},
@@ -84,7 +85,9 @@ class _Call:
         return self.args.as_of or datetime.now(UTC).date()
 
     @cached_property
-    def database(self) -> Database:
+    def database(self) -> Database | None:
+        if self.args.connection is None:
+            return None
         return Database(**tomllib.loads(Path(self.args.connection).read_text(encoding="utf-8")))
 
     def raw_rows(self) -> tuple[DataFrame, DataFrame]:
@@ -116,11 +119,13 @@ def _nightly(call: _Call) -> int:
     return _report(loads)
 
 
-@_command("load", "--warehouse", "--data", "--format", "--feed", "--as-of", "--config")
+@_command("load", "--warehouse", "--data", "--format", "--feed", "--into", "--as-of", "--config")
 def _load(call: _Call) -> int:
     """Load the days that the raw ad tables lack from the landed reports."""
     feeds = [feed for feed in FEEDS if call.args.feed in (None, feed.source)]
-    return _report(load.load_feeds(call.warehouse, call.data, call.as_of, call.settings, feeds))
+    return _report(
+        load.load_feeds(call.warehouse, call.data, call.as_of, call.settings, feeds, call.database)
+    )
 
 
 @_command("refresh", "--warehouse", "--as-of", "--config")

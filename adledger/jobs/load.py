@@ -2,6 +2,9 @@
 
 There is no separate load state. A feed's cursor is the latest date in its own table, so a load
 that did not finish is simply taken up by the next one.
+
+The raw tables lie in the warehouse, or in a relational database if a load is given one. Either
+way the warehouse keeps the malformed rows.
 """
 
 import logging
@@ -12,13 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from adledger.feeds import FEEDS, Feed
-from adledger.functions.dates import utc_now
+from adledger.jobs.targets import DatabaseTarget, WarehouseTarget
 from adledger.operators.frames import cached, small_frame
-from adledger.operators.merge import update_by_key
 from adledger.schemas import DAY, LONG, TEXT, schema
 from adledger.session import map_concurrently
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources import reports
+from adledger.sources.database import Database
 from adledger.sources.folder import DataFolder
 from adledger.warehouse import Warehouse
 
@@ -58,10 +61,11 @@ def load_feed(
     feed: Feed,
     as_of: date,
     settings: Settings = DEFAULTS,
+    database: Database | None = None,
 ) -> Load:
     """Load one feed's missing days through ``as_of``. A failure is raised and changes no row."""
     load = Load(feed, end_date=as_of)
-    _run(load, warehouse, landing, settings)
+    _run(load, warehouse, landing, settings, database)
     return load
 
 
@@ -71,13 +75,14 @@ def load_feeds(
     as_of: date,
     settings: Settings = DEFAULTS,
     feeds: Sequence[Feed] = FEEDS,
+    database: Database | None = None,
 ) -> list[Load]:
     """Load feeds side by side, each from its own cursor. One that fails does not stop the rest."""
 
     def attempt(feed: Feed) -> Load:
         load = Load(feed, end_date=as_of)
         try:
-            _run(load, warehouse, landing, settings)
+            _run(load, warehouse, landing, settings, database)
         except Exception as error:
             _log.exception("%s: the load failed", feed.source)
             load.error = error
@@ -94,7 +99,7 @@ def raise_failures(loads: Sequence[Load]) -> None:
 
 
 def summarize(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
-    """One row per load, with the size and the latest date that its table has now."""
+    """One row per load, with the size and the latest date that its warehouse table has now."""
 
     def describe(load: Load) -> tuple:
         table = warehouse.table(load.feed.table)
@@ -111,18 +116,22 @@ def summarize(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     return small_frame(spark, map_concurrently(spark, describe, loads), _SUMMARY)
 
 
-def _run(load: Load, warehouse: Warehouse, landing: DataFolder, settings: Settings) -> None:
-    feed, table = load.feed, warehouse.table(load.feed.table)
-    load.start_date = settings.load_start(table.last_date(), load.end_date)
+def _run(
+    load: Load,
+    warehouse: Warehouse,
+    landing: DataFolder,
+    settings: Settings,
+    database: Database | None,
+) -> None:
+    feed, end = load.feed, load.end_date
+    target = DatabaseTarget(warehouse, database, end) if database else WarehouseTarget(warehouse)
+    start = load.start_date = settings.load_start(target.last_date(feed.table), end)
 
     landed = landing.read(feed.report)
-    rejects = warehouse.set_aside(reports.malformed(feed, landed), feed.report.name, load.end_date)
+    rejects = warehouse.set_aside(reports.malformed(feed, landed), feed.report.name, end)
     load.rows_malformed = rejects.count()
 
-    pending = reports.well_formed(feed, landed, settings, load.start_date, load.end_date)
-    newest = reports.newest_figures(pending)
-    with cached(reports.as_table_rows(feed, newest).withColumn("loaded_at", utc_now())) as batch:
-        size = batch.count()
-        table.advance(batch, update_by_key)
-    load.rows_loaded = size
-    _log.info("%s: loaded %d rows from %s to %s", feed.source, size, load.start_date, load.end_date)
+    newest = reports.newest_figures(reports.well_formed(feed, landed, settings, start, end))
+    with cached(reports.as_table_rows(feed, newest)) as batch:
+        load.rows_loaded = target.upsert(feed.table, batch)
+    _log.info("%s: loaded %d rows from %s to %s", feed.source, load.rows_loaded, start, end)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from adledger import files
 from adledger.functions.dates import utc_now
-from adledger.operators.frames import any_null, conform
+from adledger.jobs.targets import DatabaseTarget
+from adledger.operators.frames import conform
 from adledger.plans.ads import AD_MEASURES, dated, newest_rows
 from adledger.plans.sales import latest_deliveries
 from adledger.schemas import AD_GROUP, BOOKKEEPING, ORDERS, RAW_TABLES, TableSpec
 from adledger.session import map_concurrently
-from adledger.sinks.database import create_table, upsert
 from adledger.sinks.exports import write_csv, write_sorted
 from adledger.sources.database import Database, read_table
 from adledger.sources.folder import DataFolder
@@ -43,15 +43,11 @@ def push_table(
 ) -> None:
     """Upsert a table, or its dates from ``since`` on, into the database table of the same name.
 
-    That table is created if it is absent, and gets the newest row of each key. A database never
-    matches a null key, so such rows are set aside rather than inserted again by every run.
+    That table gets the newest row of each key; see :class:`DatabaseTarget` for null keys.
     """
     table = warehouse.table(spec)
-    rows, keyless = table.read(table.dates_since(since) if since else None), any_null(spec.key)
-    create_table(warehouse.spark, database, spec.name, spec.content, spec.key)
-    warehouse.set_aside(rows.where(keyless), f"{spec.name}_push", since or "all")
-    batch = _current_rows(rows.where(~keyless), spec).select(spec.content.names)
-    upsert(batch, database, spec.name, spec.key)
+    rows = _current_rows(table.read(table.dates_since(since) if since else None), spec)
+    DatabaseTarget(warehouse, database, since or "all").upsert(spec, rows.drop(*BOOKKEEPING))
 
 
 def export_csv(data: DataFolder, root: str, specs: Sequence[TableSpec] = RAW_TABLES) -> DataFolder:
@@ -87,5 +83,5 @@ def _with_arrival_time(rows: DataFrame) -> DataFrame:
 def _current_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key. Only the raw tables can repeat one."""
     if spec is ORDERS:
-        return latest_deliveries(rows)
+        return rows.where(F.isnull("order_id")).unionByName(latest_deliveries(rows))
     return newest_rows(rows, spec.key) if spec in RAW_TABLES else rows

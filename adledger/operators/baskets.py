@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.scratch import materialize
+
 # The expected number of items in one block of a basket.
 BLOCK_SIZE = 128
 
@@ -15,11 +17,8 @@ def common_owners(holdings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     more than ``block_size`` items is cut into blocks that different tasks expand, so no owner is
     capped and none is gathered in one place.
     """
-    large = (
-        holdings.groupBy("owner")
-        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    baskets = holdings.groupBy("owner").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    large = materialize(baskets.where(F.col("blocks") > 1), "large-baskets")
     blocks = (
         holdings.join(large, "owner", "left")
         .fillna({"blocks": 1})

@@ -1,4 +1,4 @@
-"""The derived tables computed straight from a data folder, without storing anything."""
+"""The derived tables computed straight from a data folder, without a warehouse."""
 
 from datetime import date
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adledger.plans.ads import campaign_days
 from adledger.plans.mart import SALES_MEASURES, ads_with_sales, build_mart, mart_joined_first
-from adledger.plans.sales import TAG_PAIR, daily_sales, sales_by_raw_tag
+from adledger.plans.sales import MATCH_KEY, TAG_PAIR, daily_sales, sales_by_raw_tag
 from adledger.schemas import AD_GROUP
+from adledger.scratch import materialize
 from adledger.settings import DEFAULTS, LAST_FULL_DAY, Settings
 from adledger.sources.folder import DataFolder
 
@@ -30,8 +31,9 @@ def mart_by_crm_measures(
 def join_ads_crm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each ad group's day beside the sales that its tags match, for drilling down."""
     data = DataFolder(spark, data_dir)
-    pairs = ads_with_sales(data.ads(settings), daily_sales(data.orders(), settings))
-    return pairs.select(
+    # Unless it knows beforehand that the sales are small, Spark shuffles all ads for the join.
+    sales = materialize(daily_sales(data.orders(), settings).dropna(subset=MATCH_KEY), "sales")
+    return ads_with_sales(data.ads(settings), sales).select(
         "date", *AD_GROUP, *TAG_PAIR, "clicks", "cost_rub", "sales_medium", *SALES_MEASURES
     )
 

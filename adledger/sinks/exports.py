@@ -15,6 +15,9 @@ from adledger.sources.csv_files import CSV_DIALECT
 # CSV with quoted line breaks cannot be split when it is read, so its files are kept modest.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# Spark numbers its files with five digits; longer numbers would no longer sort as text.
+_MAX_ORDERED_FILES = 100_000
+
 # What Spark's CSV writer leaves in a folder, whether or not it finished.
 _EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
@@ -34,7 +37,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a new folder of Parquet files that are in ``order`` when read by name."""
-    rows.orderBy(*order).write.parquet(path)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+        ranges = rows.repartitionByRange(_MAX_ORDERED_FILES, *order)
+    else:
+        ranges = rows.repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.parquet(path)
 
 
 def read_with_positions(spark: SparkSession, path: str) -> DataFrame:

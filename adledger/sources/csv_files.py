@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators.frames import conform
-from adledger.schemas import TableSpec
+from adledger.operators.frames import conform, small_frame
+from adledger.schemas import LONG, TEXT, TableSpec, schema
 
 # Quotes are doubled, spaces are data, and a line break inside quotes belongs to the value.
 CSV_DIALECT = {
@@ -15,12 +15,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark numbers each task's rows within a range of this size, and one task reads a whole file.
+_IDS_PER_TASK = 2**33
+
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read CSV files into a declared schema, matching columns by their header.
 
     Spark binds a CSV schema by position, so the files are read as text and cast by name. Empty
-    fields are null. Files without a ``row_id`` get one that follows the order of their lines.
+    fields are null. Files without a ``row_id`` get one that follows their names and lines.
 
     Raises:
         ValueError: If the header lacks a column other than the bookkeeping ones.
@@ -28,6 +31,18 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     reader = spark.read.options(**CSV_DIALECT)
     text = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     spec.require_columns(text.columns)
-    if "row_id" not in text.columns:
-        text = text.withColumn("row_id", F.monotonically_increasing_id())
+    if "row_id" in spec.columns and "row_id" not in text.columns:
+        text = _with_row_ids(text)
     return conform(text, spec.schema)
+
+
+def _with_row_ids(lines: DataFrame) -> DataFrame:
+    """Add ids that rise through the files in name order, which is not the order Spark reads in."""
+    files = enumerate(sorted(lines.inputFiles()))
+    ranks = small_frame(lines.sparkSession, files, schema(_rank=LONG, _file=TEXT))
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return (
+        lines.withColumns({"_file": F.input_file_name(), "_place": place})
+        .join(ranks, "_file", "left")
+        .withColumn("row_id", F.col("_rank") * _IDS_PER_TASK + F.col("_place"))
+    )

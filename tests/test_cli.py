@@ -67,6 +67,16 @@ def test_connection_settings_come_from_a_file(spark, warehouse, database, run, t
     assert warehouse.table(ORDERS).read().first().received_at is not None
 
 
+def test_load_into_a_database_and_push_back_what_was_pulled(warehouse, database, run, tmp_path):
+    land(tmp_path, YANDEX.report, [report_row(YANDEX, 1, june(1))])
+    connection = tmp_path / "ads.toml"
+    connection.write_text(f'url = "{database.url}"')
+    assert run("load", "--data", tmp_path, "--as-of", june(1), "--into", connection) == 1
+    table = ["--connection", connection, "--table", YANDEX.table.name]
+    assert run("pull", *table) == run("push", *table, "--from", june(1)) == 0
+    assert_rows(warehouse.feed_rows().select("source", "date"), [(YANDEX.source, june(1))])
+
+
 def test_query_takes_typed_arguments(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     words = ["query", "incremental_range", "--data", odd_dir, "--output", output]

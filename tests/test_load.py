@@ -97,6 +97,17 @@ def test_json_numbers_may_be_quoted_or_bare(spark, warehouse, tmp_path):
     assert_rows(rows, [(10, 1.5, 1, "sun"), (3, Decimal("1.234567"), 2.5, "warm_floor")])
 
 
+def test_later_csv_file_wins_when_reports_carry_no_row_id(spark, warehouse, tmp_path):
+    folder = tmp_path / "my reports" / "fb_ads_report.csv"
+    folder.mkdir(parents=True)
+    header = ",".join(FACEBOOK.report.content.names)
+    for name, clicks in {"pull 1.csv": [1], "pull 2.csv": [2, 3, 4]}.items():
+        lines = [f"2025-06-01,Sun,A,100,{n},1.5,1,,," for n in clicks]
+        (folder / name).write_text("\n".join([header, *lines]))
+    load_feed(warehouse, DataFolder(spark, str(folder.parent), "csv"), FACEBOOK, june(1))
+    assert_rows(warehouse.feed_rows().select("clicks"), [(4,)])
+
+
 def test_cut_json_stops_the_load_before_the_cursor_moves(spark, warehouse, tmp_path):
     line = json.dumps({"batch_id": 1, "results": [google_result(june(2))]})
     (tmp_path / "google_ads_responses.json").write_text(f"{line}\n{line[:40]}")

@@ -128,8 +128,9 @@ def _run(
     start = load.start_date = settings.load_start(target.last_date(feed.table), end)
 
     landed = landing.read(feed.report)
-    rejects = warehouse.set_aside(reports.malformed(feed, landed), feed.report.name, end)
-    load.rows_malformed = rejects.count()
+    with cached(reports.malformed(feed, landed)) as rejects:
+        load.rows_malformed = rejects.count()
+        warehouse.set_aside(rejects, feed.report.name)
 
     newest = reports.newest_figures(reports.well_formed(feed, landed, settings, start, end))
     with cached(reports.as_table_rows(feed, newest)) as batch:

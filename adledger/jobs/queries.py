@@ -89,12 +89,13 @@ def load_feeds_first_run(
     return warehouse.feed_rows().drop("slot", *BOOKKEEPING)
 
 
-def report_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def report_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed report row as quarantined, with the field and the text that failed."""
-    data = DataFolder(spark, data_dir)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
     rejects = union_all(reports.malformed(feed, data.read(feed.report)) for feed in FEEDS)
-    stored = Warehouse.scratch(spark).set_aside(rejects, "reports", as_of)
-    return stored.select("source", *reports.REPORT_ORDER, "field", "raw_value")
+    warehouse.set_aside(rejects, "reports")
+    shown = ("source", *reports.REPORT_ORDER, "field", "raw_value")
+    return warehouse.quarantined("reports").select(*shown)
 
 
 def import_crm_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

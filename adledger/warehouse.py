@@ -46,27 +46,27 @@ class Warehouse:
         """Where a stream records its progress; it belongs with the tables the stream writes."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def set_aside(self, rows: DataFrame, topic: str, run: object) -> DataFrame:
-        """Keep unusable rows under ``quarantine/<topic>``, in a folder per run, and return them.
+    def set_aside(self, rows: DataFrame, topic: str, run: object = None) -> None:
+        """Keep unusable rows under ``quarantine/<topic>``, in a folder per ``run`` if one is named.
 
-        Repeating a run adds only rows that its folder lacks, so none is doubled and none is lost.
+        Only rows that the folder lacks are added, so repeating a job doubles none and loses none.
         """
-        path = f"{self.root}/quarantine/{topic}/run={run}"
-        reader = self.spark.read.schema(rows.schema)
-        if not files.list_names(self.spark, path):
-            rows.write.parquet(path, mode="append")
-            return reader.parquet(path)
-        unseen = rows.exceptAll(reader.parquet(path))
-        if not unseen.isEmpty():
-            unseen.write.parquet(path, mode="append")
-        return rows
+        path = self._quarantine(topic) if run is None else f"{self._quarantine(topic)}/run={run}"
+        if files.list_names(self.spark, path):
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(path))
+            if rows.isEmpty():
+                return
+        rows.write.parquet(path, mode="append")
 
     def quarantined(self, topic: str) -> DataFrame:
-        """Everything set aside under a topic, with the ``run`` that did so."""
-        return self.spark.read.parquet(f"{self.root}/quarantine/{topic}")
+        """Everything set aside under a topic, with the ``run`` that did so if it was named."""
+        return self.spark.read.parquet(self._quarantine(topic))
 
     def publish(self, database: str) -> None:
         """Create any missing table and list all of them in the catalog, for SQL and BI tools."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for spec in (*RAW_TABLES, *DERIVED_TABLES):
             self.table(spec).publish(f"{database}.{spec.name}")
+
+    def _quarantine(self, topic: str) -> str:
+        return f"{self.root}/quarantine/{topic}"

@@ -5,6 +5,7 @@ from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,14 +20,10 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """Check a frame's rows in any order. Only floats may differ, and only by rounding."""
-    found = sorted(_rows(frame.toArrow()), key=_sort_key)
-    wanted = sorted(map(tuple, expected), key=_sort_key)
-    for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"
-    assert len(found) == len(wanted)
+    _assert_same_rows(_rows(frame.toArrow()), expected)
 
 
-def run_sql(sql: str, data_dir: str):
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The Arrow table that DuckDB returns for a statement over a data folder."""
     with duckdb.connect() as connection:
         for spec in INPUT_TABLES:
@@ -40,15 +37,25 @@ def records(statement: str, data_dir: str) -> list[tuple]:
     return list(map(namedtuple("Record", table.column_names)._make, _rows(table)))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Check that a frame has the column names, types and rows that a statement gives."""
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
+    """Check that a table has the column names, types and rows that a statement gives."""
     expected = run_sql(sql, data_dir)
-    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert frame.schema.simpleString() == expected_schema.simpleString()
-    assert_rows(frame, _rows(expected))
+    assert _columns(found) == _columns(expected)
+    _assert_same_rows(_rows(found), _rows(expected))
+
+
+def _assert_same_rows(rows: Iterable[tuple], expected: Iterable[Sequence]) -> None:
+    found, wanted = sorted(rows, key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    for got, want in zip(found, wanted):
+        assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"
+    assert len(found) == len(wanted)
+
+
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
 
 
-def _rows(table) -> Iterable[tuple]:
+def _rows(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
 

@@ -72,6 +72,13 @@ def test_malformed_row_is_kept_whole_and_hides_no_good_one(warehouse, landing, t
     assert_rows(kept, [(7, 1, "clicks", "--", "Sun", "1500000")])
 
 
+def test_malformed_row_is_quarantined_once_however_many_loads_see_it(warehouse, landing, tmp_path):
+    for day in (1, 2):
+        land(tmp_path, YANDEX.report, [report_row(YANDEX, day, "Total")])
+        assert load_feed(warehouse, landing, YANDEX, june(day)).rows_malformed == day
+    assert_rows(warehouse.quarantined(YANDEX.report.name).select("record_id"), [(1,), (2,)])
+
+
 def test_good_and_bad_rows_add_up_to_the_input(spark, odd_dir):
     for feed in FEEDS:
         landed = DataFolder(spark, odd_dir).read(feed.report)

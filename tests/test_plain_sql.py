@@ -1,37 +1,71 @@
 """Every query that plain SQL can state returns exactly what that SQL returns on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from adledger.catalog import named_queries, queries_of
+from adledger.catalog import named_queries
 from adledger.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
-READ_ONLY = [name for name in QUERIES if name not in queries_of("jobs")]
 
 
-@pytest.mark.parametrize("data_dir", ["small", "odd", "empty"], indirect=True)
+class Result(NamedTuple):
+    data_dir: str
+    frame: DataFrame
+    rows: pa.Table
+
+
+@pytest.fixture(scope="module")
+def pending_results(spark, request):
+    """The queries of the selected tests, run a few at a time: one alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> Result:
+        frame = QUERIES[name](spark, data_dir)
+        return Result(data_dir, frame, frame.toArrow())
+
+    selected = (test.callspec.params for test in request.session.items if test.path == request.path)
+    cases = dict.fromkeys((case["name"], case["folder"]) for case in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(f"{folder}_dir"))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(pending_results, name, folder) -> Result:
+    return pending_results[name, folder].result()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+def test_query_matches_its_sql(name, result):
+    assert_matches_sql(result.rows, plain_sql(QUERIES[name]), result.data_dir)
 
 
+@pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_runs_on_empty_tables(spark, name, empty_dir):
+def test_query_without_sql_runs_on_empty_tables(name, result):
     rows_without_data = {
         "approx_active_customers": 547 * 4,
         "forecast_revenue": 28 * 9,
         "marketing_mix_model": 11,
     }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == rows_without_data.get(name, 0)
+    assert result.rows.num_rows == rows_without_data.get(name, 0)
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_plan_has_no_cross_join_and_no_python(spark, name, odd_dir, capsys):
-    QUERIES[name](spark, odd_dir).explain()
+@pytest.mark.parametrize("folder", ["odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_plan_has_no_cross_join_and_no_python(result, capsys):
+    result.frame.explain()
     plan = capsys.readouterr().out
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD"):
         assert operator not in plan

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger import catalog
 from adledger.feeds import FEEDS
-from adledger.jobs import load, nightly, orders, refresh, transfer
+from adledger.jobs import load, nightly, orders, refresh, repair, transfer
 from adledger.schemas import DERIVED_TABLES, GOOGLE_RESPONSES, ORDERS, RAW_TABLES
 from adledger.session import start_session
 from adledger.settings import DEFAULTS, Settings
@@ -143,7 +143,17 @@ def _backfill(call: _Call) -> None:
 @_command("repair", "--warehouse", "--since", "--config", "--output")
 def _repair(call: _Call) -> None:
     """Rebuild every date that has gained rows since a day, and list what changed."""
-    call.deliver(refresh.repair(call.warehouse, *call.raw_rows(), call.args.since, call.settings))
+    call.deliver(repair.repair(call.warehouse, *call.raw_rows(), call.args.since, call.settings))
+
+
+@_command("verify", "--warehouse", "--from", "--config")
+def _verify(call: _Call) -> int:
+    """List the dates on which a derived table is out of date, and exit with 1 if there are any."""
+    stale = repair.stale_dates(call.warehouse, *call.raw_rows(), call.args.first, call.settings)
+    found = stale.orderBy("date", "table_name").collect()
+    for table, day in found:
+        print(f"{day or 'no date'}: {table} is out of date")
+    return int(bool(found))
 
 
 @_command("stream", "stream", "--warehouse", "--data", "--format", "--every", "--config")

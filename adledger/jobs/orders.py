@@ -47,11 +47,8 @@ def apply_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Da
     stored = table.read().select("order_id", "order_date")
     outdated = materialize(look_up(stored, batch, ORDERS.key, "left_semi").distinct(), "outdated")
 
-    joined, left = distinct_dates(batch, "order_date"), distinct_dates(outdated, "order_date")
-    merged = replace_by_key(table.read(joined | left), batch, ORDERS.key)
-    emptied = left - distinct_dates(merged, "order_date") if left - joined else set()
-    table.replace_dates(merged)
-    table.empty_dates(emptied)
+    dates = distinct_dates(union_all([batch, outdated]), "order_date")
+    table.rewrite(dates, replace_by_key(table.read(dates), batch, ORDERS.key))
 
     replaced = outdated.select("order_id", F.lit("replaced").alias("action")).distinct()
     actions = batch.select("order_id").join(replaced, "order_id", "left")

@@ -14,6 +14,7 @@ from adledger.functions.dates import arrived_before
 from adledger.jobs import orders, refresh, transfer
 from adledger.jobs.load import load_feed, load_feeds, raise_failures, summarize
 from adledger.jobs.nightly import run_nightly
+from adledger.jobs.repair import repair
 from adledger.operators.frames import union_all
 from adledger.operators.hot_keys import look_up
 from adledger.plans.ads import newest_rows
@@ -163,7 +164,7 @@ def repair_late_dates(
     """The mart rows that change when a full build is caught up with the rows that came later."""
     data = DataFolder(spark, data_dir)
     warehouse = _as_built_on(data, built_on, settings)
-    return refresh.repair(warehouse, data.feed_rows(), data.orders(), built_on, settings)
+    return repair(warehouse, data.feed_rows(), data.orders(), built_on, settings)
 
 
 def nightly_run(

@@ -9,14 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.functions.dates import arrived_before, falls_on
+from adledger.functions.dates import falls_on
 from adledger.operators.frames import cached
 from adledger.operators.merge import differing_groups
 from adledger.plans.ads import normalize, with_checksum
-from adledger.plans.mart import build_mart, mart_changes
+from adledger.plans.mart import build_mart
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES, TableSpec
-from adledger.scratch import materialize
 from adledger.session import map_concurrently
 from adledger.settings import DEFAULTS, Settings
 from adledger.sinks.table import Dates, distinct_dates
@@ -64,7 +63,7 @@ def refresh(
     """The routine update: ads over all history, then sales and mart over the trailing days.
 
     Nothing is deleted, and older sales and mart rows stay as they are even if late rows have
-    arrived for them; :func:`repair` catches those up.
+    arrived for them; a repair catches those up.
     """
     since = settings.refresh_start(as_of)
     warehouse.create(DERIVED_TABLES)
@@ -81,42 +80,6 @@ def backfill(
     Dates are replaced whole rather than merged by key, so sales under tags that the rules no
     longer give disappear.
     """
-    warehouse.create(DERIVED_TABLES)
-    _replace_ads_and_sales(warehouse, feed_rows, orders, settings)
-    warehouse.table(MART).replace_dates(_mart_from_tables(warehouse))
-
-
-def repair(
-    warehouse: Warehouse,
-    feed_rows: DataFrame,
-    orders: DataFrame,
-    arrived_since: date,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Rebuild each date, however old, that has gained a raw row since a day; return what changed.
-
-    Returns:
-        The mart rows that were inserted or updated, as :func:`mart_changes` lists them.
-    """
-    late_ads = feed_rows.where(~arrived_before("loaded_at", arrived_since))
-    late_orders = orders.where(~arrived_before("received_at", arrived_since))
-    ad_dates, order_dates = distinct_dates(late_ads), distinct_dates(late_orders, "order_date")
-    _replace_ads_and_sales(
-        warehouse,
-        feed_rows.where(falls_on("date", ad_dates)),
-        orders.where(falls_on("order_date", order_dates)),
-        settings,
-    )
-    table, dates = warehouse.table(MART), ad_dates | order_dates
-    with cached(_mart_from_tables(warehouse, dates)) as mart:
-        changes = materialize(mart_changes(table.read(dates), mart), "mart-changes")
-        table.replace_dates(mart.where(falls_on("date", distinct_dates(changes))))
-    return changes
-
-
-def _replace_ads_and_sales(
-    warehouse: Warehouse, feed_rows: DataFrame, orders: DataFrame, settings: Settings
-) -> None:
     contents = {
         ADS: normalize(with_checksum(feed_rows, settings), settings),
         SALES: daily_sales(orders, settings),
@@ -125,7 +88,9 @@ def _replace_ads_and_sales(
     def write(spec: TableSpec) -> None:
         warehouse.table(spec).replace_dates(contents[spec])
 
+    warehouse.create(DERIVED_TABLES)
     map_concurrently(warehouse.spark, write, list(contents))
+    warehouse.table(MART).replace_dates(_mart_from_tables(warehouse))
 
 
 def _mart_from_tables(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:

@@ -95,10 +95,12 @@ class DatedTable:
         """Rows as they are written: one file for a small date, many for a large one."""
         return conform(rows, self.spec.schema).hint("rebalance", self.spec.date_column)
 
-    def empty_dates(self, dates: Collection[date | None]) -> None:
-        """Leave some dates without rows, which :meth:`replace_dates` cannot express."""
+    def rewrite(self, dates: Dates, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``dates``, also of those on which none falls."""
+        vacated = (dates & self.dates()) - distinct_dates(rows, self.spec.date_column)
+        self.replace_dates(rows)
         nothing = small_frame(self.spark, [], self.spec.schema).drop(self.spec.date_column)
-        for day in dates:
+        for day in vacated:
             nothing.write.parquet(self._folder(day), mode="overwrite")
 
     def merge(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:

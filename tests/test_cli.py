@@ -40,9 +40,12 @@ def test_an_installation_from_csv_to_a_repaired_mart(spark, warehouse, run, tmp_
     (tmp_path / "fix.csv").write_text("o1,CUST_1,2025-06-01,70,Solar kits,google,cpc,\n")
     assert run("correct-orders", "--files", tmp_path / "fix.csv") == 0
     assert run("refresh", "--as-of", june(20), "--config", config) == 0
+    assert run("verify", "--config", config) == 1
+    assert "2025-06-01: crm_sales_aggregated is out of date" in capsys.readouterr().out
     changes = tmp_path / "changes"
     assert run("repair", "--since", june(21), "--config", config, "--output", changes) == 0
     assert_rows(spark.read.parquet(str(changes)).select("old_revenue", "revenue"), [(100, 70)])
+    assert run("verify", "--config", config) == 0
 
 
 def test_failed_feed_sets_the_exit_code(run, tmp_path, capsys):

@@ -40,8 +40,8 @@ def test_chain_values_equal_value_iteration(spark, data_dir):
 
 @on_odd_and_medium_tables
 def test_mix_model_leaves_residuals_that_no_term_explains(spark, data_dir):
-    totals = "SELECT date, source, sum(cost_rub) AS total FROM ads GROUP BY ALL UNION ALL "
-    totals += "SELECT date, 'revenue', sum(revenue) FROM sales GROUP BY ALL"
+    totals = "SELECT date, source, sum(cost_rub)::DOUBLE AS total FROM ads GROUP BY ALL UNION ALL "
+    totals += "SELECT date, 'revenue', sum(revenue)::DOUBLE FROM sales GROUP BY ALL"
     amount = defaultdict(float, {r[:2]: float(r.total or 0) for r in records(totals, data_dir)})
     fitted = dict(queries.marketing_mix_model(spark, data_dir).collect())
     stocks, terms, revenue = {feed.source: 0.0 for feed in FEEDS}, [], []

@@ -12,11 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger import catalog
+from adledger import catalog, files
 from adledger.feeds import FEEDS
 from adledger.jobs import load, nightly, orders, refresh, repair, transfer
 from adledger.schemas import DERIVED_TABLES, GOOGLE_RESPONSES, ORDERS, RAW_TABLES
-from adledger.session import start_session
+from adledger.session import size_shuffles, start_session
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.crm_export import read_export_files
 from adledger.sources.database import Database
@@ -31,6 +31,15 @@ from adledger.warehouse import Warehouse
 
 _TABLES = {spec.name: spec for spec in (*RAW_TABLES, *DERIVED_TABLES)}
 
+# The commands that may shuffle all history, and the argument that names the folder they read.
+_READ_IN_FULL = {
+    "backfill": "warehouse",
+    "verify": "warehouse",
+    "import-tables": "data",
+    "export-report": "data",
+    "query": "data",
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--data": {"required": True, "help": "folder of input tables or landed reports"},
@@ -66,7 +75,10 @@ class _Call:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return start_session(f"adledger {self.args.command}")
+        spark = start_session(f"adledger {self.args.command}")
+        if folder := _READ_IN_FULL.get(self.args.command):
+            size_shuffles(spark, files.total_size(spark, getattr(self.args, folder)))
+        return spark
 
     @cached_property
     def warehouse(self) -> Warehouse:

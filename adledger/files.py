@@ -26,6 +26,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a folder; 0 if the folder is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
     file_system, location = _locate(spark, path)

@@ -13,6 +13,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Compressed input for one shuffle partition. In memory it takes about ten times as much.
+_BYTES_PER_PARTITION = 64 * 2**20
+
+# Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
+_MAX_PARTITIONS = 100_000
+
 
 def start_session(
     name: str = "adledger", options: Mapping[str, str] | None = None
@@ -30,6 +36,17 @@ def start_session(
     return SparkSession.builder.appName(name).config(map=wanted).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to an input, unless somebody has chosen it already.
+
+    Erring high is cheap, since adaptive execution merges partitions that turn out small.
+    """
+    option = "spark.sql.shuffle.partitions"
+    if spark.conf.get(option, None) is None:
+        needed = max(input_bytes // _BYTES_PER_PARTITION, 2 * spark.sparkContext.defaultParallelism)
+        spark.conf.set(option, str(min(needed, _MAX_PARTITIONS)))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the length of a block, then put back what was there.

@@ -24,7 +24,7 @@ DAYS = [
     date(2024, 12, 31),
     date(2025, 2, 1),
 ]
-NAMES = ["Sun", "Sun", "Sun", "sun", "Sun ", "", None, 'Тепло, "Акция" 🌿\\\r\nx', "\ufffd", "🌿"]
+NAMES = ["Sun"] * 3 + ["sun", "Sun ", "", None, 'Тепло, "Акция" 🌿\\\r\nx', "\ufffd", "🌿"]
 GROUPS = ["A", "A", "B", " A", "", None]
 TAGS = ["brand_solar"] * 4 + ["brand_heating", "Brand_Solar", "promo_1", "sun", "", None]
 CHANNELS = ["google"] * 3 + ["yandex", "facebook", "direct", "organic", "email", "Google", "", None]

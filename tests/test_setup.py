@@ -9,7 +9,7 @@ import pytest
 
 from adledger import Rule, Settings, files
 from adledger.scratch import materialize, scratch_path
-from adledger.session import awaiting_tasks, map_concurrently, session_options
+from adledger.session import awaiting_tasks, map_concurrently, session_options, size_shuffles
 
 
 def test_example_file_states_the_defaults():
@@ -40,6 +40,16 @@ def test_session_options_are_put_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("terabytes", "partitions"), [(1, "16384"), (100, "100000")])
+def test_shuffles_grow_with_the_input_unless_already_sized(spark, terabytes, partitions):
+    session, option = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, terabytes * 2**40)
+    assert session.conf.get(option) == "8"
+    session.conf.unset(option)
+    size_shuffles(session, terabytes * 2**40)
+    assert session.conf.get(option) == partitions
+
+
 def test_concurrent_work_keeps_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")

@@ -38,6 +38,14 @@ def attribute_by_rule_table(
     return rule_table.sales_by_rules(data.orders(), data.read(CAMPAIGN_RULES), settings)
 
 
+def campaign_rule_usage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each attribution rule matches and wins, to find dead and hidden rules."""
+    data = DataFolder(spark, data_dir)
+    return rule_table.rule_usage(data.orders(), data.read(CAMPAIGN_RULES), settings)
+
+
 def shared_tag_allocation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

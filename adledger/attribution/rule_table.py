@@ -1,10 +1,16 @@
-"""Attribution by a table of keywords that marketers edit."""
+"""Attribution by a table of keywords that marketers edit.
 
-from pyspark.sql import DataFrame, Row
+A rule matches a paid order if the category contains its keyword as literal text, both in lower
+case. Of the rules that match, the one with the lowest priority wins.
+"""
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from adledger.functions.tags import first_label, is_paid
+from adledger.operators.hot_keys import look_up
 from adledger.plans.sales import MATCH_KEY, sales_measures
+from adledger.schemas import MONEY_SUM
 from adledger.scratch import materialize
 from adledger.settings import DEFAULTS, Settings
 
@@ -21,18 +27,18 @@ def tag_by_rules(
     settings: Settings = DEFAULTS,
     max_inline_rules: int = MAX_INLINE_RULES,
 ) -> DataFrame:
-    """Set a paid order's ``utm_campaign`` from the matching rule with the lowest priority.
-
-    A rule matches if the category contains its keyword as literal text, both in lower case.
-    """
-    rules = rules.select("priority", F.lower("keyword").alias("keyword"), "utm_campaign")
-    category = F.when(is_paid(settings), F.lower("product_category"))
-    untagged = orders.withColumn("category", category).drop("utm_campaign")
-    first_rules = rules.orderBy("priority").take(max_inline_rules + 1)
+    """Set each order's ``utm_campaign`` to the tag of its winning rule, or to null."""
+    untagged = orders.withColumn("category", _paid_category(settings)).drop("utm_campaign")
+    in_order = rules.withColumn("keyword", F.lower("keyword")).orderBy("priority")
+    first_rules = in_order.take(max_inline_rules + 1)
     if len(first_rules) <= max_inline_rules:
         return _match_inline(untagged, first_rules).select(orders.columns)
-    tags = _tags_of_categories(untagged.select("category").dropna().distinct(), rules)
-    return untagged.join(tags, "category", "left").select(orders.columns)
+    tags = (
+        _matches(untagged.select("category").dropna().distinct(), rules)
+        .groupBy("category")
+        .agg(F.min_by("utm_campaign", "priority").alias("utm_campaign"))
+    )
+    return look_up(untagged, materialize(tags, "tags"), ["category"]).select(orders.columns)
 
 
 def sales_by_rules(orders: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,24 +47,45 @@ def sales_by_rules(orders: DataFrame, rules: DataFrame, settings: Settings = DEF
     return attributed.groupBy(*MATCH_KEY).agg(*sales_measures())
 
 
+def rule_usage(orders: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each rule with the order rows that it matches, and the rows and revenue that it wins.
+
+    A rule that matches rows but wins none is hidden behind rules of lower priority.
+    """
+    categories = orders.groupBy(_paid_category(settings).alias("category")).agg(
+        F.count("*").alias("rows"), F.sum("order_amount_rub").alias("revenue")
+    )
+    matches = materialize(_matches(categories.dropna(subset="category"), rules), "rule-matches")
+    matched = matches.groupBy("priority").agg(F.sum("rows").alias("rows_matched"))
+    won = (
+        matches.groupBy("category", "rows", "revenue")
+        .agg(F.min("priority").alias("priority"))
+        .groupBy("priority")
+        .agg(F.sum("rows").alias("rows_won"), F.sum("revenue").cast(MONEY_SUM).alias("revenue_won"))
+    )
+    return rules.join(matched, "priority", "left").join(won, "priority", "left").fillna(0)
+
+
+def _paid_category(settings: Settings) -> Column:
+    return F.when(is_paid(settings), F.lower("product_category"))
+
+
 def _match_inline(orders: DataFrame, rules: list[Row]) -> DataFrame:
     cases = ((F.col("category").contains(rule.keyword), rule.utm_campaign) for rule in rules)
     return orders.withColumn("utm_campaign", first_label(cases))
 
 
-def _tags_of_categories(categories: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each category's short substrings to the keywords that start with them."""
-    category = F.col("category")
+def _matches(categories: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each category beside the rules that it matches, by an equi-join on its short substrings."""
+    category, keyword = F.col("category"), F.lower("keyword")
     starts = F.sequence(F.lit(1), F.length(category) + 1)
     substrings = F.transform(
         starts,
         lambda at: F.array(*(category.substr(at, F.lit(n)) for n in range(_ANCHOR_LENGTH + 1))),
     )
-    tags = (
+    return (
         categories.withColumn("anchor", F.explode(F.array_distinct(F.flatten(substrings))))
-        .join(rules.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)), "anchor")
-        .where(category.contains(F.col("keyword")))
-        .groupBy("category")
-        .agg(F.min_by("utm_campaign", "priority").alias("utm_campaign"))
+        .join(rules.withColumn("anchor", F.substring(keyword, 1, _ANCHOR_LENGTH)), "anchor")
+        .where(category.contains(keyword))
+        .drop("anchor")
     )
-    return materialize(tags, "category-tags")

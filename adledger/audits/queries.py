@@ -34,6 +34,12 @@ def utm_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_tables.slug_usage(DataFolder(spark, data_dir).feed_rows())
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, tags and customer ids whose stray case or spaces split their figures in two."""
+    data = DataFolder(spark, data_dir)
+    return raw_tables.stray_spellings(data.feed_rows(), data.orders())
+
+
 def ctr_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recomputed click rate of every Facebook row, beside the exported one."""
     return raw_tables.click_rate_check(DataFolder(spark, data_dir).read(FACEBOOK.table))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from adledger.feeds import feed_channel
 from adledger.functions.money import percent, sum_or_zero
-from adledger.functions.tags import non_empty, slug
+from adledger.functions.tags import folded, non_empty, slug
 from adledger.operators.frames import any_null, union_all
+from adledger.operators.groups import with_group_minimum
 from adledger.schemas import CAMPAIGN, INT, LONG, METRICS, TAGS, TableSpec
+from adledger.scratch import materialize
 
 _KEY = ("date", "campaign", "ad_group")
 
@@ -91,3 +93,32 @@ def click_rate_check(facebook_rows: DataFrame, tolerance: Decimal = Decimal("0.0
     )
     gap = F.abs(F.col("ctr_percent") - F.col("stored_ctr"))
     return rates.withColumn("disagrees", gap > F.lit(tolerance))
+
+
+def stray_spellings(feed_rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Names, tags and customer ids that differ from a commoner one only in case or outer spaces.
+
+    Text compares exactly everywhere, so each such spelling splits a campaign or a customer in
+    two, or keeps an ad from its sales. Of two equally common spellings the smaller is the usual.
+    """
+    texts = union_all(
+        [
+            feed_rows.unpivot([], ["campaign", "ad_group", *TAGS], "field", "spelling"),
+            orders.unpivot([], ["customer_id", *TAGS], "field", "spelling"),
+        ]
+    )
+    counted = texts.dropna().groupBy("field", "spelling").agg(F.count("*").alias("row_count"))
+    standing = F.struct((-F.col("row_count")).alias("rarity"), "spelling")
+    spellings = materialize(counted, "spellings").withColumns(
+        {"text": folded("spelling"), "standing": standing}
+    )
+    usual = F.col("usual")
+    return (
+        with_group_minimum(spellings, ["field", "text"], "standing", "usual")
+        .where(F.col("spelling") != usual["spelling"])
+        .select(
+            *counted.columns,
+            usual["spelling"].alias("usual_spelling"),
+            (-usual["rarity"]).alias("usual_row_count"),
+        )
+    )

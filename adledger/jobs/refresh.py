@@ -33,7 +33,8 @@ def refresh_ads(warehouse: Warehouse, feed_rows: DataFrame, settings: Settings =
     if not table.dates():
         table.replace_dates(normalize(rows, settings))
     elif changed := distinct_dates(differing_groups(table.read(), rows, "date", "raw_checksum")):
-        table.merge(normalize(rows.where(falls_on("date", changed)), settings))
+        with cached(normalize(rows.where(falls_on("date", changed)), settings)) as ads:
+            table.merge(ads)
 
 
 def refresh_sales(

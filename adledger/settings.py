@@ -53,6 +53,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.rub_per_usd <= 0:
             raise ValueError("rub_per_usd must be positive")
+        if not self.paid_channels or not self.rules:
+            raise ValueError("there must be at least one paid channel and one rule")
         if min(self.refresh_days, self.first_load_days, self.overlap_days) < 0:
             raise ValueError("numbers of days must not be negative")
 

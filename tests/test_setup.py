@@ -24,7 +24,9 @@ def test_file_overrides_only_what_it_names(tmp_path):
     assert Settings.from_toml(path) == expected
 
 
-@pytest.mark.parametrize("text", ["rub_per_usd = 0", "overlap_days = -1", "overlap = 3"])
+@pytest.mark.parametrize(
+    "text", ["rub_per_usd = 0", "overlap_days = -1", "rules = []", "overlap = 3"]
+)
 def test_impossible_and_misspelt_settings_are_refused(tmp_path, text):
     (tmp_path / "settings.toml").write_text(text)
     with pytest.raises((TypeError, ValueError)):

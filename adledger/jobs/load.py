@@ -127,7 +127,7 @@ def _run(
     target = DatabaseTarget(warehouse, database, end) if database else WarehouseTarget(warehouse)
     start = load.start_date = settings.load_start(target.last_date(feed.table), end)
 
-    landed = landing.read(feed.report)
+    landed = landing.read_checked(feed.report)
     with cached(reports.malformed(feed, landed)) as rejects:
         load.rows_malformed = rejects.count()
         warehouse.set_aside(rejects, feed.report.name)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,17 @@ class DataFolder:
         reader = self.spark.read.options(**_STRICT)
         return reader.load(self.path(spec), self.format, spec.schema).select(spec.columns)
 
+    def read_checked(self, spec: TableSpec) -> DataFrame:
+        """Like :meth:`read`, but raise ``ValueError`` if the last Parquet file lacks a column.
+
+        Spark would read a column that the sender has renamed as all null.
+        """
+        rows = self.read(spec)
+        if self.format == "parquet" and (paths := rows.inputFiles()):
+            reader = self.spark.read.option("basePath", self.root)
+            spec.require_columns(reader.parquet(unquote(max(paths))).columns)
+        return rows
+
     def follow(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
         """A stream of the Parquet or JSON files that arrive in a table's folder."""
         if self.format == "csv":

@@ -115,6 +115,21 @@ def test_later_csv_file_wins_when_reports_carry_no_row_id(spark, warehouse, tmp_
     assert_rows(warehouse.feed_rows().select("clicks"), [(4,)])
 
 
+def test_renamed_column_stops_the_load_before_the_cursor_moves(spark, warehouse, tmp_path):
+    landing = DataFolder(spark, str(tmp_path / "my reports"))
+
+    def load(day, renamed):
+        rows = frame(spark, YANDEX.report, [report_row(YANDEX, day, june(day))])
+        writer = rows.withColumnsRenamed(renamed).write.partitionBy("date")
+        writer.parquet(landing.path(YANDEX.report), mode="append")
+        load_feed(warehouse, landing, YANDEX, june(day))
+
+    load(1, {})
+    with pytest.raises(ValueError, match="spend_rub"):
+        load(2, {"spend_rub": "spend"})
+    assert warehouse.table(YANDEX.table).last_date() == june(1)
+
+
 def test_cut_json_stops_the_load_before_the_cursor_moves(spark, warehouse, tmp_path):
     line = json.dumps({"batch_id": 1, "results": [google_result(june(2))]})
     (tmp_path / "google_ads_responses.json").write_text(f"{line}\n{line[:40]}")

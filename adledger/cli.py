@@ -102,8 +102,11 @@ class _Call:
             return None
         return Database(**tomllib.loads(Path(self.args.connection).read_text(encoding="utf-8")))
 
+    def orders(self) -> DataFrame:
+        return self.warehouse.table(ORDERS).read()
+
     def raw_rows(self) -> tuple[DataFrame, DataFrame]:
-        return self.warehouse.feed_rows(), self.warehouse.table(ORDERS).read()
+        return self.warehouse.feed_rows(), self.orders()
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:
@@ -126,8 +129,7 @@ def _command(name: str, *options: str):
 @_command("nightly", "--warehouse", "--data", "--format", "--as-of", "--config")
 def _nightly(call: _Call) -> int:
     """Load every feed and refresh the mart."""
-    stored_orders = call.warehouse.table(ORDERS).read()
-    loads = nightly.run_nightly(call.warehouse, call.data, stored_orders, call.as_of, call.settings)
+    loads = nightly.run_nightly(call.warehouse, call.data, call.orders(), call.as_of, call.settings)
     return _report(loads)
 
 
@@ -143,7 +145,7 @@ def _load(call: _Call) -> int:
 @_command("refresh", "--warehouse", "--as-of", "--config")
 def _refresh(call: _Call) -> None:
     """Update the normalized ads, and the sales and mart of the trailing days."""
-    refresh.refresh(call.warehouse, *call.raw_rows(), call.as_of, call.settings)
+    refresh.refresh_stored(call.warehouse, call.orders(), call.as_of, call.settings)
 
 
 @_command("backfill", "--warehouse", "--config")

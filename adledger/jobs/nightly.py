@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from adledger.jobs.load import Load, load_feeds
-from adledger.jobs.refresh import refresh
+from adledger.jobs.refresh import refresh_stored
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.folder import DataFolder
 from adledger.warehouse import Warehouse
@@ -24,5 +24,5 @@ def run_nightly(
     run fills in what is missing.
     """
     loads = load_feeds(warehouse, landing, as_of, settings)
-    refresh(warehouse, warehouse.feed_rows(), orders, as_of, settings)
+    refresh_stored(warehouse, orders, as_of, settings)
     return loads

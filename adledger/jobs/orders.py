@@ -44,6 +44,7 @@ def apply_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Da
 
     latest = newest_per_key(export.accepted.where(has_id), ORDERS.key, "line_id")
     batch = materialize(latest.select(*ORDER_FIELDS, utc_now().alias("received_at")), "corrections")
+    table.recover()
     stored = table.read().select("order_id", "order_date")
     outdated = materialize(look_up(stored, batch, ORDERS.key, "left_semi").distinct(), "outdated")
 

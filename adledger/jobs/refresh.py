@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.dates import falls_on
+from adledger.jobs.changes import unsettled_ad_dates
 from adledger.operators.frames import cached
 from adledger.operators.merge import differing_groups
 from adledger.plans.ads import normalize, with_checksum
@@ -22,17 +23,23 @@ from adledger.sinks.table import Dates, distinct_dates
 from adledger.warehouse import Warehouse
 
 
-def refresh_ads(warehouse: Warehouse, feed_rows: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Insert or replace the normalized ads of all history.
+def refresh_ads(
+    warehouse: Warehouse,
+    feed_rows: DataFrame,
+    settings: Settings = DEFAULTS,
+    dates: Dates | None = None,
+) -> None:
+    """Insert or replace the normalized ads, given all raw rows or all those of some ``dates``.
 
-    History is only scanned, to compare each date's checksum with that of its stored ads. Just the
+    The rows are only scanned, to compare each date's checksum with that of its stored ads. Just the
     dates that differ are shuffled and written, whether a row or the exchange rate has changed.
     """
     table, rows = warehouse.table(ADS), with_checksum(feed_rows, settings)
     table.create()
     if not table.dates():
         table.replace_dates(normalize(rows, settings))
-    elif changed := distinct_dates(differing_groups(table.read(), rows, "date", "raw_checksum")):
+        return
+    if changed := distinct_dates(differing_groups(table.read(dates), rows, "date", "raw_checksum")):
         with cached(normalize(rows.where(falls_on("date", changed)), settings)) as ads:
             table.merge(ads)
 
@@ -60,19 +67,36 @@ def refresh(
     orders: DataFrame,
     as_of: date,
     settings: Settings = DEFAULTS,
+    ad_dates: Dates | None = None,
 ) -> None:
     """The routine update: ads over all history, then sales and mart over the trailing days.
 
     Nothing is deleted, and older sales and mart rows stay as they are even if late rows have
-    arrived for them; a repair catches those up.
+    arrived for them; a repair catches those up. If ``feed_rows`` hold only some dates, naming
+    those as ``ad_dates`` spares reading the stored ads of the others.
     """
     since = settings.refresh_start(as_of)
     warehouse.create(DERIVED_TABLES)
-    refresh_ads(warehouse, feed_rows, settings)
+    refresh_ads(warehouse, feed_rows, settings, ad_dates)
     refresh_sales(warehouse, orders, since, settings)
     refresh_mart(warehouse, since)
 
 
+def refresh_stored(
+    warehouse: Warehouse, orders: DataFrame, as_of: date, settings: Settings = DEFAULTS
+) -> None:
+    """A :func:`refresh` from the warehouse's own raw ad tables.
+
+    Only the dates whose files have changed are read, however old they are. The work therefore
+    follows what was loaded since the last time, not the length of history.
+    """
+    if not warehouse.table(ADS).dates():
+        refresh(warehouse, warehouse.feed_rows(), orders, as_of, settings)
+        return
+    with unsettled_ad_dates(warehouse, settings) as dates:
+        refresh(warehouse, warehouse.feed_rows(dates), orders, as_of, settings, dates)
+
+
 def backfill(
     warehouse: Warehouse, feed_rows: DataFrame, orders: DataFrame, settings: Settings = DEFAULTS
 ) -> None:

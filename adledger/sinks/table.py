@@ -6,12 +6,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from adledger import files
 from adledger.functions.dates import falls_on
 from adledger.operators.frames import conform, small_frame
 from adledger.operators.merge import replace_by_key
-from adledger.schemas import TableSpec
+from adledger.schemas import DAY, LONG, TEXT, TableSpec, schema
 from adledger.session import awaiting_tasks, session_options
 
 Dates = set[date | None]
@@ -22,6 +23,17 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 # The folder name that Spark gives to a null partition value.
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# How Spark names the folder, inside a table, from which it swaps rewritten dates in.
+_SWAP_PREFIX = ".spark-staging-"
+
+# The columns of Spark's binary file source.
+_FILE_COLUMNS = {
+    "path": TEXT,
+    "modificationTime": TimestampType(),
+    "length": LONG,
+    "content": BinaryType(),
+}
+
 
 def distinct_dates(rows: DataFrame, column: str = "date") -> Dates:
     """The dates that occur in a column. The calendar bounds their number."""
@@ -70,17 +82,27 @@ class DatedTable:
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """The rows of some dates, or of all. Files of other dates are not even listed."""
-        stored = self.dates()
-        wanted = stored if dates is None else stored.intersection(dates)
-        if not wanted:
-            return small_frame(self.spark, [], self.spec.schema)
-        paths = [self.path] if wanted == stored else [self._folder(day) for day in wanted]
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        # By default Spark starts one listing task per folder, however few cores there are.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with session_options(self.spark, listing):
-            return reader.parquet(*paths).select(self.spec.columns)
+        return self._load("parquet", self.spec.schema, dates)
+
+    def list_files(self, dates: Collection[date | None] | None = None) -> DataFrame:
+        """Each file's date, ``path``, ``length`` and ``modificationTime``. None is opened."""
+        columns = schema(**_FILE_COLUMNS, **{self.spec.date_column: DAY})
+        listing = self._load("binaryFile", columns, dates).drop("content")
+        # Spark plans as many tasks as reading the files would take.
+        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def recover(self) -> None:
+        """Put back a date that a killed write had taken out but not yet replaced.
+
+        Spark starts swapping only once every staged date is complete and marked so. A writer
+        calls this before it reads rows that it is going to rewrite.
+        """
+        for name in files.list_names(self.spark, self.path):
+            if not name.startswith(_SWAP_PREFIX):
+                continue
+            staged = replace(self, path=f"{self.path}/{name}")
+            if "_SUCCESS" in files.list_names(self.spark, staged.path):
+                self._take_over(staged, staged.dates() - self.dates())
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the dates they fall on; other dates stay."""
@@ -109,6 +131,7 @@ class DatedTable:
         A row's key must determine its date. An empty batch writes nothing.
         """
         self.create()
+        self.recover()
         dates = distinct_dates(batch, self.spec.date_column)
         if dates:
             self.replace_dates(combine(self.read(dates), batch, self.spec.key))
@@ -122,6 +145,7 @@ class DatedTable:
         first: wherever that stops, the table is complete up to its latest date.
         """
         self.create()
+        self.recover()
         column = self.spec.date_column
         dates = distinct_dates(batch, column)
         if not dates:
@@ -134,13 +158,28 @@ class DatedTable:
                 staged.replace_dates(merged.where(falls_on(column, new)))
             if stored:
                 self.replace_dates(merged.where(falls_on(column, stored)))
-            self._take_over(staged)
+            self._take_over(staged, staged.dates())
         return dates
 
-    def _take_over(self, staged: "DatedTable") -> None:
-        """Move in another table's dates, oldest first. If one cannot be moved, none stays."""
+    def _load(
+        self, source: str, columns: StructType, dates: Collection[date | None] | None
+    ) -> DataFrame:
+        stored = self.dates()
+        wanted = stored if dates is None else stored.intersection(dates)
+        if not wanted:
+            return small_frame(self.spark, [], columns)
+        paths = [self.path] if wanted == stored else [self._folder(day) for day in wanted]
+        reader = self.spark.read.option("basePath", self.path)
+        # By default Spark starts one listing task per folder, however few cores there are.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with session_options(self.spark, listing):
+            return reader.load(paths, source, columns).select(columns.names)
+
+    def _take_over(self, staged: "DatedTable", dates: Dates) -> None:
+        """Move in dates of another table, oldest first. If one cannot be moved, none stays."""
         with ExitStack() as undo:
-            for day in sorted(staged.dates(), key=lambda day: day or date.min):
+            for day in sorted(dates, key=lambda day: day or date.min):
                 files.move(self.spark, staged._folder(day), self._folder(day))
                 undo.callback(files.move, self.spark, self._folder(day), staged._folder(day))
             undo.pop_all()

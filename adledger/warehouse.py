@@ -12,12 +12,12 @@ from adledger.feeds import FEEDS
 from adledger.operators.frames import union_all
 from adledger.schemas import DERIVED_TABLES, RAW_TABLES, TableSpec
 from adledger.scratch import scratch_path
-from adledger.sinks.table import DatedTable
+from adledger.sinks.table import DatedTable, Dates
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Raw and derived tables, rows that were set aside, and the progress of streams.
+    """Raw and derived tables, rows that were set aside, and the progress of jobs and streams.
 
     Tables lie at ``<root>/<name>.parquet``, so a warehouse can also be read as a data folder.
     """
@@ -38,13 +38,13 @@ class Warehouse:
         for spec in specs:
             self.table(spec).create()
 
-    def feed_rows(self) -> DataFrame:
-        """Every row of the raw ad tables under the common names; a missing table has none."""
-        return union_all(feed.to_common(self.table(feed.table).read()) for feed in FEEDS)
+    def feed_rows(self, dates: Dates | None = None) -> DataFrame:
+        """Raw ad rows of some dates or of all, under the common names; a missing table has none."""
+        return union_all(feed.to_common(self.table(feed.table).read(dates)) for feed in FEEDS)
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream records its progress; it belongs with the tables the stream writes."""
-        return f"{self.root}/checkpoints/{stream}"
+    def checkpoint(self, name: str) -> str:
+        """Where a job or stream records its progress; it belongs with the tables it writes."""
+        return f"{self.root}/checkpoints/{name}"
 
     def set_aside(self, rows: DataFrame, topic: str, run: object = None) -> None:
         """Keep unusable rows under ``quarantine/<topic>``, in a folder per ``run`` if one is named.

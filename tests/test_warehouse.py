@@ -80,6 +80,30 @@ def test_write_that_fails_midway_changes_nothing(spark, table, monkeypatch, writ
     assert contents(table) == before
 
 
+def stage_for_swap(table: DatedTable, rows: list[dict]) -> Path:
+    """Rows as Spark stages them inside a table, before it marks them as complete."""
+    folder = Path(table.path, ".spark-staging-killed")
+    DatedTable(table.spark, str(folder), ADS).replace_dates(frame(table.spark, ADS, rows))
+    return folder
+
+
+@pytest.mark.parametrize("write", [DatedTable.merge, DatedTable.advance])
+def test_date_that_a_killed_swap_took_out_is_put_back(spark, table, write):
+    staged = stage_for_swap(table, [ad(june(2), clicks=7), ad(june(3), clicks=7)])
+    (staged / "_SUCCESS").touch()
+    write(table, frame(spark, ADS, [ad(june(3), ad_group="B")]))
+    assert_rows(
+        table.read({june(2), june(3)}).select("date", "ad_group", "clicks"),
+        [(june(2), "A", 10), (june(2), "B", 10), (june(3), "A", 7), (june(3), "B", 10)],
+    )
+
+
+def test_date_that_a_killed_write_had_not_finished_stays_out(table):
+    stage_for_swap(table, [ad(june(3))])
+    table.recover()
+    assert table.last_date() == june(2)
+
+
 def test_setting_aside_twice_keeps_one_copy_per_run(spark, warehouse):
     for run in (1, 2, 2):
         warehouse.set_aside(frame(spark, ADS, [ad(june(1))]), "odd", run)

@@ -78,14 +78,17 @@ def _match_inline(orders: DataFrame, rules: list[Row]) -> DataFrame:
 def _matches(categories: DataFrame, rules: DataFrame) -> DataFrame:
     """Each category beside the rules that it matches, by an equi-join on its short substrings."""
     category, keyword = F.col("category"), F.lower("keyword")
-    starts = F.sequence(F.lit(1), F.length(category) + 1)
+    anchored = rules.withColumn("anchor", F.substring(keyword, 1, _ANCHOR_LENGTH))
+    # Nearly all categories share the shortest substrings, so those are cut only if a rule asks.
+    in_use = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
+    lengths = sorted(in_use) or [_ANCHOR_LENGTH]
     substrings = F.transform(
-        starts,
-        lambda at: F.array(*(category.substr(at, F.lit(n)) for n in range(_ANCHOR_LENGTH + 1))),
+        F.sequence(F.lit(1), F.greatest(F.length(category), F.lit(1))),
+        lambda at: F.array(*(category.substr(at, F.lit(length)) for length in lengths)),
     )
     return (
         categories.withColumn("anchor", F.explode(F.array_distinct(F.flatten(substrings))))
-        .join(rules.withColumn("anchor", F.substring(keyword, 1, _ANCHOR_LENGTH)), "anchor")
+        .join(anchored, "anchor")
         .where(category.contains(keyword))
         .drop("anchor")
     )

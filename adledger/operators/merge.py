@@ -1,11 +1,14 @@
-"""Keyed merges. Keys compare exactly, and nulls in a key are equal."""
+"""Keyed merges. Keys compare exactly, and nulls in a key are equal.
+
+With ``nulls_distinct`` a key that holds a null equals no other, as in a database's unique index.
+"""
 
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.frames import conform, join_nulls_equal
+from adledger.operators.frames import any_null, conform, join_nulls_equal
 from adledger.operators.hot_keys import look_up
 
 
@@ -31,9 +34,10 @@ def newest_per_key(
     return rows.groupBy(*keys).agg(*values).select(rows.columns)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool = False) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    by_key = _matchable_keys(rows, keys, nulls_distinct).groupBy(*keys)
+    return by_key.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
 def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
@@ -62,14 +66,16 @@ def update_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return conform(updated, target.schema).unionByName(conform(inserted, target.schema))
 
 
-def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_by_key(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_distinct: bool = False
+) -> DataFrame:
     """Insert new keys, and replace whole rows whose key the batch holds.
 
     Columns that the batch lacks become null. The batch must hold each key once; see
     :func:`newest_per_key`.
     """
     _require_known_columns(target, batch)
-    untouched = look_up(target, batch.select(*keys), keys, "left_anti")
+    untouched = look_up(target, _matchable_keys(batch, keys, nulls_distinct), keys, "left_anti")
     return untouched.unionByName(conform(batch, target.schema))
 
 
@@ -94,6 +100,10 @@ def differing_groups(left: DataFrame, right: DataFrame, group: str, value: str)
     )
 
 
+def _matchable_keys(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool) -> DataFrame:
+    return (rows.where(~any_null(keys)) if nulls_distinct else rows).select(*keys)
+
+
 def _require_known_columns(target: DataFrame, batch: DataFrame) -> None:
     if unknown := [name for name in batch.columns if name not in target.columns]:
         raise ValueError(f"the target lacks the columns {', '.join(unknown)}")

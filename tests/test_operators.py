@@ -47,6 +47,19 @@ def test_replace_takes_whole_rows(spark, target, batch):
     assert_rows(merge.replace_by_key(once, news, ["key"]), expected)
 
 
+@given(targets, batches)
+def test_distinct_nulls_are_appended_and_never_count_as_repeats(spark, target, batch):
+    target, batch = [*target, (None, 1, 1)], batch | {None: 2}
+    expected = [row for row in target if row[0] is None or row[0] not in batch]
+    expected += [(key, value, None) for key, value in batch.items()]
+    stored, news = small_frame(spark, target, TARGET), small_frame(spark, batch.items(), BATCH)
+    merged = merge.replace_by_key(stored, news, ["key"], nulls_distinct=True)
+    assert_rows(merged, expected)
+    copies = Counter(key for key, *_ in expected if key is not None)
+    repeated = [(key, count) for key, count in copies.items() if count > 1]
+    assert_rows(merge.repeated_keys(merged, ["key"], nulls_distinct=True), repeated)
+
+
 def test_update_refuses_a_repeated_key(spark):
     batch = small_frame(spark, [(None, 1), (None, 2)], BATCH)
     with pytest.raises(merge.RepeatedKeyError):

@@ -31,9 +31,6 @@ def start_session(
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording the call site of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Feeds and stream batches repeat the same plans, so they should share compiled code.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         **(options or {}),
     }
     return SparkSession.builder.appName(name).config(map=wanted).getOrCreate()

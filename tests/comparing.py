@@ -3,6 +3,7 @@
 import math
 from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adledger.plain_sql import with_shared_views
-from adledger.schemas import INPUT_TABLES
 
 
 def bag(frame: DataFrame, *columns: str) -> Counter:
@@ -26,8 +26,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The Arrow table that DuckDB returns for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for spec in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

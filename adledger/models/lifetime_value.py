@@ -2,11 +2,11 @@
 
 Time is cut into periods of 30 days. A customer's state is how many periods they have ordered in
 and how many have passed since the last of them. The chance of ordering in the next period is
-measured for each state, and the resulting Markov chain is run forward; see Pfeifer and Carraway,
-"Modeling Customer Relationships as Markov Chains" (2000).
+measured for each state, and the resulting Markov chain is solved exactly; see Pfeifer and
+Carraway, "Modeling Customer Relationships as Markov Chains" (2000).
 
-Shared accounts and dealers, which place an order a day or more, are ``bulk`` accounts. They get
-a chain of their own and have no say in what an ordinary customer is taken to be worth.
+One model serves all customers. The more orders one has placed, the more their own spend per period
+counts against the usual one, so shared accounts and dealers need no rule of their own.
 """
 
 from datetime import date
@@ -23,17 +23,8 @@ from adledger.scratch import materialize
 
 PERIOD_DAYS = 30
 
-# Customers who ordered in more periods than this are taken to behave alike.
-_LOYALTY_LEVELS = 8
-
-# The level of bulk accounts. It lies above the others, and ordering again does not lead to it.
-_BULK = _LOYALTY_LEVELS
-
-# Fifty years stand for a whole life.
-_LIFETIME_PERIODS = 600
-
-# The overall spend per period weighs as much as this many of a customer's own periods.
-_PRIOR_PERIODS = 2
+# The usual spend per period weighs as much as this many of a customer's own orders.
+_PRIOR_ORDERS = 2
 
 
 def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1) -> DataFrame:
@@ -42,20 +33,22 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
     ``expected_revenue_90d`` is not discounted, so it can be checked against what then happens.
     ``lifetime_value`` is all future revenue, discounted to ``as_of``.
     """
+    if annual_discount <= 0:
+        raise ValueError("without a discount, revenue that never ends has no finite value")
     periods = materialize(_active_periods(orders, as_of), "active-periods")
     chances = _return_chances(periods)
-    soon = _expected_periods(chances, 90 // PERIOD_DAYS, 1.0)
-    discount = (1 + annual_discount) ** (-PERIOD_DAYS / 365)
-    ever = _expected_periods(chances, _LIFETIME_PERIODS, discount)
+    soon = _periods_within(chances, 90 // PERIOD_DAYS)
+    ever = _discounted_periods(chances, (1 + annual_discount) ** (-PERIOD_DAYS / 365))
     states = small_frame(
         orders.sparkSession,
         ((*state, soon[state], ever[state]) for state in np.ndindex(chances.shape)),
         schema(loyalty=INT, periods_ago=INT, soon=DOUBLE, ever=DOUBLE),
     )
-    bulk = F.col("loyalty") == _BULK
-    (usual_spend,) = periods.where(~bulk).agg(F.zeroifnull(F.avg("revenue")).cast(DOUBLE)).first()
-    prior = _PRIOR_PERIODS * usual_spend
-    spend = ratio(F.col("past_revenue") + prior, F.col("active_periods") + _PRIOR_PERIODS)
+    # The geometric mean of the orders in a period is hardly moved by a few very busy accounts.
+    per_order = ratio(F.sum("revenue"), F.sum("order_rows"))
+    (usual,) = periods.agg(F.zeroifnull(per_order * F.exp(F.avg(F.log("order_rows"))))).first()
+    trust = F.col("past_orders") / (F.col("past_orders") + _PRIOR_ORDERS)
+    spend = trust * ratio("past_revenue", "active_periods") + (1 - trust) * usual
     spend = F.greatest(spend, F.lit(0.0))
     return (
         periods.where(F.isnull("returned_after"))
@@ -63,7 +56,7 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
         .select(
             "customer_id",
             "first_source",
-            bulk.alias("bulk"),
+            ratio("past_orders", "active_periods").alias("orders_per_period"),
             "active_periods",
             F.col("periods_ago").alias("idle_periods"),
             "past_revenue",
@@ -76,14 +69,15 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
 def acquisition_ceilings(values: DataFrame, margin_percent: int = 30) -> DataFrame:
     """Per winning channel, a customer's mean past and future revenue, and the margin on both.
 
-    That margin is the most that the channel may pay for a new customer without a loss. Bulk
-    accounts are left out: one of them would swell whichever channel its first order came through.
+    That margin is the most that the channel may pay for a new customer without a loss. Every
+    customer counts, so one dealer can swell the mean; ``median_value`` shows where that happens.
     """
-    ordinary = values.where(~F.col("bulk"))
-    channels = ordinary.groupBy("first_source").agg(
+    past = F.col("past_revenue").cast(DOUBLE)
+    channels = values.groupBy("first_source").agg(
         F.count("*").alias("customers"),
-        F.avg(F.col("past_revenue").cast(DOUBLE)).alias("past_value"),
+        F.avg(past).alias("past_value"),
         F.avg("lifetime_value").alias("future_value"),
+        F.percentile_approx(past + F.col("lifetime_value"), 0.5).alias("median_value"),
     )
     whole_value = F.col("past_value") + F.col("future_value")
     return channels.withColumn("max_acquisition_cost", whole_value * margin_percent / 100)
@@ -93,7 +87,6 @@ def _active_periods(orders: DataFrame, as_of: date) -> DataFrame:
     """One row per customer and period with orders: the history so far and the wait after it."""
     periods_ago = F.floor(F.datediff(F.lit(as_of), "order_date") / PERIOD_DAYS).cast(INT)
     history = Window.partitionBy("customer_id").orderBy(F.desc("periods_ago"))
-    level = F.least("active_periods", F.lit(_LOYALTY_LEVELS)) - 1
     return (
         customer_days(orders.where(F.col("order_date") <= as_of))
         .groupBy("customer_id", "first_source", periods_ago.alias("periods_ago"))
@@ -101,41 +94,59 @@ def _active_periods(orders: DataFrame, as_of: date) -> DataFrame:
         .withColumns(
             {
                 "active_periods": F.row_number().over(history),
-                "bulk": F.avg("order_rows").over(history) >= PERIOD_DAYS,
+                "past_orders": F.sum("order_rows").over(history),
                 "past_revenue": F.sum("revenue").over(history).cast(MONEY_SUM),
                 "returned_after": F.col("periods_ago") - F.lead("periods_ago").over(history),
             }
         )
-        .withColumn("loyalty", F.when(F.col("bulk"), _BULK).otherwise(level))
+        .withColumn("loyalty", F.col("active_periods") - 1)
     )
 
 
 def _return_chances(periods: DataFrame) -> np.ndarray:
     """The chance of ordering in the next period, by loyalty and periods idle so far.
 
-    This is a life table: a wait that is still open counts for as long as it has been watched.
+    This is a life table: a wait that is still open counts for as long as it has been watched. The
+    last row and column lie beyond all that was seen, and stand for every state further on.
     """
     watched = F.coalesce("returned_after", "periods_ago")
     counts = (F.count("*"), F.count("returned_after"))
     waits = periods.groupBy("loyalty", watched).agg(*counts).collect()
-    shape = (_BULK + 1, max((length for _, length, _, _ in waits), default=0) + 1)
+    shape = [max((wait[axis] for wait in waits), default=0) + 2 for axis in (0, 1)]
     waiting, returning = np.zeros(shape), np.zeros(shape)
     for loyalty, length, begun, ended in waits:
         waiting[loyalty, :length] += begun
         returning[loyalty, length - 1] += ended
-    # A thinly observed level leans on the level below it.
-    chances, below = np.zeros(shape), 0.0
+    # A thinly observed wait leans on the wait before it, and a thin level on the level below it.
+    chances, below, before = np.zeros(shape), np.zeros(shape[1]), 0.0
+    for idle, (ended, begun) in enumerate(zip(returning.sum(axis=0), waiting.sum(axis=0))):
+        below[idle] = before = (ended + before) / (begun + 1)
     for loyalty in range(len(chances)):
         chances[loyalty] = below = (returning[loyalty] + below) / (waiting[loyalty] + 1)
     return chances
 
 
-def _expected_periods(chances: np.ndarray, horizon: int, discount: float) -> np.ndarray:
-    """For each state, the discounted number of the next ``horizon`` periods that have an order."""
+def _periods_within(chances: np.ndarray, horizon: int) -> np.ndarray:
+    """For each state, the expected number of the next ``horizon`` periods that have an order."""
     expected = np.zeros_like(chances)
-    next_level = [*range(1, _LOYALTY_LEVELS), _LOYALTY_LEVELS - 1, _BULK]
     for _ in range(horizon):
-        if_ordering = 1 + expected[next_level, :1]
-        if_idle = np.pad(expected[:, 1:], ((0, 0), (0, 1)))
-        expected = discount * (chances * if_ordering + (1 - chances) * if_idle)
+        onward = np.pad(expected, (0, 1), mode="edge")
+        expected = chances * (1 + onward[1:, :1]) + (1 - chances) * onward[:-1, 1:]
+    return expected
+
+
+def _discounted_periods(chances: np.ndarray, discount: float) -> np.ndarray:
+    """For each state, the discounted number of all future periods that have an order.
+
+    That is the expected discount until the next order, times that period and all after it. The
+    last wait and the last level repeat for ever, so each is a geometric series.
+    """
+    until_next = discount * chances
+    until_next[:, -1] /= 1 - discount * (1 - chances[:, -1])
+    for idle in reversed(range(chances.shape[1] - 1)):
+        until_next[:, idle] += discount * (1 - chances[:, idle]) * until_next[:, idle + 1]
+    expected, from_next = np.zeros_like(chances), 1 / (1 - until_next[-1, 0])
+    for loyalty in reversed(range(len(chances))):
+        expected[loyalty] = until_next[loyalty] * from_next
+        from_next = 1 + expected[loyalty, 0]
     return expected

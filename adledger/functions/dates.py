@@ -45,6 +45,11 @@ def falls_on(day: str, dates: Collection[date | None]) -> Column:
     return listed | F.col(day).isNull() if None in dates else listed
 
 
+def falls_within(day: str, start: date, end: date) -> Column:
+    """Whether a date column lies from ``start`` to ``end``, which may be the calendar's limits."""
+    return F.col(day).between(*(F.lit(limit.isoformat()).cast(DAY) for limit in (start, end)))
+
+
 def utc_now() -> Column:
     """The time of this call in UTC, the same however often a plan that holds it runs."""
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast(MOMENT)

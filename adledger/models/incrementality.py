@@ -3,126 +3,197 @@
 Spend follows demand, so revenue would rise with spend even if ads did nothing. To take that out,
 each paid channel and product line is a daily series in which only the same weekdays of the same
 month are compared, and unpaid revenue of the same product line stands for the demand on each
-day. What is left of the link between revenue and adstock is that series' return per rouble.
+day. What is left of the revenue is explained by the adstock of the series' campaigns, each with
+its own return, shrunk towards that of the series (see :mod:`adledger.models.random_slopes`).
 
 This is an estimate from observation. It cannot see demand that moves a single channel's spend
-and sales together, and campaigns in one series share its return.
+and sales together.
 """
 
+import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.feeds import feed_channel
-from adledger.functions.dates import month_start
+from adledger.functions.dates import falls_within
 from adledger.functions.money import ratio
 from adledger.functions.tags import is_paid, product_line
-from adledger.operators.series import carry_over, fill_calendar
+from adledger.models import random_slopes
+from adledger.models.random_slopes import Fit, fit_series
+from adledger.operators.groups import with_group_sums
 from adledger.plans.ads import ad_sums
-from adledger.schemas import CAMPAIGN, DOUBLE
+from adledger.schemas import CAMPAIGN, DOUBLE, METRIC_SUM, TEXT, schema
 from adledger.scratch import materialize
 from adledger.settings import DEFAULTS, Settings
+from adledger.sinks.table import distinct_dates
+
+# Tasks carry the few functions that they run, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(random_slopes)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CAMPAIGNS_PER_TASK = 5000
 
 _SERIES = ["channel", "line"]
 
 # The product line of ads and orders that no rule covers.
 _OTHER_LINE = "other"
 
-# Standard errors on either side of a 95% interval.
-_Z_95 = 1.96
+# The estimate and its 95% limits, each so many standard errors from the fitted return.
+_FIGURES = {"incremental_revenue": 0, "incremental_low": -1.96, "incremental_high": 1.96}
+
+_SUMS = "channel string, line string, sums array<double>"
+_CREDITS = schema(
+    **dict.fromkeys((*_SERIES, *CAMPAIGN), TEXT),
+    cost_rub=METRIC_SUM,
+    **dict.fromkeys((*_FIGURES, "sold"), DOUBLE),
+)
 
 
 def incremental_revenue(
     ads: DataFrame,
     orders: DataFrame,
-    start: date,
-    end: date,
+    start: date = date.min,
+    end: date = date.max,
     decay: float = 0.5,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each campaign's spend from ``start`` to ``end``, and the revenue it caused in that period.
 
-    ``incremental_low`` and ``incremental_high`` come from the 95% limits of the returns. No series
-    is credited with less than nothing or more than it sold. Where its spend varied too little to
-    measure, the estimate is 0 and the limits span that whole range.
+    ``incremental_low`` and ``incremental_high`` are 95% limits. No campaign is credited with less
+    than nothing, and no series with more than it sold. Where its spend varied too little to
+    measure, the estimate is 0 and the limits span that whole range. A channel's days before its
+    first and after its last spend are not known to have had none, so they are no evidence.
     """
     tag = F.col("utm_campaign")
     line = F.when(tag.isin(*settings.tags), tag).otherwise(_OTHER_LINE)
     spend = materialize(
-        ads.where(F.col("date").between(start, end) & (F.col("cost_rub") > 0))
+        ads.where(falls_within("date", start, end) & (F.col("cost_rub") > 0))
         .groupBy(*CAMPAIGN, feed_channel().alias("channel"), line.alias("line"), "date")
-        .agg(*ad_sums("cost_rub")),
+        .agg(*ad_sums("cost_rub"))
+        .groupBy(*CAMPAIGN, *_SERIES)
+        .agg(*ad_sums("cost_rub"), _by_day("cost_rub").alias("costs")),
         "line-spend",
     )
-    returns = _returns(_panel(spend, orders, start, end, decay, settings))
-    # The stock that one day's cost adds up to over the rest of the period.
-    days_left = F.datediff(F.lit(end), "date") + 1
-    stock = F.col("cost_rub") * (1 - F.pow(F.lit(decay), days_left)) / (1 - decay)
-    caused = [name for name in returns.columns if name not in _SERIES]
-    return (
-        spend.join(materialize(returns, "returns"), _SERIES)
-        .groupBy(*CAMPAIGN)
-        .agg(*ad_sums("cost_rub"), *(F.sum(stock * F.col(name)).alias(name) for name in caused))
-        .withColumn("incremental_roas", ratio("incremental_revenue", "cost_rub"))
+    orders = orders.where(falls_within("order_date", start, end))
+    sales = materialize(_daily_revenue(orders, settings), "line-revenue")
+    spent = spend.select("channel", F.explode("costs.date").alias("date"))
+    days = distinct_dates(spent.select("date").union(sales.select(F.explode("revenue.date"))))
+    calendar = _Calendar(np.array(sorted(days), "datetime64[D]"), decay)
+
+    shards = math.ceil(spend.count() / CAMPAIGNS_PER_TASK) or 1
+    sharded = spend.withColumn("shard", F.pmod(F.hash(*CAMPAIGN), shards))
+    spans = spent.groupBy("channel").agg(F.array(F.min("date"), F.max("date")).alias("span"))
+    unpaid = sales.where(F.isnull("channel")).select("line", F.col("revenue").alias("demand"))
+    fits = (
+        sharded.groupBy(*_SERIES, "shard")
+        .applyInArrow(lambda campaigns: calendar.sum_products(campaigns), _SUMS)
+        .groupBy(*_SERIES)
+        .applyInArrow(_added_up, _SUMS)
+        .join(spans, "channel")
+        .join(sales, _SERIES, "left")
+        .join(unpaid, "line", "left")
+        .groupBy(*_SERIES)
+        .applyInArrow(lambda series: calendar.fit(series), "channel string, line string, fit binary")
+    )
+    fits = materialize(fits, "fits").withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    credits = (
+        sharded.groupBy(*_SERIES, "shard")
+        .cogroup(fits.groupBy(*_SERIES, "shard"))
+        .applyInArrow(lambda campaigns, fit: calendar.credit(campaigns, fit), _CREDITS)
     )
+    return _per_campaign(materialize(credits, "credits"))
 
 
-def _panel(
-    spend: DataFrame, orders: DataFrame, start: date, end: date, decay: float, settings: Settings
-) -> DataFrame:
-    """``stock``, ``revenue`` and unpaid ``demand`` for every series and day."""
-    costs = spend.groupBy(*_SERIES, "date").agg(*ad_sums("cost_rub"))
-    every_day = fill_calendar(costs, _SERIES, "date", start, end).fillna(0)
-    sold = (
-        orders.where(F.col("order_date").between(start, end))
-        .groupBy(
+def _by_day(amount: str) -> Column:
+    """A group's daily amounts as one array, which the calendar bounds."""
+    return F.collect_list(F.struct("date", F.zeroifnull(amount).cast(DOUBLE).alias("amount")))
+
+
+def _daily_revenue(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Each product line's daily ``revenue`` per paid channel, and under null for all the others."""
+    return (
+        orders.groupBy(
             F.when(is_paid(settings), F.col("utm_source")).alias("channel"),
             F.coalesce(product_line(settings), F.lit(_OTHER_LINE)).alias("line"),
             F.col("order_date").alias("date"),
         )
-        .agg(F.sum("order_amount_rub").cast(DOUBLE).alias("revenue"))
-    )
-    unpaid = F.when(F.isnull("channel"), F.col("revenue"))
-    return (
-        carry_over(every_day, _SERIES, "cost_rub", decay)
-        .join(sold, [*_SERIES, "date"], "full")
-        .withColumn("demand", F.sum(unpaid).over(Window.partitionBy("line", "date")))
-        .dropna(subset="stock")
-        .fillna(0)
+        .agg(F.sum("order_amount_rub").alias("revenue"))
+        .groupBy(*_SERIES)
+        .agg(_by_day("revenue").alias("revenue"))
     )
 
 
-def _returns(panel: DataFrame) -> DataFrame:
-    """Each series' revenue per rouble of stock, with its limits, by partial regression."""
-    alike = Window.partitionBy(*_SERIES, month_start("date"), F.weekday("date"))
-    deviations = {
-        short: F.col(name) - F.avg(name).over(alike)
-        for short, name in {"x": "stock", "y": "revenue", "z": "demand"}.items()
-    }
-
-    def beyond_demand(a: str, b: str) -> Column:
-        """The sum of products of two deviations, less the part that demand explains."""
-        a, b, z = F.col(a), F.col(b), F.col("z")
-        return F.sum(a * b) - F.zeroifnull(F.try_divide(F.sum(a * z) * F.sum(b * z), F.sum(z * z)))
-
-    xx, xy, yy = beyond_demand("x", "x"), beyond_demand("x", "y"), beyond_demand("y", "y")
-    # Every group of like days uses up a degree of freedom, and so does each of the two slopes.
-    freedom = F.round(F.sum(1 - 1 / F.col("like_days"))) - 2
-    measurable = (freedom > 0) & (xx > 1e-12 * F.sum(F.col("stock") ** 2))
-    slope = F.when(measurable, xy / xx).otherwise(0.0)
-    error = F.sqrt(F.greatest(yy - slope * xy, F.lit(0.0)) / freedom / xx)
-    margin = F.when(measurable, _Z_95 * error).otherwise(float("inf"))
-
-    def possible(rate: Column) -> Column:
-        return F.greatest(F.least(rate, F.sum("revenue") / F.sum("stock")), F.lit(0.0))
-
+def _per_campaign(credits: DataFrame) -> DataFrame:
+    """Sum each campaign's series, scaling those down that claim more than they sold."""
+    scale = F.least(ratio("sold", "claimed"), F.lit(1.0))
     return (
-        panel.withColumns({**deviations, "like_days": F.count("*").over(alike)})
-        .groupBy(*_SERIES)
-        .agg(
-            possible(slope).alias("incremental_revenue"),
-            possible(slope - margin).alias("incremental_low"),
-            possible(slope + margin).alias("incremental_high"),
-        )
+        with_group_sums(credits, _SERIES, "campaign", {"claimed": "incremental_revenue"})
+        .withColumns({n: F.col(n) * scale for n in ("incremental_revenue", "incremental_low")})
+        .groupBy(*CAMPAIGN)
+        .agg(*ad_sums("cost_rub"), *(F.sum(name).alias(name) for name in _FIGURES))
+        .withColumn("incremental_roas", ratio("incremental_revenue", "cost_rub"))
     )
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        total += batch["sums"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+    yield batch.select(_SERIES)[:1].append_column("sums", pa.array([total]))
+
+
+@dataclass(frozen=True)
+class _Calendar:
+    """The days that have spend or orders, and the steps that tasks take on matrices over them."""
+
+    days: np.ndarray
+    decay: float
+
+    def sum_products(self, campaigns: pa.Table) -> pa.Table:
+        """Some campaigns' summed daily costs, followed by the sums of their products."""
+        costs = self._matrix(campaigns["costs"])
+        sums = np.vstack([costs.sum(axis=0), costs.T @ costs]).ravel()
+        return campaigns.select(_SERIES)[:1].append_column("sums", pa.array([sums]))
+
+    def fit(self, series: pa.Table) -> pa.Table:
+        """The fit of one series, from its one row."""
+        first, last = np.array(series["span"][0].as_py(), self.days.dtype)
+        known = (first <= self.days) & (self.days <= last)
+        revenue, demand = (self._matrix(series[name])[0, known] for name in ("revenue", "demand"))
+        months, weekdays = self.days.astype("datetime64[M]").astype(int), self.days.astype(int) % 7
+        kinds = (7 * months + weekdays)[known]
+        controls = np.column_stack([kinds[:, None] == np.unique(kinds), demand])
+        sums = series["sums"][0].values.to_numpy().reshape(-1, len(self.days))
+        fit = fit_series(sums[1:], sums[0], self._carry()[:, known], revenue, controls)
+        return series.select(_SERIES).append_column("fit", pa.array([fit.to_bytes()]))
+
+    def credit(self, campaigns: pa.Table, fits: pa.Table) -> pa.Table:
+        """What each of some campaigns of one series caused, with limits."""
+        fit, costs = Fit.from_bytes(fits["fit"][0].as_py()), self._matrix(campaigns["costs"])
+        rates, errors = fit.returns(costs)
+        stocks, sold = costs @ self._carry().sum(axis=1), max(float(fit.revenue), 0.0)
+        credited = campaigns.select([*_SERIES, *CAMPAIGN, "cost_rub"])
+        for name, width in _FIGURES.items():
+            caused = stocks * (rates + width * errors if width else rates)
+            credited = credited.append_column(name, pa.array(caused.clip(0, sold)))
+        return credited.append_column("sold", pa.array(np.full(len(costs), sold)))
+
+    def _carry(self) -> np.ndarray:
+        waited = (self.days - self.days[:, None]).astype(int)
+        return (waited >= 0) * self.decay ** waited.clip(min=0)
+
+    def _matrix(self, lists: pa.ChunkedArray) -> np.ndarray:
+        lists = lists.combine_chunks()
+        dates, amounts = (part.to_numpy(zero_copy_only=False) for part in lists.flatten().flatten())
+        matrix = np.zeros((len(lists), len(self.days)))
+        matrix[pc.list_parent_indices(lists).to_numpy(), self.days.searchsorted(dates)] = amounts
+        return matrix

@@ -2,26 +2,21 @@
 
 import math
 from datetime import date
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.dates import falls_within
 from adledger.functions.money import ratio
 from adledger.operators.groups import with_group_sums
 from adledger.plans.ads import ad_sums
-from adledger.schemas import AD_GROUP, MART
+from adledger.schemas import AD_GROUP, DOUBLE, MART
 from adledger.scratch import materialize
 
-# With less variance than this, conversions are too few to be taken as normally distributed.
-_MIN_VARIANCE = 5
-
-# Scores are counted in steps of a hundredth, up to a score whose chance is as good as none.
-_STEPS_PER_UNIT = 100
-_CERTAIN_SCORE = 20
-
 
 def compare_ad_groups(
-    ads: DataFrame, start: date, end: date, false_discovery_rate: float = 0.05
+    ads: DataFrame, start: date = date.min, end: date = date.max, false_discovery_rate: float = 0.05
 ) -> DataFrame:
     """Test each ad group's conversions per click against its campaign's on the same days.
 
@@ -33,7 +28,7 @@ def compare_ad_groups(
     where the Benjamini-Hochberg rule keeps such mistakes to ``false_discovery_rate`` of all
     verdicts given, and otherwise ``unclear``.
     """
-    scores = materialize(_scores(ads.where(F.col("date").between(start, end))), "ad-group-scores")
+    scores = materialize(_scores(ads.where(falls_within("date", start, end))), "ad-group-scores")
     score, bar = F.col("z_score"), _lowest_convincing_score(scores, false_discovery_rate)
     verdict = F.when(score >= bar, "better").when(score <= -bar, "worse").otherwise("unclear")
     return scores.withColumn("verdict", verdict)
@@ -60,20 +55,38 @@ def _scores(ads: DataFrame) -> DataFrame:
             F.count("*").alias("days"),
             *ad_sums("clicks", "conversions"),
             F.sum(expected).alias("expected_conversions"),
-            F.when(by_chance >= _MIN_VARIANCE, F.sum(surplus) / F.sqrt(variance)).alias("z_score"),
+            F.sum("all_conversions").cast(DOUBLE).alias("trials"),
+            variance.alias("variance"),
         )
+        .withColumn("z_score", _signed_root_deviance())
+        .drop("trials", "variance")
     )
 
 
+def _signed_root_deviance() -> Column:
+    """The likelihood-ratio test of an ad group's share of all conversions, as a normal score.
+
+    With half a conversion of continuity correction it stays close to the exact binomial test down
+    to single conversions, and for many it becomes the usual surplus over its standard error.
+    """
+    expected, trials = F.col("expected_conversions"), F.col("trials")
+    surplus = F.col("conversions") - expected
+    gap = F.signum(surplus) * F.greatest(F.abs(surplus) - 0.5, F.lit(0.0))
+
+    def part(due: Column, excess: Column) -> Column:
+        return (due + excess) * F.log1p(F.try_divide(excess, due))
+
+    deviance = 2 * (part(expected, gap) + part(trials - expected, -gap))
+    steadiness = F.try_divide(expected * (trials - expected), trials * F.col("variance"))
+    return F.signum(gap) * F.sqrt(F.greatest(deviance * steadiness, F.lit(0.0)))
+
+
 def _lowest_convincing_score(scores: DataFrame, false_discovery_rate: float) -> float:
-    """Apply the rule to a histogram of fixed size, which spares sorting the ad groups."""
-    step = F.floor(F.least(F.abs("z_score"), F.lit(_CERTAIN_SCORE)) * _STEPS_PER_UNIT)
-    histogram = sorted(scores.dropna(subset="z_score").groupBy(step).count().collect())
-    tested = reaching = sum(ad_groups for _, ad_groups in histogram)
-    for steps, ad_groups in histogram:
-        score = steps / _STEPS_PER_UNIT
-        reaching_by_luck = tested * math.erfc(score / math.sqrt(2))
-        if reaching_by_luck <= false_discovery_rate * reaching:
-            return score
-        reaching -= ad_groups
+    """Raise the bar until those who still reach it justify it, which spares sorting the scores."""
+    tested = reaching = scores.count()
+    while reaching:
+        bar = -NormalDist().inv_cdf(false_discovery_rate * reaching / tested / 2)
+        supposed, reaching = reaching, scores.where(F.abs("z_score") >= bar).count()
+        if reaching == supposed:
+            return bar
     return math.inf

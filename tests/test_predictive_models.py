@@ -141,25 +141,67 @@ def test_lifetime_value_of_steady_and_of_lapsed_customers(spark):
     perpetuity = 100 / (1.1 ** (30 / 365) - 1)
     assert by_id["steady 0"].expected_revenue_90d == pytest.approx(300, rel=0.01)
     assert by_id["steady 0"].lifetime_value == pytest.approx(perpetuity, rel=0.02)
-    assert by_id["lapsed"].lifetime_value == 0
+    assert 0 < by_id["lapsed"].lifetime_value < 0.001 * perpetuity
     (channel,) = lifetime_value.acquisition_ceilings(values, margin_percent=50).collect()
     whole = [float(row.past_revenue) + row.lifetime_value for row in by_id.values()]
     assert (channel.first_source, channel.customers) == ("google", 101)
     assert channel.max_acquisition_cost == pytest.approx(np.mean(whole) / 2)
 
 
-def test_shared_account_changes_no_other_customers_value_and_no_ceiling(spark):
-    def valued(rows):
-        return lifetime_value.lifetime_values(frame(spark, ORDERS, rows), AS_OF)
-
-    ordinary = [order("1", AS_OF - timedelta(n * 9), customer_id=str(n % 7)) for n in range(20)]
-    walk_ins = [order("2", AS_OF - timedelta(n // 3), customer_id="walk-in") for n in range(500)]
-    alone, together = valued(ordinary), valued(ordinary + walk_ins)
-    assert_rows(together.where("NOT bulk"), alone.collect())
-    ceilings = lifetime_value.acquisition_ceilings
-    assert_rows(ceilings(together), ceilings(alone).collect())
-    (shared,) = together.where("bulk").collect()
-    assert 0.5 < shared.expected_revenue_90d / (90 * 3 * 100) <= 1
+def test_value_grows_smoothly_with_the_order_rate_and_every_customer_counts(spark):
+    ordinary = [order("1", AS_OF - timedelta(n % 90), customer_id=str(n % 70)) for n in range(200)]
+    dealers = [
+        order("2", AS_OF - timedelta(30 * period), customer_id=f"dealer {rate}")
+        for rate in (28, 29, 30, 31)
+        for period in range(3)
+        for _ in range(rate)
+    ]
+    values = lifetime_value.lifetime_values(frame(spark, ORDERS, ordinary + dealers), AS_OF)
+    by_rate = sorted(values.where("orders_per_period > 20").collect())
+    steps = np.diff([row.lifetime_value for row in by_rate])
+    assert steps[0] > 0 and steps == pytest.approx([steps[0]] * 3, rel=0.01)
+    (channel,) = lifetime_value.acquisition_ceilings(values).collect()
+    assert channel.customers == 74 and channel.past_value * 74 == pytest.approx(100 * (200 + 354))
+    assert channel.median_value < channel.past_value + channel.future_value
+
+
+def test_a_life_has_no_horizon(spark):
+    orders = [
+        order("1", AS_OF - timedelta(30 * period), customer_id=str(n))
+        for n in range(100)
+        for period in range(12)
+    ]
+    values = lifetime_value.lifetime_values(frame(spark, ORDERS, orders), AS_OF, 0.001)
+    assert values.first().lifetime_value == pytest.approx(100 / (1.001 ** (30 / 365) - 1))
+
+
+def test_the_exact_value_of_a_state_is_what_running_the_chain_on_approaches():
+    chances, value = np.random.default_rng(0).uniform(0, 0.6, (4, 5)), np.zeros((4, 5))
+    for _ in range(500):
+        for level, idle in np.ndindex(chances.shape):
+            ordering, waiting = 1 + value[min(level + 1, 3), 0], value[level, min(idle + 1, 4)]
+            value[level, idle] = 0.9 * (waiting + chances[level, idle] * (ordering - waiting))
+    assert lifetime_value._discounted_periods(chances, 0.9) == pytest.approx(value)
+
+
+def test_campaigns_of_one_series_are_told_apart_on_any_dates(spark, monkeypatch):
+    monkeypatch.setattr(incrementality, "CAMPAIGNS_PER_TASK", 1)
+    random, ads, orders = Random(1), [], []
+    returns, budgets = {"useless": 0, "good": 2, "tiny": 2}, {"useless": 999, "good": 999, "tiny": 2}
+    stocks, caused = dict.fromkeys(returns, 0.0), dict.fromkeys(returns, 0.0)
+    for day in (date(2025, 7, 1) + timedelta(n) for n in range(300)):
+        for name, budget in budgets.items():
+            cost = random.randint(1, budget)
+            stocks[name] = cost + stocks[name] / 2
+            caused[name] += returns[name] * stocks[name]
+            ads.append(ad(day, campaign=name, cost_rub=Decimal(cost)))
+        effect = sum(returns[name] * stocks[name] for name in returns)
+        orders.append(order("1", day, round(random.gauss(5000 + effect, 300))))
+    found = incrementality.incremental_revenue(frame(spark, ADS, ads), frame(spark, ORDERS, orders))
+    good, tiny, useless = rows = sorted(found.collect())
+    assert useless.incremental_roas < 0.4 and good.incremental_roas == pytest.approx(4, abs=0.4)
+    assert all(row.incremental_low <= caused[row.campaign] <= row.incremental_high for row in rows)
+    assert tiny.incremental_high - tiny.incremental_low > caused["tiny"]
 
 
 @pytest.mark.parametrize("true_return", [0, 2])

@@ -29,25 +29,45 @@ def scores_by_brute_force(ads):
         clicks, conversions = sum(r.clicks for r in rows), float(sum(r.conversions for r in rows))
         for row in rows if len(rows) > 1 else ():
             share = row.clicks / clicks
-            day = (row.clicks, row.conversions, conversions * share, 1 - share)
+            day = (row.clicks, row.conversions, conversions * share, 1 - share, conversions)
             shared_days[row.source, row.campaign, row.ad_group].append(day)
     for key, days in shared_days.items():
-        clicks, conversions, expected, others = zip(*days)
+        clicks, conversions, expected, others, trials = zip(*days)
         surplus = [float(seen) - due for seen, due in zip(conversions, expected)]
         by_chance = float(np.dot(expected, others))
         scatter = statistics.variance(surplus) * len(days) if len(days) > 1 else 0
-        score = sum(surplus) / math.sqrt(max(by_chance, scatter)) if by_chance >= 5 else None
+        due, total, score = sum(expected), sum(trials), 0.0
+        if abs(sum(surplus)) > 0.5:
+            seen = due + sum(surplus) - math.copysign(0.5, sum(surplus))
+            sides = (seen, due), (total - seen, total - due)
+            deviance = 2 * sum(got * math.log(got / wanted) for got, wanted in sides)
+            steadiness = due * (1 - due / total) / max(by_chance, scatter)
+            score = math.copysign(math.sqrt(max(deviance, 0) * steadiness), sum(surplus))
         yield *key, len(days), sum(clicks), sum(conversions), sum(expected), score
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd"], indirect=True)
 def test_scores_match_brute_force(spark, data_dir):
-    ads = records(
-        "SELECT * FROM ads WHERE clicks > 0 AND conversions >= 0 "
-        "AND date BETWEEN DATE '2024-01-01' AND DATE '2025-06-24'",
-        data_dir,
-    )
-    assert_rows(ad_group_comparison(spark, data_dir).drop("verdict"), scores_by_brute_force(ads))
+    ads = records("SELECT * FROM ads WHERE clicks > 0 AND conversions >= 0 AND date = date", data_dir)
+    found = ad_group_comparison(spark, data_dir)
+    assert_rows(found.drop("verdict"), scores_by_brute_force(ads))
+    chances = sorted(math.erfc(abs(row.z_score) / math.sqrt(2)) for row in found.collect())
+    passing = (rank for rank, chance in enumerate(chances, 1) if chance <= 0.05 * rank / len(chances))
+    assert found.where("verdict <> 'unclear'").count() == max(passing, default=0)
+
+
+@pytest.mark.parametrize(("won", "others", "share"), [(4, 0, 0.1), (3, 3, 0.1), (7, 1, 0.5)])
+def test_few_conversions_are_judged_much_as_by_the_exact_test(spark, won, others, share):
+    sides = {"A": (won, share), "B": (others, 1 - share)}
+    ads = [
+        ad(june(28), ad_group=name, conversions=Decimal(conversions), clicks=round(100 * part))
+        for name, (conversions, part) in sides.items()
+    ]
+    n = won + others
+    exact = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(won, n + 1))
+    found = compare_ad_groups(frame(spark, ADS, ads)).where("ad_group = 'A'").first()
+    assert found.z_score == pytest.approx(-statistics.NormalDist().inv_cdf(exact), abs=0.25)
+    assert found.verdict == ("better" if exact < 0.025 else "unclear")
 
 
 def test_real_differences_are_found_and_lucky_ones_are_not(spark):

@@ -15,13 +15,15 @@ def reorder_curves(orders: DataFrame, as_of: date) -> DataFrame:
 
     This is the Kaplan-Meier estimate: a customer is ``waiting`` in each week that has passed in
     full by ``as_of``, up to that of their second order date. Recent customers thus count for the
-    early weeks without dragging down the later ones. Weeks in which no wait ended have no row.
+    early weeks without dragging down the later ones. Every week in which anyone waits has a row.
     """
     day, first = F.col("order_date"), F.col("first_date")
     watched = F.floor(F.datediff(F.lit(as_of), first) / 7)
     reorder_week = F.ceil(F.datediff("second_date", first) / 7)
     channel = Window.partitionBy("first_source")
     still_waiting = F.product(1 - ratio("reordered", "waiting")).over(channel.orderBy("week"))
+    since_last_ending = F.sequence(F.lag("week", 1, 0).over(channel.orderBy("week")) + 1, "week")
+    in_that_week = F.when(F.col("each") == F.col("week"), F.col("reordered")).otherwise(0)
     return (
         customer_days(orders.where(day <= as_of))
         .groupBy("customer_id", "first_source", first)
@@ -30,6 +32,9 @@ def reorder_curves(orders: DataFrame, as_of: date) -> DataFrame:
         .groupBy("first_source", F.least(reorder_week, watched).cast(INT).alias("week"))
         .agg(F.count("*").alias("ending"), F.count_if(reorder_week <= watched).alias("reordered"))
         .withColumn("waiting", F.sum("ending").over(channel.orderBy(F.desc("week"))))
+        .withColumn("weeks", since_last_ending)
+        .withColumn("each", F.explode("weeks"))
+        .withColumns({"week": F.col("each"), "reordered": in_that_week})
         .select("first_source", "week", "waiting", "reordered")
         .withColumn("reordered_share", 1 - still_waiting)
     )

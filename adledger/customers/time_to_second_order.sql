@@ -8,8 +8,7 @@ WITH customers AS (
 
 weeks AS (
     SELECT first_source, CAST(week AS INTEGER) AS week, count(*) AS waiting,
-           count(*) FILTER (waited_days <= 7 * week) AS reordered,
-           bool_or(watched_days < 7 * (week + 1)) AS loses_sight
+           count(*) FILTER (waited_days <= 7 * week) AS reordered
     FROM (SELECT *, unnest(generate_series(1, watched_days // 7)) AS week FROM customers)
     WHERE waited_days IS NULL OR waited_days > 7 * (week - 1)
     GROUP BY ALL
@@ -19,4 +18,3 @@ SELECT first_source, week, waiting, reordered,
        1 - product(1 - reordered / waiting) OVER (PARTITION BY first_source ORDER BY week)
            AS reordered_share
 FROM weeks
-WHERE reordered > 0 OR loses_sight

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions.dates import arrival_delay, arrived_before
 from adledger.functions.money import ratio, sum_or_zero
+from adledger.operators.series import date_spine, fill_calendar
 from adledger.schemas import MONEY_SUM
 from adledger.scratch import materialize
 
@@ -14,9 +15,10 @@ from adledger.scratch import materialize
 def completed_revenue(orders: DataFrame, as_of: date, days: int = 28) -> DataFrame:
     """Each channel's revenue on the last ``days`` dates: as received so far, and as expected.
 
-    Recent days always look weak, because some of their orders are still on the way. Each day's
-    revenue is divided by the share of orders that have usually arrived at that age. Only rows
-    received up to the end of ``as_of`` are read.
+    Recent days always look weak, because some of their orders are still on the way. So each day,
+    also one on which nothing has arrived yet, gets the share of its channel's usual daily revenue
+    that is normally still out at that age: the Cape Cod method. Only rows received up to the end
+    of ``as_of`` are read.
     """
     received = arrived_before("received_at", as_of + timedelta(days=1))
     arrivals = materialize(
@@ -30,17 +32,25 @@ def completed_revenue(orders: DataFrame, as_of: date, days: int = 28) -> DataFra
         .agg(F.count("*").alias("rows"), F.sum("order_amount_rub").alias("revenue")),
         "arrivals",
     )
+    first, age = as_of - timedelta(days=days - 1), F.datediff(F.lit(as_of), "date")
+    # Older rows add nothing to the first day, but they give a quiet channel its rows.
+    so_far = arrivals.groupBy(F.greatest("date", F.lit(first)).alias("date"), "utm_source").agg(
+        sum_or_zero(F.when(F.col("age_days") < days, F.col("revenue")), MONEY_SUM).alias("revenue")
+    )
+    shares = _arrived_shares(arrivals, date_spine(orders.sparkSession, first, as_of).select(age))
+    channel = Window.partitionBy("utm_source")
+    usual = ratio(F.sum("revenue_so_far").over(channel), F.sum("arrived_share").over(channel))
+    still_out = (1 - F.col("arrived_share")) * F.zeroifnull(usual)
     return (
-        arrivals.where(F.col("age_days") < days)
-        .groupBy("date", "utm_source", "age_days")
-        .agg(sum_or_zero("revenue", MONEY_SUM).alias("revenue_so_far"))
-        .join(_arrived_shares(arrivals), "age_days")
+        fill_calendar(so_far, ["utm_source"], "date", first, as_of)
+        .withColumns({"age_days": age, "revenue_so_far": F.zeroifnull("revenue")})
+        .join(shares, "age_days")
         .select("date", "utm_source", "age_days", "revenue_so_far", "arrived_share")
-        .withColumn("expected_revenue", ratio("revenue_so_far", "arrived_share"))
+        .withColumn("expected_revenue", F.col("revenue_so_far") + still_out)
     )
 
 
-def _arrived_shares(arrivals: DataFrame) -> DataFrame:
+def _arrived_shares(arrivals: DataFrame, recent_ages: DataFrame) -> DataFrame:
     """The share of a date's orders that are in by each age, by the chain-ladder method.
 
     A young date cannot show a long delay yet, so each delay is measured only on the dates that
@@ -50,6 +60,7 @@ def _arrived_shares(arrivals: DataFrame) -> DataFrame:
     ages = (
         arrivals.select("delay", "rows", F.lit(0))
         .union(arrivals.select(age, F.lit(0), "rows"))
+        .union(recent_ages.select("*", F.lit(0), F.lit(0)))
         .toDF("age_days", "arriving", "of_that_age")
         .groupBy(age)
         .agg(F.sum("arriving").alias("arriving"), F.sum("of_that_age").alias("of_that_age"))

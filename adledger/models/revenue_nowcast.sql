@@ -15,11 +15,15 @@ steps AS (
 days AS (
     SELECT *, (SELECT coalesce(product(in_earlier), 1) FROM steps WHERE step > age_days)
                   AS arrived_share
-    FROM (SELECT order_date AS date, utm_source, age_days,
-                 CAST(coalesce(sum(order_amount_rub), 0) AS DECIMAL(24, 2)) AS revenue_so_far
-          FROM received
-          WHERE age_days < 28
-          GROUP BY ALL)
+    FROM (SELECT DATE '2025-06-30' - age AS date, utm_source, age AS age_days,
+                 CAST(coalesce(sum(order_amount_rub) FILTER (r.age_days = age), 0)
+                      AS DECIMAL(24, 2)) AS revenue_so_far
+          FROM (SELECT *, CAST(unnest(range(28)) AS INTEGER) AS age FROM received) AS r
+          GROUP BY age, utm_source)
 )
 
-SELECT *, revenue_so_far / nullif(arrived_share, 0) AS expected_revenue FROM days
+SELECT *, revenue_so_far + (1 - arrived_share) * coalesce(
+              sum(revenue_so_far) OVER channel / nullif(sum(arrived_share) OVER channel, 0), 0)
+          AS expected_revenue
+FROM days
+WINDOW channel AS (PARTITION BY utm_source)

@@ -52,6 +52,9 @@ def conversion_causes(ads: DataFrame) -> DataFrame:
     conversion rate in proportion to their logarithmic changes; see Ang, "The LMDI Approach to
     Decomposition Analysis" (2005). That needs positive figures in both months. Campaigns without
     them, mostly those that started or stopped, make up ``from_turnover``.
+
+    A source's latest month may be unfinished, and is then compared with the same days of the month
+    before.
     """
     now, before = F.col("now"), F.col("before")
     change = (now["conversions"] - before["conversions"]).cast(DOUBLE)
@@ -92,11 +95,15 @@ def _consecutive_months(ads: DataFrame) -> DataFrame:
         )
         return F.struct(F.bool_or(wanted).alias("ran"), *sums)
 
+    # There is one latest date for each feed.
+    latest = dated(ads).groupBy("source").agg(F.max("date")).collect()
+    ends = (F.when(F.col("source") == source, day) for source, day in latest)
+    has_like_day = F.add_months("date", 1) <= F.coalesce(*ends, F.col("date"))
     return (
         dated(ads)
-        .groupBy(month_start("date").alias("month"), *CAMPAIGN)
+        .groupBy(month_start("date").alias("month"), *CAMPAIGN, has_like_day.alias("has_like_day"))
         .agg(*ad_totals(*AD_MEASURES))
-        .withColumn("months_back", F.explode(F.lit([0, 1])))
+        .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.col("has_like_day").cast(INT))))
         .groupBy(F.add_months("month", F.col("months_back")).alias("month"), *CAMPAIGN)
         .agg(totals(0).alias("now"), totals(1).alias("before"))
     )

@@ -1,16 +1,19 @@
-WITH months AS (
-    SELECT CAST(date_trunc('month', date) AS DATE) AS month, source, campaign,
+WITH sides AS (
+    SELECT CAST(date_trunc('month', date + to_months(lag)) AS DATE) AS month, source, campaign, lag,
            sum(conversions) AS conversions, CAST(sum(cost_rub) AS DOUBLE) AS spend,
            sum(impressions) / spend AS reach, sum(clicks) / sum(impressions) AS click_rate,
            CAST(sum(conversions) AS DOUBLE) / sum(clicks) AS conversion_rate,
            spend > 0 AND sum(impressions) > 0 AND sum(clicks) > 0 AND sum(conversions) > 0
                AS positive
-    FROM ads
-    WHERE date IS NOT NULL
-    GROUP BY 1, 2, 3
+    FROM (SELECT *, unnest([0, 1]) AS lag FROM ads)
+    JOIN cursors USING (source)
+    WHERE date + to_months(lag) <= last_date
+    GROUP BY 1, 2, 3, 4
 ),
 
-earlier AS (SELECT * REPLACE (CAST(month + INTERVAL 1 MONTH AS DATE) AS month) FROM months),
+months AS (SELECT * FROM sides WHERE lag = 0),
+
+earlier AS (SELECT * FROM sides WHERE lag = 1),
 
 pairs AS (
     SELECT n.month, n.source, n, b, n.conversions - b.conversions AS change,

@@ -35,3 +35,8 @@ def test_a_single_cause_gets_the_whole_change(spark, changes, cause):
     causes = conversion_causes(ads)
     effects = [float(name == cause) for name in causes.columns if name.startswith("from_")]
     assert_rows(causes, [(june(1), "google_ads", 1, 2, *effects)])
+
+
+def test_steady_spend_in_an_unfinished_month_shows_no_change(spark):
+    ads = frame(spark, ADS, [ad(MAY + timedelta(offset)) for offset in range(31 + 25)])
+    assert_rows(conversion_causes(ads), [(june(1), "google_ads", 25, 25, *[0.0] * 5)])

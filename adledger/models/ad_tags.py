@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adledger.operators.hot_keys import look_up
 from adledger.schemas import AD_GROUP
 from adledger.scratch import materialize
 
@@ -28,16 +29,19 @@ def infer_tags(feed_rows: DataFrame, rules: DataFrame, since: date) -> DataFrame
         .agg(F.min("date").alias("date")),
         "ad-group-tags",
     )
-    votes = materialize(_word_votes(uses.join(rules, "utm_campaign", "left_semi")), "word-votes")
+    examples = uses.join(rules, "utm_campaign", "left_semi")
+    votes = materialize(_votes(examples.withColumn("word", F.explode(_words()))), "word-votes")
+    # The commonest tags get a vote whatever the names say. It has one entry per rule tag.
+    prior = _votes(examples.withColumn("word", F.lit(""))).select("votes").scalar()
     fallback = rules.select(F.min_by("utm_campaign", "priority")).scalar()
+    new = uses.groupBy(*AD_GROUP).agg(F.min("date").alias("date")).where(~is_early).drop("date")
+    by_words = look_up(new.withColumn("word", F.explode(_words())), votes, ["word"], "inner")
     # Rounding hides the order in which votes were added; the tag's name then settles ties.
     standing = F.struct(F.round("vote", 9), "utm_campaign")
     return (
-        uses.groupBy(*AD_GROUP)
-        .agg(F.min("date").alias("date"))
-        .where(~is_early)
-        .withColumn("word", F.explode(_words()))
-        .join(votes, "word", "left")
+        by_words.drop("word")
+        .unionByName(new.withColumn("votes", prior))
+        .select(*AD_GROUP, F.inline_outer("votes"))
         .groupBy(*AD_GROUP, "utm_campaign")
         .agg(F.sum("vote").alias("vote"))
         .groupBy(*AD_GROUP)
@@ -47,23 +51,22 @@ def infer_tags(feed_rows: DataFrame, rules: DataFrame, since: date) -> DataFrame
 
 
 def _words() -> Column:
-    """The words of both names, marked with the name they are from.
-
-    Every ad group also gets the empty word, which votes for the commonest tag.
-    """
+    """The words of both names, marked with the name they are from."""
 
     def words_of(name: str) -> Column:
         words = F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    return F.array_distinct(F.concat(words_of("campaign"), words_of("ad_group"), F.lit([""])))
+    return F.array_distinct(F.concat(words_of("campaign"), words_of("ad_group")))
 
 
-def _word_votes(examples: DataFrame) -> DataFrame:
+def _votes(examples: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``votes``, one for each tag that it was seen with."""
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
     return (
-        examples.select(F.explode(_words()).alias("word"), "utm_campaign")
-        .groupBy("word", "utm_campaign")
+        examples.groupBy("word", "utm_campaign")
         .count()
-        .select("word", "utm_campaign", F.pow(share, _SHARPNESS).alias("vote"))
+        .withColumn("vote", F.pow(share, _SHARPNESS))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("utm_campaign", "vote")).alias("votes"))
     )

@@ -1,6 +1,6 @@
 """Customers that channels have in common, from one theta sketch per channel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.ordering import with_row_number
@@ -12,11 +12,14 @@ _ENTRY_BITS = 15
 # Input tasks' sketches are merged in this many groups first, so no one task receives them all.
 _MERGE_GROUPS = 64
 
+_BLOCK_CHANNELS = 8
+
 
 def channel_overlap(orders: DataFrame) -> DataFrame:
     """For each two channels, the estimated customers of either and of both.
 
-    Only sketches are paired, one pair per row of the answer; customers never are.
+    Only sketches are paired, one pair per row of the answer; customers never are. The channels are
+    cut into blocks, and each two blocks meet on their own, so the pairs are shared among tasks.
     """
     sketches = materialize(
         orders.dropna(subset=["customer_id", "utm_source"])
@@ -27,16 +30,22 @@ def channel_overlap(orders: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", _ENTRY_BITS).alias("sketch")),
         "channel-sketches",
     )
-    numbered = with_row_number(sketches, [], ["utm_source"])
-    earlier = numbered.toDF("source_a", "sketch_a", "number")
-    later = (
-        numbered.toDF("source_b", "sketch_b", "number")
-        .where(F.col("number") > 0)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
-    )
+    numbered = materialize(with_row_number(sketches, [], ["utm_source"]), "numbered-sketches")
+    channels = numbered.count()
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(side: str, other: str, blocks: Column) -> DataFrame:
+        named = numbered.toDF(f"source_{side}", f"sketch_{side}", "number")
+        placed = named.withColumn(side, block).withColumn(other, F.explode(blocks))
+        return placed.repartition(tasks, "a", "b").drop("number")
+
+    block = F.floor(F.col("number") / _BLOCK_CHANNELS)
+    earlier = spread("a", "b", F.sequence(block, F.lit((channels - 1) // _BLOCK_CHANNELS)))
+    later = spread("b", "a", F.sequence(F.lit(0), block))
+    pairs = earlier.join(later, ["a", "b"]).where(F.col("source_a") < F.col("source_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _ENTRY_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return earlier.join(later, "number").select(
+    return pairs.select(
         "source_a",
         "source_b",
         either.alias("customers_either"),

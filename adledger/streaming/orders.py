@@ -1,9 +1,10 @@
 """One current row per order, from a feed that repeats and corrects itself."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,10 @@ LIVE_ORDERS = TableSpec(
     date_column="id_date",
 )
 
+# Ids that hold no day are spread by their hash over stand-in days, later than any id can hold.
+_FIRST_STAND_IN_DAY = date(2100, 1, 1)
+_STAND_IN_DAYS = 1024
+
 
 def follow_latest_orders(
     orders: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -34,14 +39,17 @@ def follow_latest_orders(
 
     def apply(batch: DataFrame, batch_number: int) -> None:
         batches.set_aside_any(warehouse, batch.where(~has_id), name, batch_number)
-        deliveries = batch.where(has_id).withColumns(
-            {"deliveries": F.lit(1), "id_date": day_in_order_key(F.col("order_id"))}
-        )
+        deliveries = batch.where(has_id).withColumns({"deliveries": F.lit(1), "id_date": _folder()})
         warehouse.table(LIVE_ORDERS).merge(deliveries, partial(_add_deliveries, batch_number))
 
     return batches.start(orders, warehouse, name, apply, every)
 
 
+def _folder() -> Column:
+    stand_in = F.date_add(F.lit(_FIRST_STAND_IN_DAY), F.pmod(F.hash("order_id"), _STAND_IN_DAYS))
+    return F.coalesce(day_in_order_key(F.col("order_id")), stand_in)
+
+
 def _add_deliveries(
     batch_number: int, stored: DataFrame, deliveries: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

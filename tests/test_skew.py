@@ -10,15 +10,21 @@ import pytest
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from adledger import DataFolder
 from adledger.attribution.orders import with_last_paid_channel
+from adledger.models import ad_tags
 from adledger.operators import hot_keys
 from adledger.operators.frames import conform, join_nulls_equal, small_frame
 from adledger.operators.hot_keys import look_up
 from adledger.operators.merge import replace_by_key, update_by_key
 from adledger.operators.ordering import in_even_pieces
-from adledger.schemas import LONG, ORDERS, TEXT, schema
+from adledger.plans.queries import daily_mart
+from adledger.schemas import CAMPAIGN_RULES, LONG, ORDERS, TEXT, schema
 from adledger.session import session_options
-from tests.building import data_files, june
+from adledger.sketches.overlap import channel_overlap
+from adledger.streaming.batches import wait_for
+from adledger.streaming.orders import LIVE_ORDERS, follow_latest_orders
+from tests.building import data_files, frame, june, land, order
 from tests.comparing import bag
 
 ROWS = 60_000
@@ -109,3 +115,53 @@ def test_skew_below_the_hot_share_is_split_by_spark(spark, orders, monkeypatch,
 def test_one_customers_orders_of_one_moment_are_sorted_by_several_tasks(orders):
     pieces = in_even_pieces(orders, ["customer_id", "order_date", "received_at"])
     assert max(size for _, size in pieces.groupBy("piece").count().collect()) <= ROWS / 6
+
+
+def test_pairs_of_channels_come_from_several_tasks(spark):
+    sold = frame(spark, ORDERS, [order("1", june(1), utm_source=f"site {n}") for n in range(40)])
+    pairs = channel_overlap(sold).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row[:2] for row in pairs}) == len(pairs) == 40 * 39 // 2
+    assert max(Counter(row.task for row in pairs).values()) < len(pairs) / 2
+
+
+def test_tags_are_inferred_without_a_word_that_all_ad_groups_share(spark, monkeypatch):
+    looked_up = []
+
+    def watched(rows, *arguments):
+        looked_up.extend(row.word for row in rows.collect())
+        return look_up(rows, *arguments)
+
+    monkeypatch.setattr(ad_tags, "look_up", watched)
+    names = {"sun": june(1), "wind": june(2), "rain": june(2), "42": june(2)}
+    rows = [(day, "google_ads", name, "7", "usual") for name, day in names.items()]
+    columns = "date date, source string, campaign string, ad_group string, utm_campaign string"
+    rules = [{"priority": n, "utm_campaign": tag} for n, tag in enumerate(["first", "usual"])]
+    known = spark.createDataFrame(rows, columns), frame(spark, CAMPAIGN_RULES, rules)
+    assert bag(ad_tags.infer_tags(*known, june(2)), "predicted_tag") == {("usual",): 3}
+    assert sorted(looked_up) == ["campaign:rain", "campaign:wind"]
+
+
+def test_a_batch_of_ids_without_a_day_rewrites_only_its_own_folders(spark, warehouse, tmp_path):
+    table = warehouse.table(LIVE_ORDERS)
+
+    def arrive(*ids):
+        land(tmp_path, ORDERS, [order(id_, june(1)) for id_ in ids])
+        wait_for([follow_latest_orders(DataFolder(spark, str(tmp_path)).follow(ORDERS), warehouse)])
+        return data_files(table.path)
+
+    before, after = arrive(*map(str, range(20))), arrive("7")
+    assert len(before) > 15 and len(before - after) == 1
+    assert bag(table.read(), "deliveries") == {(1,): 19, (2,): 1}
+
+
+def test_the_marts_sales_are_broadcast_once_they_have_been_measured(spark, small_dir, capsys):
+    unknown_beforehand = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    }
+    with session_options(spark, unknown_beforehand):
+        mart = daily_mart(spark, small_dir)
+        mart.collect()
+        mart.explain()
+    final = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final

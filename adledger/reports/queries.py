@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.feeds import DOLLAR_FEEDS
-from adledger.reports import campaigns, changes, channels, feed_detail, timelines
+from adledger.reports import campaigns, categories, changes, channels, feed_detail, timelines
 from adledger.schemas import USD_RATES
 from adledger.settings import AS_OF, DEFAULTS, HISTORY_START, LAST_FULL_DAY, Settings
 from adledger.sources.folder import DataFolder
@@ -104,3 +104,8 @@ def ad_group_flights(
 ) -> DataFrame:
     """Each ad group's unbroken runs of delivery and the pauses between them."""
     return timelines.flights(DataFolder(spark, data_dir).ads(settings))
+
+
+def category_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Monthly sales, refunds, order value and reliance on paid channels per product category."""
+    return categories.monthly_sales(DataFolder(spark, data_dir).orders(), settings)

@@ -1,8 +1,10 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def plain_path(uri: str) -> str:
+    """A file's path, from either of the ways in which Spark spells its URI."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literal(path: str) -> str:
+    """A path that a reader will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, path)
@@ -41,6 +53,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a folder to a path that does not exist yet."""
     file_system, source = _locate(spark, path)
@@ -51,7 +73,7 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name in ``parent``. It alone goes when the application ends."""
-    path = _make_fresh_folder(spark, parent, "adledger")
+    path = make_fresh_folder(spark, parent, "adledger")
     file_system, created = _locate(spark, path)
     file_system.deleteOnExit(created)
     return path
@@ -60,7 +82,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A fresh folder in ``parent`` that Spark's readers skip. It alone goes when the block ends."""
-    path = _make_fresh_folder(spark, parent, "_staging")
+    path = make_fresh_folder(spark, parent, "_staging")
     try:
         yield path
     finally:
@@ -68,7 +90,8 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(created, True)
 
 
-def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder in ``parent`` whose name starts with a prefix and has never been used."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     make_folder(spark, path)
     return path

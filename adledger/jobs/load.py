@@ -11,12 +11,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from adledger.feeds import FEEDS, Feed
 from adledger.jobs.targets import DatabaseTarget, WarehouseTarget
-from adledger.operators.frames import cached, small_frame
+from adledger.operators.frames import small_frame
 from adledger.schemas import DAY, LONG, TEXT, schema
 from adledger.session import map_concurrently
 from adledger.settings import DEFAULTS, Settings
@@ -48,12 +49,22 @@ class Load:
     start_date: date | None = None
     rows_malformed: int | None = None
     rows_loaded: int = 0
+    cost_loaded: Decimal = Decimal(0)
+    leftovers: Sequence[str] = ()
     error: Exception | None = None
 
     @property
     def status(self) -> str:
         return "OK" if self.error is None else "ERROR"
 
+    @property
+    def message(self) -> str | None:
+        """The cause of a failure, without the stack trace that Spark's errors carry."""
+        if self.error is None:
+            return None
+        cause = str(self.error).partition("\n\tat ")[0]
+        return f"{type(self.error).__name__}: {' '.join(cause.split())}"
+
 
 def load_feed(
     warehouse: Warehouse,
@@ -100,20 +111,41 @@ def raise_failures(loads: Sequence[Load]) -> None:
 
 def summarize(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     """One row per load, with the size and the latest date that its warehouse table has now."""
+    rows = (
+        (load.feed.source, load.start_date, load.end_date, load.rows_loaded, load.rows_malformed)
+        + (*state, load.status)
+        for load, state in zip(loads, table_states(warehouse, loads), strict=True)
+    )
+    return small_frame(warehouse.spark, rows, _SUMMARY)
+
+
+def table_states(warehouse: Warehouse, loads: Sequence[Load]) -> list[tuple]:
+    """The size and latest date of each load's table; unknown if a failed one's is unreadable."""
 
-    def describe(load: Load) -> tuple:
+    def state(load: Load) -> tuple[int | None, date | None]:
         table = warehouse.table(load.feed.table)
         try:
-            state = (table.read().count(), table.last_date())
+            return table.read().count(), table.last_date()
         except Exception:
             if load.error is None:
                 raise
-            state = (None, None)
-        progress = (load.start_date, load.end_date, load.rows_loaded, load.rows_malformed)
-        return (load.feed.source, *progress, *state, load.status)
+            return None, None
 
-    spark = warehouse.spark
-    return small_frame(spark, map_concurrently(spark, describe, loads), _SUMMARY)
+    return map_concurrently(warehouse.spark, state, loads)
+
+
+def pending_batch(
+    warehouse: Warehouse, landing: DataFolder, feed: Feed, start: date, end: date, settings: Settings
+) -> tuple[DataFrame, int]:
+    """A feed's newest figures for some days, and how many malformed rows were set aside.
+
+    Raises:
+        ValueError: If any landed file lacks a column. Nothing has been stored by then.
+    """
+    landed = landing.read_checked(feed.report)
+    malformed = warehouse.set_aside(reports.malformed(feed, landed), feed.report.name)
+    newest = reports.newest_figures(reports.well_formed(feed, landed, settings, start, end))
+    return reports.as_table_rows(feed, newest), malformed
 
 
 def _run(
@@ -126,13 +158,7 @@ def _run(
     feed, end = load.feed, load.end_date
     target = DatabaseTarget(warehouse, database, end) if database else WarehouseTarget(warehouse)
     start = load.start_date = settings.load_start(target.last_date(feed.table), end)
-
-    landed = landing.read_checked(feed.report)
-    with cached(reports.malformed(feed, landed)) as rejects:
-        load.rows_malformed = rejects.count()
-        warehouse.set_aside(rejects, feed.report.name)
-
-    newest = reports.newest_figures(reports.well_formed(feed, landed, settings, start, end))
-    with cached(reports.as_table_rows(feed, newest)) as batch:
-        load.rows_loaded = target.upsert(feed.table, batch)
+    load.leftovers = warehouse.table(feed.table).leftovers()
+    batch, load.rows_malformed = pending_batch(warehouse, landing, feed, start, end, settings)
+    load.rows_loaded, load.cost_loaded = target.load(feed, batch, start)
     _log.info("%s: loaded %d rows from %s to %s", feed.source, load.rows_loaded, start, end)

@@ -2,18 +2,27 @@
 
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from adledger.feeds import Feed
 from adledger.functions.dates import utc_now
-from adledger.operators.frames import any_null
+from adledger.functions.money import sum_or_zero
+from adledger.operators.frames import any_null, cached
 from adledger.operators.merge import update_by_key
-from adledger.schemas import TableSpec
+from adledger.schemas import METRIC_SUM, TableSpec
 from adledger.sinks.database import create_table, upsert
 from adledger.sources.database import Database, latest_date
 from adledger.warehouse import Warehouse
 
 
+def batch_totals(feed: Feed) -> list[Column]:
+    """Aggregates for a batch's ``rows`` and its ``cost`` in the feed's currency."""
+    return [F.count("*").alias("rows"), sum_or_zero(feed.names["cost"], METRIC_SUM).alias("cost")]
+
+
 @dataclass(frozen=True)
 class WarehouseTarget:
     """The warehouse's own raw ad tables."""
@@ -21,13 +30,24 @@ class WarehouseTarget:
     warehouse: Warehouse
 
     def last_date(self, spec: TableSpec) -> date | None:
-        return self.warehouse.table(spec).last_date()
+        table = self.warehouse.table(spec)
+        table.recover()
+        return table.last_date()
 
-    def upsert(self, spec: TableSpec, batch: DataFrame) -> int:
-        """Insert or update a batch by key, noting when it was loaded; return its size."""
-        size = batch.count()
-        self.warehouse.table(spec).advance(batch.withColumn("loaded_at", utc_now()), update_by_key)
-        return size
+    def load(self, feed: Feed, batch: DataFrame, start: date) -> tuple[int, Decimal]:
+        """Upsert one row per key, dated ``start`` or later; return their number and cost.
+
+        Days that all lie beyond the table have nothing to merge with, and take a single pass.
+        """
+        table = self.warehouse.table(feed.table)
+        batch = batch.withColumn("loaded_at", utc_now())
+        if not table.dates_since(start):
+            totals = table.swap_in(batch, *batch_totals(feed))
+            return (totals["rows"], totals["cost"]) if totals else (0, Decimal(0))
+        with cached(batch):
+            totals = batch.agg(*batch_totals(feed)).first()
+            table.advance(batch, update_by_key)
+        return totals
 
 
 @dataclass(frozen=True)
@@ -45,6 +65,13 @@ class DatabaseTarget:
     def last_date(self, spec: TableSpec) -> date | None:
         return latest_date(self.warehouse.spark, self.database, spec.name, spec.date_column)
 
+    def load(self, feed: Feed, batch: DataFrame, start: date) -> tuple[int, Decimal]:
+        """:meth:`upsert` a feed's batch; return the number and cost of the rows sent."""
+        with cached(batch):
+            totals = batch.where(~any_null(feed.table.key)).agg(*batch_totals(feed)).first()
+            self.upsert(feed.table, batch)
+        return totals
+
     def upsert(self, spec: TableSpec, batch: DataFrame) -> int:
         """Insert or update a batch by key, all or nothing; return the number of rows sent."""
         keyless = any_null(spec.key)

@@ -36,7 +36,7 @@ def newest_per_key(
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool = False) -> DataFrame:
     """The keys that occur more than once, with their number of ``copies``."""
-    by_key = _matchable_keys(rows, keys, nulls_distinct).groupBy(*keys)
+    by_key = (rows.where(~any_null(keys)) if nulls_distinct else rows).groupBy(*keys)
     return by_key.agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
@@ -67,16 +67,29 @@ def update_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 
 def replace_by_key(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_distinct: bool = False
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    nulls_distinct: bool = False,
+    order_by: str | None = None,
 ) -> DataFrame:
     """Insert new keys, and replace whole rows whose key the batch holds.
 
-    Columns that the batch lacks become null. The batch must hold each key once; see
-    :func:`newest_per_key`.
+    Columns that the batch lacks become null. Where it repeats a key, the row with the greatest
+    ``order_by`` wins, a column that the target need not have; the other columns settle ties.
     """
-    _require_known_columns(target, batch)
-    untouched = look_up(target, _matchable_keys(batch, keys, nulls_distinct), keys, "left_anti")
-    return untouched.unionByName(conform(batch, target.schema))
+    ranking = [order_by] if order_by else []
+    _require_known_columns(target, batch.drop(*ranking))
+    ranking += [name for name in batch.columns if name not in (*keys, *ranking)]
+    is_lone = any_null(keys) if nulls_distinct else F.lit(False)
+    winners = (
+        batch.where(~is_lone)
+        .groupBy(*keys)
+        .agg(F.max(F.struct(*ranking)).alias("_winner"))
+        .select(*keys, *(F.col("_winner")[name].alias(name) for name in ranking if name not in keys))
+    )
+    untouched = look_up(target, winners.select(*keys), keys, "left_anti")
+    return untouched.unionByName(conform(winners.unionByName(batch.where(is_lone)), target.schema))
 
 
 def checksum(*columns: str | Column) -> Column:
@@ -100,10 +113,6 @@ def differing_groups(left: DataFrame, right: DataFrame, group: str, value: str)
     )
 
 
-def _matchable_keys(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool) -> DataFrame:
-    return (rows.where(~any_null(keys)) if nulls_distinct else rows).select(*keys)
-
-
 def _require_known_columns(target: DataFrame, batch: DataFrame) -> None:
     if unknown := [name for name in batch.columns if name not in target.columns]:
         raise ValueError(f"the target lacks the columns {', '.join(unknown)}")

@@ -47,10 +47,13 @@ def with_checksum(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 def normalize(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per date, campaign, ad group and source, with its cost in roubles.
 
-    If the rows have a ``raw_checksum``, each ad gets the sum of its rows' checksums.
+    If the rows have a ``raw_checksum``, the ads are meant to be stored. Each then gets the sum of
+    its rows' checksums, and the ``fixed_rate`` that it was converted at.
     """
     newest = newest_rows(feed_rows, summed=["raw_checksum"])
     ads = newest.withColumn("cost_rub", cost_in_roubles(settings))
+    if "raw_checksum" in ads.columns:
+        ads = ads.withColumn("fixed_rate", F.lit(float(settings.rub_per_usd)))
     return ads.select([name for name in ADS.columns if name in ads.columns])
 
 

@@ -26,7 +26,7 @@ CAMPAIGN = ("source", "campaign")
 AD_GROUP = (*CAMPAIGN, "ad_group")
 
 # Columns that record how a row arrived rather than what it says.
-BOOKKEEPING = ("row_id", "fetched_at", "loaded_at", "received_at", "raw_checksum")
+BOOKKEEPING = ("row_id", "fetched_at", "loaded_at", "received_at", "raw_checksum", "fixed_rate")
 
 
 def schema(**columns: T.DataType) -> T.StructType:
@@ -56,10 +56,10 @@ class TableSpec:
         """The schema less its bookkeeping columns."""
         return T.StructType([field for field in self.schema if field.name not in BOOKKEEPING])
 
-    def require_columns(self, present: Collection[str]) -> None:
+    def require_columns(self, present: Collection[str], origin: str = "the input") -> None:
         """Raise ``ValueError`` if an input lacks a column other than the bookkeeping ones."""
         if missing := [name for name in self.content.names if name not in present]:
-            raise ValueError(f"the input for {self.name} lacks the columns {', '.join(missing)}")
+            raise ValueError(f"{origin} lacks the columns {', '.join(missing)} of {self.name}")
 
 
 _TAG_COLUMNS = dict.fromkeys(TAGS, TEXT)
@@ -212,6 +212,8 @@ ADS = TableSpec(
         **_TAG_COLUMNS,
         # The summed checksums of the raw rows behind the ad, which show when it is out of date.
         raw_checksum=LONG,
+        # The roubles per dollar that were in force when the ad was stored.
+        fixed_rate=DOUBLE,
     ),
     key=("date", "campaign", "ad_group", "source"),
 )

@@ -9,6 +9,9 @@ from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The period that the named queries report on unless they are given other dates: its first day,
 # the last day that every feed has stored in full, and the day of the report.
 HISTORY_START = date(2024, 1, 1)
@@ -36,6 +39,8 @@ class Settings:
         overlap_days: Stored days that each load reads again, to pick up restated figures.
         google_campaign_tag: Tag for Google rows, which arrive without one. ``None`` derives it
             from the campaign name.
+        archived_before: The raw rows of earlier dates have been taken away, so whatever rebuilds
+            or verifies the derived tables leaves those dates as they are.
     """
 
     rub_per_usd: Decimal = Decimal(90)
@@ -49,6 +54,7 @@ class Settings:
     first_load_days: int = 30
     overlap_days: int = 0
     google_campaign_tag: str | None = "brand_solar"
+    archived_before: date | None = None
 
     def __post_init__(self) -> None:
         if self.rub_per_usd <= 0:
@@ -63,6 +69,16 @@ class Settings:
         """Every tag that the rules can give, once each."""
         return tuple(dict.fromkeys(rule.tag for rule in self.rules))
 
+    def is_live(self, day: date | None) -> bool:
+        """Whether a date's raw rows are all still there. The null date is never archived."""
+        return None in (day, self.archived_before) or day >= self.archived_before
+
+    def live(self, column: str) -> Column:
+        """:meth:`is_live` for a column of dates."""
+        if self.archived_before is None:
+            return F.lit(True)
+        return F.isnull(column) | (F.col(column) >= self.archived_before)
+
     def refresh_start(self, as_of: date) -> date:
         """The earliest date that a refresh on ``as_of`` redoes."""
         return as_of - timedelta(days=self.refresh_days)

@@ -4,8 +4,9 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from adledger import files
@@ -26,6 +27,12 @@ _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 # How Spark names the folder, inside a table, from which it swaps rewritten dates in.
 _SWAP_PREFIX = ".spark-staging-"
 
+# Where stored dates wait, inside a table, while this library swaps their replacements in.
+_OUTGOING_PREFIX = "_outgoing"
+
+# Where both kinds of folder are kept once nothing in them may ever come back.
+_SPENT = "_spent"
+
 # The columns of Spark's binary file source.
 _FILE_COLUMNS = {
     "path": TEXT,
@@ -68,7 +75,7 @@ class DatedTable:
         self.spark.catalog.recoverPartitions(name)
 
     def dates(self) -> Dates:
-        """The stored dates, from one folder listing. A missing table has none."""
+        """The dates that have a folder, with rows or without. A missing table has none."""
         prefix = f"{self.spec.date_column}="
         names = files.list_names(self.spark, self.path)
         values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
@@ -78,7 +85,15 @@ class DatedTable:
         return {day for day in self.dates() - {None} if day >= first}
 
     def last_date(self) -> date | None:
-        return max(self.dates() - {None}, default=None)
+        """The latest date that holds a row. Only the folders from there on are opened."""
+        newest_first = sorted(self.dates() - {None}, reverse=True)
+        return next((day for day in newest_first if not self.read({day}).isEmpty()), None)
+
+    def leftovers(self) -> list[str]:
+        """The hidden folders of earlier runs. Readers skip them, and they are safe to remove."""
+        names = sorted(files.list_names(self.spark, self.path))
+        hidden = (name for name in names if name.startswith((_SWAP_PREFIX, _SPENT, "_staging")))
+        return [f"{self.path}/{name}" for name in hidden if not self._awaits_recovery(name)]
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """The rows of some dates, or of all. Files of other dates are not even listed."""
@@ -94,24 +109,18 @@ class DatedTable:
     def recover(self) -> None:
         """Put back a date that a killed write had taken out but not yet replaced.
 
-        Spark starts swapping only once every staged date is complete and marked so. A writer
-        calls this before it reads rows that it is going to rewrite.
+        A writer calls this before it reads rows that it is going to rewrite. The killed write's
+        folder is then marked as spent, so a date that is archived later cannot come back from it.
         """
-        for name in files.list_names(self.spark, self.path):
-            if not name.startswith(_SWAP_PREFIX):
-                continue
-            staged = replace(self, path=f"{self.path}/{name}")
-            if "_SUCCESS" in files.list_names(self.spark, staged.path):
-                self._take_over(staged, staged.dates() - self.dates())
+        for name in filter(self._awaits_recovery, files.list_names(self.spark, self.path)):
+            left = replace(self, path=f"{self.path}/{name}")
+            for day in _oldest_first(left.dates() - self.dates()):
+                files.move(self.spark, left._folder(day), self._folder(day))
+            self._mark_spent(left.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the dates they fall on; other dates stay."""
-        # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-        with session_options(rows.sparkSession, spread), awaiting_tasks(self.spark):
-            self.arrange(rows).write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path, mode="overwrite", partitionBy=self.spec.date_column
-            )
+        self._write(self.arrange(rows))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows as they are written: one file for a small date, many for a large one."""
@@ -119,7 +128,8 @@ class DatedTable:
 
     def rewrite(self, dates: Dates, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those on which none falls."""
-        vacated = (dates & self.dates()) - distinct_dates(rows, self.spec.date_column)
+        if vacated := dates & self.dates():
+            vacated -= distinct_dates(rows, self.spec.date_column)
         self.replace_dates(rows)
         nothing = small_frame(self.spark, [], self.spec.schema).drop(self.spec.date_column)
         for day in vacated:
@@ -128,7 +138,8 @@ class DatedTable:
     def merge(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
         """Merge a batch by key, rewriting only the dates it holds, and return those dates.
 
-        A row's key must determine its date. An empty batch writes nothing.
+        A row's key must determine its date. An empty batch writes nothing. By default one row is
+        stored for each of the batch's keys, however often the batch repeats it.
         """
         self.create()
         self.recover()
@@ -137,30 +148,59 @@ class DatedTable:
             self.replace_dates(combine(self.read(dates), batch, self.spec.key))
         return dates
 
-    def advance(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
-        """Like :meth:`merge`, for a table whose latest date serves as a cursor.
+    def merge_latest(self, batch: DataFrame, order_by: str) -> Dates:
+        """A :meth:`merge` in which, of a batch's rows for a key, the greatest ``order_by`` wins."""
+        return self.merge(batch, partial(replace_by_key, order_by=order_by))
 
-        Spark swaps dates in in no particular order, so an application that is killed meanwhile
-        could leave a hole behind the cursor. Here new dates are staged and then moved in oldest
-        first: wherever that stops, the table is complete up to its latest date.
-        """
+    def advance(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
+        """Like :meth:`merge`, but by :meth:`swap_in`, for a table whose latest date is a cursor."""
         self.create()
         self.recover()
-        column = self.spec.date_column
-        dates = distinct_dates(batch, column)
-        if not dates:
-            return dates
-        stored = dates & self.dates()
-        merged = combine(self.read(stored), batch, self.spec.key)
-        with files.staging_folder(self.spark, self.path) as folder:
-            staged = replace(self, path=folder)
-            if new := dates - stored:
-                staged.replace_dates(merged.where(falls_on(column, new)))
-            if stored:
-                self.replace_dates(merged.where(falls_on(column, stored)))
-            self._take_over(staged, staged.dates())
+        dates = distinct_dates(batch, self.spec.date_column)
+        if dates:
+            self.swap_in(combine(self.read(dates), batch, self.spec.key))
         return dates
 
+    def swap_in(self, rows: DataFrame, *totals: Column) -> dict | None:
+        """Like :meth:`replace_dates`, but in order and all or nothing.
+
+        Spark swaps dates in in no particular order, so an application that is killed meanwhile
+        could leave a hole behind the cursor. Here all dates are staged and then moved in oldest
+        first. If a move fails, those before it are undone. Replaced dates are kept as spent.
+
+        Returns:
+            The named aggregates ``totals`` of the rows, if there are both.
+        """
+        arranged, seen = self.arrange(rows), Observation()
+        with files.staging_folder(self.spark, self.path) as folder, ExitStack() as undo:
+            staged, outgoing = replace(self, path=folder), None
+            staged._write(arranged.observe(seen, *totals) if totals else arranged)
+            dates, stored = staged.dates(), self.dates()
+
+            def move(day: date | None, origin: DatedTable, goal: DatedTable) -> None:
+                files.move(self.spark, origin._folder(day), goal._folder(day))
+                undo.callback(files.move, self.spark, goal._folder(day), origin._folder(day))
+
+            if dates & stored:
+                path = files.make_fresh_folder(self.spark, self.path, _OUTGOING_PREFIX)
+                outgoing = replace(self, path=path)
+            for day in _oldest_first(dates):
+                if day in stored:
+                    move(day, self, outgoing)
+                move(day, staged, self)
+            if outgoing:
+                self._mark_spent(outgoing.path)
+            undo.pop_all()
+        return seen.get if totals and dates else None
+
+    def _write(self, arranged: DataFrame) -> None:
+        # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+        with session_options(arranged.sparkSession, spread), awaiting_tasks(self.spark):
+            arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
+                self.path, mode="overwrite", partitionBy=self.spec.date_column
+            )
+
     def _load(
         self, source: str, columns: StructType, dates: Collection[date | None] | None
     ) -> DataFrame:
@@ -176,13 +216,19 @@ class DatedTable:
         with session_options(self.spark, listing):
             return reader.load(paths, source, columns).select(columns.names)
 
-    def _take_over(self, staged: "DatedTable", dates: Dates) -> None:
-        """Move in dates of another table, oldest first. If one cannot be moved, none stays."""
-        with ExitStack() as undo:
-            for day in sorted(dates, key=lambda day: day or date.min):
-                files.move(self.spark, staged._folder(day), self._folder(day))
-                undo.callback(files.move, self.spark, self._folder(day), staged._folder(day))
-            undo.pop_all()
+    def _awaits_recovery(self, name: str) -> bool:
+        """Spark starts swapping only once every staged date is complete and marked so."""
+        if name.startswith(_SWAP_PREFIX):
+            return "_SUCCESS" in files.list_names(self.spark, f"{self.path}/{name}")
+        return name.startswith(_OUTGOING_PREFIX)
+
+    def _mark_spent(self, folder: str) -> None:
+        files.make_folder(self.spark, f"{self.path}/{_SPENT}")
+        files.move(self.spark, folder, f"{self.path}/{_SPENT}/{folder.rpartition('/')[2]}")
 
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.spec.date_column}={day or _NULL_DATE}"
+
+
+def _oldest_first(dates: Dates) -> list[date | None]:
+    return sorted(dates, key=lambda day: day or date.min)

@@ -1,9 +1,14 @@
 """CSV files with a header line."""
 
+import csv
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from adledger.operators.frames import conform, small_frame
+from adledger import files
+from adledger.operators.frames import conform, small_frame, union_all
 from adledger.schemas import LONG, TEXT, TableSpec, schema
 
 # Quotes are doubled, spaces are data, and a line break inside quotes belongs to the value.
@@ -22,27 +27,58 @@ _IDS_PER_TASK = 2**33
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read CSV files into a declared schema, matching columns by their header.
 
-    Spark binds a CSV schema by position, so the files are read as text and cast by name. Empty
-    fields are null. Files without a ``row_id`` get one that follows their names and lines.
+    Spark binds a CSV schema by position, so files with the same header are read together as text
+    and cast by name. Empty fields are null. Files without a ``row_id`` get one that follows their
+    names and lines.
 
     Raises:
-        ValueError: If the header lacks a column other than the bookkeeping ones.
+        ValueError: If any file's header lacks a column other than the bookkeeping ones.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    text = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    spec.require_columns(text.columns)
-    if "row_id" in spec.columns and "row_id" not in text.columns:
-        text = _with_row_ids(text)
-    return conform(text, spec.schema)
+    groups = _files_by_header(spark, path)
+    in_order = sorted(uri for group in groups for uri in group)
+    ranks = small_frame(spark, enumerate(in_order), schema(_rank=LONG, _file=TEXT))
+
+    def read(group: list[str]) -> DataFrame:
+        names = list(map(files.plain_path, group))
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        reader = reader.schema(_text_columns(spark, names[0], spec))
+        if len(groups) == 1:
+            text = reader.csv(path)
+        else:
+            text = reader.option("basePath", path).csv(list(map(files.literal, names)))
+        spec.require_columns(text.columns, names[0])
+        if "row_id" in spec.columns and "row_id" not in text.columns:
+            text = _with_row_ids(text, ranks)
+        return conform(text, spec.schema)
+
+    return union_all(map(read, groups)) if groups else small_frame(spark, [], spec.schema)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Executors read each file's first line. A file without one holds no rows and is left out."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    # The least of these numbers is the first line's place, followed by a hash of that line.
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    mark = F.shiftleft(place, 32) + F.crc32("value")
+    marks = lines.select("_metadata.file_path", mark.alias("mark"))
+    groups = defaultdict(list)
+    for uri, first in sorted(marks.groupBy("file_path").min("mark").collect()):
+        groups[first % 2**32].append(uri)
+    return list(groups.values())
+
+
+def _text_columns(spark: SparkSession, file: str, spec: TableSpec) -> StructType:
+    """A text column for each field of a file's header. Undeclared ones are merely numbered."""
+    (header,) = csv.reader(spark.read.text(files.literal(file)).first())
+    names = (name if name in spec.columns else f"_field{n}" for n, name in enumerate(header))
+    return StructType([StructField(name, TEXT) for name in names])
 
 
-def _with_row_ids(lines: DataFrame) -> DataFrame:
+def _with_row_ids(lines: DataFrame, ranks: DataFrame) -> DataFrame:
     """Add ids that rise through the files in name order, which is not the order Spark reads in."""
-    files = enumerate(sorted(lines.inputFiles()))
-    ranks = small_frame(lines.sparkSession, files, schema(_rank=LONG, _file=TEXT))
     place = F.monotonically_increasing_id() % _IDS_PER_TASK
     return (
-        lines.withColumns({"_file": F.input_file_name(), "_place": place})
+        lines.withColumns({"_file": F.col("_metadata.file_path"), "_place": place})
         .join(ranks, "_file", "left")
         .withColumn("row_id", F.col("_rank") * _IDS_PER_TASK + F.col("_place"))
     )

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger import files
 from adledger.feeds import FEEDS, Feed
@@ -13,6 +13,7 @@ from adledger.plans.ads import normalize
 from adledger.schemas import ADS, EXPORT_LINES, ORDERS, TableSpec
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.csv_files import read_csv
+from adledger.sources.file_columns import require_columns_in_files
 
 FORMATS = ("parquet", "json", "csv")
 
@@ -39,19 +40,15 @@ class DataFolder:
         """A table with its declared schema, matched by column name."""
         if self.format == "csv":
             return read_csv(self.spark, self.path(spec), spec)
-        reader = self.spark.read.options(**_STRICT)
-        return reader.load(self.path(spec), self.format, spec.schema).select(spec.columns)
+        return self._scan(spec).select(spec.columns)
 
     def read_checked(self, spec: TableSpec) -> DataFrame:
-        """Like :meth:`read`, but raise ``ValueError`` if the last Parquet file lacks a column.
-
-        Spark would read a column that the sender has renamed as all null.
-        """
-        rows = self.read(spec)
-        if self.format == "parquet" and (paths := rows.inputFiles()):
-            reader = self.spark.read.option("basePath", self.root)
-            spec.require_columns(reader.parquet(unquote(max(paths))).columns)
-        return rows
+        """Like :meth:`read`, but raise ``ValueError`` if any file lacks a column."""
+        if self.format == "csv":
+            return self.read(spec)
+        scan = self._scan(spec)
+        require_columns_in_files(scan, spec, self.format, self.root)
+        return scan.select(spec.columns)
 
     def follow(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
         """A stream of the Parquet or JSON files that arrive in a table's folder."""
@@ -77,9 +74,14 @@ class DataFolder:
     def ads(self, settings: Settings = DEFAULTS) -> DataFrame:
         """Normalized ads: one row per ad group and day, with costs in roubles.
 
-        A warehouse has them stored, as of its last refresh and at that refresh's exchange rate,
-        which spares each report a shuffle of all history. Elsewhere they come from the raw tables.
+        A warehouse has them stored as of its last refresh, which spares each report a shuffle of
+        all history. They serve only if all were converted at the exchange rate that is asked for.
         """
         if files.list_names(self.spark, self.path(ADS)):
-            return self.read(ADS).select(ADS.content.names)
+            stored = self.read(ADS)
+            if stored.where(~F.col("fixed_rate").eqNullSafe(float(settings.rub_per_usd))).isEmpty():
+                return stored.select(ADS.content.names)
         return normalize(self.feed_rows(), settings)
+
+    def _scan(self, spec: TableSpec) -> DataFrame:
+        return self.spark.read.options(**_STRICT).load(self.path(spec), self.format, spec.schema)

@@ -31,31 +31,45 @@ def well_formed(
     end: date = date.max,
 ) -> DataFrame:
     """The well-formed rows dated ``start`` through ``end``, typed, in the feed's currency."""
-    values = casts(_field_types(feed))
-    if feed is GOOGLE:
-        values |= {"cost": micros_to_units(values["cost"]), **_google_tags(settings)}
     # Well-formed dates sort as text, and a filter on the text reaches the scan.
     in_range = F.col("date").between(start.isoformat(), end.isoformat())
-    rows = _flatten(feed, landed).where(in_range).where(_first_bad_field(feed).isNull())
-    return rows.withColumns(values)
+    return accepted(feed, classified(feed, landed).where(in_range), settings)
 
 
 def malformed(feed: Feed, landed: DataFrame) -> DataFrame:
     """All other rows, whole and as text, with the first failing ``field`` and its ``raw_value``."""
+    return rejected(classified(feed, landed))
+
+
+def classified(feed: Feed, landed: DataFrame) -> DataFrame:
+    """Every report row as text, with the first ``field`` that fails, or null if none does."""
+    return _flatten(feed, landed).withColumn("field", _first_bad_field(feed))
+
+
+def accepted(feed: Feed, rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of :func:`classified` rows, the well-formed ones, typed."""
+    values = casts(_field_types(feed))
+    if feed is GOOGLE:
+        values |= {"cost": micros_to_units(values["cost"]), **_google_tags(settings)}
+    return rows.where(F.isnull("field")).drop("field").withColumns(values)
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """Of :func:`classified` rows, the malformed ones, with the ``raw_value`` that failed."""
     field = F.col("field")
     raw_value = F.coalesce(*(F.when(field == name, F.col(name)) for name in ("date", *METRICS)))
-    return (
-        _flatten(feed, landed)
-        .withColumn("field", _first_bad_field(feed))
-        .where(field.isNotNull())
-        .withColumn("raw_value", raw_value)
-    )
+    return rows.where(field.isNotNull()).withColumn("raw_value", raw_value)
 
 
 def google_rows(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Well-formed Google rows under Google's own names, with their ``batch_id`` and position."""
-    rows = GOOGLE.to_own(well_formed(GOOGLE, responses, settings))
-    return rows.drop("source", "fetched_at").withColumnRenamed("record_id", "batch_id")
+    return in_googles_terms(well_formed(GOOGLE, responses, settings))
+
+
+def in_googles_terms(typed: DataFrame) -> DataFrame:
+    """Typed Google rows under Google's own names."""
+    rows = GOOGLE.to_own(typed).drop("source", "fetched_at")
+    return rows.withColumnRenamed("record_id", "batch_id")
 
 
 def newest_figures(reports: DataFrame) -> DataFrame:
@@ -63,9 +77,9 @@ def newest_figures(reports: DataFrame) -> DataFrame:
     return newest_per_key(reports, REPORT_KEY, F.struct(*REPORT_ORDER))
 
 
-def as_table_rows(feed: Feed, reports: DataFrame) -> DataFrame:
-    """Typed report rows with just the columns that a raw table takes, under its own names."""
-    return feed.to_own(reports.select("date", "campaign", "ad_group", *METRICS, *TAGS))
+def as_table_rows(feed: Feed, reports: DataFrame, *extra: str) -> DataFrame:
+    """Typed report rows with the columns that a raw table takes, under its own names."""
+    return feed.to_own(reports.select("date", "campaign", "ad_group", *METRICS, *TAGS, *extra))
 
 
 def _flatten(feed: Feed, landed: DataFrame) -> DataFrame:

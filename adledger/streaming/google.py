@@ -41,11 +41,12 @@ def follow_google_responses(
     name = LIVE_GOOGLE_ADS.name
 
     def apply(batch: DataFrame, batch_number: int) -> None:
-        batches.set_aside_any(warehouse, reports.malformed(GOOGLE, batch), name, batch_number)
-        rows = reports.google_rows(batch).select(LIVE_GOOGLE_ADS.columns)
-        warehouse.table(LIVE_GOOGLE_ADS).merge(rows, _keep_newest)
+        batches.set_aside_any(warehouse, reports.rejected(batch), name, batch_number)
+        rows = reports.in_googles_terms(reports.accepted(GOOGLE, batch))
+        warehouse.table(LIVE_GOOGLE_ADS).merge(rows.select(LIVE_GOOGLE_ADS.columns), _keep_newest)
 
-    return batches.start(responses, warehouse, name, apply, every)
+    # The stream flattens and checks the rows, so each batch is cached with that work done.
+    return batches.start(reports.classified(GOOGLE, responses), warehouse, name, apply, every)
 
 
 def _keep_newest(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

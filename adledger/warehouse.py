@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from adledger import files
 from adledger.feeds import FEEDS
-from adledger.operators.frames import union_all
+from adledger.operators.frames import cached, union_all
 from adledger.schemas import DERIVED_TABLES, RAW_TABLES, TableSpec
 from adledger.scratch import scratch_path
 from adledger.sinks.table import DatedTable, Dates
@@ -46,17 +47,25 @@ class Warehouse:
         """Where a job or stream records its progress; it belongs with the tables it writes."""
         return f"{self.root}/checkpoints/{name}"
 
-    def set_aside(self, rows: DataFrame, topic: str, run: object = None) -> None:
+    def set_aside(self, rows: DataFrame, topic: str, run: object = None) -> int:
         """Keep unusable rows under ``quarantine/<topic>``, in a folder per ``run`` if one is named.
 
         Only rows that the folder lacks are added, so repeating a job doubles none and loses none.
+
+        Returns:
+            The number of rows given, new or not.
         """
         path = self._quarantine(topic) if run is None else f"{self._quarantine(topic)}/run={run}"
-        if files.list_names(self.spark, path):
-            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(path))
-            if rows.isEmpty():
-                return
-        rows.write.parquet(path, mode="append")
+        if not files.list_names(self.spark, path):
+            seen = Observation()
+            rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, mode="append")
+            return seen.get["rows"]
+        with cached(rows):
+            given = rows.count()
+            with cached(rows.exceptAll(self.spark.read.schema(rows.schema).parquet(path))) as new:
+                if given and not new.isEmpty():
+                    new.write.parquet(path, mode="append")
+        return given
 
     def quarantined(self, topic: str) -> DataFrame:
         """Everything set aside under a topic, with the ``run`` that did so if it was named."""

@@ -4,7 +4,9 @@ import json
 from datetime import date
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adledger import DataFolder, Settings, files
@@ -12,6 +14,7 @@ from adledger.feeds import FACEBOOK, FEEDS, GOOGLE, YANDEX
 from adledger.jobs.load import load_feed, load_feeds, raise_failures, summarize
 from adledger.sources import reports
 from tests.building import (
+    arrow_table,
     data_files,
     feed_row,
     frame,
@@ -29,6 +32,17 @@ def landing(spark, tmp_path):
     return DataFolder(spark, str(tmp_path))
 
 
+def unreliable(action, failing_calls):
+    calls = count()
+
+    def attempt(*arguments):
+        if next(calls) in failing_calls:
+            raise OSError("storage unreachable")
+        action(*arguments)
+
+    return attempt
+
+
 def test_first_load_takes_thirty_one_days(warehouse, landing, tmp_path):
     days = [date(2025, 5, 30), date(2025, 5, 31), june(30), date(2025, 7, 1)]
     land(tmp_path, YANDEX.report, [report_row(YANDEX, n, day) for n, day in enumerate(days)])
@@ -163,16 +177,79 @@ def test_load_stopped_between_two_days_leaves_no_hole(
     """One failed move is undone. If all later ones fail too, as after a kill, whole days stay."""
     days, table = [june(n) for n in range(1, 9)], warehouse.table(YANDEX.table)
     land(tmp_path, YANDEX.report, [report_row(YANDEX, n, day) for n, day in enumerate(days)])
-    moves, move = count(), files.move
-
-    def unreliable_move(*arguments):
-        if next(moves) in failing_moves:
-            raise OSError("storage unreachable")
-        move(*arguments)
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
-        patch.setattr(files, "move", unreliable_move)
+        patch.setattr(files, "move", unreliable(files.move, failing_moves))
         load_feed(warehouse, landing, YANDEX, days[-1])
     assert table.dates() == set(days[:days_left])
     assert load_feed(warehouse, landing, YANDEX, days[-1]).rows_loaded == len(days) - days_left
     assert_rows(table.read().select("date"), zip(days))
+
+
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_a_column_lost_from_any_one_file_stops_the_load(spark, warehouse, tmp_path, format):
+    folder = tmp_path / "my pulls" / f"{YANDEX.report.name}.{format}"
+    folder.mkdir(parents=True)
+
+    def write(day, *dropped):
+        rows = arrow_table(YANDEX.report, [report_row(YANDEX, day, june(day), utm_medium=None)])
+        rows, path = rows.drop_columns(["fetched_at", *dropped]), folder / f"pull[{day}].{format}"
+        if format == "json":
+            path.write_text(json.dumps(*rows.to_pylist()))
+        else:
+            pq.write_table(rows, path)
+
+    write(1, "spend_rub")
+    write(2)
+    landing = DataFolder(spark, str(folder.parent), format)
+    (failed,) = load_feeds(warehouse, landing, june(2), feeds=[YANDEX])
+    assert f"pull[1].{format} lacks the columns spend_rub" in failed.message
+    assert not data_files(warehouse.root)
+    write(1)
+    assert load_feed(warehouse, landing, YANDEX, june(2)).cost_loaded == 3
+
+
+def test_a_field_renamed_inside_the_responses_stops_the_load(spark, warehouse, tmp_path):
+    line = json.dumps({"batch_id": 1, "results": [google_result(june(1))]})
+    (tmp_path / "google_ads_responses.json").write_text(line.replace("cost_micros", "costMicros"))
+    with pytest.raises(ValueError, match="results.metrics.cost_micros"):
+        load_feed(warehouse, DataFolder(spark, str(tmp_path), "json"), GOOGLE, june(1))
+
+
+def test_csv_files_with_columns_in_different_orders_load_together(spark, warehouse, tmp_path):
+    folder = tmp_path / "my reports" / "fb_ads_report.csv"
+    folder.mkdir(parents=True)
+    for name, step, days in (("a", -1, (1, 2, 3)), ("b [x]", 1, (2, 3)), ("c", -1, (3,))):
+        rows = [f"{june(day)},Sun,A,100,10,1.5,1,,,{name}".split(",") for day in days]
+        lines = (",".join(row[::step]) for row in (FACEBOOK.report.content.names, *rows))
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    load_feed(warehouse, DataFolder(spark, str(folder.parent), "csv"), FACEBOOK, june(3))
+    rows = warehouse.feed_rows().select("date", "utm_campaign")
+    assert_rows(rows, [(june(1), "a"), (june(2), "b [x]"), (june(3), "c")])
+
+
+def test_a_date_folder_without_rows_does_not_move_the_cursor(spark, warehouse, landing, tmp_path):
+    table = warehouse.table(YANDEX.table)
+    table.replace_dates(frame(spark, YANDEX.table, [feed_row(YANDEX, n, june(n)) for n in (1, 4)]))
+    table.rewrite({june(4)}, frame(spark, YANDEX.table, []))
+    Path(table.path, "date=2025-06-05").mkdir()
+    Path(table.path, "_staging-killed").mkdir()
+    land(tmp_path, YANDEX.report, [report_row(YANDEX, n, june(n)) for n in range(1, 7)])
+    load = load_feed(warehouse, landing, YANDEX, june(6))
+    assert (load.start_date, load.leftovers) == (june(2), [f"{table.path}/_staging-killed"])
+    assert_rows(table.read().select("date"), zip(map(june, range(1, 7))))
+
+
+@pytest.mark.parametrize("failing_moves", [{1}, {2}, {3}, range(1, 99)])
+def test_failed_load_with_an_overlap_changes_no_row(
+    spark, warehouse, landing, tmp_path, monkeypatch, failing_moves
+):
+    """If even the undo fails, as after a kill, the day that was taken out is put back later."""
+    table = warehouse.table(YANDEX.table)
+    table.replace_dates(frame(spark, YANDEX.table, [feed_row(YANDEX, 1, june(1))]))
+    land(tmp_path, YANDEX.report, [report_row(YANDEX, n, june(n), clicks="77") for n in (1, 2)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
+        patch.setattr(files, "move", unreliable(files.move, failing_moves))
+        load_feed(warehouse, landing, YANDEX, june(2), Settings(overlap_days=1))
+    if len(failing_moves) > 1:
+        table.recover()
+    assert_rows(table.read().select("date", "clicks_count"), [(june(1), 10)])

@@ -1,16 +1,17 @@
 """Stored tables: what a write touches, and what it leaves after a failure."""
 
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from adledger import DataFolder, files
+from adledger import DataFolder, Settings, files
 from adledger.jobs.refresh import refresh_ads
 from adledger.jobs.transfer import import_tables
 from adledger.plans.queries import daily_mart
-from adledger.schemas import ADS
+from adledger.schemas import ADS, DERIVED_TABLES
 from adledger.sinks.table import DatedTable
 from tests.building import ad, data_files, frame, june
 from tests.comparing import assert_rows, bag
@@ -98,6 +99,29 @@ def test_date_that_a_killed_swap_took_out_is_put_back(spark, table, write):
     )
 
 
+def test_a_killed_swap_is_recovered_only_once(table, tmp_path):
+    (stage_for_swap(table, [ad(june(2)), ad(june(3))]) / "_SUCCESS").touch()
+    assert table.leftovers() == []
+    table.recover()
+    Path(table.path, "date=2025-06-02").rename(tmp_path / "archive")
+    table.recover()
+    assert table.dates() == {june(1), june(3), None} and table.read().count() == 3
+    assert table.leftovers() == [f"{table.path}/_spent"]
+
+
+@pytest.mark.parametrize("spec", DERIVED_TABLES, ids=lambda spec: spec.name)
+def test_merge_stores_a_repeated_key_once(spark, warehouse, spec):
+    warehouse.table(spec).merge(frame(spark, spec, [ad(None), ad(None, clicks=3, orders=3)]))
+    assert warehouse.table(spec).read().count() == 1
+
+
+def test_the_greatest_row_of_a_repeated_key_wins_whole(spark, table):
+    batch = frame(spark, ADS, [ad(june(1), clicks=99), ad(june(1), clicks=None)])
+    for _ in range(2):
+        table.merge_latest(batch.withColumn("row_id", F.isnull("clicks").cast("int")), "row_id")
+    assert_rows(table.read({june(1)}).select("clicks"), [(None,)])
+
+
 def test_date_that_a_killed_write_had_not_finished_stays_out(table):
     stage_for_swap(table, [ad(june(3))])
     table.recover()
@@ -139,6 +163,15 @@ def test_reports_on_a_built_warehouse_read_its_stored_ads(spark, warehouse, odd_
     assert stored.dtypes == data.ads().dtypes and bag(stored) == bag(data.ads())
 
 
+def test_ads_stored_at_another_rate_are_not_used(spark, warehouse, odd_dir):
+    import_tables(warehouse, DataFolder(spark, odd_dir))
+    refresh_ads(warehouse, warehouse.feed_rows())
+    settings = Settings(rub_per_usd=Decimal(100))
+    expected = bag(daily_mart(spark, odd_dir, settings=settings))
+    assert bag(daily_mart(spark, warehouse.root, settings=settings)) == expected
+    assert bag(daily_mart(spark, warehouse.root)) != expected
+
+
 def test_readers_skip_what_a_killed_write_left_in_staging(spark, table):
     with files.staging_folder(spark, table.path) as folder:
         DatedTable(spark, folder, ADS).replace_dates(frame(spark, ADS, [ad(june(9))]))

@@ -1,6 +1,7 @@
 """Bringing CRM export files into the stored order table."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +12,62 @@ from adledger.operators.hot_keys import look_up
 from adledger.operators.merge import newest_per_key, replace_by_key
 from adledger.schemas import EXPORT_LINES, ORDER_FIELDS, ORDERS
 from adledger.scratch import materialize
-from adledger.sinks.table import distinct_dates
+from adledger.sinks.table import Dates, distinct_dates
 from adledger.sources.crm_export import parse_export
 from adledger.warehouse import Warehouse
 
 
-def import_orders(warehouse: Warehouse, lines: DataFrame, as_of: date) -> None:
+class IncompleteExportError(ValueError):
+    """An export that was taken for a full one lacks orders that are stored on its dates."""
+
+
+class Corrections(NamedTuple):
+    """A merge that is not written yet.
+
+    Attributes:
+        dates: The dates that a corrected order enters or leaves.
+        rows: All orders of those dates afterwards.
+        actions: Each applied ``order_id`` with its ``action``: ``replaced`` or ``inserted``.
+    """
+
+    dates: Dates
+    rows: DataFrame
+    actions: DataFrame
+
+
+def import_orders(
+    warehouse: Warehouse, lines: DataFrame, as_of: date, replace: bool = False
+) -> None:
     """Store a full export: its orders, repeats included, become the content of their dates.
 
     Lines that are not orders are set aside with their text and the reason.
+
+    Raises:
+        IncompleteExportError: If a stored order would be lost, unless ``replace`` allows that.
     """
-    export = parse_export(lines)
+    export, table = parse_export(lines), warehouse.table(ORDERS)
+    if not replace and table.dates():
+        # An order without an id can only be recognised by all that it says.
+        identity = "order_id", F.when(F.isnull("order_id"), F.struct(*ORDER_FIELDS))
+        covered = table.read(distinct_dates(export.accepted, "order_date"))
+        if lost := covered.select(*identity).subtract(export.accepted.select(*identity)).count():
+            raise IncompleteExportError(f"the export lacks {lost} of the orders stored on its dates")
     warehouse.set_aside(export.rejected, "order_import", as_of)
-    warehouse.table(ORDERS).replace_dates(export.accepted.withColumn("received_at", utc_now()))
+    table.replace_dates(export.accepted.withColumn("received_at", utc_now()))
 
 
 def apply_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> DataFrame:
-    """Merge a partial export: the last line for an order replaces all its stored rows.
+    """Write what :func:`plan_corrections` gives to the order table, and return its actions."""
+    corrections = plan_corrections(warehouse, lines, as_of)
+    warehouse.table(ORDERS).rewrite(corrections.dates, corrections.rows)
+    return corrections.actions
 
-    A correction may move an order to another date, so the dates that it leaves are rewritten as
-    well as those it joins. Bad lines and lines without an ``order_id`` are set aside.
 
-    Returns:
-        Each applied ``order_id`` with its ``action``: ``replaced`` or ``inserted``.
+def plan_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Corrections:
+    """The merge of a partial export: the last line for an order replaces all its stored rows.
+
+    A correction may move an order to another date, so the dates that it leaves change as well as
+    those it joins. Bad lines and lines without an ``order_id`` are set aside.
     """
     export, table = parse_export(lines), warehouse.table(ORDERS)
     has_id = F.col("order_id").isNotNull()
@@ -49,8 +83,7 @@ def apply_corrections(warehouse: Warehouse, lines: DataFrame, as_of: date) -> Da
     outdated = materialize(look_up(stored, batch, ORDERS.key, "left_semi").distinct(), "outdated")
 
     dates = distinct_dates(union_all([batch, outdated]), "order_date")
-    table.rewrite(dates, replace_by_key(table.read(dates), batch, ORDERS.key))
-
     replaced = outdated.select("order_id", F.lit("replaced").alias("action")).distinct()
     actions = batch.select("order_id").join(replaced, "order_id", "left")
-    return actions.fillna({"action": "inserted"})
+    merged = replace_by_key(table.read(dates), batch, ORDERS.key)
+    return Corrections(dates, merged, actions.fillna({"action": "inserted"}))

@@ -100,10 +100,10 @@ def refresh_stored(
 def backfill(
     warehouse: Warehouse, feed_rows: DataFrame, orders: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
-    """Rebuild all three tables for every date of the raw rows.
+    """Rebuild all three tables from the raw rows, on every date that is not archived.
 
-    Dates are replaced whole rather than merged by key, so sales under tags that the rules no
-    longer give disappear.
+    Dates are replaced whole rather than merged by key. So sales under tags that the rules no
+    longer give disappear, and so do the figures of a date that has lost all its raw rows.
     """
     contents = {
         ADS: normalize(with_checksum(feed_rows, settings), settings),
@@ -111,11 +111,14 @@ def backfill(
     }
 
     def write(spec: TableSpec) -> None:
-        warehouse.table(spec).replace_dates(contents[spec])
+        table = warehouse.table(spec)
+        stored = set(filter(settings.is_live, table.dates()))
+        table.rewrite(stored, contents[spec].where(settings.live("date")))
 
     warehouse.create(DERIVED_TABLES)
     map_concurrently(warehouse.spark, write, list(contents))
-    warehouse.table(MART).replace_dates(_mart_from_tables(warehouse))
+    contents[MART] = _mart_from_tables(warehouse)
+    write(MART)
 
 
 def _mart_from_tables(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:

@@ -27,12 +27,15 @@ def repair(
 ) -> DataFrame:
     """Rebuild each date, however old, that has gained a raw row since a day or has lost an order.
 
+    Only ``settings.archived_before`` keeps a date from being rebuilt.
+
     Returns:
         The mart rows that were inserted or updated, as :func:`mart_changes` lists them.
     """
     ads, sales, mart = map(warehouse.table, (ADS, SALES, MART))
     ad_dates = distinct_dates(feed_rows.where(~arrived_before("loaded_at", arrived_since)))
     order_dates = _changed_order_dates(orders, sales.read(), arrived_since)
+    ad_dates, order_dates = (set(filter(settings.is_live, d)) for d in (ad_dates, order_dates))
 
     late_feed_rows = feed_rows.where(falls_on("date", ad_dates))
     ads.replace_dates(normalize(with_checksum(late_feed_rows, settings), settings))
@@ -60,7 +63,7 @@ def stale_dates(
 
     Missing, surplus, repeated and outdated rows all count. Nothing is written.
     """
-    wanted = F.lit(True) if since is None else F.col("date") >= since
+    wanted = settings.live("date") & (F.lit(True) if since is None else F.col("date") >= since)
     ads, sales, mart = (warehouse.table(spec).read().where(wanted) for spec in (ADS, SALES, MART))
 
     def differing(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -79,16 +82,11 @@ def stale_dates(
 
 
 def _changed_order_dates(orders: DataFrame, sales: DataFrame, arrived_since: date) -> Dates:
-    """The dates with a late order, and those that a correction has moved an order away from.
-
-    Sales from before the earliest order are left alone, since their orders may be archived.
-    """
+    """The dates with a late order, and those that a correction has moved an order away from."""
     late = ~arrived_before("received_at", arrived_since)
     # One row per date on either side.
     days = orders.groupBy("order_date").agg(F.count("order_id"), F.bool_or(late)).collect()
     counted = dict(sales.groupBy("date").sum("orders").collect())
     present = {day: number for day, number, _ in days}
-    earliest = min(present.keys() - {None}, default=date.max)
-    shrunk = {day for day, number in counted.items() if present.get(day, 0) < number}
-    gained = {day for day, _, has_late in days if has_late}
-    return gained | {day for day in shrunk if day is None or day >= earliest}
+    shrunk = {day for day, number in counted.items() if present.get(day, -1) < number}
+    return shrunk | {day for day, _, has_late in days if has_late}

@@ -1,6 +1,8 @@
 """CRM exports and the order table. The lines, including the damaged ones, are made up."""
 
-from adledger.jobs.orders import apply_corrections, import_orders
+import pytest
+
+from adledger.jobs.orders import IncompleteExportError, apply_corrections, import_orders
 from adledger.schemas import EXPORT_LINES, ORDER_FIELDS, ORDERS
 from adledger.session import session_options
 from adledger.sources.crm_export import parse_export, read_export_files
@@ -52,6 +54,18 @@ def test_importing_twice_keeps_one_copy_and_the_rejected_text(spark, warehouse):
     assert_rows(warehouse.quarantined("order_import").select("line"), [("# export resumed",)])
 
 
+def test_a_partial_export_deletes_stored_orders_only_on_request(spark, warehouse):
+    table = warehouse.table(ORDERS)
+    stored = [order("o1", june(1)), order("o2", june(1)), order(None, june(1)), order("o9", june(9))]
+    table.replace_dates(frame(spark, ORDERS, stored))
+    export, before = lines(spark, "o1,,2025-06-01,5,,,,", ",,2025-06-01,5,,,,"), data_files(table.path)
+    with pytest.raises(IncompleteExportError, match="lacks 2"):
+        import_orders(warehouse, export, june(10))
+    assert data_files(table.path) == before
+    import_orders(warehouse, export, june(10), replace=True)
+    assert_rows(table.read().select("order_id"), [("o1",), (None,), ("o9",)])
+
+
 def test_correction_can_move_the_last_order_off_a_date(spark, warehouse):
     table = warehouse.table(ORDERS)
     stored = [order("moved", june(1)), order("moved", None), order("moved", june(2))]

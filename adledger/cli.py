@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger import catalog, files
 from adledger.feeds import FEEDS
-from adledger.jobs import load, nightly, orders, refresh, repair, transfer
-from adledger.schemas import DERIVED_TABLES, GOOGLE_RESPONSES, ORDERS, RAW_TABLES
+from adledger.jobs import load, nightly, orders, refresh, repair, run_log, transfer
+from adledger.jobs.corrections import correct_mart
+from adledger.jobs.dashboard import Dashboard
+from adledger.jobs.postgres_export import export_upserts
+from adledger.schemas import DERIVED_TABLES, GOOGLE_RESPONSES, MART, ORDERS, RAW_TABLES
 from adledger.session import size_shuffles, start_session
 from adledger.settings import DEFAULTS, Settings
 from adledger.sources.crm_export import read_export_files
@@ -50,6 +53,7 @@ _OPTIONS = {
     "--from": {"type": date.fromisoformat, "dest": "first", "help": "first date; all by default"},
     "--feed": {"choices": [feed.source for feed in FEEDS], "help": "load this feed alone"},
     "--files": {"required": True, "help": "CSV file or folder that the CRM exported"},
+    "--replace": {"action": "store_true", "help": "drop stored orders that the export lacks"},
     "--to": {"required": True, "help": "folder to write"},
     "--output": {"help": "new folder for the whole result; without it the first rows are shown"},
     "--table": {"choices": _TABLES, "required": True},
@@ -130,16 +134,21 @@ def _command(name: str, *options: str):
 def _nightly(call: _Call) -> int:
     """Load every feed and refresh the mart."""
     loads = nightly.run_nightly(call.warehouse, call.data, call.orders(), call.as_of, call.settings)
-    return _report(loads)
+    return _report(call, loads)
 
 
 @_command("load", "--warehouse", "--data", "--format", "--feed", "--into", "--as-of", "--config")
 def _load(call: _Call) -> int:
     """Load the days that the raw ad tables lack from the landed reports."""
     feeds = [feed for feed in FEEDS if call.args.feed in (None, feed.source)]
-    return _report(
-        load.load_feeds(call.warehouse, call.data, call.as_of, call.settings, feeds, call.database)
-    )
+    source = call.warehouse, call.data, call.as_of
+    return _report(call, load.load_feeds(*source, call.settings, feeds, call.database))
+
+
+@_command("runs", "--warehouse", "--output")
+def _runs(call: _Call) -> None:
+    """Show the log of load runs, the latest first, with the cause of each failure."""
+    call.deliver(run_log.read_log(call.warehouse).orderBy("run", "source", ascending=[False, True]))
 
 
 @_command("refresh", "--warehouse", "--as-of", "--config")
@@ -195,10 +204,14 @@ def _import_tables(call: _Call) -> None:
     transfer.import_tables(call.warehouse, call.data)
 
 
-@_command("import-orders", "--warehouse", "--files", "--as-of")
+@_command("import-orders", "--warehouse", "--files", "--as-of", "--replace")
 def _import_orders(call: _Call) -> None:
     """Store a full CRM export, replacing the order dates that it covers."""
-    orders.import_orders(call.warehouse, read_export_files(call.spark, call.args.files), call.as_of)
+    lines = read_export_files(call.spark, call.args.files)
+    try:
+        orders.import_orders(call.warehouse, lines, call.as_of, call.args.replace)
+    except orders.IncompleteExportError as error:
+        raise UsageError(f"{error}; use correct-orders, or --replace to drop them") from error
 
 
 @_command("correct-orders", "--warehouse", "--files", "--as-of", "--output")
@@ -208,6 +221,13 @@ def _correct_orders(call: _Call) -> None:
     call.deliver(orders.apply_corrections(call.warehouse, lines, call.as_of))
 
 
+@_command("correct-mart", "--warehouse", "--files", "--as-of", "--config", "--output")
+def _correct_mart(call: _Call) -> None:
+    """Merge a partial CRM export through to the sales and the mart, and list what changed."""
+    lines = read_export_files(call.spark, call.args.files)
+    call.deliver(correct_mart(call.warehouse, lines, call.as_of, call.settings))
+
+
 @_command("pull", "--warehouse", "--connection", "--table")
 def _pull(call: _Call) -> None:
     """Copy a table from a relational database into the warehouse."""
@@ -232,6 +252,20 @@ def _export_report(call: _Call) -> None:
     transfer.export_ad_report(call.data.ads(call.settings), call.args.to)
 
 
+@_command("export-dashboard", "--warehouse", "--to")
+def _export_dashboard(call: _Call) -> None:
+    """Bring a dashboard's facts, campaigns and calendar up to date with the mart."""
+    Dashboard(call.spark, call.args.to).publish(call.warehouse.table(MART).read())
+
+
+@_command("export-postgres", "--warehouse", "--data", "--format", "--to", "--as-of", "--config")
+def _export_postgres(call: _Call) -> None:
+    """Write the days that the raw ad tables lack as data and psql scripts that upsert it."""
+    stored = call.warehouse, call.warehouse.feed_rows()
+    for row in export_upserts(*stored, call.data, call.args.to, call.as_of, call.settings).collect():
+        print(f"{row.source}: {row.rows_staged} rows, {row.rows_without_key} set aside without key")
+
+
 @_command("publish", "database", "--warehouse")
 def _publish(call: _Call) -> None:
     """Create any missing table and list all of them in Spark's catalog."""
@@ -274,11 +308,16 @@ def _query_arguments(query: catalog.Query, assignments: Sequence[str], settings:
     return arguments
 
 
-def _report(loads: Sequence[load.Load]) -> int:
-    """Print each load's status, and return the exit code that tells a scheduler of a failure."""
+def _report(call: _Call, loads: Sequence[load.Load]) -> int:
+    """Print and log how each load went; return the exit code that tells a scheduler of a failure."""
     for result in loads:
         span = f"{result.start_date} to {result.end_date}"
         print(f"{result.feed.source}: {result.status}, {result.rows_loaded} rows for {span}")
+        if result.message:
+            print(f"  {result.message}")
+        for folder in result.leftovers:
+            print(f"  left by an earlier run, safe to remove: {folder}")
+    run_log.log_run(call.warehouse, loads)
     return int(any(result.error is not None for result in loads))
 
 

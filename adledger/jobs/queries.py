@@ -11,15 +11,31 @@ from pyspark.sql import functions as F
 
 from adledger.feeds import FACEBOOK, FEEDS, GOOGLE, YANDEX, Feed
 from adledger.functions.dates import arrived_before
-from adledger.jobs import orders, refresh, transfer
+from adledger.jobs import dashboard, orders, refresh, transfer
+from adledger.jobs.corrections import correct_mart
 from adledger.jobs.load import load_feed, load_feeds, raise_failures, summarize
 from adledger.jobs.nightly import run_nightly
+from adledger.jobs.postgres_export import export_upserts
 from adledger.jobs.repair import repair
-from adledger.operators.frames import union_all
+from adledger.jobs.replay import replay_loads
+from adledger.operators.frames import join_nulls_equal, union_all
 from adledger.operators.hot_keys import look_up
-from adledger.plans.ads import newest_rows
-from adledger.schemas import ADS, BOOKKEEPING, MART, METRIC, ORDER_FIELDS, ORDERS, SALES, TAGS
-from adledger.scratch import scratch_path
+from adledger.plans.ads import newest_rows, normalize
+from adledger.plans.mart import build_mart
+from adledger.plans.sales import daily_sales
+from adledger.schemas import (
+    ADS,
+    BOOKKEEPING,
+    CAMPAIGN,
+    MART,
+    METRIC,
+    MONEY_SUM,
+    ORDER_FIELDS,
+    ORDERS,
+    SALES,
+    TAGS,
+)
+from adledger.scratch import materialize, scratch_path
 from adledger.settings import AS_OF, DEFAULTS, LAST_FULL_DAY, Settings
 from adledger.sinks.exports import read_with_positions
 from adledger.sources import reports
@@ -67,8 +83,8 @@ def upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Yandex table, one row per key, after the latest reports replaced its rows whole."""
     data, table = DataFolder(spark, data_dir), Warehouse.scratch(spark).table(YANDEX.table)
     table.replace_dates(newest_rows(data.read(YANDEX.table), YANDEX.table.key))
-    latest = reports.newest_figures(reports.well_formed(YANDEX, data.read(YANDEX.report)))
-    table.merge(reports.as_table_rows(YANDEX, latest))
+    pulls = reports.well_formed(YANDEX, data.read(YANDEX.report))
+    table.merge_latest(reports.as_table_rows(YANDEX, pulls, "record_id"), "record_id")
     return table.read().drop(*BOOKKEEPING)
 
 
@@ -202,6 +218,66 @@ def sort_report_by_date(
     return read_with_positions(spark, path)
 
 
+def corrections_to_mart(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The sales and mart rows that appear, change or vanish when the CRM's export is applied."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    transfer.import_tables(warehouse, data, [ORDERS])
+    refresh.backfill(warehouse, data.feed_rows(), data.orders(), settings)
+    return correct_mart(warehouse, data.export_lines(), as_of, settings)
+
+
+def enforce_keys_on_write(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What becomes of every raw ad row when the loads are replayed into a table of unique keys."""
+    return replay_loads(Warehouse.scratch(spark), DataFolder(spark, data_dir).feed_rows(), settings)
+
+
+def export_postgres_upsert(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each feed's missing days as exported for PostgreSQL, with the upsert that merges them."""
+    data, root = DataFolder(spark, data_dir), scratch_path(spark, "postgres")
+    return export_upserts(Warehouse.scratch(spark), data.feed_rows(), data, root, as_of, settings)
+
+
+def export_dashboard_model(
+    spark: SparkSession,
+    data_dir: str,
+    built_on: date = date(2025, 6, 1),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Each campaign's key and facts after a second run of the dashboard export, and its old key."""
+    data = DataFolder(spark, data_dir)
+    star = dashboard.Dashboard(spark, scratch_path(spark, "dashboard"))
+
+    def publish(feed_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+        mart = build_mart(normalize(feed_rows, settings), daily_sales(order_rows, settings))
+        star.publish(materialize(mart, "mart"))
+        return materialize(star.read(dashboard.CAMPAIGNS), "campaigns")
+
+    earlier = publish(*_known_on(data, built_on)).withColumnRenamed("campaign_key", "earlier_key")
+    campaigns = publish(data.feed_rows(), data.orders())
+    facts = star.read(dashboard.FACTS).groupBy("campaign_key")
+    totals = facts.agg(
+        F.count("*").alias("fact_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("clicks").alias("clicks"),
+        *(F.sum(name).cast(MONEY_SUM).alias(name) for name in ("cost_rub", "revenue")),
+    )
+    keys = join_nulls_equal(campaigns, earlier, CAMPAIGN, "left")
+    return keys.join(totals, "campaign_key").select(*keys.columns, *totals.columns[1:])
+
+
+def _known_on(data: DataFolder, day: date) -> tuple[DataFrame, DataFrame]:
+    """The raw ad rows and the orders that had arrived before a day."""
+    known_ads = data.feed_rows().where(arrived_before("loaded_at", day))
+    return known_ads, data.orders().where(arrived_before("received_at", day))
+
+
 def _copy_of(data: DataFolder, *feeds: Feed) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
     transfer.import_tables(warehouse, data, [feed.table for feed in feeds])
@@ -216,7 +292,5 @@ def _after_load(data: DataFolder, feed: Feed, as_of: date, settings: Settings) -
 
 def _as_built_on(data: DataFolder, day: date, settings: Settings) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
-    known_ads = data.feed_rows().where(arrived_before("loaded_at", day))
-    known_orders = data.orders().where(arrived_before("received_at", day))
-    refresh.backfill(warehouse, known_ads, known_orders, settings)
+    refresh.backfill(warehouse, *_known_on(data, day), settings)
     return warehouse

@@ -48,11 +48,15 @@ def test_an_installation_from_csv_to_a_repaired_mart(spark, warehouse, run, tmp_
     assert run("verify", "--config", config) == 0
 
 
-def test_failed_feed_sets_the_exit_code(run, tmp_path, capsys):
+def test_failed_feed_sets_the_exit_code_and_its_cause_is_told(spark, run, tmp_path, capsys):
     land(tmp_path, YANDEX.report, [report_row(YANDEX, 1, june(1))])
     assert run("load", "--data", tmp_path, "--as-of", june(1), "--feed", YANDEX.source) == 0
     assert run("load", "--data", tmp_path, "--as-of", june(1)) == 1
-    assert "google_ads: ERROR" in capsys.readouterr().out
+    summary = capsys.readouterr().out
+    assert "google_ads: ERROR" in summary and "google_ads_responses.parquet" in summary
+    assert run("runs", "--output", tmp_path / "log") == 0
+    log = spark.read.parquet(str(tmp_path / "log")).selectExpr("run", "message IS NULL", "rows_after")
+    assert_rows(log, [(1, True, 1), (2, True, 1), (2, False, 0), (2, False, 0)])
 
 
 def test_stream_catches_up_and_stops(warehouse, run, tmp_path):

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from adledger.catalog import named_queries
 from adledger.plain_sql import plain_sql
@@ -22,8 +22,35 @@ class Result(NamedTuple):
     rows: pa.Table
 
 
+def assert_sound_plan(frame: DataFrame) -> None:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD"):
+        assert operator not in plan
+
+
+@pytest.fixture(scope="module")
+def checked_plans(spark):
+    """Fail any query that writes or collects an unsound plan on the way to its result."""
+
+    def checking(action, frame_of):
+        def checked(owner, *arguments, **options):
+            assert_sound_plan(frame_of(owner))
+            return action(owner, *arguments, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text"):
+            write = checking(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, write)
+        for name in ("collect", "count", "toArrow"):
+            patch.setattr(frames, name, checking(getattr(frames, name), lambda frame: frame))
+        yield
+
+
 @pytest.fixture(scope="module")
-def pending_results(spark, request):
+def pending_results(spark, request, checked_plans):
     """The queries of the selected tests, run a few at a time: one alone leaves most cores idle."""
 
     def run(name: str, data_dir: str) -> Result:
@@ -56,6 +83,7 @@ def test_query_matches_its_sql(name, result):
 def test_query_without_sql_runs_on_empty_tables(name, result):
     rows_without_data = {
         "approx_active_customers": 547 * 4,
+        "export_postgres_upsert": 3,
         "forecast_revenue": 28 * 9,
         "marketing_mix_model": 11,
     }
@@ -64,8 +92,5 @@ def test_query_without_sql_runs_on_empty_tables(name, result):
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_and_no_python(result, capsys):
-    result.frame.explain()
-    plan = capsys.readouterr().out
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "ExistingRDD"):
-        assert operator not in plan
+def test_no_plan_on_the_way_has_a_cross_join_or_a_python_udf(result):
+    assert_sound_plan(result.frame)

@@ -30,9 +30,13 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+_LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 _PAGE_SPECIFIC = re.compile(r"\b((?:post|page|entry|article|node|story|item)[-_]?)\d+|[-_]\d{3,}\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits. Eight lie beyond Unicode just as well.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
+
 # A container earns its own text in full and this share of what its children earn.
 _INHERITED_SHARE = 0.7
 _ARTICLE_BONUS, _NAMED_BONUS, _BURIED_PENALTY = 1.5, 1.25, 0.25
@@ -75,7 +79,7 @@ class Page(HTMLParser):
         self._open = [("", self._containers[0])]
         self._depths: Counter[str] = Counter()
         self._texts: list[tuple[Container | None, str]] = []
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._total_up()
 
@@ -156,7 +160,8 @@ class Page(HTMLParser):
     def _entered(self, parent: Container, tag: str, attrs: dict[str, str | None]) -> Container:
         """The container that an element opens, or its parent if it opens none."""
         classes, id_, role, style = (attrs.get(a) or "" for a in ("class", "id", "role", "style"))
-        words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {id_} {role}")}
+        names = _LAYOUT_FLAG.sub("", f"{classes} {id_} {role}")
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(style) is not None
         is_named = tag not in ("article", "main", "h1") and not words.isdisjoint(_FURNITURE_WORDS)
         is_furniture = tag in _FURNITURE or is_hidden or is_named or "comment" in words

@@ -40,9 +40,10 @@ def blog_page(number, article, replies):
     [
         "{0}<article><h1>Title</h1>{0}<p>{1}</article>{0}",
         "{0}<article><header><h1>Title</h1>By me</header><div class=body>{1}</div></article>",
-        "<div class=post><h2>Title</h2><div class=entry-content><p>{1}</div>{0}</div><div>Bye</div>",
+        "<div class=post><h2>Title</h2><div class=entry-content><p>{1}</div>{0}</div><div>Bye",
         "<form><div class=has-sidebar><main><h1>Title</h1>{1}</main><aside>x</aside></div></form>",
         "<title>Tab</title><table><tr><td><a>Home</a><td><b>Title<br>{1}</table>",
+        "<div class='k1 no-ads with_comments'><h3>Title</h3>{1}</div>{0}",
         "Title {1}",
     ],
 )
@@ -53,6 +54,7 @@ def test_layouts(layout):
 def test_references_white_space_and_broken_markup():
     markup = "<article><p> a&amp;b&#33;\n&lt;i&gt; &amp;lt;<p>un<b>brok</i>en<br>line</span><li>x <"
     assert alone(markup) == "a&b! <i> &lt; unbroken line x <"
+    assert alone(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#xD800;") == "\ufffd A \ufffd"
 
 
 def test_very_deep_and_very_long_pages():
@@ -74,11 +76,13 @@ def test_the_hosts_vote_overrules_a_page_with_long_replies(spark, monkeypatch, b
     pages = corpus.table(spark, rows, SCHEMA)
     expected = [BODY] * 3 + ["Brief", "", "Another template", BODY]
     assert by_id(extract_main_text(pages), "text", "page_id") == expected
-    assert winning_paths(pages, templates=1).collect() == [("blog.test", [["div#post-*", "div.k1"]])]
+    (winner,) = winning_paths(pages, templates=1).collect()
+    assert winner == ("blog.test", [["div#post-*", "div.k1"]])
 
 
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
-    rows = [(0, None, None), (1, "", ""), (2, "no url", "<nav>Menu</nav>"), *[(3, None, "<p>x")] * 2]
+    rows = [(0, None, None), (1, "", ""), (2, "no url", "<nav>Menu</nav>")]
+    rows += [(3, None, "<p>x")] * 2
     found = extract_main_text(corpus.with_clashes(corpus.table(spark, rows, SCHEMA)))
     assert by_id(found, "text", "page_id") == ["", "", "", "x", "x"]
     corpus.assert_clashes_survive(found)

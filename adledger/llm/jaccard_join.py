@@ -62,9 +62,13 @@ def drop_near_duplicates(
         .where(~F.col("leads") | (F.col("rows") > 1))
     )
     name = spare_name(docs, "verdict")
-    judged = SideTable(verdicts, "verdicts").attach(docs, name, **_identity())
-    repeated_leaders = judged.where(F.col(name).leads).dropDuplicates([name])
-    return judged.where(F.isnull(name)).union(repeated_leaders).drop(name)
+    verdicts = SideTable(verdicts, "verdicts")
+    judged = verdicts.attach(docs, name, **_identity())
+    kept = judged.where(F.isnull(name))
+    # Rows with the same id and text cannot be told apart, so one of them is picked if they lead.
+    if not verdicts.rows.where("leads").isEmpty():
+        kept = kept.union(judged.where(F.col(name).leads).dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def similar_pairs(

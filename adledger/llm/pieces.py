@@ -21,9 +21,9 @@ from adledger.llm.batches import list_array, once_per_worker, streaming_udf, str
 from adledger.llm.columns import with_fields
 from adledger.llm.word_memory import WordMemory
 
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
-_PROBE = "  Ｗide ﬁ ligatures,\tunmistakably\n  reinterpreted é \U00020000 "
+_PROBE = "  \uff37ide \ufb01 ligatures,\tunmistakably\n  reinterpreted e\u0301 \U00020000 "
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -136,4 +136,4 @@ class PieceCodec:
         """Bytes never join across a control mark, and each stray one is replaced."""
         stretches = groupby(map(self._surfaces.__getitem__, ids), key=bool)
         text = "".join(b"".join(part).decode(errors="surrogateescape") for _, part in stretches)
-        return _ESCAPED_BYTE.sub("�", text)
+        return _ESCAPED_BYTE.sub("\ufffd", text)

@@ -20,9 +20,9 @@ ODD_TEXTS = (
     "one",
     "Two  WORDS",
     "ÉCOLE école İstanbul ΣΊΣΥΦΟΣ straße",
-    "no\xa0break em\x85next\x1cfile　wide",
-    "😀👍🏽 \U00020000 日本語のテキスト é",
-    "nul\x00byte � ▁marked▁ <s> <0x41> <|endoftext|>",
+    "no\xa0break em\x85next\x1cfile\u3000wide",
+    "😀👍🏽 \U00020000 日本語のテキスト e\u0301",
+    "nul\x00byte \ufffd \u2581marked\u2581 <s> <0x41> <|endoftext|>",
     "  it's spaced ,\r\n\r\n   isn't   it ?   ",
 )
 

@@ -74,8 +74,10 @@ def test_query_is_native_and_reaches_the_target_weights(spark, large_dir):
     tokens = Counter()
     domains = {source: name for name, own in recipe.CURATED_SOURCES.items() for source in own}
     for row in frame.collect():
-        tokens.update(dict.fromkeys(["all", row.lang, domains.get(row.source, "web")], row.n_tokens))
-    supply = sum(len(corpus.words(text)) for (text,) in corpus.stored(large_dir, "documents", "text"))
+        for name in ("all", row.lang, domains.get(row.source, "web")):
+            tokens[name] += row.n_tokens
+    stored = corpus.stored(large_dir, "documents", "text")
+    supply = sum(len(corpus.words(text)) for (text,) in stored)
     for name, weight in {"all": 1, **recipe.DOMAIN_WEIGHTS, **recipe.LANGUAGE_WEIGHTS}.items():
         assert tokens[name] == pytest.approx(weight * recipe.BUDGET_SHARE * supply, rel=0.02)
     assert "Python" not in corpus.plan_of(frame)

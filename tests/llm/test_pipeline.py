@@ -64,7 +64,8 @@ def test_what_is_drawn_is_encoded(outputs):
     library = SentencePieceProcessor(model_file=recipe.tokenizer_path(recipe.PIECE_MODEL))
     drawn, encoded = texts(outputs["source_mixture"]), outputs["piece_encoding"].collect()
     assert drawn.items() < texts(outputs["near_duplicates"]).items()
-    assert {row.doc_id: row.ids for row in encoded} == {i: library.encode(t) for i, t in drawn.items()}
+    expected = {id_: library.encode(text) for id_, text in drawn.items()}
+    assert {row.doc_id: row.ids for row in encoded} == expected
     assert all(row.is_lossless for row in encoded)
 
 

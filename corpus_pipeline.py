@@ -3,8 +3,12 @@
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given. Nulls, empty and very long texts, repeated rows and empty tables are treated as the operator
 that a stage calls describes; null and empty texts go no further than the first stage.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new folder for the result>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from adledger.llm.line_dedup import drop_common_lines
 from adledger.llm.pieces import encode_and_decode
 from adledger.llm.quality import keep_quality
 from adledger.scratch import materialize
+from adledger.session import start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole ``row`` out of its results' way."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)

@@ -262,7 +262,8 @@ def _export_dashboard(call: _Call) -> None:
 def _export_postgres(call: _Call) -> None:
     """Write the days that the raw ad tables lack as data and psql scripts that upsert it."""
     stored = call.warehouse, call.warehouse.feed_rows()
-    for row in export_upserts(*stored, call.data, call.args.to, call.as_of, call.settings).collect():
+    exports = export_upserts(*stored, call.data, call.args.to, call.as_of, call.settings)
+    for row in exports.collect():
         print(f"{row.source}: {row.rows_staged} rows, {row.rows_without_key} set aside without key")
 
 
@@ -309,7 +310,7 @@ def _query_arguments(query: catalog.Query, assignments: Sequence[str], settings:
 
 
 def _report(call: _Call, loads: Sequence[load.Load]) -> int:
-    """Print and log how each load went; return the exit code that tells a scheduler of a failure."""
+    """Print and log how each load went; the exit code tells a scheduler of a failure."""
     for result in loads:
         span = f"{result.start_date} to {result.end_date}"
         print(f"{result.feed.source}: {result.status}, {result.rows_loaded} rows for {span}")

@@ -59,7 +59,7 @@ class Dashboard:
         facts.rewrite(facts.dates(), look_up(mart, self.read(CAMPAIGNS), CAMPAIGN))
 
     def _unlisted(self, spec: TableSpec, rows: DataFrame) -> DataFrame | None:
-        new = materialize(join_nulls_equal(rows, self.read(spec), spec.key, "left_anti"), "unlisted")
+        new = materialize(join_nulls_equal(rows, self.read(spec), spec.key, "left_anti"), "new")
         return None if new.isEmpty() else new
 
     def _add(self, spec: TableSpec, rows: DataFrame) -> None:

@@ -135,7 +135,12 @@ def table_states(warehouse: Warehouse, loads: Sequence[Load]) -> list[tuple]:
 
 
 def pending_batch(
-    warehouse: Warehouse, landing: DataFolder, feed: Feed, start: date, end: date, settings: Settings
+    warehouse: Warehouse,
+    landing: DataFolder,
+    feed: Feed,
+    start: date,
+    end: date,
+    settings: Settings,
 ) -> tuple[DataFrame, int]:
     """A feed's newest figures for some days, and how many malformed rows were set aside.
 

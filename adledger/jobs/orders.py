@@ -51,7 +51,7 @@ def import_orders(
         identity = "order_id", F.when(F.isnull("order_id"), F.struct(*ORDER_FIELDS))
         covered = table.read(distinct_dates(export.accepted, "order_date"))
         if lost := covered.select(*identity).subtract(export.accepted.select(*identity)).count():
-            raise IncompleteExportError(f"the export lacks {lost} of the orders stored on its dates")
+            raise IncompleteExportError(f"the export lacks {lost} orders stored on its dates")
     warehouse.set_aside(export.rejected, "order_import", as_of)
     table.replace_dates(export.accepted.withColumn("received_at", utc_now()))
 

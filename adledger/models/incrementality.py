@@ -51,6 +51,7 @@ _OTHER_LINE = "other"
 _FIGURES = {"incremental_revenue": 0, "incremental_low": -1.96, "incremental_high": 1.96}
 
 _SUMS = "channel string, line string, sums array<double>"
+_FITS = "channel string, line string, fit binary"
 _CREDITS = schema(
     **dict.fromkeys((*_SERIES, *CAMPAIGN), TEXT),
     cost_rub=METRIC_SUM,
@@ -102,7 +103,7 @@ def incremental_revenue(
         .join(sales, _SERIES, "left")
         .join(unpaid, "line", "left")
         .groupBy(*_SERIES)
-        .applyInArrow(lambda series: calendar.fit(series), "channel string, line string, fit binary")
+        .applyInArrow(lambda series: calendar.fit(series), _FITS)
     )
     fits = materialize(fits, "fits").withColumn("shard", F.explode(F.lit(list(range(shards)))))
     credits = (

@@ -78,7 +78,7 @@ def replace_by_key(
     Columns that the batch lacks become null. Where it repeats a key, the row with the greatest
     ``order_by`` wins, a column that the target need not have; the other columns settle ties.
     """
-    ranking = [order_by] if order_by else []
+    ranking = [order_by] if order_by and order_by not in keys else []
     _require_known_columns(target, batch.drop(*ranking))
     ranking += [name for name in batch.columns if name not in (*keys, *ranking)]
     is_lone = any_null(keys) if nulls_distinct else F.lit(False)
@@ -86,7 +86,7 @@ def replace_by_key(
         batch.where(~is_lone)
         .groupBy(*keys)
         .agg(F.max(F.struct(*ranking)).alias("_winner"))
-        .select(*keys, *(F.col("_winner")[name].alias(name) for name in ranking if name not in keys))
+        .select(*keys, "_winner.*")
     )
     untouched = look_up(target, winners.select(*keys), keys, "left_anti")
     return untouched.unionByName(conform(winners.unionByName(batch.where(is_lone)), target.schema))

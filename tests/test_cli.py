@@ -55,8 +55,9 @@ def test_failed_feed_sets_the_exit_code_and_its_cause_is_told(spark, run, tmp_pa
     summary = capsys.readouterr().out
     assert "google_ads: ERROR" in summary and "google_ads_responses.parquet" in summary
     assert run("runs", "--output", tmp_path / "log") == 0
-    log = spark.read.parquet(str(tmp_path / "log")).selectExpr("run", "message IS NULL", "rows_after")
-    assert_rows(log, [(1, True, 1), (2, True, 1), (2, False, 0), (2, False, 0)])
+    log = spark.read.parquet(str(tmp_path / "log"))
+    expected = [(1, True, 1), (2, True, 1), (2, False, 0), (2, False, 0)]
+    assert_rows(log.selectExpr("run", "message IS NULL", "rows_after"), expected)
 
 
 def test_stream_catches_up_and_stops(warehouse, run, tmp_path):

@@ -56,9 +56,10 @@ def test_importing_twice_keeps_one_copy_and_the_rejected_text(spark, warehouse):
 
 def test_a_partial_export_deletes_stored_orders_only_on_request(spark, warehouse):
     table = warehouse.table(ORDERS)
-    stored = [order("o1", june(1)), order("o2", june(1)), order(None, june(1)), order("o9", june(9))]
+    stored = [order(id_, june(1)) for id_ in ("o1", "o2", None)] + [order("o9", june(9))]
     table.replace_dates(frame(spark, ORDERS, stored))
-    export, before = lines(spark, "o1,,2025-06-01,5,,,,", ",,2025-06-01,5,,,,"), data_files(table.path)
+    export = lines(spark, "o1,,2025-06-01,5,,,,", ",,2025-06-01,5,,,,")
+    before = data_files(table.path)
     with pytest.raises(IncompleteExportError, match="lacks 2"):
         import_orders(warehouse, export, june(10))
     assert data_files(table.path) == before

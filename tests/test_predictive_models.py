@@ -187,7 +187,8 @@ def test_the_exact_value_of_a_state_is_what_running_the_chain_on_approaches():
 def test_campaigns_of_one_series_are_told_apart_on_any_dates(spark, monkeypatch):
     monkeypatch.setattr(incrementality, "CAMPAIGNS_PER_TASK", 1)
     random, ads, orders = Random(1), [], []
-    returns, budgets = {"useless": 0, "good": 2, "tiny": 2}, {"useless": 999, "good": 999, "tiny": 2}
+    returns = {"useless": 0, "good": 2, "tiny": 2}
+    budgets = {"useless": 999, "good": 999, "tiny": 2}
     stocks, caused = dict.fromkeys(returns, 0.0), dict.fromkeys(returns, 0.0)
     for day in (date(2025, 7, 1) + timedelta(n) for n in range(300)):
         for name, budget in budgets.items():

@@ -48,11 +48,12 @@ def scores_by_brute_force(ads):
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd"], indirect=True)
 def test_scores_match_brute_force(spark, data_dir):
-    ads = records("SELECT * FROM ads WHERE clicks > 0 AND conversions >= 0 AND date = date", data_dir)
+    usable = "clicks > 0 AND conversions >= 0 AND date IS NOT NULL"
+    ads = records(f"SELECT * FROM ads WHERE {usable}", data_dir)
     found = ad_group_comparison(spark, data_dir)
     assert_rows(found.drop("verdict"), scores_by_brute_force(ads))
     chances = sorted(math.erfc(abs(row.z_score) / math.sqrt(2)) for row in found.collect())
-    passing = (rank for rank, chance in enumerate(chances, 1) if chance <= 0.05 * rank / len(chances))
+    passing = (n for n, chance in enumerate(chances, 1) if chance <= 0.05 * n / len(chances))
     assert found.where("verdict <> 'unclear'").count() == max(passing, default=0)
 
 

@@ -38,7 +38,8 @@ def run(spark, tmp_path):
 
 def test_kpis_are_ratios_of_sums_and_null_for_a_zero_divisor(run):
     ads = [spent(june(1), 999), spent(june(1), 30), spent(june(30), 50, clicks=30, conversions=-1)]
-    found = run("campaign_kpis", "month cost_rub ctr cpc cpm conversion_rate cpa", [*ads, spent(None)])
+    columns = "month cost_rub ctr cpc cpm conversion_rate cpa"
+    found = run("campaign_kpis", columns, [*ads, spent(None)])
     assert_rows(found, [(JUNE, 80, 0.02, 2.0, 40.0, 0.0, None)])
 
 
@@ -65,7 +66,8 @@ def test_tied_campaigns_rank_by_cost_then_name_and_shares_count_the_eleventh(run
 
 
 def test_grid_has_79_weeks_also_for_an_undated_ad_group(run):
-    ads = [spent(june(2), 3), spent(june(8), 4), spent(date(2025, 7, 6), 5), spent(date(2025, 7, 7))]
+    ads = [spent(june(2), 3), spent(june(8), 4)]
+    ads += [spent(date(2025, 7, 6), 5), spent(date(2025, 7, 7))]
     columns = "week_start ad_group days_reported cost_rub"
     grid = run("campaign_date_grid", columns, [*ads, spent(None, ad_group="B")]).collect()
     filled = sorted(row for row in grid if row[2:] != (0, 0))
@@ -108,12 +110,14 @@ def test_a_null_rate_is_skipped_and_a_missing_one_is_the_fixed_rate(run):
 
 def test_a_gap_keeps_a_tag_period_and_a_return_starts_a_new_one(run):
     ads = [spent(june(1)), spent(june(5)), spent(june(6), utm_medium=None), spent(june(9))]
-    expected = [(june(1), june(6), "cpc", 2), (june(6), june(9), None, 1), (june(9), None, "cpc", 1)]
+    expected = [(june(1), june(6), "cpc", 2), (june(6), june(9), None, 1)]
+    expected += [(june(9), None, "cpc", 1)]
     assert_rows(run("tag_history", "valid_from valid_to utm_medium days_reported", ads), expected)
 
 
 def test_a_day_without_impressions_ends_a_flight(run):
-    ads = [spent(june(1), 2), spent(june(2), 3), spent(june(3), impressions=0), spent(june(5), None)]
+    ads = [spent(june(1), 2), spent(june(2), 3)]
+    ads += [spent(june(3), impressions=0), spent(june(5), None)]
     found = run("ad_group_flights", "start_date end_date days cost_rub pause_days", ads)
     assert_rows(found, [(june(1), june(2), 2, 5, None), (june(5), june(5), 1, None, 2)])
 
@@ -224,8 +228,8 @@ def test_tied_customers_get_equal_scores(run):
 
 
 def test_campaign_days_sum_the_newest_rows_in_unrounded_roubles(run):
-    costs = [("A", "5"), ("A", "0.000001"), ("B", "1")]
-    rows = [feed_row(GOOGLE, n, None, ad_group=g, cost=Decimal(c)) for n, (g, c) in enumerate(costs)]
+    costs = [(1, "A", "5"), (2, "A", "0.000001"), (3, "B", "1")]
+    rows = [feed_row(GOOGLE, n, None, ad_group=name, cost=Decimal(cost)) for n, name, cost in costs]
     found = run("ads_campaign_daily", "date clicks cost_rub", tables={GOOGLE.table: rows})
     assert_rows(found, [(None, 20, Decimal("90.00009"))])
 
@@ -243,7 +247,8 @@ def test_a_touch_earns_credit_for_90_days(run):
     sold = [bought("a", JANUARY, 0), bought("a", MARCH, 0, utm_source="yandex")]
     sold += [bought("a", APRIL, 100, utm_source=None), bought("b", APRIL, 7, utm_source=None)]
     sold += [bought("a", date(2025, 4, 2), 1, utm_source=None)]
-    found = run("attribution_model_comparison", "channel first_touch last_touch linear", orders=sold)
+    columns = "channel first_touch last_touch linear"
+    found = run("attribution_model_comparison", columns, orders=sold)
     expected = [("google", 100.0, 0.0, 50.0), ("yandex", 1.0, 101.0, 51.0), ("unpaid", *[7.0] * 3)]
     assert_rows(found.where("linear > 0"), expected)
 
@@ -269,7 +274,8 @@ def test_spend_is_paid_back_when_the_margin_exactly_covers_it(run):
 
 
 def test_reorder_curve_has_every_week_also_those_in_which_nothing_happens(run):
-    sold = [bought("a", june(2)), bought("a", june(16)), bought("b", june(2)), bought("c", june(24))]
+    sold = [bought("a", june(2)), bought("a", june(16))]
+    sold += [bought("b", june(2)), bought("c", june(24))]
     found = run("time_to_second_order", "week waiting reordered reordered_share", orders=sold)
     assert_rows(found, [(1, 2, 0, 0.0), (2, 2, 1, 0.5), (3, 1, 0, 0.5), (4, 1, 0, 0.5)])
 

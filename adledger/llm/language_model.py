@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.batches import list_array, nested, sliced_udf, slices
-from adledger.llm.columns import or_empty, spare_name
+from adledger.llm.columns import numbers_below, or_empty, spare_name
 from adledger.llm.count_filter import build_shard, probe_levels, shard_of
 from adledger.llm.ngrams import MAX_ORDER, Grams, Smoothing, is_unigram
 from adledger.scratch import materialize
@@ -175,13 +175,18 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Rows are dealt out by their stored number, so a flood of copies spreads like any other rows.
     number, result = spare_name(docs, "number"), spare_name(docs, "score")
     stored = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "texts")
-    block = F.pmod(F.xxhash64(number), _parts_needed(stored, _TEXT_BYTES_PER_BLOCK))
+    n_blocks = _parts_needed(stored, _TEXT_BYTES_PER_BLOCK)
+    block = F.pmod(F.xxhash64(number), n_blocks)
     blocks = stored.select(block.alias("block"), F.col(number).alias("number"), "text")
+    # Where far more is scored than was learned, copies of a shard share its questions.
+    copies = F.lit(math.ceil(n_blocks / shards)).cast("long")
+    parts = model.parts.select("shard", "words", F.explode(numbers_below(copies)).alias("copy"))
     answers = materialize(
         blocks.groupBy("block")
         .applyInArrow(ask, "shard long, keys array<long>, block long")
-        .groupBy("shard")
-        .cogroup(model.parts.select("shard", "words").groupBy("shard"))
+        .withColumn("copy", F.col("block") % copies)
+        .groupBy("shard", "copy")
+        .cogroup(parts.groupBy("shard", "copy"))
         .applyInArrow(answer, "block long, keys array<long>, levels array<byte>"),
         "levels",
     )

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from adledger.llm import queries
+from adledger.llm import language_model, queries
 from adledger.llm.count_filter import build_shard, probe_levels
 from adledger.llm.language_model import score_texts, train_language_model
 from adledger.llm.unigram_baseline import score_unigrams
@@ -73,7 +73,8 @@ def test_scores_are_close_to_those_from_a_plain_table_of_counts(spark, model):
     assert found == pytest.approx(expected, rel=0.03, abs=0.7) and max(found) < 0
 
 
-def test_probing_at_the_shards_gives_the_same_scores_as_broadcasting(spark, model):
+def test_probing_at_the_shards_gives_the_same_scores_as_broadcasting(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BLOCK", 40_000)
     docs = corpus.with_clashes(numbered(spark, SCORED))
     routed = score_texts(docs, model, max_broadcast_bytes=0)
     assert model.shards > 1 and by_id(routed, "score") == by_id(score_texts(docs, model), "score")

@@ -21,7 +21,7 @@ HOT_SAMPLE_HOLDERS = 5
 _MAX_HOT_FRAGMENTS = 200_000
 
 HUB_SETS = 256
-TILE_SETS = 2048
+BLOCK_BITMAP_BYTES = 2**19
 
 
 def index_fragments(sets: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def pairs_with_hubs(index: DataFrame) -> DataFrame:
     They tie a crowd of near copies together at a cost in proportion to its size.
     """
     chosen = F.array_distinct(F.array(F.element_at("buckets", -1), "commonest"))
-    block = _block(F.ceil(F.col("holders") / HUB_SETS))
+    block = _block("digest", F.ceil(F.col("holders") / HUB_SETS))
     hub = F.first("node").over(
         Window.partitionBy("digest", block).orderBy(F.desc("centrality"), "node")
     )
@@ -62,28 +62,27 @@ def pairs_with_hubs(index: DataFrame) -> DataFrame:
     return _distinct_pairs(members.select("node", hub.alias("other")))
 
 
-def pairs_across_classes(members: DataFrame, shingling: Shingling) -> DataFrame:
+def pairs_across_classes(index: DataFrame, bitmaps: DataFrame, shingling: Shingling) -> DataFrame:
     """Every pair that shares a bucket, lies in two classes and passes the bitmap bound.
 
-    ``members`` has each ``node`` with its ``buckets``, ``root``, ``size`` and ``parities``. Sets
-    outside a bucket's largest class probe all its sets; those inside need not meet each other.
-    Probes and targets are cut into blocks, and one task row holds one block of each.
+    ``index`` has each node's class as ``root``, and ``bitmaps`` its ``size`` and ``parities``. Sets
+    outside a group's largest class probe all its sets; those inside need not meet each other.
+    Probes and targets are cut into blocks, and a tile holds one block of each.
     """
-    members = members.withColumn("digest", F.explode("buckets.digest")).drop("buckets")
-    mixed = (
-        members.groupBy("digest", "root")
-        .count()
-        .groupBy("digest")
+    members = _in_groups(index, bitmaps)
+    grids = (
+        members.groupBy("group", "root")
+        .agg(F.sum(F.length("parities")).alias("bytes"))
+        .groupBy("group")
         .agg(
-            F.max(F.struct("count", "root")).root.alias("largest"),
-            F.ceil(F.sum("count") / TILE_SETS).alias("columns"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_SETS).alias("rows"),
+            F.max(F.struct("bytes", "root")).root.alias("largest"),
+            F.ceil(F.sum("bytes") / BLOCK_BITMAP_BYTES).alias("columns"),
+            F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BITMAP_BYTES).alias("rows"),
         )
-        .where(F.col("rows") > 0)
     )
     grid, tile = F.col("grid"), F.col("tile")
     in_largest = F.col("root") == grid.largest
-    row, column = _block(grid.rows), _block(grid.columns)
+    row, column = _block("group", grid.rows), _block("group", grid.columns)
     as_target = F.transform(numbers_below(grid.rows), lambda each: each * grid.columns + column)
     as_probe = F.transform(numbers_below(grid.columns), lambda each: row * grid.columns + each)
     tiles = F.when(in_largest, as_target).otherwise(F.array_union(as_target, as_probe))
@@ -94,16 +93,38 @@ def pairs_across_classes(members: DataFrame, shingling: Shingling) -> DataFrame:
         in_largest.alias("in_largest"),
     )
     return _distinct_pairs(
-        SideTable(mixed, "mixed-buckets")
-        .attach(members, "grid", "inner", digest=F.col("digest"))
+        SideTable(grids, "grids")
+        .attach(members, "grid", "inner", group=F.col("group"))
         .withColumn("tile", F.explode(tiles))
-        .groupBy("digest", "tile")
+        .groupBy("group", "tile")
         .agg(F.collect_list(member).alias("members"))
         .select(streaming_udf(shingling.plausible_pairs, PAIRS)("members").alias("pairs"))
         .select(F.inline("pairs"))
     )
 
 
+def _in_groups(index: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Each set and its bitmap, once for every ``group`` of buckets that hold several classes.
+
+    Long texts meet in thousands of buckets. Those with the same least node make one group, so that
+    a bitmap travels a few times instead.
+    """
+    held = index.select("node", "root", F.explode("buckets.digest").alias("digest"))
+    mixed = (
+        held.groupBy("digest")
+        .agg(F.when(F.min("root") < F.max("root"), F.min("node")).alias("group"))
+        .dropna()
+    )
+    grouped = (
+        SideTable(mixed, "mixed-buckets")
+        .attach(held, "bucket", "inner", digest=F.col("digest"))
+        .groupBy("node", "root")
+        .agg(F.collect_set("bucket.group").alias("groups"))
+    )
+    members = materialize(grouped.join(bitmaps, "node"), "members")
+    return members.withColumn("group", F.explode("groups")).drop("groups")
+
+
 def _with_holders(cuts: DataFrame) -> DataFrame:
     """One row per set and fragment, with the number of sets that hold the fragment.
 
@@ -129,8 +150,8 @@ def _with_holders(cuts: DataFrame) -> DataFrame:
     return counted.unionByName(held.join(F.broadcast(hot), "digest"))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node", "digest"), blocks)
+def _block(within: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", within), blocks)
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:

@@ -80,10 +80,9 @@ def similar_pairs(
     ``links`` has two representatives, ``doc_id`` and ``other_id``, and their ``similarity``.
     """
     join = _Join(docs, width, threshold, fragments)
-    alone = join.members().withColumn("root", F.col("node"))
     ids = join.rows.select("node", "doc_id")
     links = (
-        join.links(pairs_across_classes(alone, join.shingling))
+        join.links(join.candidates())
         .join(ids, "node")
         .join(ids.toDF("other", "other_id"), "other")
         .select(F.sort_array(F.array("doc_id", "other_id")).alias("ids"), "similarity")
@@ -112,10 +111,14 @@ class _Join:
         self._index = index_fragments(self._sets)
         self._profiles = self._profiled(docs, fragments)
 
-    def members(self) -> DataFrame:
-        """The sets that may have a partner, with what it takes to search their buckets."""
+    def candidates(self, roots: DataFrame | None = None) -> DataFrame:
+        """All pairs that may link, except those that ``roots`` puts into one class already."""
+        index = self._index.withColumn("root", F.col("node"))
+        if roots is not None:
+            index = self._index.join(roots, "node", "left")
+            index = index.withColumn("root", F.coalesce("root", "node"))
         bitmaps = self._profiles.select("node", "size", "parities")
-        return self._index.select("node", "buckets").join(bitmaps, "node")
+        return pairs_across_classes(index, bitmaps, self.shingling)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose overlaps, counted fragment by fragment, sum to the threshold."""
@@ -143,9 +146,7 @@ class _Join:
         does not have to try their members against each other.
         """
         gathered = linked_classes(self.links(pairs_with_hubs(self._index)))
-        members = self.members().join(gathered, "node", "left")
-        members = materialize(members.withColumn("root", F.coalesce("root", "node")), "members")
-        further = self.links(pairs_across_classes(members, self.shingling)).drop("similarity")
+        further = self.links(self.candidates(gathered)).drop("similarity")
         roots = linked_classes(further.union(gathered))
 
         linked = roots.union(roots.select("root", "root").distinct())

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,9 @@ SKETCH = "size long, fingerprint binary, cuts array<struct<needed: int, digests:
 PROFILE = "size long, parities binary, segments array<array<long>>"
 PAIRS = "array<struct<node: long, other: long>>"
 
-_PARITY_BITS = 2048
+# A bitmap has at least this many bits in all, and this many for each difference that it must see.
+_MIN_PARITY_BITS = 1024
+_BITS_PER_DIFFERENCE = 16
 
 
 class Shingling(NamedTuple):
@@ -59,7 +62,7 @@ class Shingling(NamedTuple):
         segments = nested(pa.array(np.concatenate(sets).view(np.int64)), lengths)
         return struct_array(
             size=pa.array(map(len, sets), pa.int64()),
-            parities=pa.array(map(_parities, sets), pa.binary()),
+            parities=pa.array(map(self._parities, sets), pa.binary()),
             segments=nested(segments, [fragments] * len(sets)),
         )
 
@@ -93,26 +96,36 @@ class Shingling(NamedTuple):
         Two parity bitmaps differ in no more bits than their sets differ in shingles.
         """
         members = tiles.flatten()
-        node, root, size, is_probe, is_target, in_largest = (
-            members.field(name).to_numpy(zero_copy_only=False)
-            for name in ("node", "root", "size", "is_probe", "is_target", "in_largest")
-        )
-        parities = np.frombuffer(b"".join(members.field("parities").tolist()), np.uint64)
-        parities = parities.reshape(len(members), -1)
-        lengths, start, pairs = tiles.value_lengths().tolist(), 0, []
-        for length in lengths:
-            rows = np.arange(start, start := start + length)
-            targets, found = rows[is_target[rows]], []
-            for probe in rows[is_probe[rows]]:
-                is_due = in_largest[targets] | (node[targets] < node[probe])
-                others = targets[is_due & (root[targets] != root[probe])]
-                apart = np.bitwise_count(parities[others] ^ parities[probe]).sum(1, np.int64)
-                apart = np.maximum(apart, np.abs(size[others] - size[probe]))
-                close = others[apart <= self.differences(size[others] + size[probe])]
-                found += [(node[probe], other) for other in node[close]]
-            pairs.append(found)
+        fields = {field.name: column for field, column in zip(members.type, members.flatten())}
+        fields = {name: column.to_numpy(zero_copy_only=False) for name, column in fields.items()}
+        pairs = [
+            list(self._pairs_in_tile(**{name: all_[start:stop] for name, all_ in fields.items()}))
+            for start, stop in pairwise(accumulate(tiles.value_lengths().tolist(), initial=0))
+        ]
         return pa.array(pairs, pa.list_(pa.struct({"node": pa.int64(), "other": pa.int64()})))
 
+    def _pairs_in_tile(self, **tile: np.ndarray) -> Iterator[tuple[int, int]]:
+        node, root, size = tile["node"], tile["root"], tile["size"]
+        # A bitmap that is folded onto itself is the shorter bitmap of the same set.
+        width = min(map(len, tile["parities"])) // 8
+        layers = (np.frombuffer(own, np.uint64).reshape(-1, width) for own in tile["parities"])
+        parities = np.stack([np.bitwise_xor.reduce(own) for own in layers])
+        targets = np.flatnonzero(tile["is_target"])
+        for probe in np.flatnonzero(tile["is_probe"]):
+            is_due = tile["in_largest"][targets] | (node[targets] < node[probe])
+            others = targets[is_due & (root[targets] != root[probe])]
+            apart = np.bitwise_count(parities[others] ^ parities[probe]).sum(1, np.int64)
+            apart = np.maximum(apart, np.abs(size[others] - size[probe]))
+            close = others[apart <= self.differences(size[others] + size[probe])]
+            yield from ((node[probe], other) for other in node[close])
+
+    def _parities(self, shingles: np.ndarray) -> bytes:
+        wanted = _BITS_PER_DIFFERENCE * self.differences(2 * len(shingles))
+        bits = max(_MIN_PARITY_BITS, 2 ** wanted.bit_length())
+        bitmap, places = np.zeros(bits // 64, np.uint64), shingles % bits
+        np.bitwise_xor.at(bitmap, places // 64, 1 << places % 64)
+        return bitmap.tobytes()
+
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
     hashes = np.sort(hashes)
@@ -132,8 +145,3 @@ def _digests(shingles: np.ndarray, fragments: int) -> np.ndarray:
 
 def _numbers(count: int) -> np.ndarray:
     return np.arange(count, dtype=np.uint64)
-
-
-def _parities(shingles: np.ndarray) -> bytes:
-    hits = np.bincount((shingles % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS)
-    return np.packbits(hits & 1).tobytes()

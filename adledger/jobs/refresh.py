@@ -5,6 +5,7 @@ it is repeated. A job that stopped between two tables is therefore just started
 """
 
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from adledger.functions.dates import falls_on
 from adledger.jobs.changes import unsettled_ad_dates
 from adledger.operators.frames import cached
 from adledger.operators.merge import differing_groups
-from adledger.plans.ads import normalize, with_checksum
+from adledger.plans.ads import normalize, normalize_for_storing, with_checksum
 from adledger.plans.mart import build_mart
 from adledger.plans.sales import daily_sales
-from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES, TableSpec
+from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES
 from adledger.session import map_concurrently
 from adledger.settings import DEFAULTS, Settings
-from adledger.sinks.table import Dates, distinct_dates
+from adledger.sinks.table import DatedTable, Dates, distinct_dates
 from adledger.warehouse import Warehouse
 
 
@@ -37,7 +38,7 @@ def refresh_ads(
     table, rows = warehouse.table(ADS), with_checksum(feed_rows, settings)
     table.create()
     if not table.dates():
-        table.replace_dates(normalize(rows, settings))
+        table.write_arranged(normalize_for_storing(feed_rows, settings))
         return
     if changed := distinct_dates(differing_groups(table.read(dates), rows, "date", "raw_checksum")):
         with cached(normalize(rows.where(falls_on("date", changed)), settings)) as ads:
@@ -105,20 +106,24 @@ def backfill(
     Dates are replaced whole rather than merged by key. So sales under tags that the rules no
     longer give disappear, and so do the figures of a date that has lost all its raw rows.
     """
-    contents = {
-        ADS: normalize(with_checksum(feed_rows, settings), settings),
-        SALES: daily_sales(orders, settings),
-    }
+    ads, sales, mart = map(warehouse.table, DERIVED_TABLES)
+    is_live = settings.live("date")
 
-    def write(spec: TableSpec) -> None:
-        table = warehouse.table(spec)
-        stored = set(filter(settings.is_live, table.dates()))
-        table.rewrite(stored, contents[spec].where(settings.live("date")))
+    def live_dates(table: DatedTable) -> Dates:
+        return set(filter(settings.is_live, table.dates()))
+
+    def rebuild_ads() -> None:
+        stored = live_dates(ads)
+        ads.write_arranged(normalize_for_storing(feed_rows.where(is_live), settings))
+        if stored:
+            ads.clear(stored - distinct_dates(feed_rows))
+
+    def rebuild_sales() -> None:
+        sales.rewrite(live_dates(sales), daily_sales(orders, settings).where(is_live))
 
     warehouse.create(DERIVED_TABLES)
-    map_concurrently(warehouse.spark, write, list(contents))
-    contents[MART] = _mart_from_tables(warehouse)
-    write(MART)
+    map_concurrently(warehouse.spark, call, [rebuild_ads, rebuild_sales])
+    mart.rewrite(live_dates(mart), _mart_from_tables(warehouse).where(is_live))
 
 
 def _mart_from_tables(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:

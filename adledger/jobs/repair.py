@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adledger.functions.dates import arrived_before, falls_on
 from adledger.operators.frames import cached, union_all
 from adledger.operators.merge import checksum, differing_groups
-from adledger.plans.ads import normalize, with_checksum
+from adledger.plans.ads import normalize_for_storing, with_checksum
 from adledger.plans.mart import build_mart, mart_changes
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, MART, SALES
@@ -38,7 +38,7 @@ def repair(
     ad_dates, order_dates = (set(filter(settings.is_live, d)) for d in (ad_dates, order_dates))
 
     late_feed_rows = feed_rows.where(falls_on("date", ad_dates))
-    ads.replace_dates(normalize(with_checksum(late_feed_rows, settings), settings))
+    ads.write_arranged(normalize_for_storing(late_feed_rows, settings))
     late_orders = orders.where(falls_on("order_date", order_dates))
     new_sales = materialize(daily_sales(late_orders, settings), "sales")
 

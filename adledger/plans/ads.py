@@ -1,12 +1,14 @@
 """The three ad feeds in one schema and one currency."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.feeds import DOLLAR_FEEDS
 from adledger.functions.money import sum_or_zero
+from adledger.operators.by_date import reduced_by_date
 from adledger.operators.merge import checksum, newest_per_key
 from adledger.schemas import ADS, CAMPAIGN, LONG, METRIC_IN_ROUBLES, METRIC_SUM, METRICS, TAGS
 from adledger.settings import DEFAULTS, Settings
@@ -50,7 +52,16 @@ def normalize(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     If the rows have a ``raw_checksum``, the ads are meant to be stored. Each then gets the sum of
     its rows' checksums, and the ``fixed_rate`` that it was converted at.
     """
-    newest = newest_rows(feed_rows, summed=["raw_checksum"])
+    return _priced(newest_rows(feed_rows, summed=["raw_checksum"]), settings)
+
+
+def normalize_for_storing(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`normalize` with checksums, laid out so that writing it needs no further shuffle."""
+    newest = partial(newest_rows, summed=["raw_checksum"])
+    return _priced(reduced_by_date(with_checksum(feed_rows, settings), ADS.key, newest), settings)
+
+
+def _priced(newest: DataFrame, settings: Settings) -> DataFrame:
     ads = newest.withColumn("cost_rub", cost_in_roubles(settings))
     if "raw_checksum" in ads.columns:
         ads = ads.withColumn("fixed_rate", F.lit(float(settings.rub_per_usd)))

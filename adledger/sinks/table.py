@@ -120,7 +120,16 @@ class DatedTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the dates they fall on; other dates stay."""
-        self._write(self.arrange(rows))
+        self.write_arranged(self.arrange(rows))
+
+    def write_arranged(self, arranged: DataFrame) -> None:
+        """:meth:`replace_dates` for rows that have the schema and are grouped by date already."""
+        # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+        with session_options(arranged.sparkSession, spread), awaiting_tasks(self.spark):
+            arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
+                self.path, mode="overwrite", partitionBy=self.spec.date_column
+            )
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows as they are written: one file for a small date, many for a large one."""
@@ -131,8 +140,12 @@ class DatedTable:
         if vacated := dates & self.dates():
             vacated -= distinct_dates(rows, self.spec.date_column)
         self.replace_dates(rows)
+        self.clear(vacated)
+
+    def clear(self, dates: Dates) -> None:
+        """Leave some stored dates without a row."""
         nothing = small_frame(self.spark, [], self.spec.schema).drop(self.spec.date_column)
-        for day in vacated:
+        for day in dates:
             nothing.write.parquet(self._folder(day), mode="overwrite")
 
     def merge(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
@@ -174,7 +187,7 @@ class DatedTable:
         arranged, seen = self.arrange(rows), Observation()
         with files.staging_folder(self.spark, self.path) as folder, ExitStack() as undo:
             staged, outgoing = replace(self, path=folder), None
-            staged._write(arranged.observe(seen, *totals) if totals else arranged)
+            staged.write_arranged(arranged.observe(seen, *totals) if totals else arranged)
             dates, stored = staged.dates(), self.dates()
 
             def move(day: date | None, origin: DatedTable, goal: DatedTable) -> None:
@@ -193,14 +206,6 @@ class DatedTable:
             undo.pop_all()
         return seen.get if totals and dates else None
 
-    def _write(self, arranged: DataFrame) -> None:
-        # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-        with session_options(arranged.sparkSession, spread), awaiting_tasks(self.spark):
-            arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path, mode="overwrite", partitionBy=self.spec.date_column
-            )
-
     def _load(
         self, source: str, columns: StructType, dates: Collection[date | None] | None
     ) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from adledger import DataFolder
 from adledger.attribution.orders import with_last_paid_channel
 from adledger.models import ad_tags
-from adledger.operators import hot_keys
+from adledger.operators import by_date, hot_keys
 from adledger.operators.frames import conform, join_nulls_equal, small_frame
 from adledger.operators.hot_keys import look_up
 from adledger.operators.merge import replace_by_key, update_by_key
 from adledger.operators.ordering import in_even_pieces
+from adledger.plans.ads import newest_rows, normalize_for_storing
 from adledger.plans.queries import daily_mart
 from adledger.schemas import CAMPAIGN_RULES, LONG, ORDERS, TEXT, schema
 from adledger.session import session_options
@@ -165,3 +166,24 @@ def test_the_marts_sales_are_broadcast_once_they_have_been_measured(spark, small
         mart.explain()
     final = capsys.readouterr().out.partition("Initial Plan")[0]
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
+def test_ads_are_shuffled_and_sorted_once_on_their_way_to_storage(spark, small_dir, capsys):
+    ads = normalize_for_storing(DataFolder(spark, small_dir).feed_rows())
+    ads.sortWithinPartitions("date").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_a_hot_key_collapses_before_the_shuffle_by_date(orders, monkeypatch):
+    monkeypatch.setattr(by_date, "ROWS_PER_TASK", 1000)
+    day = F.when(F.col("order_date") < june(9), F.col("order_date")).alias("date")
+    rows = orders.select(day, "order_id", F.xxhash64("product_category").alias("row_id"))
+    given, keys = [], ["date", "order_id"]
+
+    def newest(part, names):
+        given.append(part)
+        return newest_rows(part, names)
+
+    assert bag(by_date.reduced_by_date(rows, keys, newest)) == bag(newest_rows(rows, keys))
+    assert given[0].count() < ROWS / 2 and collect_evenly_made(given[1])

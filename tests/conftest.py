@@ -31,6 +31,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs end before the optimizing compiler could pay for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Many tests compile the same plans, and none reads the descriptions kept of them.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, to expose any dependence on the zone.

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 
 # HTML elements by what they mean for the flow of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -18,14 +19,16 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header iframe menu nav noembed noframes noscript"
     " object script select style svg template textarea title video".split()
 )
+_NAMELESS = ("div", "td")
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "a": ("a",)}
 
 # Words in classes, ids and roles that mark page furniture, and those that mark an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " comment commentlist comments complementary consent contentinfo cookie cookies copyright"
+    " discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply respond share side sidebar"
+    " social sponsor sponsored subscribe topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -38,8 +41,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 
 # A container earns its own text in full and this share of what its children earn.
-_INHERITED_SHARE = 0.7
-_ARTICLE_BONUS, _NAMED_BONUS, _BURIED_PENALTY = 1.5, 1.25, 0.25
+_INHERITED_SHARE = 0.5
+_ARTICLE_BONUS, _TITLE_BONUS, _NAMED_BONUS, _BURIED_PENALTY = 1.5, 1.5, 1.25, 0.25
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -54,6 +57,8 @@ class Container:
     is_furniture: bool = False
     bonus: float = 1.0
     in_furniture: bool = False
+    has_title: bool = False
+    has_blocks: bool = False
     score: float = 0.0
     chars: int = 0
     heading_chars: int = 0
@@ -104,11 +109,14 @@ class Page(HTMLParser):
         return path
 
     def text(self, path: int) -> str:
-        """The text at a path, without furniture and without containers that hold only links."""
-        wanted: set[Container] = set()
+        """The text at a path, without furniture and without containers that hold only links.
+
+        Nameless boxes and cells share a path without being alike, so only their best one counts.
+        """
+        found = [c for c in self._containers if c.path == path and c.score and not c.is_furniture]
+        wanted = {max(found, key=_merit)} if found and found[0].step in _NAMELESS else set(found)
         for container in self._containers:
-            is_at_path = container.path == path and container.score > 0
-            if not container.is_furniture and (is_at_path or container.parent in wanted):
+            if container.parent in wanted and not container.is_furniture:
                 wanted.add(container)
         parts = (text for holder, text in self._texts if holder is None or holder in wanted)
         return " ".join("".join(parts).split())
@@ -118,17 +126,19 @@ class Page(HTMLParser):
             self._texts.append((None, " "))
             if tag != "br":
                 self._close("p")
+            self._open[-1][1].has_blocks = True
         if self._open[-1][0] in _ENDED_BY.get(tag, ()):
             self._close(self._open[-1][0])
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         container = self._open[-1][1]
         if tag in _HEADINGS:
-            tag = "h1"
             # An article's title counts even where it stands in a header of its own.
             in_own_header = container.tag == "header" and self._depths["article"]
             if in_own_header and not container.parent.heading_chars:
                 container = container.parent
+            container.has_title |= tag == "h1"
+            tag = "h1"
         if tag == "a":
             container.links += 1
         elif attrs or tag in _CONTAINERS or tag in _FURNITURE:
@@ -161,7 +171,7 @@ class Page(HTMLParser):
         """The container that an element opens, or its parent if it opens none."""
         classes, id_, role, style = (attrs.get(a) or "" for a in ("class", "id", "role", "style"))
         names = _LAYOUT_FLAG.sub("", f"{classes} {id_} {role}")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(names)}
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(style) is not None
         is_named = tag not in ("article", "main", "h1") and not words.isdisjoint(_FURNITURE_WORDS)
         is_furniture = tag in _FURNITURE or is_hidden or is_named or "comment" in words
@@ -187,7 +197,9 @@ class Page(HTMLParser):
                 child.is_furniture = True
             if not child.is_furniture:
                 parent = child.parent
-                parent.score += child.score * (1 if parent.tag == "article" else _INHERITED_SHARE)
+                is_paragraph = child.step == "div" and not child.has_blocks
+                is_part = is_paragraph or parent.tag == "article"
+                parent.score += child.score * (1 if is_part else _INHERITED_SHARE)
                 parent.chars += child.chars
                 parent.heading_chars += child.heading_chars
                 parent.link_chars += child.link_chars
@@ -198,4 +210,5 @@ def _merit(container: Container) -> float:
     """A wrapper may be misnamed, so what calls itself an article still has a chance inside one."""
     if container.is_furniture or (container.in_furniture and container.bonus == 1):
         return 0.0
-    return container.score * container.bonus * (_BURIED_PENALTY if container.in_furniture else 1)
+    merit = container.score * container.bonus * (_TITLE_BONUS if container.has_title else 1)
+    return merit * _BURIED_PENALTY if container.in_furniture else merit

@@ -44,6 +44,9 @@ def blog_page(number, article, replies):
         "<form><div class=has-sidebar><main><h1>Title</h1>{1}</main><aside>x</aside></div></form>",
         "<title>Tab</title><table><tr><td><a>Home</a><td><b>Title<br>{1}</table>",
         "<div class='k1 no-ads with_comments'><h3>Title</h3>{1}</div>{0}",
+        "<div>We use cookies</div><div><h1>Title</h1><p>{1}</div><div><p>A reply: {1}</div>",
+        "<div class=k1><div>Title</div><div>{1}</div></div><div class=k2>A longer closing line",
+        "<div class=k1><h1>Title</h1><p>{1}</div><div class=k2>" + "<div class=k3><p>{1}</div>" * 2,
         "Title {1}",
     ],
 )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adledger.llm import queries
 from adledger.llm.quality import (
-    DEFAULT_RULES,
     REPEATED_PASSAGES,
     TOO_SHORT,
     Rule,

@@ -1,11 +1,11 @@
 """The exact add-one unigram score of a text, as a yardstick for a language model's score.
 
-A vocabulary has no bound, so only its commonest tokens are broadcast. The others are looked up by
-a join, which sees few rows and, with the common tokens gone, no hot key from the training texts.
+A vocabulary has no bound, but at most n tokens can each make up an n-th of the training text. Only
+those are broadcast, so a corpus of any size sends about the same share of its tokens to the join
+that looks up the others. With the common tokens gone, that join has no hot key from training.
 """
 
 import math
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ def score_unigrams(
     training tokens, V of them distinct. Rows and other columns are treated as in ``score_texts``.
     """
     counts = model.token_counts()
-    is_common = F.col("count") >= _lowest_common_count(counts, max_broadcast_tokens)
+    is_common = F.col("count") * float(max_broadcast_tokens) >= model.smoothing.train_tokens
     common = counts.where(is_common).toArrow().sort_by("key")
     # A last entry that no token has lets every search land on some entry.
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -41,7 +41,8 @@ def score_unigrams(
     def tally(texts: pa.Array) -> pa.Array:
         known_keys, known_counts = shared.value
         tokens, (keys,), _ = Grams.of(texts, 1)
-        distinct, codes = np.unique(keys.view(np.int64), return_inverse=True)
+        coded = pa.array(keys.view(np.int64)).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         places = np.searchsorted(known_keys, distinct)
         logs = np.log10(known_counts[places] * (known_keys[places] == distinct) + 1)[codes]
         n_known = tokens.totals(logs > 0).astype(np.int64)
@@ -71,11 +72,3 @@ def score_unigrams(
         "base_score": near.logs + F.zeroifnull(far.logs) - near.n_tokens * log_total,
     }
     return rows.join(rare, number, "left").withColumns(results).drop(number, first, second)
-
-
-def _lowest_common_count(counts: DataFrame, max_tokens: int) -> int:
-    """The smallest power of two that at most ``max_tokens`` tokens reach."""
-    by_digits = counts.groupBy(F.length(F.bin("count")).alias("digits")).count().collect()
-    by_digits.sort(reverse=True)
-    reached = accumulate(tokens for _, tokens in by_digits)
-    return next((2**row.digits for row, n in zip(by_digits, reached) if n > max_tokens), 1)

@@ -22,6 +22,8 @@ def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[pa.Array]:
     stretch = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // length
     for start, stop in pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)), len(values)]):
         yield values[start:stop]
+        # Arrow keeps what it has freed to itself, where NumPy and Python cannot use it again.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(work: ArrayFunction, return_type: str) -> Callable[[Column], Column]:

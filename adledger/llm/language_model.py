@@ -23,10 +23,10 @@ from adledger.llm.ngrams import MAX_ORDER, Grams, Smoothing, is_unigram
 from adledger.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
-TEXT_BYTES_PER_SHARD = 12 * 2**20
+TEXT_BYTES_PER_SHARD = 6 * 2**20
 
-_TEXT_BYTES_PER_BLOCK = 6 * 2**20
-_UNMERGED_KEYS = 2**21
+_TEXT_BYTES_PER_BLOCK = 3 * 2**20
+_UNMERGED_KEYS = 2**20
 
 
 class LanguageModel(NamedTuple):

@@ -5,15 +5,17 @@ and how many have passed since the last of them. The chance of ordering in the n
 measured for each state, and the resulting Markov chain is solved exactly; see Pfeifer and
 Carraway, "Modeling Customer Relationships as Markov Chains" (2000).
 
-One model serves all customers. The more orders one has placed, the more their own spend per period
-counts against the usual one, so shared accounts and dealers need no rule of their own.
+One model serves all customers. The number of orders per period scales the hazard of ordering by a
+fitted power, and the more orders a customer has placed, the more their own spend counts against the
+usual one. So shared accounts and dealers need no rule of their own.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from adledger.customers.history import customer_days
 from adledger.functions.money import ratio
@@ -37,12 +39,13 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
         raise ValueError("without a discount, revenue that never ends has no finite value")
     periods = materialize(_active_periods(orders, as_of), "active-periods")
     chances = _return_chances(periods)
-    soon = _periods_within(chances, 90 // PERIOD_DAYS)
-    ever = _discounted_periods(chances, (1 + annual_discount) ** (-PERIOD_DAYS / 365))
+    discount = (1 + annual_discount) ** (-PERIOD_DAYS / 365)
+    soon = np.dstack([_periods_within(chain, 90 // PERIOD_DAYS) for chain in chances])
+    ever = np.dstack([_discounted_periods(chain, discount) for chain in chances])
     states = small_frame(
         orders.sparkSession,
-        ((*state, soon[state], ever[state]) for state in np.ndindex(chances.shape)),
-        schema(loyalty=INT, periods_ago=INT, soon=DOUBLE, ever=DOUBLE),
+        ((*state, soon[state], ever[state]) for state in np.ndindex(chances.shape[1:])),
+        schema(loyalty=INT, periods_ago=INT, soon=ArrayType(DOUBLE), ever=ArrayType(DOUBLE)),
     )
     # The geometric mean of the orders in a period is hardly moved by a few very busy accounts.
     per_order = ratio(F.sum("revenue"), F.sum("order_rows"))
@@ -60,8 +63,8 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
             "active_periods",
             F.col("periods_ago").alias("idle_periods"),
             "past_revenue",
-            (spend * F.col("soon")).alias("expected_revenue_90d"),
-            (spend * F.col("ever")).alias("lifetime_value"),
+            (spend * _at_own_pace("soon")).alias("expected_revenue_90d"),
+            (spend * _at_own_pace("ever")).alias("lifetime_value"),
         )
     )
 
@@ -84,7 +87,10 @@ def acquisition_ceilings(values: DataFrame, margin_percent: int = 30) -> DataFra
 
 
 def _active_periods(orders: DataFrame, as_of: date) -> DataFrame:
-    """One row per customer and period with orders: the history so far and the wait after it."""
+    """One row per customer and period with orders: the history so far and the wait after it.
+
+    ``pace`` is the binary logarithm of the orders per active period.
+    """
     periods_ago = F.floor(F.datediff(F.lit(as_of), "order_date") / PERIOD_DAYS).cast(INT)
     history = Window.partitionBy("customer_id").orderBy(F.desc("periods_ago"))
     return (
@@ -100,25 +106,46 @@ def _active_periods(orders: DataFrame, as_of: date) -> DataFrame:
             }
         )
         .withColumn("loyalty", F.col("active_periods") - 1)
+        .withColumn("pace", F.log2(ratio("past_orders", "active_periods")))
     )
 
 
+def _at_own_pace(values: str) -> Column:
+    """The chain is solved for each whole ``pace``; customers lie anywhere between those."""
+    whole = F.floor("pace").cast(INT)
+    lower, upper = F.get(values, whole), F.get(values, whole + 1)
+    return lower + (F.col("pace") - whole) * (upper - lower)
+
+
 def _return_chances(periods: DataFrame) -> np.ndarray:
-    """The chance of ordering in the next period, by loyalty and periods idle so far.
+    """The chance of ordering in the next period, by pace, loyalty and periods idle so far.
 
     This is a life table: a wait that is still open counts for as long as it has been watched. The
     last row and column lie beyond all that was seen, and stand for every state further on.
     """
     watched = F.coalesce("returned_after", "periods_ago")
     counts = (F.count("*"), F.count("returned_after"))
-    waits = periods.groupBy("loyalty", watched).agg(*counts).collect()
-    shape = [max((wait[axis] for wait in waits), default=0) + 2 for axis in (0, 1)]
+    waits = periods.groupBy(F.round("pace").cast(INT), "loyalty", watched).agg(*counts).collect()
+    shape = [max((wait[axis] for wait in waits), default=0) + 2 for axis in range(3)]
     waiting, returning = np.zeros(shape), np.zeros(shape)
-    for loyalty, length, begun, ended in waits:
-        waiting[loyalty, :length] += begun
-        returning[loyalty, length - 1] += ended
-    # A thinly observed wait leans on the wait before it, and a thin level on the level below it.
-    chances, below, before = np.zeros(shape), np.zeros(shape[1]), 0.0
+    for pace, loyalty, length, begun, ended in waits:
+        waiting[pace, loyalty, :length] += begun
+        returning[pace, loyalty, length - 1] += ended
+    overall = _smoothed_shares(returning.sum(axis=0), waiting.sum(axis=0))
+    paces = np.arange(shape[0]).reshape(-1, 1, 1)
+    usual_pace = (paces * waiting).sum() / max(waiting.sum(), 1)
+
+    def log_likelihood(chances: np.ndarray) -> float:
+        chances = chances.clip(1e-12, 1 - 1e-12)
+        return (returning * np.log(chances) + (waiting - returning) * np.log1p(-chances)).sum()
+
+    hazards = (2 ** (power * (paces - usual_pace)) for power in np.linspace(0, 1, 101))
+    return max((1 - (1 - overall) ** hazard for hazard in hazards), key=log_likelihood)
+
+
+def _smoothed_shares(returning: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+    """A thinly observed wait leans on the wait before it, and a thin level on the level below."""
+    chances, below, before = np.zeros_like(waiting), np.zeros_like(waiting[0]), 0.0
     for idle, (ended, begun) in enumerate(zip(returning.sum(axis=0), waiting.sum(axis=0))):
         below[idle] = before = (ended + before) / (begun + 1)
     for loyalty in range(len(chances)):

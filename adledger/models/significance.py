@@ -12,7 +12,7 @@ from adledger.functions.money import ratio
 from adledger.operators.groups import with_group_sums
 from adledger.plans.ads import ad_sums
 from adledger.schemas import AD_GROUP, DOUBLE, MART
-from adledger.scratch import materialize
+from adledger.scratch import materialize, materialize_only
 
 
 def compare_ad_groups(
@@ -28,7 +28,8 @@ def compare_ad_groups(
     where the Benjamini-Hochberg rule keeps such mistakes to ``false_discovery_rate`` of all
     verdicts given, and otherwise ``unclear``.
     """
-    scores = materialize(_scores(ads.where(falls_within("date", start, end))), "ad-group-scores")
+    ads = ads.where(falls_within("date", start, end))
+    scores = materialize_only(ads.sparkSession, lambda: _scores(ads), "ad-group-scores")
     score, bar = F.col("z_score"), _lowest_convincing_score(scores, false_discovery_rate)
     verdict = F.when(score >= bar, "better").when(score <= -bar, "worse").otherwise("unclear")
     return scores.withColumn("verdict", verdict)

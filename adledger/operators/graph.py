@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of links never grows, and a chain of n nodes takes about log n passes rather than n.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.groups import with_group_minimum
-from adledger.scratch import materialize
+from adledger.scratch import materialize, materialize_only
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,13 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     links = materialize(downward.distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = materialize_only(links.sparkSession, partial(_one_pass, links), "links")
     return links.withColumnRenamed("other", "root")
 
 
 # In all that follows, a stored link points from its larger ``node`` to its smaller ``other``.
 
 
+def _one_pass(links: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(links), "links"))
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 

@@ -1,11 +1,15 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger import files
 
+# The job property that names the folder for scratch tables while only a result is to be kept.
+_SCOPE = "adledger.scratch.scope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,7 +24,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{files.make_temporary_folder(spark, _shared_folder(spark))}/{label}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    return f"{files.make_temporary_folder(spark, parent)}/{label}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -29,7 +34,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives lost executors and gives the planner the true size, so that
     it broadcasts the result exactly when it is small enough.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, then free the scratch tables that it made."""
+    context, path = spark.sparkContext, scratch_path(spark, label)
+    outer = context.getLocalProperty(_SCOPE)
+    with files.staging_folder(spark, _shared_folder(spark)) as scope:
+        context.setLocalProperty(_SCOPE, scope)
+        try:
+            return _stored(build(), path)
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

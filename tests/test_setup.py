@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from adledger import Rule, Settings, files
-from adledger.scratch import materialize, scratch_path
+from adledger.scratch import materialize, materialize_only, scratch_path
 from adledger.session import awaiting_tasks, map_concurrently, session_options, size_shuffles
 
 
@@ -62,7 +62,8 @@ def test_concurrent_work_keeps_the_callers_job_properties(spark):
 
 
 def _session(master: str, options: dict, spark=None):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    unset = {"getCheckpointDir": lambda: None, "getLocalProperty": lambda _: None}
+    context = SimpleNamespace(master=master, **unset)
     jvm = {"_jvm": spark._jvm, "_jsc": spark._jsc} if spark else {}
     return SimpleNamespace(sparkContext=context, conf=options, **jvm)
 
@@ -84,6 +85,19 @@ def test_materialized_rows_are_read_from_files(spark):
     assert rows.count() == 5 and all("/numbers/" in file for file in rows.inputFiles())
 
 
+def test_scratch_tables_behind_a_kept_result_are_freed_and_no_others(spark):
+    earlier, steps = materialize(spark.range(3), "earlier"), []
+
+    def build():
+        steps.extend(map_concurrently(spark, lambda rows: materialize(rows, "step"), [earlier]))
+        return steps[0]
+
+    result = materialize_only(spark, build, "result")
+    later = materialize(result, "later")
+    assert not any(files.total_size(spark, file) for file in steps[0].inputFiles())
+    assert earlier.count() == result.count() == later.count() == 3
+
+
 def test_folder_listing_keeps_awkward_names(spark, tmp_path):
     folder, names = tmp_path / "a,b {c}", ["date=2025-06-01", ",", "x,y}", "Тепло 100%"]
     assert files.list_names(spark, str(folder)) == []

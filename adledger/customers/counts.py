@@ -7,6 +7,7 @@ from adledger.functions.dates import periods_of
 from adledger.functions.money import ratio
 from adledger.functions.tags import folded
 from adledger.operators.baskets import common_owners
+from adledger.operators.hot_keys import look_up
 from adledger.plans.ads import dated
 from adledger.schemas import DOUBLE
 from adledger.scratch import materialize
@@ -41,7 +42,7 @@ def cross_sell(orders: DataFrame) -> DataFrame:
     pairs = common_owners(holdings)
     for side in "ab":
         buyers = holdings.groupBy("item").count().toDF(f"item_{side}", f"customers_{side}")
-        pairs = pairs.join(buyers, f"item_{side}")
+        pairs = look_up(materialize(pairs, "category-pairs"), buyers, [f"item_{side}"], "inner")
     customers = holdings.select(F.count_distinct("owner")).scalar()
     by_chance = F.col("customers_a").cast(DOUBLE) * F.col("customers_b") / customers
     return pairs.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.money import ratio
-from adledger.operators.frames import join_nulls_equal
+from adledger.operators.hot_keys import look_up
 from adledger.schemas import AD_GROUP, CAMPAIGN, DOUBLE
 from adledger.scratch import materialize
 
@@ -19,7 +19,7 @@ def predict(ads: DataFrame, since: date, prior_conversions: float = 5.0) -> Data
     as ``prior_conversions`` conversions. A short record thus moves the rate little, and a new
     campaign or ad group inherits the level above it.
     """
-    clicked = ads.where(F.col("clicks") > 0)
+    clicked = ads.where(F.col("clicks") > 0).select("date", *AD_GROUP, "clicks", "conversions")
     records = materialize(
         clicked.where((F.col("date") < since) & F.isnotnull("conversions"))
         .groupBy(*AD_GROUP)
@@ -36,9 +36,9 @@ def predict(ads: DataFrame, since: date, prior_conversions: float = 5.0) -> Data
     expected = F.zeroifnull("past_clicks") * F.col("rate") + prior_conversions
     for level in (("source",), CAMPAIGN, AD_GROUP):
         rated = (
-            join_nulls_equal(rated, records.groupBy(*level).agg(*sums), level, "left")
+            look_up(materialize(rated, "rated-ads"), records.groupBy(*level).agg(*sums), level)
             .withColumn("rate", F.col("rate") * seen / expected)
             .drop("past_conversions", "past_clicks")
         )
     predicted = (F.col("clicks") * F.col("rate")).alias("predicted")
-    return rated.select("date", *AD_GROUP, "clicks", "conversions", predicted)
+    return rated.select(*clicked.columns, predicted)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.hot_keys import look_up
 from adledger.scratch import materialize
 
 # The expected number of items in one block of a basket.
@@ -20,7 +21,7 @@ def common_owners(holdings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     baskets = holdings.groupBy("owner").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     large = materialize(baskets.where(F.col("blocks") > 1), "large-baskets")
     blocks = (
-        holdings.join(large, "owner", "left")
+        look_up(holdings, large, ["owner"])
         .fillna({"blocks": 1})
         .groupBy("owner", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from adledger import files
-from adledger.functions.dates import falls_on
 from adledger.operators.frames import conform, small_frame
 from adledger.operators.merge import replace_by_key
 from adledger.schemas import DAY, LONG, TEXT, TableSpec, schema

@@ -8,6 +8,7 @@ that a stage calls describes; null and empty texts go no further than the first
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from adledger.llm.jaccard_join import drop_near_duplicates
 from adledger.llm.line_dedup import drop_common_lines
 from adledger.llm.pieces import encode_and_decode
 from adledger.llm.quality import keep_quality
-from adledger.scratch import materialize
+from adledger.scratch import materialize_only
 from adledger.session import start_session
 
 
@@ -69,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, storing each result under the checkpoint folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

@@ -7,7 +7,7 @@ which is exact because no piece reaches from one word into the next.
 import codecs
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from itertools import groupby
 
 import numpy as np
@@ -69,6 +69,27 @@ def _shared_codec(docs: DataFrame, model_file: str) -> Callable[[], "PieceCodec"
     return once_per_worker(docs.sparkSession, PieceCodec, model)
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Matches stretches that no piece reaches out of, each with the spaces before it.
+
+    Characters that share a piece belong to one family, such as the letters of a script. A word is
+    a run within one family, a character that stands alone, or spaces that lead to neither.
+    """
+    families: dict[str, frozenset[str]] = {}
+    for piece in (piece.lstrip(" ") for piece in pieces):
+        if len(piece) > 1 and not families.get(piece[0], frozenset()).issuperset(piece):
+            joined = frozenset(piece).union(*(families.get(char, ()) for char in piece))
+            families.update(dict.fromkeys(joined, joined))
+    alone = {piece for piece in pieces if len(piece) == 1} - {" ", *families}
+
+    def one_of(characters: Collection[str]) -> str:
+        return f"[{re.escape(''.join(sorted(characters)))}]"
+
+    words = [f"{one_of(family)}+" for family in dict.fromkeys(families.values())]
+    words += [one_of(alone)] if alone else []
+    return re.compile(f" *+(?:{'|'.join(words)})| +|.", re.DOTALL)
+
+
 class PieceCodec:
     """Turns Arrow arrays of texts into lists of ids and back."""
 
@@ -92,17 +113,16 @@ class PieceCodec:
         self._encoder = BacktrackingEncoder(ids, {p: model.get_score(i) for p, i in ids.items()})
         self._word_openers = {id_ for piece, id_ in ids.items() if piece[0] == " "}
         self._characters = {piece for piece in ids if len(piece) == 1}
-        known = re.escape("".join(sorted(self._characters - {" "})))
-        # A word with the spaces before it, spaces that lead nowhere, or one unknown character.
-        self._words = re.compile(f" *+[{known}]+| +|.", re.DOTALL)
-        self._memory = WordMemory(lambda words: map(self._encode_word, words))
+        self._words = _word_pattern(ids)
+        self._memory = WordMemory(self._encode_word)
         self._surface_array = pa.array(self._surfaces)
         self._is_silent = np.array([not surface for surface in self._surfaces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. As in SentencePiece, a text is read with a space before it."""
         spaced = (f" {text}".replace(_SPACE_MARK, " ") if text else "" for text in texts.tolist())
-        encoded = self._memory.reduce([self._words.findall(text) for text in spaced], b"".join)
+        words = map(self._words.findall, spaced)
+        encoded = (b"".join(map(self._memory.__getitem__, own)) for own in words)
         return list_array([np.frombuffer(ids, np.intc) for ids in encoded], np.int32)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:

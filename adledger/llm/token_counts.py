@@ -13,7 +13,7 @@ chunk covers it, so every text gets its exact count.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import takewhile
 from pathlib import Path
 
@@ -31,7 +31,6 @@ from adledger.scratch import materialize
 
 _WIDENING = 8
 _LOOKAHEAD_CHARS = 3
-_WORDS_PER_CALL = 10_000
 
 # A word with the Unicode white space before it. Python alone takes U+001C to U+001F for spaces.
 _SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
@@ -139,15 +138,12 @@ class _Counter:
             and not splitter.add_prefix_space
             and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
         )
-        self._memory = WordMemory(self._lengths)
+        self._memory = WordMemory(self._count_whole)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each of some texts of moderate length."""
-        texts = texts.fill_null("").to_pylist()
-        if not self._words_stand_alone:
-            return pa.array(self._lengths(texts), pa.int64())
-        split = [_SPACED_WORD.findall(text) for text in texts]
-        return pa.array(self._memory.reduce(split, sum), pa.int64())
+        count = self._count_by_words if self._words_stand_alone else self._count_whole
+        return pa.array(map(count, texts.fill_null("").to_pylist()), pa.int64())
 
     def describe(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
         """Each chunk's number of tokens, and its boundaries in the overlaps at either end."""
@@ -171,7 +167,9 @@ class _Counter:
         inside = range(self._margin, overlap - self._margin)
         return {place: token for place, token in places.items() if place in inside}
 
-    def _lengths(self, texts: list[str]) -> Iterator[int]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts[start : start + _WORDS_PER_CALL]
-            yield from map(len, self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+    def _count_by_words(self, text: str) -> int:
+        return sum(map(self._memory.__getitem__, _SPACED_WORD.findall(text)))
+
+    def _count_whole(self, text: str) -> int:
+        """Texts are encoded singly, since a batch would start a thread on every core."""
+        return len(self._tokenizer.encode(text, add_special_tokens=False))

@@ -1,27 +1,26 @@
 """Remembering how words encode, since most words of a text were met shortly before."""
 
-from collections.abc import Callable, Iterable
-from itertools import chain
-from typing import Any
+from collections.abc import Callable
 
 # An entry weighs its characters, plus this many for what Python needs to hold it.
 _ENTRY_WEIGHT = 50
-_MAX_WEIGHT = 45_000_000
+_MAX_WEIGHT = 40_000_000
 
 
-class WordMemory:
-    """A cache, bounded by its total size, around a function that encodes a list of words."""
+class WordMemory(dict):
+    """Each word's encoding, computed when it is first asked for.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        self._encode = encode
-        self._known: dict[str, Any] = {}
-        self._weight = 0
+    A full memory forgets its newer half, since the common words were among the first to be met.
+    """
 
-    def reduce(self, texts: list[list[str]], combine: Callable[[Iterable], Any]) -> list:
-        """For each text, given as its words, ``combine`` of their encodings."""
+    def __init__(self, encode: Callable[[str], object]):
+        super().__init__()
+        self._encode, self._weight = encode, 0
+
+    def __missing__(self, word: str) -> object:
         if self._weight > _MAX_WEIGHT:
-            self._known, self._weight = {}, 0
-        new = list(set(chain.from_iterable(texts)).difference(self._known))
-        self._known.update(zip(new, self._encode(new), strict=True))
-        self._weight += sum(map(len, new)) + _ENTRY_WEIGHT * len(new)
-        return [combine(map(self._known.__getitem__, words)) for words in texts]
+            while self._weight > _MAX_WEIGHT // 2:
+                self._weight -= len(self.popitem()[0]) + _ENTRY_WEIGHT
+        self._weight += len(word) + _ENTRY_WEIGHT
+        self[word] = encoding = self._encode(word)
+        return encoding

@@ -1,6 +1,7 @@
 """Counts that describe a text, as Spark expressions that are evaluated only where they are used."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from adledger.llm import columns
 from adledger.llm.columns import let
 
-REPEAT_WINDOW_WORDS = 8
+SYMBOLS = "#*$%&|<>"
+
+_SPANS = (1, 2, 4)
+REPEAT_WINDOW_WORDS = 2 * _SPANS[-1]
 
 
 class Measures:
@@ -35,8 +39,9 @@ def measured(text: Column, eager: Sequence[str], body: Callable[[Measures], Colu
     return let(columns.words(text), with_words)
 
 
-def _characters(text: Column, pattern: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+def _symbols(text: Column) -> Column:
+    """Literal replacements work on the bytes, where a pattern would have the text decoded."""
+    return F.octet_length(text) - F.octet_length(reduce(F.replace, map(F.lit, SYMBOLS), text))
 
 
 def _filled_lines(text: Column) -> Column:
@@ -48,13 +53,24 @@ def _repeats(values: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    n_windows = F.size(words) - REPEAT_WINDOW_WORDS + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), n_windows),
-        lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW_WORDS), " "),
-    )
-    covered = let(windows, lambda all_: F.when(_repeats(all_) > 0, _covered_words(all_)))
-    return F.coalesce(F.when(n_windows > 1, covered), F.lit(0))
+    def covered(windows: Column) -> Column:
+        return F.when(_repeats(windows) > 0, _covered_words(windows))
+
+    has_two_windows = F.size(words) > REPEAT_WINDOW_WORDS
+    return F.coalesce(F.when(has_two_windows, let(_window_hashes(words), covered)), F.lit(0))
+
+
+def _window_hashes(words: Column) -> Column:
+    """Each word is hashed once, and spans double up to a window. Two collide once in 2**57."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        def joined(first: Column, second: Column) -> Column:
+            return F.shiftleft(first, span).bitwiseXOR(second)
+
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, span + 1, F.size(own)), joined))
+
+    hashes = reduce(doubled, _SPANS, F.transform(words, lambda word: F.xxhash64(word)))
+    return F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW_WORDS + 1)
 
 
 def _covered_words(windows: Column) -> Column:
@@ -79,8 +95,8 @@ _MEASURES: dict[str, Callable[[Measures], Column]] = {
     "n_words": lambda of: F.size(of.words),
     "n_distinct_words": lambda of: F.size(F.array_distinct(of.words)),
     "word_chars": lambda of: F.length(F.array_join(of.words, "")),
-    "n_symbols": lambda of: _characters(of.text, "[#*$%&|<>]"),
-    "n_capitals": lambda of: _characters(of.text, r"\p{Lu}"),
+    "n_symbols": lambda of: _symbols(of.text),
+    "n_capitals": lambda of: F.regexp_count(of.text, F.lit(r"\p{Lu}")),
     "n_lines": lambda of: F.size(_filled_lines(of.text)),
     "n_dup_lines": lambda of: let(_filled_lines(of.text), _repeats),
     "n_repeat_words": lambda of: _words_in_repeated_windows(of.words),

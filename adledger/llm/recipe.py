@@ -13,10 +13,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 # The sources of each curated domain. Every other source is web text.
 CURATED_SOURCES = {
-    "reference": ("src10", "src11", "src12", "src13", "src14", "src15"),
+    "encyclopedias": ("src10", "src11", "src12", "src13", "src14", "src15"),
     "books": ("src16", "src17", "src18", "src19"),
 }
-DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "books": 0.2}
+DOMAIN_WEIGHTS = {"web": 0.5, "encyclopedias": 0.3, "books": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.16, "es": 0.16, "fr": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.04
 BUDGET_SHARE = 0.8

@@ -50,6 +50,16 @@ def test_first_load_takes_thirty_one_days(warehouse, landing, tmp_path):
     assert warehouse.table(YANDEX.table).dates() == set(days[1:3])
 
 
+def test_a_first_load_takes_few_jobs(spark, warehouse, small_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "first load")
+    try:
+        raise_failures(load_feeds(warehouse, DataFolder(spark, small_dir), june(30)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 3 <= len(context.statusTracker().getJobIdsForGroup("first load")) <= 6 * len(FEEDS)
+
+
 def test_second_load_starts_after_the_cursor_and_a_third_writes_nothing(
     warehouse, landing, tmp_path
 ):

@@ -7,13 +7,17 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.scratch import materialize
+from adledger.session import session_options
+
 Value = TypeVar("Value")
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 _SLICE_LENGTH = 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def slices(values: pa.Array, length: int = _SLICE_LENGTH) -> Iterator[pa.Array]:
@@ -48,6 +52,12 @@ def streaming_udf(work: ArrayFunction, return_type: str) -> Callable[[Column], C
     return F.arrow_udf(stream_slices, return_type).asNondeterministic()
 
 
+def materialize_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows whose Python workers need their memory for more than a large batch of texts."""
+    with session_options(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows, label)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., Value], *data) -> Callable[[], Value]:
     """Broadcast plain data of bounded size, and let each Python worker build from it only once.
 

@@ -16,7 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.batches import list_array, nested, sliced_udf, slices
+from adledger.llm.batches import (
+    list_array,
+    materialize_in_small_batches,
+    nested,
+    sliced_udf,
+    slices,
+)
 from adledger.llm.columns import numbers_below, or_empty, spare_name
 from adledger.llm.count_filter import build_shard, probe_levels, shard_of
 from adledger.llm.ngrams import MAX_ORDER, Grams, Smoothing, is_unigram
@@ -65,7 +71,7 @@ def train_language_model(
                 keys, counts = np.unique(Grams.of(texts, order).occurrences(), return_counts=True)
                 yield _by_shard(keys, shards, counts=counts)
 
-    parts = materialize(
+    parts = materialize_in_small_batches(
         docs.select("text")
         .mapInArrow(count_locally, "shard long, keys array<long>, counts array<long>")
         .groupBy("shard")

@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.batches import nested, sliced_udf, struct_array
+from adledger.llm.batches import materialize_in_small_batches, nested, sliced_udf, struct_array
 from adledger.llm.columns import spare_name
 from adledger.llm.language_model import LanguageModel
 from adledger.llm.ngrams import Grams
 from adledger.operators.hot_keys import look_up
-from adledger.scratch import materialize
 
 MAX_BROADCAST_TOKENS = 2_000_000
 
@@ -54,7 +53,7 @@ def score_unigrams(
     number, first, second = (spare_name(docs, stem) for stem in ("number", "common", "rare"))
     tallied = sliced_udf(tally, "n_tokens long, n_known long, logs double, others array<long>")
     added = {first: tallied("text"), number: F.monotonically_increasing_id()}
-    rows = materialize(docs.withColumns(added).drop("text"), "token-tallies")
+    rows = materialize_in_small_batches(docs.withColumns(added).drop("text"), "token-tallies")
 
     others = rows.select(F.col(number).alias("number"), F.explode(F.col(first).others).alias("key"))
     # Decimals add up to the same sum in any order.

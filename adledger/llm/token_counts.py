@@ -32,8 +32,10 @@ from adledger.scratch import materialize
 _WIDENING = 8
 _LOOKAHEAD_CHARS = 3
 
-# A word with the Unicode white space before it. Python alone takes U+001C to U+001F for spaces.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+# The byte-level pattern always ends a pre-token before white space, and between a letter and a
+# punctuation mark. Words are cut there. Python alone takes U+001C to U+001F for white space.
+_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\s.,;:!?]++(?<=[A-Za-z])|[\S\x1c-\x1f]+)|\s+")
+_WORD_BREAK = re.compile(r"\s|[A-Za-z][.,;:!?]")
 
 _BOUNDARIES = pa.map_(pa.int32(), pa.int64())
 _CHUNK = pa.struct({"n_tokens": pa.int64(), "head": _BOUNDARIES, "tail": _BOUNDARIES})
@@ -130,13 +132,13 @@ class _Counter:
         added = tokenizer.get_added_tokens_decoder().values()
         self._margin = max((len(token.content) for token in added), default=0) + _LOOKAHEAD_CHARS
         splitter = tokenizer.pre_tokenizer
-        # The byte-level pattern always ends a pre-token where white space follows anything else.
         self._words_stand_alone = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
+            and not any(token.rstrip or token.single_word for token in added)
+            and not any(_WORD_BREAK.search(token.content) for token in added)
         )
         self._memory = WordMemory(self._count_whole)
 

@@ -16,7 +16,7 @@ SPACES = [char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()
 PARTS = [
     *SPACES,
     *("<|endoftext|>", "<|endof", "'s", "'ll", "'", "   ", " ", " ", "\n\n", "the", "ing", "12"),
-    *("...", "é", "😀", "日本", "\u180e", "\u200b", "\ufeff", "aaaaaaaaaaaa"),
+    *("...", "a,", "!", "?b", "é", "😀", "日本", "\u180e", "\u200b", "\ufeff", "aaaaaaaaaaaa"),
 ]
 
 

@@ -4,6 +4,7 @@
 | ----------------- | -------------------------------------------------------------------- |
 | `html_extraction` | Takes the article out of web pages, by the paths that a host favours |
 | `quality`         | Rejects junk with a cascade of rules, the most profitable first      |
+| `abusive_stems`   | Learns from labelled documents the words that one such rule blocks   |
 | `line_dedup`      | Drops lines that many documents share, batch by batch                |
 | `jaccard_join`    | Finds near duplicates exactly, from their word shingles              |
 | `language_model`  | Scores texts with n-gram counts held in a Bloom filter               |

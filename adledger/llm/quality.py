@@ -5,12 +5,14 @@ rejections per cost, and a document leaves the cascade at the first one that rej
 decides only that order: every document is judged, and any order gives the same verdicts.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.llm.abusive_stems import WORD_END
 from adledger.llm.columns import let, with_fields
 from adledger.llm.text_measures import Measures, measured
 
@@ -48,6 +50,21 @@ def blocked_words(name: str, blocked: Sequence[str], words_per_hit: int = 500) -
     return Rule(name, rejects)
 
 
+def blocked_stems(name: str, stems: Sequence[str], words_per_hit: int = 300) -> Rule:
+    """Reject texts in which two or more words, and over one per so many, begin with some stems.
+
+    Stems are in lower case, and one that ends in ``WORD_END`` matches only as a whole word.
+    """
+    choices = "|".join(map(re.escape, stems)).replace(re.escape(WORD_END), r"(?!\p{L})")
+    pattern = rf"(?<!\p{{L}})(?:{choices or '(?!)'})"
+
+    def rejects(of: Measures) -> Column:
+        hits = F.regexp_count(F.lower(of.text), F.lit(pattern))
+        return hits > F.greatest(F.lit(1), of["n_words"] / words_per_hit)
+
+    return Rule(name, rejects)
+
+
 TOO_SHORT = Rule("too_short", lambda of: of["n_words"] < 20)
 REPEATED_PASSAGES = Rule(
     "repeated_passages", lambda of: 100 * of["n_repeat_words"] > 30 * of["n_words"]

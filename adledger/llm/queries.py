@@ -50,7 +50,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone condemn it, and the cascade's verdict."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge_quality(_texts(spark, data_dir), report=counts)
+    rules = recipe.corpus_rules(spark, data_dir)
+    judged = quality.judge_quality(_texts(spark, data_dir), rules, report=counts)
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_PASSAGES.rejects(judged)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 

@@ -1,12 +1,15 @@
-"""The choices that turn the operators into one particular corpus: its mixture and tokenizers."""
+"""The choices that turn the operators into a particular corpus: rules, mixture and tokenizers."""
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger import files
+from adledger.llm.abusive_stems import learn_stems
 from adledger.llm.columns import spare_name
 from adledger.llm.mixing import Level, Mixture, mix_sources
+from adledger.llm.quality import DEFAULT_RULES, Rule, blocked_stems
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -27,6 +30,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def corpus_rules(spark: SparkSession, data_dir: str) -> tuple[Rule, ...]:
+    """The default quality rules and, if a folder has ``labels``, one against the abuse in them."""
+    labels = f"{data_dir}/labels.parquet"
+    if not files.list_names(spark, labels):
+        return DEFAULT_RULES
+    read = spark.read.parquet
+    stems = learn_stems(read(f"{data_dir}/documents.parquet"), read(labels))
+    return (*DEFAULT_RULES, blocked_stems("learned_abuse", stems))
+
+
 def mix_corpus(docs: DataFrame, tokens: Column, seed: int = 0) -> DataFrame:
     """``mix_sources`` by domain, then ``lang``, then ``source``; sources weigh the same."""
     curated = (F.when(F.col("source").isin(*of), name) for name, of in CURATED_SOURCES.items())

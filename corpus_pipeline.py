@@ -24,8 +24,8 @@ from adledger.session import start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
-    return keep_quality(docs)
+    """Drop the documents that a quality rule rejects. The folder's labels teach what abuse is."""
+    return keep_quality(docs, recipe.corpus_rules(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,32 +1,43 @@
 """Exact numbers of customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions.dates import periods_of
 from adledger.functions.money import ratio
 from adledger.functions.tags import folded
 from adledger.operators.baskets import common_owners
+from adledger.operators.by_owner import reduced_by_owner
 from adledger.operators.hot_keys import look_up
 from adledger.plans.ads import dated
-from adledger.schemas import DOUBLE
+from adledger.schemas import DOUBLE, LONG
 from adledger.scratch import materialize
 
 
 def customers_per_period(orders: DataFrame) -> DataFrame:
-    """Customers and orders per channel for each day, week and month, and over ``all`` time."""
-    period = ("grain", "period_start", "utm_source")
+    """Customers and orders per channel for each day, week and month, and over ``all`` time.
+
+    A customer counts on the first of their days in a period, so no period keeps a set of customers.
+    """
+    buyer = ("utm_source", "customer_id")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*buyer, "order_date").agg(F.sum("orders").alias("orders"))
+
+    counted = dated(orders, "order_date").select(
+        *buyer, "order_date", F.col("order_id").isNotNull().cast(LONG).alias("orders")
+    )
+    previous = F.lag("order_date").over(Window.partitionBy(*buyer).orderBy("order_date"))
+    is_first = F.isnull("previous") | (F.col("previous") < F.col("period_start"))
     return (
-        dated(orders, "order_date")
-        .groupBy("utm_source", "customer_id", "order_date")
-        .agg(F.count("order_id").alias("orders"))
-        # With a customer's days together, the four copies of each are merged without a shuffle.
-        .repartition("utm_source", "customer_id")
+        reduced_by_owner(counted, buyer, per_day)
+        .withColumn("previous", previous)
         .select("*", F.inline(periods_of("order_date", ["day", "week", "month", "all"])))
-        .groupBy(*period, "customer_id")
-        .agg(F.sum("orders").alias("orders"))
-        .groupBy(*period)
-        .agg(F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"))
+        .groupBy("grain", "period_start", "utm_source")
+        .agg(
+            F.count(F.when(is_first, F.col("customer_id"))).alias("customers"),
+            F.sum("orders").alias("orders"),
+        )
     )
 
 

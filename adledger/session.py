@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers for working inside one."""
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,6 +20,9 @@ _BYTES_PER_PARTITION = 64 * 2**20
 # Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
 _MAX_PARTITIONS = 100_000
 
+# So many rows fit in a task's memory even when it sorts and aggregates them several times over.
+ROWS_PER_TASK = 250_000
+
 
 def start_session(
     name: str = "adledger", options: Mapping[str, str] | None = None
@@ -47,6 +51,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(option, str(min(needed, _MAX_PARTITIONS)))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks are to share some number of rows: no fewer than there are cores."""
+    return max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options for the length of a block, then put back what was there.

@@ -1,34 +1,57 @@
 """Reducing rows to one per key and laying them out for a dated table, in the same shuffle."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 2_000_000
+from adledger.session import ROWS_PER_TASK, tasks_for
 
-# Reduces rows to one per key. Applying it to its own results must change nothing.
+# Reduces the rows of each key, whatever the rows of other keys are.
 Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def reduced_by_date(rows: DataFrame, keys: Sequence[str], reduce: Reduce) -> DataFrame:
-    """``reduce(rows, keys)``, with each ``date`` in as few tasks as its size allows, and sorted.
+    """``reduce(rows, keys)``, with each ``date`` in as few tasks as its size allows.
 
-    A plain aggregate sorts on both sides of its shuffle, and a writer then shuffles and sorts once
-    more. Here large dates are cut into pieces by key, and rows are shuffled and sorted only once.
-    Just the pieces that a hot key overfills are reduced before the shuffle as well.
+    A plain aggregate shuffles by key, and a writer then shuffles once more by date. Here small
+    dates are packed together and large ones cut by key, into even pieces that fit in a task's
+    memory, and rows are shuffled only once. Just the pieces that a hot key overfills are reduced
+    the plain way, in which copies collapse before the shuffle.
     """
     day = F.coalesce(F.unix_date("date"), F.lit(-(2**31)))
-    large = rows.groupBy(day).count().where(F.col("count") > ROWS_PER_TASK).collect()
-    pieces = F.map_from_arrays(
-        F.lit([number for number, _ in large]).cast("array<int>"),
-        F.lit([math.ceil(size / ROWS_PER_TASK) for _, size in large]).cast("array<int>"),
-    )
-    piece = F.xxhash64(day, F.pmod(F.hash(*keys), F.try_element_at(pieces, day)))
-    rows, keys = rows.withColumn("_piece", piece), list(dict.fromkeys(["date", "_piece", *keys]))
-    if large:
-        overfull = rows.groupBy("_piece").count().where(F.col("count") > 2 * ROWS_PER_TASK)
-        is_hot = F.col("_piece").isin([number for number, _ in overfull.collect()])
-        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot), keys))
-    return reduce(rows.repartition("date", "_piece"), keys).drop("_piece")
+    sizes = dict(rows.groupBy(day).count().collect())
+    tasks = tasks_for(rows.sparkSession, sum(sizes.values()), ROWS_PER_TASK)
+    rows = rows.withColumn("_piece", _piece(day, keys, sizes, tasks))
+    keys = list(dict.fromkeys(["date", "_piece", *keys]))
+
+    def reduced(part: DataFrame) -> DataFrame:
+        return reduce(part.repartitionById(tasks, "_piece"), keys).drop("_piece")
+
+    if any(size > ROWS_PER_TASK for size in sizes.values()):
+        pieces = rows.groupBy("_piece").count()
+        # Besides its own small dates, a piece may hold part of a large date at either end.
+        if overfull := pieces.where(F.col("count") > 3 * ROWS_PER_TASK).collect():
+            is_hot = F.col("_piece").isin([number for number, _ in overfull])
+            hot = reduce(rows.where(is_hot), keys).drop("_piece")
+            return reduced(rows.where(~is_hot)).unionByName(hot.hint("rebalance", "date"))
+    return reduced(rows)
+
+
+def _piece(day: Column, keys: Sequence[str], sizes: Mapping[int, int], tasks: int) -> Column:
+    """A row's piece, when days of the given ``sizes`` are laid end to end across the tasks."""
+    total, before, starts, lengths = sum(sizes.values()), 0, {}, {}
+    for number, size in sorted(sizes.items()):
+        starts[number] = before * tasks // total
+        before += size
+        if size > ROWS_PER_TASK:
+            lengths[number] = math.ceil(size / ROWS_PER_TASK)
+    within_day = F.pmod(F.hash(*keys), _entry(lengths, day))
+    return F.coalesce(_entry(starts, day), F.lit(0)) + F.coalesce(within_day, F.lit(0))
+
+
+def _entry(numbers: Mapping[int, int], key: Column) -> Column:
+    # As text, the map reaches Spark in one call rather than in several for each entry.
+    entries = ", ".join(f"{name}, {number}" for name, number in numbers.items())
+    return F.try_element_at(F.expr(f"map({entries})").cast("map<int, int>"), key)

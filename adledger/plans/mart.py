@@ -1,10 +1,13 @@
 """Spend beside the revenue that its tags match."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.money import round_money
-from adledger.operators.frames import conform, join_nulls_equal
+from adledger.operators.by_date import reduced_by_date
+from adledger.operators.frames import any_null, conform, join_nulls_equal
 from adledger.plans.ads import ad_sums
 from adledger.plans.sales import MATCH_KEY, TAG_PAIR
 from adledger.schemas import MART
@@ -12,7 +15,7 @@ from adledger.schemas import MART
 SALES_MEASURES = ("orders", "revenue", "customers")
 
 
-def build_mart(ads: DataFrame, sales: DataFrame) -> DataFrame:
+def build_mart(ads: DataFrame, sales: DataFrame, keys: Sequence[str] = MART.key) -> DataFrame:
     """Traffic, spend and matching sales per date, source and campaign.
 
     Both sides are summed to one row per tag pair before they meet, so several ad groups or
@@ -20,12 +23,23 @@ def build_mart(ads: DataFrame, sales: DataFrame) -> DataFrame:
     without sales keep nulls, and sales without an ad that day do not appear.
 
     A popular tag skews the join key, but the sales side has only one row per date, paid channel
-    and rule tag. Adaptive execution broadcasts it once it has measured that.
+    and rule tag, however many orders there are. It is therefore broadcast.
+
+    ``keys`` may add columns that the mart's key determines, such as those the ads are laid out by.
     """
-    spent = ads.groupBy(*MART.key, *TAG_PAIR).agg(*ad_sums())
-    earned = sales.groupBy(*MATCH_KEY).agg(*_sales_sums())
-    matched = spent.join(earned, list(MATCH_KEY), "left")
-    return _as_mart(matched.groupBy(*MART.key).agg(*ad_sums(), *_sales_sums()))
+    spent = ads.groupBy(*keys, *TAG_PAIR).agg(*ad_sums())
+    earned = sales.where(~any_null(MATCH_KEY)).groupBy(*MATCH_KEY).agg(*_sales_sums())
+    matched = spent.join(F.broadcast(earned), list(MATCH_KEY), "left")
+    return _as_mart(matched.groupBy(*keys).agg(*ad_sums(), *_sales_sums()))
+
+
+def mart_for_storing(ads: DataFrame, sales: DataFrame) -> DataFrame:
+    """:func:`build_mart` in one shuffle of the ads, which also lays the result out for writing."""
+    # Sales carry only the few tags of the rules. An ad's other tags need not be shuffled with it.
+    sold = sales.select("utm_campaign").dropna().distinct().collect()
+    may_match = F.col("utm_campaign").isin([tag for (tag,) in sold])
+    ads = ads.withColumns({name: F.when(may_match, F.col(name)) for name in TAG_PAIR})
+    return reduced_by_date(ads, MART.key, lambda part, keys: build_mart(part, sales, keys))
 
 
 def ads_with_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import BinaryType, StructType, TimestampType
@@ -58,6 +59,11 @@ class DatedTable:
     spark: SparkSession
     path: str
     spec: TableSpec
+    arranges: bool = True
+
+    def as_arranged(self) -> Self:
+        """The same table, for writing rows that are grouped by date already and need no shuffle."""
+        return replace(self, arranges=False)
 
     def create(self) -> None:
         """Create the table if it is absent; existing rows stay."""
@@ -125,14 +131,17 @@ class DatedTable:
         """:meth:`replace_dates` for rows that have the schema and are grouped by date already."""
         # Small dates still cost a file each, so they are not packed into fewer tasks than cores.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+        # Names seldom repeat within a date, so Parquet's dictionaries leave the work to the codec.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
         with session_options(arranged.sparkSession, spread), awaiting_tasks(self.spark):
             arranged.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path, mode="overwrite", partitionBy=self.spec.date_column
+                self.path, mode="overwrite", partitionBy=self.spec.date_column, compression=codec
             )
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows as they are written: one file for a small date, many for a large one."""
-        return conform(rows, self.spec.schema).hint("rebalance", self.spec.date_column)
+        rows = conform(rows, self.spec.schema)
+        return rows.hint("rebalance", self.spec.date_column) if self.arranges else rows
 
     def rewrite(self, dates: Dates, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those on which none falls."""

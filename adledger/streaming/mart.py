@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adledger.functions.tags import attributed_tag
+from adledger.operators.by_date import reduced_by_date
 from adledger.operators.frames import union_all
 from adledger.plans.ads import cost_in_roubles, newest_rows
-from adledger.plans.mart import build_mart
+from adledger.plans.mart import mart_for_storing
 from adledger.schemas import ADS, LONG, MART, ORDERS
 from adledger.settings import DEFAULTS, Settings
 from adledger.streaming import batches
@@ -36,17 +38,19 @@ def follow_mart(
     """
     ads, by_customer = warehouse.table(LIVE_MART_ADS), warehouse.table(LIVE_MART_SALES)
     is_ad = F.col("source").isNotNull()
+    # An order that the rules give no tag matches no ad, now or later, so it needs no running total.
+    has_tag = attributed_tag(settings).isNotNull()
 
     def apply(batch: DataFrame, batch_number: int) -> None:
         new_ads = batch.where(is_ad).withColumn("cost_rub", cost_in_roubles(settings))
-        new_orders = batch.where(~is_ad).select(ORDERS.columns)
-        dates = ads.merge(new_ads.select(LIVE_MART_ADS.columns), _keep_newest)
+        new_orders = batch.where(~is_ad & has_tag).select(ORDERS.columns)
+        dates = ads.as_arranged().merge(new_ads.select(LIVE_MART_ADS.columns), _keep_newest)
         dates |= add_orders(by_customer, new_orders, batch_number, settings)
-        mart = build_mart(ads.read(dates), sales_of(by_customer.read(dates)))
-        warehouse.table(LIVE_MART).replace_dates(mart)
+        mart = mart_for_storing(ads.read(dates), sales_of(by_customer.read(dates)))
+        warehouse.table(LIVE_MART).as_arranged().replace_dates(mart)
 
     return batches.start(union_all([feed_rows, orders]), warehouse, LIVE_MART.name, apply, every)
 
 
 def _keep_newest(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return newest_rows(stored.unionByName(rows), keys)
+    return reduced_by_date(stored.unionByName(rows), keys, newest_rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adledger.operators.by_date import reduced_by_date
 from adledger.plans.sales import tagged
 from adledger.schemas import DAY, LONG, MONEY_SUM, SALES, TAGS, TEXT, TableSpec, schema
 from adledger.settings import DEFAULTS, Settings
@@ -54,7 +55,7 @@ def add_orders(
         F.col("order_id").isNotNull().cast(LONG).alias("orders"),
         F.col("order_amount_rub").alias("revenue"),
     )
-    return by_customer.merge(amounts, partial(_add_amounts, batch_number))
+    return by_customer.as_arranged().merge(amounts, partial(_add_amounts, batch_number))
 
 
 def sales_of(by_customer: DataFrame) -> DataFrame:
@@ -70,4 +71,5 @@ def _add_amounts(
     batch_number: int, stored: DataFrame, amounts: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     totals = batches.totals_once(["orders", "revenue"], batch_number)
-    return batches.stack(stored, amounts, batch_number).groupBy(*keys).agg(*totals)
+    stacked = batches.stack(stored, amounts, batch_number)
+    return reduced_by_date(stacked, keys, lambda part, names: part.groupBy(*names).agg(*totals))

@@ -2,15 +2,22 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from adledger import DataFolder
 from adledger.customers.counts import customers_per_period
-from adledger.operators import by_owner
-from adledger.schemas import ORDERS
-from tests.building import frame, june, order
-from tests.comparing import assert_rows
+from adledger.feeds import GOOGLE
+from adledger.operators import by_date, by_owner
+from adledger.plans.mart import build_mart, mart_for_storing
+from adledger.plans.sales import daily_sales
+from adledger.schemas import ADS, ORDERS, RAW_TABLES
+from adledger.streaming import mart
+from adledger.streaming.batches import wait_for
+from tests.building import ad, feed_row, frame, june, land, order
+from tests.comparing import assert_rows, bag
 
 
 def shuffles(rows: DataFrame) -> list[str]:
@@ -18,6 +25,24 @@ def shuffles(rows: DataFrame) -> list[str]:
     return re.findall(r"\bExchange (.*)", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def of_ads(found: list[str]) -> list[str]:
+    """Those of some shuffles that move ads or campaigns, rather than sales."""
+    return [shuffle for shuffle in found if re.search(r"\b(campaign|_piece)#|REBALANCE", shuffle)]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The shuffles behind the latest write of each table, by the table's name."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, *arguments, **options):
+        found[Path(path).stem] = shuffles(writer._df)
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return found
+
+
 @pytest.fixture
 def many_orders(spark, monkeypatch):
     """Orders for 30 tasks: on each of three days, 400 customers' and 100 of a shared account."""
@@ -38,3 +63,27 @@ def test_customers_are_counted_by_as_many_tasks_as_the_orders_need(many_orders):
     weeks = [("week", date(2025, 5, 26), 401, 500), ("week", june(2), 401, 1000)]
     longer = [("month", june(1), 401, 1500), ("all", None, 401, 1500)]
     assert_rows(counts.drop("utm_source"), days + weeks + longer)
+
+
+def test_the_live_mart_shuffles_once_for_each_table(spark, warehouse, tmp_path, written):
+    arrived = {GOOGLE.table: [feed_row(GOOGLE, 1, june(1))], ORDERS: [order("1", june(1))]}
+    for spec in RAW_TABLES:
+        land(tmp_path, spec, arrived.get(spec, []))
+    landing = DataFolder(spark, str(tmp_path))
+    wait_for([mart.follow_mart(landing.follow_feeds(), landing.follow(ORDERS), warehouse)])
+    assert_rows(warehouse.table(mart.LIVE_MART).read().select("clicks", "revenue"), [(10, 100)])
+    assert len(written[mart.LIVE_MART_ADS.name]) == len(written[mart.LIVE_MART_SALES.name]) == 1
+    assert len(of_ads(written[mart.LIVE_MART.name])) == 1
+
+
+def test_a_mart_cut_into_pieces_equals_the_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(by_date, "ROWS_PER_TASK", 10)
+    tags = ["brand_solar", "brand_heating", "promo", None]
+    rows = [
+        ad(day, campaign=str(n % campaigns), ad_group=str(n), utm_campaign=tags[n % 4])
+        for day, campaigns in {june(1): 1, june(2): 25, None: 7}.items()
+        for n in range(50)
+    ]
+    sold = [order("1", june(1)), order("2", june(2), product_category="Heating"), order("3", None)]
+    ads, sales = frame(spark, ADS, rows), daily_sales(frame(spark, ORDERS, sold))
+    assert bag(mart_for_storing(ads, sales)) == bag(build_mart(ads, sales))

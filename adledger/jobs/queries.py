@@ -20,8 +20,8 @@ from adledger.jobs.repair import repair
 from adledger.jobs.replay import replay_loads
 from adledger.operators.frames import join_nulls_equal, union_all
 from adledger.operators.hot_keys import look_up
-from adledger.plans.ads import newest_rows, normalize
-from adledger.plans.mart import build_mart
+from adledger.plans.ads import newest_rows
+from adledger.plans.mart import mart_of_feeds
 from adledger.plans.sales import daily_sales
 from adledger.schemas import (
     ADS,
@@ -254,7 +254,7 @@ def export_dashboard_model(
     star = dashboard.Dashboard(spark, scratch_path(spark, "dashboard"))
 
     def publish(feed_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
-        mart = build_mart(normalize(feed_rows, settings), daily_sales(order_rows, settings))
+        mart = mart_of_feeds(feed_rows, daily_sales(order_rows, settings), settings)
         star.publish(materialize(mart, "mart"))
         return materialize(star.read(dashboard.CAMPAIGNS), "campaigns")
 

@@ -46,13 +46,17 @@ def with_checksum(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return feed_rows.withColumn("raw_checksum", checksum(*inputs))
 
 
-def normalize(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def normalize(
+    feed_rows: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ADS.key
+) -> DataFrame:
     """One row per date, campaign, ad group and source, with its cost in roubles.
 
     If the rows have a ``raw_checksum``, the ads are meant to be stored. Each then gets the sum of
     its rows' checksums, and the ``fixed_rate`` that it was converted at.
+
+    ``keys`` may add columns that an ad's key determines, and those are kept.
     """
-    return _priced(newest_rows(feed_rows, summed=["raw_checksum"]), settings)
+    return _priced(newest_rows(feed_rows, keys, summed=["raw_checksum"]), settings, keys)
 
 
 def normalize_for_storing(feed_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,11 +65,12 @@ def normalize_for_storing(feed_rows: DataFrame, settings: Settings = DEFAULTS) -
     return _priced(reduced_by_date(with_checksum(feed_rows, settings), ADS.key, newest), settings)
 
 
-def _priced(newest: DataFrame, settings: Settings) -> DataFrame:
+def _priced(newest: DataFrame, settings: Settings, keys: Sequence[str] = ADS.key) -> DataFrame:
     ads = newest.withColumn("cost_rub", cost_in_roubles(settings))
     if "raw_checksum" in ads.columns:
         ads = ads.withColumn("fixed_rate", F.lit(float(settings.rub_per_usd)))
-    return ads.select([name for name in ADS.columns if name in ads.columns])
+    wanted = dict.fromkeys([*ADS.columns, *keys])
+    return ads.select([name for name in wanted if name in ads.columns])
 
 
 def ad_sums(*measures: str) -> list[Column]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from adledger.functions.money import round_money
 from adledger.operators.by_date import reduced_by_date
 from adledger.operators.frames import any_null, conform, join_nulls_equal
-from adledger.plans.ads import ad_sums
+from adledger.plans.ads import ad_sums, normalize
 from adledger.plans.sales import MATCH_KEY, TAG_PAIR
 from adledger.schemas import MART
+from adledger.settings import DEFAULTS, Settings
 
 SALES_MEASURES = ("orders", "revenue", "customers")
 
@@ -42,6 +43,17 @@ def mart_for_storing(ads: DataFrame, sales: DataFrame) -> DataFrame:
     return reduced_by_date(ads, MART.key, lambda part, keys: build_mart(part, sales, keys))
 
 
+def mart_of_feeds(
+    feed_rows: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """:func:`build_mart` from raw ad rows, which one shuffle serves to normalize and to sum."""
+
+    def campaign_rows(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return build_mart(normalize(part, settings, [*keys, "ad_group"]), sales, keys)
+
+    return reduced_by_date(feed_rows, MART.key, campaign_rows)
+
+
 def ads_with_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:
     """Each ad beside every sales row that it matches, one per ``sales_medium``, or beside nulls."""
     return ads.join(sales.withColumnRenamed("utm_medium", "sales_medium"), list(MATCH_KEY), "left")

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from adledger import DataFolder
 from adledger.customers.counts import customers_per_period
 from adledger.feeds import GOOGLE
+from adledger.jobs.queries import export_dashboard_model
 from adledger.operators import by_date, by_owner
 from adledger.plans.mart import build_mart, mart_for_storing
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, ORDERS, RAW_TABLES
 from adledger.streaming import mart
 from adledger.streaming.batches import wait_for
-from tests.building import ad, feed_row, frame, june, land, order
+from tests.building import ad, feed_row, frame, june, land, order, write_folder
 from tests.comparing import assert_rows, bag
 
 
@@ -87,3 +88,11 @@ def test_a_mart_cut_into_pieces_equals_the_plain_one(spark, monkeypatch):
     sold = [order("1", june(1)), order("2", june(2), product_category="Heating"), order("3", None)]
     ads, sales = frame(spark, ADS, rows), daily_sales(frame(spark, ORDERS, sold))
     assert bag(mart_for_storing(ads, sales)) == bag(build_mart(ads, sales))
+
+
+def test_the_dashboards_mart_takes_one_shuffle_of_the_raw_ads(spark, tmp_path, written):
+    rows = [feed_row(GOOGLE, n, june(1), ad_group=name, clicks=n) for n, name in enumerate("BAAB")]
+    folder = write_folder(tmp_path, {GOOGLE.table: rows, ORDERS: [order("1", june(1))]})
+    campaigns = export_dashboard_model(spark, folder)
+    assert_rows(campaigns.select("fact_rows", "clicks", "cost_rub", "revenue"), [(1, 5, 180, 100)])
+    assert len(of_ads(written["mart"])) == 1

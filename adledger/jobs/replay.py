@@ -1,9 +1,12 @@
 """Replaying the history of loads into the normalized ads, with an account of every row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.functions.money import sum_or_zero
+from adledger.operators.by_date import reduced_by_date
 from adledger.operators.frames import cached, small_frame
 from adledger.plans.ads import cost_in_roubles
 from adledger.schemas import ADS, DAY, LONG, METRIC_SUM, TEXT, schema
@@ -29,9 +32,11 @@ def replay_loads(
     tells what became of the rows offered; what was inserted is how much the stored table grew.
     """
     table, quarter = warehouse.table(ADS), F.trunc(F.col("loaded_at").cast(DAY), "quarter")
+    offered_keys = feed_rows.select(quarter.alias("quarter"), *ADS.key)
     offers = (
-        feed_rows.groupBy(quarter.alias("quarter"), "source")
-        .agg(F.count("*"), F.count_distinct(F.struct(*ADS.key)))
+        reduced_by_date(offered_keys, offered_keys.columns, _copies)
+        .groupBy("quarter", "source")
+        .agg(F.sum("copies"), F.count("*"))
         .collect()
     )
     priced = feed_rows.withColumn("cost_rub", cost_in_roubles(settings))
@@ -47,6 +52,10 @@ def replay_loads(
     return small_frame(warehouse.spark, account, _ACCOUNT)
 
 
+def _copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies"))
+
+
 def _stored_totals(table: DatedTable) -> dict[str, tuple]:
     totals = table.read().groupBy("source").agg(F.count("*"), sum_or_zero("cost_rub", METRIC_SUM))
     return {row.source: row[1:] for row in totals.collect()}

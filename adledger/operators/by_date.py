@@ -12,19 +12,26 @@ from adledger.session import ROWS_PER_TASK, tasks_for
 Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def reduced_by_date(rows: DataFrame, keys: Sequence[str], reduce: Reduce) -> DataFrame:
-    """``reduce(rows, keys)``, with each ``date`` in as few tasks as its size allows.
+def reduced_by_date(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Reduce,
+    reduce_hot: Reduce | None = None,
+    date_column: str = "date",
+) -> DataFrame:
+    """``reduce(rows, keys)``, with each date in as few tasks as its size allows.
 
     A plain aggregate shuffles by key, and a writer then shuffles once more by date. Here small
     dates are packed together and large ones cut by key, into even pieces that fit in a task's
     memory, and rows are shuffled only once. Just the pieces that a hot key overfills are reduced
-    the plain way, in which copies collapse before the shuffle.
+    the plain way, in which copies collapse before the shuffle. If ``reduce`` would gather them in
+    one task, as a window does, ``reduce_hot`` does its work for those pieces.
     """
-    day = F.coalesce(F.unix_date("date"), F.lit(-(2**31)))
+    day = F.coalesce(F.unix_date(date_column), F.lit(-(2**31)))
     sizes = dict(rows.groupBy(day).count().collect())
     tasks = tasks_for(rows.sparkSession, sum(sizes.values()), ROWS_PER_TASK)
     rows = rows.withColumn("_piece", _piece(day, keys, sizes, tasks))
-    keys = list(dict.fromkeys(["date", "_piece", *keys]))
+    keys = list(dict.fromkeys([date_column, "_piece", *keys]))
 
     def reduced(part: DataFrame) -> DataFrame:
         return reduce(part.repartitionById(tasks, "_piece"), keys).drop("_piece")
@@ -34,8 +41,8 @@ def reduced_by_date(rows: DataFrame, keys: Sequence[str], reduce: Reduce) -> Dat
         # Besides its own small dates, a piece may hold part of a large date at either end.
         if overfull := pieces.where(F.col("count") > 3 * ROWS_PER_TASK).collect():
             is_hot = F.col("_piece").isin([number for number, _ in overfull])
-            hot = reduce(rows.where(is_hot), keys).drop("_piece")
-            return reduced(rows.where(~is_hot)).unionByName(hot.hint("rebalance", "date"))
+            hot = (reduce_hot or reduce)(rows.where(is_hot), keys).drop("_piece")
+            return reduced(rows.where(~is_hot)).unionByName(hot.hint("rebalance", date_column))
     return reduced(rows)
 
 

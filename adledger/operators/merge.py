@@ -5,9 +5,11 @@ With ``nulls_distinct`` a key that holds a null equals no other, as in a databas
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from adledger.operators.by_date import reduced_by_date
 from adledger.operators.frames import any_null, conform, join_nulls_equal
 from adledger.operators.hot_keys import look_up
 
@@ -78,9 +80,7 @@ def replace_by_key(
     Columns that the batch lacks become null. Where it repeats a key, the row with the greatest
     ``order_by`` wins, a column that the target need not have; the other columns settle ties.
     """
-    ranking = [order_by] if order_by and order_by not in keys else []
-    _require_known_columns(target, batch.drop(*ranking))
-    ranking += [name for name in batch.columns if name not in (*keys, *ranking)]
+    ranking = _ranking(target, batch, keys, order_by)
     is_lone = any_null(keys) if nulls_distinct else F.lit(False)
     winners = (
         batch.where(~is_lone)
@@ -92,6 +92,32 @@ def replace_by_key(
     return untouched.unionByName(conform(winners.unionByName(batch.where(is_lone)), target.schema))
 
 
+def replace_for_storing(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str, date_column: str
+) -> DataFrame:
+    """:func:`replace_by_key` in one shuffle, which also lays the result out for a dated table.
+
+    A row's key must determine its date.
+    """
+    ranking, is_new = _ranking(target, batch, keys, order_by), F.col("_new")
+
+    def by_rank(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        best_first = Window.partitionBy(*names).orderBy(is_new.desc(), *map(F.desc, ranking))
+        so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        stays = (F.row_number().over(best_first) == 1) | ~F.first(is_new).over(so_far)
+        return conform(rows.withColumn("_stays", stays).where("_stays"), target.schema)
+
+    def by_join(rows: DataFrame, _: Sequence[str]) -> DataFrame:
+        stored = rows.where(~is_new).select(target.columns)
+        offered = rows.where(is_new).select(batch.columns)
+        return replace_by_key(stored, offered, keys, order_by=order_by)
+
+    columns = StructType([*target.schema, *batch.drop(*target.columns).schema])
+    old = conform(target, columns).withColumn("_new", F.lit(False))
+    new = conform(batch, columns).withColumn("_new", F.lit(True))
+    return reduced_by_date(old.union(new), keys, by_rank, by_join, date_column)
+
+
 def checksum(*columns: str | Column) -> Column:
     """A 32-bit hash of a row's values, small enough to be summed over billions of rows."""
     # Spark's hashes skip nulls, so the position of each null has to be hashed as well.
@@ -113,6 +139,15 @@ def differing_groups(left: DataFrame, right: DataFrame, group: str, value: str)
     )
 
 
+def _ranking(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: str | None
+) -> list[str]:
+    """The columns that decide between a batch's rows for one key, the weightiest first."""
+    first = [order_by] if order_by and order_by not in keys else []
+    _require_known_columns(target, batch.drop(*first))
+    return first + [name for name in batch.columns if name not in (*keys, *first)]
+
+
 def _require_known_columns(target: DataFrame, batch: DataFrame) -> None:
     if unknown := [name for name in batch.columns if name not in target.columns]:
         raise ValueError(f"the target lacks the columns {', '.join(unknown)}")

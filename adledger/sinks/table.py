@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from adledger import files
 from adledger.operators.frames import conform, small_frame
-from adledger.operators.merge import replace_by_key
+from adledger.operators.merge import replace_by_key, replace_for_storing
 from adledger.schemas import DAY, LONG, TEXT, TableSpec, schema
 from adledger.session import awaiting_tasks, session_options
 
@@ -171,7 +171,8 @@ class DatedTable:
 
     def merge_latest(self, batch: DataFrame, order_by: str) -> Dates:
         """A :meth:`merge` in which, of a batch's rows for a key, the greatest ``order_by`` wins."""
-        return self.merge(batch, partial(replace_by_key, order_by=order_by))
+        combine = partial(replace_for_storing, order_by=order_by, date_column=self.spec.date_column)
+        return self.as_arranged().merge(batch, combine)
 
     def advance(self, batch: DataFrame, combine: Combine = replace_by_key) -> Dates:
         """Like :meth:`merge`, but by :meth:`swap_in`, for a table whose latest date is a cursor."""

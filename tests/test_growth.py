@@ -11,7 +11,9 @@ from adledger import DataFolder
 from adledger.customers.counts import customers_per_period
 from adledger.feeds import GOOGLE
 from adledger.jobs.queries import export_dashboard_model
+from adledger.jobs.replay import replay_loads
 from adledger.operators import by_date, by_owner
+from adledger.operators.merge import replace_by_key, replace_for_storing
 from adledger.plans.mart import build_mart, mart_for_storing
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, ORDERS, RAW_TABLES
@@ -96,3 +98,21 @@ def test_the_dashboards_mart_takes_one_shuffle_of_the_raw_ads(spark, tmp_path, w
     campaigns = export_dashboard_model(spark, folder)
     assert_rows(campaigns.select("fact_rows", "clicks", "cost_rub", "revenue"), [(1, 5, 180, 100)])
     assert len(of_ads(written["mart"])) == 1
+
+
+def test_a_replayed_batch_is_merged_and_written_in_one_shuffle(spark, warehouse, written):
+    rows = [feed_row(GOOGLE, n, june(1)) for n in (1, 2)]
+    replay_loads(warehouse, GOOGLE.to_common(frame(spark, GOOGLE.table, rows)))
+    assert warehouse.table(ADS).read().count() == len(written[ADS.name]) == 1
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1000])
+def test_replacing_in_one_shuffle_equals_replacing_by_a_join(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(by_date, "ROWS_PER_TASK", rows_per_task)
+    stored = [ad(day, ad_group=name) for day in (june(1), None) for name in ("A", "B", None)] * 2
+    offered = [ad(june(1), clicks=n % 7 or None) for n in range(40)]
+    offered += [ad(None, ad_group=None, clicks=None), ad(None, ad_group=None), ad(june(2))]
+    target = frame(spark, ADS, stored)
+    batch = frame(spark, ADS, offered).selectExpr(*ADS.key, "clicks", "clicks % 2 AS row_id")
+    expected = bag(replace_by_key(target, batch, ADS.key, order_by="row_id"))
+    assert bag(replace_for_storing(target, batch, ADS.key, "row_id", "date")) == expected

@@ -1,7 +1,8 @@
 """Orders condensed per customer.
 
 A shared account can hold a large share of all orders. Everything here first sums a customer's
-orders per day, before any shuffle, so the calendar bounds what a window later sees of them.
+orders per day, a large account's before any shuffle, so the calendar bounds what a window later
+sees of them.
 """
 
 from datetime import date
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.functions.money import sum_or_zero
-from adledger.schemas import MONEY_SUM
+from adledger.operators.by_owner import reduced_by_owner
+from adledger.schemas import LONG, MONEY_SUM
 
 
 def known_orders(orders: DataFrame) -> DataFrame:
@@ -23,23 +25,27 @@ def customer_days(orders: DataFrame) -> DataFrame:
 
     Every row also has the customer's ``first_date`` and ``first_source``: those of the earliest
     order, then the one received first, then the smallest channel name with null last.
+
+    Further groups and windows per customer run in the same tasks, whose size is bounded.
     """
-    opening_order = F.min(F.struct("received_at", F.isnull("utm_source"), "utm_source"))
+    arrival = F.struct("received_at", F.isnull("utm_source").alias("unnamed"), "utm_source")
+    single_orders = known_orders(orders).select(
+        "customer_id",
+        "order_date",
+        F.lit(1).cast(LONG).alias("order_rows"),
+        F.col("order_amount_rub").alias("revenue"),
+        arrival.alias("opening_order"),
+    )
     by_date = Window.partitionBy("customer_id").orderBy("order_date")
     return (
-        known_orders(orders)
-        .groupBy("customer_id", "order_date")
-        .agg(
-            F.count("*").alias("order_rows"),
-            sum_or_zero("order_amount_rub", MONEY_SUM).alias("revenue"),
-            opening_order["utm_source"].alias("first_source"),
-        )
+        reduced_by_owner(single_orders, ["customer_id"], _per_day)
         .withColumns(
             {
+                "first_source": F.first("opening_order.utm_source").over(by_date),
                 "first_date": F.first("order_date").over(by_date),
-                "first_source": F.first("first_source").over(by_date),
             }
         )
+        .drop("opening_order")
     )
 
 
@@ -55,3 +61,11 @@ def profiles(orders: DataFrame, as_of: date) -> DataFrame:
             sum_or_zero("order_amount_rub", MONEY_SUM).alias("monetary"),
         )
     )
+
+
+def _per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "order_date").agg(
+        F.sum("order_rows").alias("order_rows"),
+        sum_or_zero("revenue", MONEY_SUM).alias("revenue"),
+        F.min("opening_order").alias("opening_order"),
+    )

@@ -1,14 +1,17 @@
 """Tasks stay small as tables grow, and rows cross the network once on their way to storage."""
 
 import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from adledger import DataFolder
 from adledger.customers.counts import customers_per_period
+from adledger.customers.history import customer_days
 from adledger.feeds import GOOGLE
 from adledger.jobs.queries import export_dashboard_model
 from adledger.jobs.replay import replay_loads
@@ -19,7 +22,7 @@ from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, ORDERS, RAW_TABLES
 from adledger.streaming import mart
 from adledger.streaming.batches import wait_for
-from tests.building import ad, feed_row, frame, june, land, order, write_folder
+from tests.building import ad, feed_row, frame, june, land, noon, order, write_folder
 from tests.comparing import assert_rows, bag
 
 
@@ -116,3 +119,15 @@ def test_replacing_in_one_shuffle_equals_replacing_by_a_join(spark, monkeypatch,
     batch = frame(spark, ADS, offered).selectExpr(*ADS.key, "clicks", "clicks % 2 AS row_id")
     expected = bag(replace_by_key(target, batch, ADS.key, order_by="row_id"))
     assert bag(replace_for_storing(target, batch, ADS.key, "row_id", "date")) == expected
+
+
+def test_customer_histories_are_built_by_small_tasks_despite_a_shared_account(spark, many_orders):
+    early = {"customer_id": "shared", "received_at": noon(date(2025, 5, 1))}
+    openers = [order("x", june(1), None, utm_source=name, **early) for name in (None, "yandex")]
+    openers.append(order("y", june(2), None, utm_source="email", **early))
+    days = customer_days(many_orders.union(frame(spark, ORDERS, openers)))
+    per_task = Counter(task for (task,) in days.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 401 * 3 and max(per_task.values()) <= 100
+    shared = days.where("customer_id = 'shared'").drop("customer_id")
+    sizes = {june(1): 102, june(2): 101, june(3): 100}
+    assert bag(shared) == {(day, n, 10_000, "yandex", june(1)): 1 for day, n in sizes.items()}

@@ -15,6 +15,7 @@ from adledger.customers.history import customer_days
 from adledger.feeds import GOOGLE
 from adledger.jobs.queries import export_dashboard_model
 from adledger.jobs.replay import replay_loads
+from adledger.models.lifetime_value import lifetime_values
 from adledger.operators import by_date, by_owner
 from adledger.operators.merge import replace_by_key, replace_for_storing
 from adledger.plans.mart import build_mart, mart_for_storing
@@ -131,3 +132,12 @@ def test_customer_histories_are_built_by_small_tasks_despite_a_shared_account(sp
     shared = days.where("customer_id = 'shared'").drop("customer_id")
     sizes = {june(1): 102, june(2): 101, june(3): 100}
     assert bag(shared) == {(day, n, 10_000, "yandex", june(1)): 1 for day, n in sizes.items()}
+
+
+def test_lifetime_values_come_alike_from_many_tasks_and_few(many_orders, written, monkeypatch):
+    as_of = date(2025, 7, 2)
+    from_many = lifetime_values(many_orders, as_of)
+    by_customer, shared_account = written["active-periods"]
+    assert ", 30)" in by_customer and "order_date" in shared_account
+    monkeypatch.setattr(by_owner, "ROWS_PER_TASK", 10_000)
+    assert_rows(from_many, map(tuple, lifetime_values(many_orders, as_of).collect()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adledger.jobs.orders import plan_corrections
 from adledger.operators.frames import union_all
-from adledger.plans.mart import SALES_MEASURES, build_mart
+from adledger.plans.mart import SALES_MEASURES, mart_for_storing
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, MART, ORDERS, SALES, TAGS, TableSpec
 from adledger.scratch import materialize
@@ -33,7 +33,7 @@ def correct_mart(
     dates = set(filter(settings.is_live, corrections.dates))
     orders = materialize(corrections.rows, "corrected-orders")
     sales = materialize(daily_sales(orders, settings).where(settings.live("date")), "sales")
-    mart = materialize(build_mart(warehouse.table(ADS).read(dates), sales), "mart")
+    mart = materialize(mart_for_storing(warehouse.table(ADS).read(dates), sales), "mart")
 
     rebuilt = {SALES: sales, MART: mart}
     versions = [_version(spec, warehouse.table(spec).read(dates), "old") for spec in rebuilt]

@@ -15,7 +15,7 @@ from adledger.jobs.changes import unsettled_ad_dates
 from adledger.operators.frames import cached
 from adledger.operators.merge import differing_groups
 from adledger.plans.ads import normalize, normalize_for_storing, with_checksum
-from adledger.plans.mart import build_mart
+from adledger.plans.mart import build_mart, mart_for_storing
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, DERIVED_TABLES, MART, SALES
 from adledger.session import map_concurrently
@@ -123,8 +123,9 @@ def backfill(
 
     warehouse.create(DERIVED_TABLES)
     map_concurrently(warehouse.spark, call, [rebuild_ads, rebuild_sales])
-    mart.rewrite(live_dates(mart), _mart_from_tables(warehouse).where(is_live))
+    rebuilt = mart_for_storing(ads.read().where(is_live), sales.read())
+    mart.as_arranged().rewrite(live_dates(mart), rebuilt)
 
 
-def _mart_from_tables(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
+def _mart_from_tables(warehouse: Warehouse, dates: Dates) -> DataFrame:
     return build_mart(warehouse.table(ADS).read(dates), warehouse.table(SALES).read(dates))

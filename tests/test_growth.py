@@ -13,17 +13,19 @@ from adledger import DataFolder
 from adledger.customers.counts import customers_per_period
 from adledger.customers.history import customer_days
 from adledger.feeds import GOOGLE
+from adledger.jobs.corrections import correct_mart
 from adledger.jobs.queries import export_dashboard_model
+from adledger.jobs.refresh import backfill
 from adledger.jobs.replay import replay_loads
 from adledger.models.lifetime_value import lifetime_values
 from adledger.operators import by_date, by_owner
 from adledger.operators.merge import replace_by_key, replace_for_storing
 from adledger.plans.mart import build_mart, mart_for_storing
 from adledger.plans.sales import daily_sales
-from adledger.schemas import ADS, ORDERS, RAW_TABLES
+from adledger.schemas import ADS, EXPORT_LINES, MART, ORDERS, RAW_TABLES
 from adledger.streaming import mart
 from adledger.streaming.batches import wait_for
-from tests.building import ad, feed_row, frame, june, land, noon, order, write_folder
+from tests.building import ad, export_lines, feed_row, frame, june, land, noon, order, write_folder
 from tests.comparing import assert_rows, bag
 
 
@@ -141,3 +143,14 @@ def test_lifetime_values_come_alike_from_many_tasks_and_few(many_orders, written
     assert ", 30)" in by_customer and "order_date" in shared_account
     monkeypatch.setattr(by_owner, "ROWS_PER_TASK", 10_000)
     assert_rows(from_many, map(tuple, lifetime_values(many_orders, as_of).collect()))
+
+
+def test_backfill_and_corrections_shuffle_the_stored_ads_once(spark, warehouse, written):
+    feed_rows = GOOGLE.to_common(frame(spark, GOOGLE.table, [feed_row(GOOGLE, 1, june(1))]))
+    orders = frame(spark, ORDERS, [order("1", june(1))])
+    warehouse.table(ORDERS).replace_dates(orders)
+    backfill(warehouse, feed_rows, orders)
+    lines = frame(spark, EXPORT_LINES, export_lines("1,CUST_1,2025-06-01,70,Solar,google,cpc,"))
+    correct_mart(warehouse, lines, june(30))
+    assert_rows(warehouse.table(MART).read().select("revenue"), [(70,)])
+    assert len(of_ads(written[MART.name])) == len(of_ads(written["mart"])) == 1

@@ -13,7 +13,7 @@ usual one. So shared accounts and dealers need no rule of their own.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -38,13 +38,17 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
     if annual_discount <= 0:
         raise ValueError("without a discount, revenue that never ends has no finite value")
     periods = materialize(_active_periods(orders, as_of), "active-periods")
-    chances = _return_chances(periods)
+    waits = _counted_waits(periods)
+    chances = _return_chances(waits)
     discount = (1 + annual_discount) ** (-PERIOD_DAYS / 365)
     soon = np.dstack([_periods_within(chain, 90 // PERIOD_DAYS) for chain in chances])
     ever = np.dstack([_discounted_periods(chain, discount) for chain in chances])
+    # Customers crowd into a few states, so a shuffle by state would pile them up in a few tasks.
+    # The states are broadcast instead, without the many empty ones that a stray old date adds.
+    occupied = {(loyalty, length) for _, loyalty, length, begun, ended in waits if begun > ended}
     states = small_frame(
         orders.sparkSession,
-        ((*state, soon[state], ever[state]) for state in np.ndindex(chances.shape[1:])),
+        ((*state, soon[state], ever[state]) for state in occupied),
         schema(loyalty=INT, periods_ago=INT, soon=ArrayType(DOUBLE), ever=ArrayType(DOUBLE)),
     )
     # The geometric mean of the orders in a period is hardly moved by a few very busy accounts.
@@ -55,7 +59,7 @@ def lifetime_values(orders: DataFrame, as_of: date, annual_discount: float = 0.1
     spend = F.greatest(spend, F.lit(0.0))
     return (
         periods.where(F.isnull("returned_after"))
-        .join(states, ["loyalty", "periods_ago"])
+        .join(F.broadcast(states), ["loyalty", "periods_ago"])
         .select(
             "customer_id",
             "first_source",
@@ -117,15 +121,22 @@ def _at_own_pace(values: str) -> Column:
     return lower + (F.col("pace") - whole) * (upper - lower)
 
 
-def _return_chances(periods: DataFrame) -> np.ndarray:
+def _counted_waits(periods: DataFrame) -> list[Row]:
+    """For each whole pace, loyalty and length, how many waits began and how many of them ended.
+
+    Every customer has one wait that has not ended; its loyalty and length are their present state.
+    """
+    watched = F.coalesce("returned_after", "periods_ago")
+    counts = (F.count("*"), F.count("returned_after"))
+    return periods.groupBy(F.round("pace").cast(INT), "loyalty", watched).agg(*counts).collect()
+
+
+def _return_chances(waits: list[Row]) -> np.ndarray:
     """The chance of ordering in the next period, by pace, loyalty and periods idle so far.
 
     This is a life table: a wait that is still open counts for as long as it has been watched. The
     last row and column lie beyond all that was seen, and stand for every state further on.
     """
-    watched = F.coalesce("returned_after", "periods_ago")
-    counts = (F.count("*"), F.count("returned_after"))
-    waits = periods.groupBy(F.round("pace").cast(INT), "loyalty", watched).agg(*counts).collect()
     shape = [max((wait[axis] for wait in waits), default=0) + 2 for axis in range(3)]
     waiting, returning = np.zeros(shape), np.zeros(shape)
     for pace, loyalty, length, begun, ended in waits:

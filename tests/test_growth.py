@@ -23,6 +23,7 @@ from adledger.operators.merge import replace_by_key, replace_for_storing
 from adledger.plans.mart import build_mart, mart_for_storing
 from adledger.plans.sales import daily_sales
 from adledger.schemas import ADS, EXPORT_LINES, MART, ORDERS, RAW_TABLES
+from adledger.session import session_options
 from adledger.streaming import mart
 from adledger.streaming.batches import wait_for
 from tests.building import ad, export_lines, feed_row, frame, june, land, noon, order, write_folder
@@ -145,6 +146,33 @@ def test_lifetime_values_come_alike_from_many_tasks_and_few(many_orders, written
     assert_rows(from_many, map(tuple, lifetime_values(many_orders, as_of).collect()))
 
 
+def test_customers_who_share_a_state_are_not_gathered_in_one_task(spark, many_orders):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "30",
+    }
+    with session_options(spark, as_if_large):
+        values = lifetime_values(many_orders, june(30))
+        rows = values.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.active_periods, row.idle_periods) for row in rows) == {(1, 0): 401}
+    assert max(Counter(row.task for row in rows).values()) <= 50
+
+
+def test_a_stray_old_date_adds_only_its_own_state_to_the_broadcast(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+
+    def watched(rows):
+        sent.append(bag(rows, "loyalty", "periods_ago"))
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    days = [("stray", date(1970, 1, 1)), ("back", date(2025, 4, 1)), ("back", june(1))]
+    orders = frame(spark, ORDERS, [order(str(day), day, customer_id=name) for name, day in days])
+    values = lifetime_values(orders, june(30))
+    assert bag(values, "customer_id", "idle_periods") == {("stray", 675): 1, ("back", 0): 1}
+    assert sent == [{(0, 675): 1, (1, 0): 1}]
+
+
 def test_backfill_and_corrections_shuffle_the_stored_ads_once(spark, warehouse, written):
     feed_rows = GOOGLE.to_common(frame(spark, GOOGLE.table, [feed_row(GOOGLE, 1, june(1))]))
     orders = frame(spark, ORDERS, [order("1", june(1))])
